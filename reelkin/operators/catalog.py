@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.titles import UNKNOWN_TITLE, genre_list, title_or_unknown
 from reelkin.operators.pairing import with_both_sides
+from reelkin.operators.skew import for_lookup
 from reelkin.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def genre_sets(movies: DataFrame) -> DataFrame:
 
 def attach_titles(pairs: DataFrame, titles: DataFrame, default: str = UNKNOWN_TITLE) -> DataFrame:
     """Add ``title_a`` and ``title_b``. ``titles`` has one row per movie; no pair is added or lost."""
-    titled = with_both_sides(pairs, materialize(titles.select("movie_id", "title")))
+    titled = with_both_sides(pairs, for_lookup(titles.select("movie_id", "title")))
     return titled.select(
         "movie_a",
         "movie_b",

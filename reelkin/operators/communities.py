@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.scores import at_decimals
 from reelkin.operators.graph import LINK, contract, groups_from_merges
 from reelkin.operators.pairing import both_directions
-from reelkin.operators.skew import lookup
+from reelkin.operators.skew import for_lookup
 from reelkin.scratch import materialize
 
 
@@ -72,7 +72,7 @@ def _move_nodes(graph: DataFrame, chance_factor: float, sweeps: int, level: int)
             .agg(F.expr("sum(weight) AS weight"))
         )
         degrees = nodes.groupBy(F.expr("label AS option")).agg(F.expr("sum(degree) AS community_degree"))
-        moves = lookup(options, degrees, "option").groupBy("movie_id").agg(best_option.alias("moved_to"))
+        moves = options.join(for_lookup(degrees), "option").groupBy("movie_id").agg(best_option.alias("moved_to"))
         nodes = materialize(
             nodes.join(moves, "movie_id", "left").selectExpr(
                 "movie_id", "degree", "coalesce(moved_to, label) AS label"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import at_decimals
-from reelkin.operators.skew import lookup, top_k
+from reelkin.operators.skew import for_lookup, top_k
 from reelkin.scratch import materialize
 from reelkin.thresholds import LIST_LENGTH
 
@@ -54,7 +54,7 @@ def groups_from_merges(merges: list[DataFrame]) -> DataFrame:
         )
     labels = materialize(labels)
     groups = labels.groupBy("label").agg(F.expr("min(movie_id) AS group_id"), F.expr("count(*) AS group_size"))
-    return lookup(labels, groups, "label").select("movie_id", "group_id", "group_size")
+    return labels.join(for_lookup(groups), "label").select("movie_id", "group_id", "group_size")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def genre_crossovers(lists: DataFrame, genre_sets: DataFrame, n: int = LIST_LENG
     lists = materialize(lists)
     movie_genres = genre_sets.selectExpr("movie_id", "explode(genres) AS genre")
     members = movie_genres.join(lists, "movie_id", "left_semi")
-    starts = lookup(members, members.groupBy("genre").agg(F.expr("1 / count(*) AS value")), "genre")
+    starts = members.join(for_lookup(members.groupBy("genre").agg(F.expr("1 / count(*) AS value"))), "genre")
     outside = (
         walk_with_restart(lists, starts, steps)
         .join(movie_genres, ["genre", "movie_id"], "left_anti")

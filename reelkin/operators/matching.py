@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.titles import match_key
-from reelkin.operators.skew import lookup
+from reelkin.operators.skew import for_lookup
 from reelkin.scratch import materialize
 
 # A key with a wildcard in place of one character (width 1) or between two (width 0). Two keys have a
@@ -34,11 +34,8 @@ def match_titles(titles: DataFrame, target: DataFrame) -> DataFrame:
     )
     lowest_id = F.expr("min(matched_id) AS matched_id")
     near = (
-        lookup(
-            _with_patterns(wanted.join(offered, "title_key", "left_anti")),
-            _with_patterns(offered).groupBy("pattern").agg(lowest_id),
-            "pattern",
-        )
+        _with_patterns(wanted.join(offered, "title_key", "left_anti"))
+        .join(for_lookup(_with_patterns(offered).groupBy("pattern").agg(lowest_id)), "pattern")
         .groupBy("key_digest")
         .agg(lowest_id, F.lit(1).alias("edits"))
     )

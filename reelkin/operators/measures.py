@@ -14,8 +14,8 @@ from reelkin.operators.skew import keys_above
 from reelkin.scratch import materialize
 from reelkin.thresholds import LIST_LENGTH, STANDARD, SUPPORT_ABOVE, Thresholds
 
-# Audiences run far larger than histories, so they count as long, and are deferred, much sooner.
-_AUDIENCE_BLOCK = 64
+# Audiences run far larger than histories, so they count as long, and are deferred, sooner.
+_AUDIENCE_BLOCK = 128
 
 
 def correlated_pairs(

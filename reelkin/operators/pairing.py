@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.skew import keys_above, top_k
-from reelkin.operators.tiling import ACTIVE, BLOCK, GUARDED, PASSIVE, TIERS_MEET, tiled_pairs
+from reelkin.operators.tiling import ACTIVE, BLOCK, GUARDED, PASSIVE, TIERS_MEET, tier_counts, tiled_pairs
 from reelkin.scratch import materialize
 
 PAIR = ["movie_a", "movie_b"]
@@ -48,27 +48,36 @@ def pair_sums(
     """
     within = list(within)
     terms = {"co_ratings": "a.copies * b.copies" if "copies" in entries.columns else "1", **terms}
-    # Leaving two co-ratings to be seen keeps the many pairs that met just once out of step 3.
-    deferred = min(support_above - 1, MAPPED_RATERS)
-
-    if deferred <= 0:
-        sums = direct_sums(entries, terms, within, block)
-    elif (long_histories := keys_above(entries, [*within, "user_id"], block)).isEmpty():
-        sums = direct_sums(entries, terms, within, block=None)
+    # Deferring less than the threshold allows keeps the many pairs that met by chance out of step 3.
+    deferred = min(support_above * 4 // 5, MAPPED_RATERS)
+
+    user = [*within, "user_id"]
+    long_histories = keys_above(entries, user, block)
+    all_active = long_histories.selectExpr(*user, f"{ACTIVE} AS tier", "key_rows")
+    if deferred == 0 or long_histories.isEmpty():
+        sums = direct_sums(entries, terms, within, block, tier_counts(all_active, user, "key_rows"))
     else:
         maps = _rater_maps(entries, long_histories, within, deferred)
-        partial = direct_sums(_with_tiers(entries, maps, within), terms, within, block)
+        mapped = maps.selectExpr(*within, "movie_id", "explode(raters) AS (user_id, entry)")
+        tiered = entries.join(mapped.select(*user, "movie_id", "entry.tier"), [*user, "movie_id"], "left")
+        moved = mapped.selectExpr(*user, f"stack(2, {ACTIVE}, -1L, entry.tier, 1L)")
+        oversized = tier_counts(all_active.union(moved), user, "key_rows")
+        partial = direct_sums(tiered.fillna({"tier": ACTIVE}), terms, within, block, oversized)
         in_reach = partial.where(f"co_ratings + {deferred} > {support_above}")
         sums = _completed(in_reach, maps, terms, within, support_above)
     return sums.where(f"co_ratings > {support_above}")
 
 
 def direct_sums(
-    entries: DataFrame, terms: Mapping[str, str], within: Sequence[str] = (), block: int | None = BLOCK
+    entries: DataFrame,
+    terms: Mapping[str, str],
+    within: Sequence[str] = (),
+    block: int = BLOCK,
+    oversized: DataFrame | None = None,
 ) -> DataFrame:
     """The sums of ``terms`` per movie pair, over every two entries of a user whose tiers meet."""
     return (
-        tiled_pairs(entries, [*within, "user_id"], "movie_id", block)
+        tiled_pairs(entries, [*within, "user_id"], "movie_id", block, oversized)
         .groupBy(*within, F.expr("a.movie_id AS movie_a"), F.expr("b.movie_id AS movie_b"))
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
     )
@@ -109,12 +118,6 @@ def _rater_maps(entries: DataFrame, long_histories: DataFrame, within: list[str]
     return materialize(first.groupBy(*movie).agg(raters))
 
 
-def _with_tiers(entries: DataFrame, maps: DataFrame, within: list[str]) -> DataFrame:
-    key = [*within, "user_id", "movie_id"]
-    mapped = maps.selectExpr("*", "explode(raters) AS (user_id, entry)").selectExpr(*key, "entry.tier")
-    return entries.join(mapped, key, "left").fillna({"tier": ACTIVE})
-
-
 def _completed(
     partial: DataFrame, maps: DataFrame, terms: Mapping[str, str], within: list[str], support_above: int
 ) -> DataFrame:

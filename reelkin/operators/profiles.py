@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.titles import title_or_unknown
-from reelkin.operators.skew import SLICE_ROWS, lookup, numbered, sliced, top_k
+from reelkin.operators.skew import SLICE_ROWS, for_lookup, numbered, sliced, top_k
 from reelkin.scratch import materialize
 from reelkin.thresholds import LIST_LENGTH
 
@@ -30,7 +30,8 @@ def movie_summaries(current: DataFrame, catalog: DataFrame) -> DataFrame:
     in_the_middle = "position >= (raters + 1) DIV 2 AND position - copies <= raters DIV 2"
     deviation = "sqrt(sum(copies * pow(rating - mean_rating, 2)) / raters)"
     described = (
-        lookup(numbered(histogram, ["movie_id"], ["rating"], weight="copies"), totals, "movie_id")
+        numbered(histogram, ["movie_id"], ["rating"], weight="copies")
+        .join(for_lookup(totals), "movie_id")
         .groupBy("movie_id", "raters", "mean_rating")
         .agg(
             F.expr(f"avg(rating) FILTER (WHERE {in_the_middle}) AS median_rating"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.times import time_slot
 from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE
-from reelkin.operators.skew import lookup, repeated
+from reelkin.operators.skew import for_lookup, repeated
 from reelkin.operators.tiling import ACTIVE, PASSIVE, tiled_pairs
 from reelkin.scratch import materialize
 
@@ -38,7 +38,7 @@ def sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
         .selectExpr(*USER_SLOT, f"max(opens_at) {in_order} AS started_at")
     )
     return (
-        lookup(activity, slots, USER_SLOT)
+        activity.join(for_lookup(slots), USER_SLOT)
         .groupBy("user_id", "started_at")
         .agg(
             F.expr("max(last_at) AS ended_at"),
@@ -79,4 +79,4 @@ def close_co_ratings(new: DataFrame, earlier: DataFrame, seconds: int = CO_RATIN
             "a.copies * b.copies AS copies",
         )
     )
-    return repeated(pairs, "copies")
+    return repeated(pairs, "copies").drop("copy_no")

@@ -24,14 +24,14 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     return frame.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a frame that was just aggregated by those keys.
+def for_lookup(per_key: DataFrame) -> DataFrame:
+    """Prepare a frame that was just aggregated by a key for a join to rows in which that key may be hot.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a shuffle.
     An aggregate would hand its own partitioning to the join and so prevent that, hence the
-    rebalance. Stored and materialized tables can be joined directly.
+    rebalance. Stored and materialized tables need no preparation.
     """
-    return rows.join(per_key.hint("rebalance"), keys, how)
+    return per_key.hint("rebalance")
 
 
 def keys_above(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
@@ -98,10 +98,10 @@ def numbered(
 
 
 def repeated(frame: DataFrame, times: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Each row as often as its ``times`` column says. A huge count is shared out among tasks."""
+    """Each row as often as its ``times`` column says, counted in ``copy_no``. Tasks share a huge count."""
     return (
-        frame.selectExpr("*", f"explode(sequence(0L, {times} - 1, {slice_rows}L)) AS done")
+        frame.selectExpr("*", f"explode(sequence(1L, {times}, {slice_rows}L)) AS first_no")
         .hint("rebalance")
-        .selectExpr("*", f"explode(sequence(1L, least({times} - done, {slice_rows}))) AS copy_no")
-        .drop(times, "done", "copy_no")
+        .selectExpr("*", f"explode(sequence(first_no, least(first_no + {slice_rows - 1}, {times}))) AS copy_no")
+        .drop(times, "first_no")
     )

@@ -32,28 +32,27 @@ TIERS_MEET = f"a.tier + b.tier >= {ACTIVE}"
 
 
 def tiled_pairs(
-    entries: DataFrame, group: Sequence[str], member: str, block: int | None = BLOCK
+    entries: DataFrame, group: Sequence[str], member: str, block: int = BLOCK, oversized: DataFrame | None = None
 ) -> DataFrame:
     """One row for every two entries of a group that differ in ``member`` and whose tiers meet.
 
     The result has the group columns and two structs with the entries' other columns: ``a`` for the
     lower member and ``b`` for the higher. Without a ``tier`` column every entry is active.
 
-    ``entries`` is read twice, so pass a stored or materialized frame. A caller that has already
-    measured the groups and found them all small passes ``block=None`` to save the first pass.
+    A first pass over ``entries`` finds the groups of more than ``block``. A caller that knows them
+    saves it by passing ``oversized``: their numbers of ``active``, ``guarded`` and ``passive`` entries.
     """
     group = list(group)
     if "tier" not in entries.columns:
         entries = entries.withColumn("tier", F.lit(ACTIVE))
     fields = [name for name in entries.columns if name not in group]
-    if block is None:
-        placed = entries.selectExpr("*", "0 AS own_block", "0 AS other_block")
-    else:
-        placed = _placed_in_blocks(entries, group, fields, block)
+    if oversized is None:
+        oversized = materialize(tier_counts(entries, group).where(f"active + guarded + passive > {block}"))
 
     tile = [*group, "low_block", "high_block"]
     tiles = (
-        placed.selectExpr(
+        _placed_in_blocks(entries.join(oversized, group, "left"), fields, block)
+        .selectExpr(
             *group,
             "least(own_block, other_block) AS low_block",
             "greatest(own_block, other_block) AS high_block",
@@ -72,36 +71,30 @@ def tiled_pairs(
     )
 
 
-def _block_layout(entries: DataFrame, group: list[str], block: int) -> DataFrame:
-    """Per oversized group, ``bounds``: where its active, guarded and passive blocks start and end."""
-    blocks = entries.groupBy(*group).agg(
-        F.expr("count(*) AS group_size"),
-        F.expr(f"ceil(count_if(tier = {ACTIVE}) / {block}) AS active"),
-        F.expr(f"ceil(count_if(tier = {GUARDED}) / {block}) AS guarded"),
-        F.expr(f"ceil(count_if(tier = {PASSIVE}) / {block}) AS passive"),
+def tier_counts(entries: DataFrame, group: Sequence[str], weight: str = "1") -> DataFrame:
+    """Per group, the summed ``weight`` of its ``active``, ``guarded`` and ``passive`` rows."""
+    tiers = {"active": ACTIVE, "guarded": GUARDED, "passive": PASSIVE}
+    return entries.groupBy(*group).agg(
+        *(F.expr(f"sum(if(tier = {tier}, {weight}, 0)) AS {name}") for name, tier in tiers.items())
     )
-    bounds = "array(0, active, active + guarded, active + guarded + passive) AS bounds"
-    return materialize(blocks.where(f"group_size > {block}").selectExpr(*group, bounds))
 
 
-def _placed_in_blocks(entries: DataFrame, group: list[str], fields: list[str], block: int) -> DataFrame:
+def _placed_in_blocks(counted: DataFrame, fields: list[str], block: int) -> DataFrame:
     """Hash each entry to a block of its tier and repeat it for every block that it has to meet.
 
-    Blocks are laid out from active to passive, so those that a tier meets are the leading ones.
+    A group's blocks are numbered from active to passive, so those that a tier meets are the leading
+    ones. A group without counts is small, and all in block 0.
     """
+    active, guarded, passive = (f"({tier} + {block - 1}) DIV {block}" for tier in ("active", "guarded", "passive"))
+
+    def by_tier(for_active: str, for_guarded: str, for_passive: str) -> str:
+        return f"CASE tier WHEN {ACTIVE} THEN {for_active} WHEN {GUARDED} THEN {for_guarded} ELSE {for_passive} END"
+
+    first_block = by_tier("0", active, f"{active} + {guarded}")
+    own_block = f"{first_block} + pmod(hash({', '.join(fields)}), {by_tier(active, guarded, passive)})"
+    blocks_met = by_tier(f"{active} + {guarded} + {passive}", f"{active} + {guarded}", active)
     return (
-        entries.join(_block_layout(entries, group, block), group, "left")
-        .selectExpr(
-            "*",
-            f"coalesce(bounds[{ACTIVE} - tier], 0) AS tier_start",
-            f"coalesce(bounds[{ACTIVE} - tier + 1], 1) AS tier_end",
-            "coalesce(bounds[tier + 1], 1) AS blocks_met",
-        )
+        counted.selectExpr("*", f"coalesce({own_block}, 0) AS own_block", f"coalesce({blocks_met}, 1) AS blocks_met")
         .where("blocks_met > 0")
-        .selectExpr(
-            *group,
-            *fields,
-            f"tier_start + pmod(hash({', '.join(fields)}), tier_end - tier_start) AS own_block",
-            "explode(sequence(0, blocks_met - 1)) AS other_block",
-        )
+        .selectExpr("*", "explode(sequence(0, blocks_met - 1)) AS other_block")
     )

@@ -58,6 +58,6 @@ def genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_ops.genre_sets(read_table(spark, data_dir, "movies"))
 
 
-def empty_store(spark: SparkSession) -> Store:
-    """A new store in the shared folder, for a query that builds up stored tables from nothing."""
-    return Store(spark, scratch_path(spark, "store"))
+def store(spark: SparkSession, path: str | None = None) -> Store:
+    """The store at ``path``; without one, a new and empty store in the shared folder."""
+    return Store(spark, path or scratch_path(spark, "store"))

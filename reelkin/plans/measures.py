@@ -56,7 +56,7 @@ def time_decayed_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the similar pairs of every calendar year, and show each next to its score a year earlier."""
-    store = inputs.empty_store(spark)
+    store = inputs.store(spark)
     backfill_years(store, inputs.ratings(spark, data_dir))
     return read_years(store)
 

@@ -26,6 +26,9 @@ NEIGHBOURS = "neighbours"
 EXPORT = "export"
 EXPORT_LINES = "export_lines"
 
+# An input is opened only if its stage has to run, so a restart does not read it again.
+Opener = Callable[[], DataFrame]
+
 
 class Export(NamedTuple):
     """The merged text file, its numbered lines, and the first few of them."""
@@ -48,16 +51,16 @@ class StagedRun:
     run_id: str
     thresholds: Thresholds = STANDARD
 
-    def run(self, ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    def run(self, ratings: Opener, titles: Opener) -> DataFrame:
         """Run the unfinished stages on valid ratings and return the published neighbours."""
         self.store_histories(ratings)
         self.store_similarities()
         self.store_neighbours(titles)
         return self.store.read(NEIGHBOURS)
 
-    def store_histories(self, ratings: DataFrame) -> None:
+    def store_histories(self, ratings: Opener) -> None:
         """First stage: one history per user."""
-        self._stage(HISTORIES, self.run_id, lambda commit: commit.replace(HISTORIES, user_histories(ratings)))
+        self._stage(HISTORIES, self.run_id, lambda commit: commit.replace(HISTORIES, user_histories(ratings())))
 
     def store_similarities(self) -> None:
         """Second stage: the similar pairs of the stored histories."""
@@ -69,11 +72,11 @@ class StagedRun:
         limits = f"above {self.thresholds.support_above} and {self.thresholds.score_above}"
         self._stage(SIMILARITIES, f"{self._label(HISTORIES)}, {limits}", pair)
 
-    def store_neighbours(self, titles: DataFrame) -> None:
+    def store_neighbours(self, titles: Opener) -> None:
         """Third stage: the stored similarities, titled, ranked and filtered."""
 
         def rank(commit: Commit) -> None:
-            ranked = rank_titles(commit.read(SIMILARITIES), titles, self.thresholds)
+            ranked = rank_titles(commit.read(SIMILARITIES), titles(), self.thresholds)
             commit.replace(NEIGHBOURS, filter_confident(ranked, self.thresholds))
 
         self._stage(NEIGHBOURS, f"{self._label(SIMILARITIES)}, {self.thresholds}", rank)

@@ -5,11 +5,13 @@ The job is stopped after each delivery and resumes from its checkpoint for the n
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.maintenance.similarities import SIMILARITIES
 from reelkin.plans import inputs
@@ -34,51 +36,43 @@ def stream_load_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's history summary and ten most recent movies."""
-    store = inputs.empty_store(spark)
-    replay_table(inputs.ratings(spark, data_dir), partial(users.start_user_summaries, store=store))
-    return store.read(users.USERS)
+    return _replayed(spark, data_dir, users.start_user_summaries).read(users.USERS)
 
 
 def stream_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similar pairs of the current ratings, kept up through ratings and re-ratings."""
-    store = inputs.empty_store(spark)
-    replay_table(inputs.ratings(spark, data_dir), partial(movies.start_similarities, store=store))
-    return store.read(SIMILARITIES)
+    return _replayed(spark, data_dir, movies.start_similarities).read(SIMILARITIES)
 
 
 def stream_daily_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's count and mean of ratings per day, without the rows that came too late."""
-    store, late_path = inputs.empty_store(spark), scratch_path(spark, "late")
-    start = partial(movies.start_daily_ratings, store=store, late_path=late_path)
-    replay_table(inputs.ratings(spark, data_dir), start)
-    return store.read(movies.DAILY_RATINGS)
+    return _replayed(spark, data_dir, movies.start_daily_ratings).read(movies.DAILY_RATINGS)
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten movies whose number of ratings grew most."""
-    store = inputs.empty_store(spark)
-    replay_table(inputs.ratings(spark, data_dir), partial(movies.start_trending, store=store))
-    return store.read(movies.CHART)
+    return _replayed(spark, data_dir, movies.start_trending).read(movies.CHART)
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings: runs of ratings without a pause of more than half an hour."""
-    store = inputs.empty_store(spark)
-    replay_table(inputs.ratings(spark, data_dir), partial(users.start_sessions, store=store))
-    return store.read(users.SESSIONS)
+    return _replayed(spark, data_dir, users.start_sessions).read(users.SESSIONS)
 
 
 def stream_co_ratings_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two movies that one user rated within an hour."""
-    store = inputs.empty_store(spark)
-    replay_table(inputs.ratings(spark, data_dir), partial(users.start_co_ratings, store=store))
-    return store.read(users.CO_RATINGS)
+    return _replayed(spark, data_dir, users.start_co_ratings).read(users.CO_RATINGS)
 
 
 def stream_suggestions(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """One suggestion for each good rating delivered from ``cutoff`` on, by a model of the time before."""
-    ratings, known = inputs.ratings(spark, data_dir), F.col("loaded_on") < cutoff
-    model, store = inputs.empty_store(spark), inputs.empty_store(spark)
-    apply_once(model, Delivery(f"before {cutoff}", ratings.where(known)), suggestions.build_model)
-    replay_table(ratings.where(~known), partial(suggestions.start_suggestions, model=model, store=store))
+    ratings, known, store = inputs.ratings(spark, data_dir), F.col("loaded_on") < cutoff, inputs.store(spark)
+    apply_once(store, Delivery(f"model before {cutoff}", ratings.where(known)), suggestions.build_model)
+    replay_table(ratings.where(~known), partial(suggestions.start_suggestions, store=store))
     return store.read(suggestions.SUGGESTIONS)
+
+
+def _replayed(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, Store], list[StreamingQuery]]) -> Store:
+    store = inputs.store(spark)
+    replay_table(inputs.ratings(spark, data_dir), lambda ratings: start(ratings, store))
+    return store

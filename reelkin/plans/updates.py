@@ -48,7 +48,7 @@ def similarities_after_removals(spark: SparkSession, data_dir: str) -> DataFrame
 
 def neighbour_list_changes(spark: SparkSession, data_dir: str, last_refresh: date = LAST_REFRESH) -> DataFrame:
     """What a refresh changes in lists that were published from the deliveries before ``last_refresh``."""
-    ratings, store = inputs.ratings(spark, data_dir), inputs.empty_store(spark)
+    ratings, store = inputs.ratings(spark, data_dir), inputs.store(spark)
     versions = {f"before {last_refresh}": ratings.where(F.col("loaded_on") < last_refresh), "all": ratings}
     for label, known in versions.items():
         fresh = neighbour_lists(similar_pairs(current_ratings(known)))
@@ -57,14 +57,14 @@ def neighbour_list_changes(spark: SparkSession, data_dir: str, last_refresh: dat
 
 
 def _backfill(table: DataFrame, step: Step) -> Store:
-    store = inputs.empty_store(table.sparkSession)
+    store = inputs.store(table.sparkSession)
     for delivery in by_day_loaded(table):
         apply_once(store, delivery, step)
     return store
 
 
 def _load_and_remove(spark: SparkSession, data_dir: str, load: Step, remove: Step) -> Store:
-    store = inputs.empty_store(spark)
+    store = inputs.store(spark)
     apply_once(store, Delivery("ratings", inputs.ratings(spark, data_dir)), load)
     apply_once(store, Delivery("removals", read_table(spark, data_dir, "rating_removals")), remove)
     return store

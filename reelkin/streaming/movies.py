@@ -31,9 +31,12 @@ def start_similarities(
     return [stream_to_store(ratings, store, partial(replace_ratings, thresholds=thresholds), trigger)]
 
 
-def start_daily_ratings(
-    ratings: DataFrame, store: Store, late_path: str, trigger: Trigger = CATCH_UP
-) -> list[StreamingQuery]:
+def late_ratings_path(store: Store) -> str:
+    """The Parquet folder to which :func:`start_daily_ratings` diverts rows."""
+    return f"{store.path}/late_ratings"
+
+
+def start_daily_ratings(ratings: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
     """Keep each movie's count and mean per day, and divert the rows that were delivered too late.
 
     Lateness is judged by a row's own delivery date. A watermark would judge it by the other rows,
@@ -47,7 +50,7 @@ def start_daily_ratings(
     )
     return [
         stream_to_store(daily, store, _merge_days, trigger, output_mode="update"),
-        stream_to_files(dated.where(~is_timely()), late_path, trigger),
+        stream_to_files(dated.where(~is_timely()), late_ratings_path(store), trigger),
     ]
 
 

@@ -25,11 +25,9 @@ def build_model(commit: Commit, ratings: DataFrame) -> None:
     commit.replace(NEIGHBOURS, neighbour_lists(similar_pairs(seen)))
 
 
-def start_suggestions(
-    ratings: DataFrame, model: Store, store: Store, trigger: Trigger = CATCH_UP
-) -> list[StreamingQuery]:
-    """Append a suggestion for every liked movie. The model is the one stored when the stream starts."""
-    lists, seen = model.read(NEIGHBOURS), model.read(SEEN)
+def start_suggestions(ratings: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
+    """Append a suggestion for every liked movie. The model is the one in the store when the stream starts."""
+    lists, seen = store.read(NEIGHBOURS), store.read(SEEN)
 
     def answer(commit: Commit, batch: DataFrame) -> None:
         commit.append(SUGGESTIONS, suggest(batch, lists, seen))
