@@ -3,7 +3,7 @@
 from reelkin.operators.neighbours import neighbour_lists, similar_items
 from reelkin.operators.ratings import current_ratings, valid_ratings
 from reelkin.operators.similarity import item_similarities, similar_pairs
-from reelkin.session import build_session
+from reelkin.session import build_session, tune
 from reelkin.thresholds import Thresholds
 
 __all__ = [
@@ -14,5 +14,6 @@ __all__ = [
     "neighbour_lists",
     "similar_items",
     "similar_pairs",
+    "tune",
     "valid_ratings",
 ]

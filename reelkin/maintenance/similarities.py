@@ -26,7 +26,7 @@ from reelkin.maintenance.upserts import (
 )
 from reelkin.operators.pairing import PAIR, direct_sums
 from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, finite_ratings, users_of, valid_ratings
-from reelkin.operators.similarity import self_pair_stats, similarities_from_sums
+from reelkin.operators.similarity import rating_counts, self_pair_stats, similarities_from_sums
 from reelkin.operators.tiling import ACTIVE, PASSIVE
 from reelkin.scratch import materialize
 from reelkin.sources.store import Commit
@@ -51,6 +51,8 @@ _TALLIES = {
 }
 _REMOVED, _KEPT, _ADDED = -1, 0, 1
 
+_BROADCAST_PAIRS = 500_000
+
 
 def add_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds = STANDARD) -> None:
     """Fold a delivery into similarities that count every valid rating, repeats included."""
@@ -92,8 +94,11 @@ def _apply_changes(commit: Commit, ratings_by_change: dict[int, DataFrame], thre
         (part.selectExpr(*RATING_FIELDS, f"{change} AS change") for change, part in ratings_by_change.items()),
     )
     touched = commit.append(PAIR_SUMS, _differences(rows), consolidate=_totals).select(*PAIR)
-    totals = _totals(commit.read(PAIR_SUMS, matching=touched)).where("finite_co_ratings = co_ratings")
-    commit.refresh(SIMILARITIES, PAIR, touched, similarities_from_sums(totals, thresholds))
+    # A few pairs are picked out while the log is scanned. Many would take a shuffle of the whole log,
+    # which costs more than just totalling it. Either way only the changed similarities are written.
+    scope = F.broadcast(touched) if touched.count() <= _BROADCAST_PAIRS else None
+    totals = _totals(commit.read(PAIR_SUMS, matching=scope)).where("finite_co_ratings = co_ratings")
+    commit.refresh(SIMILARITIES, PAIR, scope, similarities_from_sums(totals, thresholds))
 
 
 def _totals(log: DataFrame) -> DataFrame:
@@ -115,7 +120,10 @@ def _differences(rows: DataFrame) -> DataFrame:
     )
     terms = {name: f"a.new_{x} * b.new_{y} - a.old_{x} * b.old_{y}" for name, (x, y) in _FACTORS.items()}
     repeated = tallies.where(f"tier = {ACTIVE} AND greatest(old_copies, new_copies) > 1")
-    return direct_sums(tallies, terms).unionByName(_self_pair_differences(rows, repeated))
+    between_movies = direct_sums(tallies, terms)
+    if repeated.isEmpty():
+        return between_movies
+    return between_movies.unionByName(_self_pair_differences(rows, repeated))
 
 
 def _self_pair_differences(rows: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -123,12 +131,9 @@ def _self_pair_differences(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     counted = repeated.groupBy(F.expr("movie_id AS movie_a"), F.expr("movie_id AS movie_b")).agg(
         F.expr("sum(new_copies * (new_copies - 1) - old_copies * (old_copies - 1)) DIV 2 AS co_ratings")
     )
-    signed = (
-        rows.where("rating IS NOT NULL")
-        .join(repeated, USER_MOVIE, "left_semi")
-        .selectExpr("*", f"explode(if(change = {_KEPT}, array({_REMOVED}, {_ADDED}), array(change))) AS sign")
-    )
-    summed = self_pair_stats(signed, within=["sign"]).selectExpr(
+    sign = f"explode(if(change = {_KEPT}, array({_REMOVED}, {_ADDED}), array(change))) AS sign"
+    signed = rating_counts(rows.where("rating IS NOT NULL").selectExpr("*", sign), within=["sign"])
+    summed = self_pair_stats(signed.join(repeated, USER_MOVIE, "left_semi"), within=["sign"]).selectExpr(
         *PAIR,
         "sign * co_ratings AS finite_co_ratings",
         *(f"sign * {name} AS {name}" for name in ("sum_xx", "sum_yy", "sum_xy")),

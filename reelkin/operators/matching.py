@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.titles import match_key
 from reelkin.operators.skew import for_lookup
 from reelkin.scratch import materialize
+from reelkin.session import task_count
 
 # A key with a wildcard in place of one character (width 1) or between two (width 0). Two keys have a
 # pattern in common exactly if they are at most one edit apart. Digests keep long titles' rows small.
@@ -49,7 +50,8 @@ def match_titles(titles: DataFrame, target: DataFrame) -> DataFrame:
 
 def _with_patterns(keys: DataFrame) -> DataFrame:
     return (
-        keys.selectExpr("*", "md5(title_key) AS key_digest")
+        keys.repartition(task_count(keys.sparkSession), "title_key")
+        .selectExpr("*", "md5(title_key) AS key_digest")
         .selectExpr("*", "explode(array(0, 1)) AS width")
         .selectExpr("*", "explode(sequence(0, length(title_key) - width)) AS place")
         .selectExpr("*", f"{_PATTERN} AS pattern")

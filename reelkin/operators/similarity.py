@@ -53,7 +53,7 @@ def pair_stats(ratings: DataFrame, support_above: int = 0, block: int = BLOCK) -
             F.expr("max(rating) AS high"),
         )
     )
-    repeated = ratings.join(tallies.where("copies > 1"), USER_MOVIE, "left_semi")
+    repeated = rating_counts(ratings).join(tallies.where("copies > 1"), USER_MOVIE, "left_semi")
     with_itself = self_pair_stats(repeated).where(f"co_ratings > {support_above}")
     return pair_sums(tallies, _TALLY_TERMS, support_above, block=block).unionByName(with_itself)
 
@@ -63,15 +63,15 @@ def rating_counts(ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return ratings.groupBy(*within, *RATING_FIELDS).agg(F.expr("count(*) AS copies"))
 
 
-def self_pair_stats(ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def self_pair_stats(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The sums of each movie with itself, over every two ratings that one user gave it.
 
-    The lower rating is x. With a user's distinct values in order, each is x against the ratings above
-    it, y against those below it, and both against its own copies.
+    ``counts`` come from :func:`rating_counts`. The lower rating is x, so with a user's distinct values
+    in order, each is x against the ratings above it, y against those below, and both against its copies.
     """
     of_user = f"PARTITION BY {', '.join([*within, *USER_MOVIE])}"
     lower = f"({of_user} ORDER BY rating ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    values = rating_counts(ratings, within).selectExpr(
+    values = counts.selectExpr(
         "*",
         "copies * (copies - 1) DIV 2 AS among_equals",
         f"sum(copies) OVER ({of_user}) AS all_copies",

@@ -49,9 +49,11 @@ def tiled_pairs(
     if oversized is None:
         oversized = materialize(tier_counts(entries, group).where(f"active + guarded + passive > {block}"))
 
+    whole = entries.join(oversized, group, "left_anti").selectExpr("*", "0L AS own_block", "0L AS other_block")
+    cut = _placed_in_blocks(entries.join(oversized, group), fields, block)
     tile = [*group, "low_block", "high_block"]
     tiles = (
-        _placed_in_blocks(entries.join(oversized, group, "left"), fields, block)
+        whole.unionByName(cut.selectExpr(*whole.columns))
         .selectExpr(
             *group,
             "least(own_block, other_block) AS low_block",
@@ -62,11 +64,10 @@ def tiled_pairs(
         .groupBy(*tile)
         .agg(F.expr("collect_list(entry) AS entries"))
     )
+    one_from_each_block = "a.own_block + b.own_block = low_block + high_block"
     return (
-        tiles.selectExpr("*", "explode(entries) AS a")
-        .selectExpr(*tile, "a", "explode(entries) AS b")
-        .where(f"a.{member} < b.{member} AND {TIERS_MEET}")
-        .where("a.own_block + b.own_block = low_block + high_block")
+        tiles.selectExpr(*tile, "explode(entries) AS a", "explode(entries) AS b")
+        .where(f"a.{member} < b.{member} AND {one_from_each_block} AND {TIERS_MEET}")
         .selectExpr(*group, "a", "b")
     )
 
@@ -83,18 +84,13 @@ def _placed_in_blocks(counted: DataFrame, fields: list[str], block: int) -> Data
     """Hash each entry to a block of its tier and repeat it for every block that it has to meet.
 
     A group's blocks are numbered from active to passive, so those that a tier meets are the leading
-    ones. A group without counts is small, and all in block 0.
+    ones. ``bounds`` has the numbers at which the three ranges start and end.
     """
-    active, guarded, passive = (f"({tier} + {block - 1}) DIV {block}" for tier in ("active", "guarded", "passive"))
-
-    def by_tier(for_active: str, for_guarded: str, for_passive: str) -> str:
-        return f"CASE tier WHEN {ACTIVE} THEN {for_active} WHEN {GUARDED} THEN {for_guarded} ELSE {for_passive} END"
-
-    first_block = by_tier("0", active, f"{active} + {guarded}")
-    own_block = f"{first_block} + pmod(hash({', '.join(fields)}), {by_tier(active, guarded, passive)})"
-    blocks_met = by_tier(f"{active} + {guarded} + {passive}", f"{active} + {guarded}", active)
-    return (
-        counted.selectExpr("*", f"coalesce({own_block}, 0) AS own_block", f"coalesce({blocks_met}, 1) AS blocks_met")
-        .where("blocks_met > 0")
-        .selectExpr("*", "explode(sequence(0, blocks_met - 1)) AS other_block")
+    active, guarded, passive = (f"ceil({count} / {block})" for count in ("active", "guarded", "passive"))
+    bounds = f"array(0, {active}, {active} + {guarded}, {active} + {guarded} + {passive}) AS bounds"
+    start, end, blocks_met = f"bounds[{ACTIVE} - tier]", f"bounds[{ACTIVE} - tier + 1]", "bounds[tier + 1]"
+    return counted.selectExpr("*", bounds).selectExpr(
+        "*",
+        f"{start} + pmod(hash({', '.join(fields)}), {end} - {start}) AS own_block",
+        f"explode(if({blocks_met} > 0, sequence(0, {blocks_met} - 1), NULL)) AS other_block",
     )

@@ -66,14 +66,13 @@ FROM sized
 
 LOG_LIKELIHOOD_NEIGHBOURS = f"""
 WITH {_SIZED},
-cell AS (
-    SELECT movie_a, movie_b, co_raters, unnest([c, a - c, b - c, n - a - b + c]) AS observed,
-           unnest([a * b, a * (n - b), (n - a) * b, (n - a) * (n - b)]) / n AS expected
-    FROM sized WHERE c * n > a * b
-),
 scored AS (
-    SELECT movie_a, movie_b, co_raters, 2 * sum(observed * ln(observed / expected)) AS llr
-    FROM cell WHERE observed > 0 GROUP BY ALL HAVING llr > 10
+    SELECT movie_a, movie_b, co_raters,
+           2 * list_sum(list_transform(
+               [[c, a * b], [a - c, a * (n - b)], [b - c, (n - a) * b], [n - a - b + c, (n - a) * (n - b)]],
+               lambda cell: cell[1] * ln(nullif(cell[1], 0) * n / cell[2])
+           )) AS llr
+    FROM sized WHERE c * n > a * b AND llr > 10
 ),
 link AS (
     SELECT movie_a AS movie_id, movie_b AS neighbour_id, co_raters, llr FROM scored

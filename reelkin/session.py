@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids and stars pack very tightly in Parquet. Judge broadcasts by their size in memory instead.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Streams accept rows however late, so their state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,7 +27,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("reelkin").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    return tune(builder.config(map=dict(settings or {})).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session the recommended settings, except those that it was started with."""
     submitted = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not submitted.contains(name):

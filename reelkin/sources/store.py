@@ -146,8 +146,8 @@ class Commit:
         stamped = changes.withColumn("commit_no", F.lit(self._number))
         return write_table(stamped, self._add_folder(name)).drop("commit_no")
 
-    def refresh(self, name: str, key: Sequence[str], scope: DataFrame, rows: DataFrame) -> DataFrame:
-        """Make the part of a table that matches ``scope`` equal ``rows``, by merging the differences."""
+    def refresh(self, name: str, key: Sequence[str], scope: DataFrame | None, rows: DataFrame) -> DataFrame:
+        """Make a table, or the part of it that matches ``scope``, equal ``rows`` by merging the differences."""
         values = f"struct({', '.join(column for column in rows.columns if column not in key)})"
         stored = self.read(name, matching=scope, like=rows).selectExpr(*key, f"{values} AS stored")
         differences = (

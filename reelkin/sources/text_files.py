@@ -42,13 +42,16 @@ class MalformedInputError(ValueError):
 def parse_rating_lines(lines: DataFrame, delimiter: str) -> DataFrame:
     """Add the ``fields`` of each ``line``, its typed values and, if it is unusable, the ``reason``."""
     fields = F.col("fields")
-    typed = lines.withColumn("fields", split_fields(F.col("line"), delimiter)).withColumns(
-        {
-            "user_id": parse_id(F.get(fields, 0)),
-            "movie_id": parse_id(F.get(fields, 1)),
-            "rating": parse_rating(F.get(fields, 2)),
-            "rated_at": parse_time(F.get(fields, 3)),
-        }
+    values = F.struct(
+        parse_id(F.get(fields, 0)).alias("user_id"),
+        parse_id(F.get(fields, 1)).alias("movie_id"),
+        parse_rating(F.get(fields, 2)).alias("rating"),
+        parse_time(F.get(fields, 3)).alias("rated_at"),
+        fields,
+    )
+    # Behind a generator, a line is parsed once. Spark would copy plain columns into every filter on them.
+    typed = lines.withColumn("fields", split_fields(F.col("line"), delimiter)).select(
+        *lines.columns, F.inline(F.array(values))
     )
     reason = (
         F.when(~has_fields(fields, 3), SHORT)
