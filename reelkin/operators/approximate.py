@@ -42,7 +42,7 @@ def estimate_similar_pairs(
     """
     current = materialize(current.select(*RATING_FIELDS))
     eligible = current.join(keys_above(current, ["movie_id"], min_support - 1), "movie_id", "left_semi")
-    costly = longest_raters(eligible, keys_above(eligible, ["user_id"], _CHEAP_HISTORY), left_out)
+    costly = longest_raters(_of_costly_histories(eligible), left_out)
     thinned = eligible.join(materialize(costly.select(*USER_MOVIE)), USER_MOVIE, "left_anti")
     return similar_pairs(thinned, Thresholds(support_above=min_support - 1, score_above=score_above))
 
@@ -64,7 +64,7 @@ def estimate_full_cosines(
     """
     unit = materialize(with_movie_norms(current, raters_above).selectExpr(*USER_MOVIE, "rating / norm AS weight"))
     set_aside = (
-        longest_raters(unit, keys_above(unit, ["user_id"], _CHEAP_HISTORY))
+        longest_raters(_of_costly_histories(unit))
         .selectExpr("*", "sum(weight * weight) OVER (PARTITION BY movie_id ORDER BY rank) AS weight_so_far")
         .where(F.col("weight_so_far") <= skipped_weight)
         .selectExpr(*USER_MOVIE, f"{PASSIVE} AS tier")
@@ -83,6 +83,10 @@ def estimate_full_cosines(
     )
 
 
+def _of_costly_histories(entries: DataFrame) -> DataFrame:
+    return entries.join(keys_above(entries, ["user_id"], _CHEAP_HISTORY), "user_id")
+
+
 def cosine_quantiles(
     current: DataFrame,
     bands_from: Sequence[int] = (1, SUPPORT_ABOVE + 1, MIN_SUPPORT),

@@ -17,12 +17,13 @@ An account that has rated the whole catalog comes first everywhere and so is nev
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.skew import keys_above, top_k
-from reelkin.operators.tiling import ACTIVE, BLOCK, GUARDED, PASSIVE, TIERS_MEET, tier_counts, tiled_pairs
+from reelkin.operators.skew import for_lookup, top_k
+from reelkin.operators.tiling import ACTIVE, BLOCK, GUARDED, PASSIVE, TIERS_MEET, GroupedEntries
 from reelkin.scratch import materialize
 
 PAIR = ["movie_a", "movie_b"]
@@ -51,36 +52,20 @@ def pair_sums(
     # Deferring less than the threshold allows keeps the many pairs that met by chance out of step 3.
     deferred = min(support_above * 4 // 5, MAPPED_RATERS)
 
-    user = [*within, "user_id"]
-    long_histories = keys_above(entries, user, block)
-    all_active = long_histories.selectExpr(*user, f"{ACTIVE} AS tier", "key_rows")
-    if deferred == 0 or long_histories.isEmpty():
-        sums = direct_sums(entries, terms, within, block, tier_counts(all_active, user, "key_rows"))
+    histories = GroupedEntries.by_size(entries, [*within, "user_id"], block)
+    if deferred == 0 or histories.large is None:
+        sums = _summed(histories, terms, within)
     else:
-        maps = _rater_maps(entries, long_histories, within, deferred)
-        mapped = maps.selectExpr(*within, "movie_id", "explode(raters) AS (user_id, entry)")
-        tiered = entries.join(mapped.select(*user, "movie_id", "entry.tier"), [*user, "movie_id"], "left")
-        moved = mapped.selectExpr(*user, f"stack(2, {ACTIVE}, -1L, entry.tier, 1L)")
-        oversized = tier_counts(all_active.union(moved), user, "key_rows")
-        partial = direct_sums(tiered.fillna({"tier": ACTIVE}), terms, within, block, oversized)
+        tiered = materialize(_with_deferrals(histories.large, within, deferred))
+        partial = _summed(replace(histories, large=tiered), terms, within)
         in_reach = partial.where(f"co_ratings + {deferred} > {support_above}")
-        sums = _completed(in_reach, maps, terms, within, support_above)
+        sums = _completed(in_reach, _rater_maps(tiered, within), terms, within, support_above)
     return sums.where(f"co_ratings > {support_above}")
 
 
-def direct_sums(
-    entries: DataFrame,
-    terms: Mapping[str, str],
-    within: Sequence[str] = (),
-    block: int = BLOCK,
-    oversized: DataFrame | None = None,
-) -> DataFrame:
-    """The sums of ``terms`` per movie pair, over every two entries of a user whose tiers meet."""
-    return (
-        tiled_pairs(entries, [*within, "user_id"], "movie_id", block, oversized)
-        .groupBy(*within, F.expr("a.movie_id AS movie_a"), F.expr("b.movie_id AS movie_b"))
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
-    )
+def direct_sums(entries: DataFrame, terms: Mapping[str, str]) -> DataFrame:
+    """The sums of ``terms`` per movie pair, over every two entries of a user whose given tiers meet."""
+    return _summed(GroupedEntries.by_size(entries, ["user_id"]), terms, within=[])
 
 
 def with_both_sides(pairs: DataFrame, per_movie: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -98,30 +83,41 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(ends, *(name for name in pairs.columns if name not in PAIR))
 
 
-def longest_raters(
-    entries: DataFrame, long_histories: DataFrame, n: int = MAPPED_RATERS, within: Sequence[str] = ()
-) -> DataFrame:
-    """Each movie's entries from the ``n`` longest of ``long_histories``, ranked in one common order."""
-    theirs = entries.join(long_histories, [*within, "user_id"])
-    return top_k(theirs, [*within, "movie_id"], [F.desc("key_rows"), "user_id"], n)
+def longest_raters(long_entries: DataFrame, n: int = MAPPED_RATERS, within: Sequence[str] = ()) -> DataFrame:
+    """Each movie's entries from its ``n`` longest histories by ``key_rows``, ranked in one common order."""
+    return top_k(long_entries, [*within, "movie_id"], [F.desc("key_rows"), "user_id"], n)
 
 
-def _rater_maps(entries: DataFrame, long_histories: DataFrame, within: list[str], deferred: int) -> DataFrame:
-    """Per movie, ``raters``: a map from the users with the longest histories to their entries."""
-    movie = [*within, "movie_id"]
+def _summed(histories: GroupedEntries, terms: Mapping[str, str], within: list[str]) -> DataFrame:
+    return (
+        histories.pairs("movie_id")
+        .groupBy(*within, F.expr("a.movie_id AS movie_a"), F.expr("b.movie_id AS movie_b"))
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+    )
+
+
+def _with_deferrals(long_entries: DataFrame, within: list[str], deferred: int) -> DataFrame:
+    """Step 1: deferred entries become passive, and the other entries of a movie's map guarded."""
+    key = [*within, "user_id", "movie_id"]
     # A repeated rating adds several co-ratings at once, which would break the bound of step 2.
-    singles = entries.where("copies = 1") if "copies" in entries.columns else entries
-    first = longest_raters(singles, long_histories, within=within)
-    fields = [name for name in entries.columns if name not in (*movie, "user_id")]
-    entry = ", ".join([*fields, f"if(rank <= {deferred}, {PASSIVE}, {GUARDED}) AS tier"])
-    raters = F.expr(f"map_from_entries(collect_list(struct(user_id, struct({entry})))) AS raters")
-    return materialize(first.groupBy(*movie).agg(raters))
+    singles = long_entries.where("copies = 1") if "copies" in long_entries.columns else long_entries
+    ranks = longest_raters(singles, within=within).selectExpr(*key, "rank")
+    tier = f"CASE WHEN rank IS NULL THEN {ACTIVE} WHEN rank <= {deferred} THEN {PASSIVE} ELSE {GUARDED} END"
+    return long_entries.join(ranks, key, "left").selectExpr("* EXCEPT (tier, rank, key_rows)", f"{tier} AS tier")
+
+
+def _rater_maps(tiered: DataFrame, within: list[str]) -> DataFrame:
+    """Per movie, ``raters``: a map from user to entry, for its passive and guarded entries."""
+    movie = [*within, "movie_id"]
+    fields = ", ".join(name for name in tiered.columns if name not in (*movie, "user_id"))
+    raters = F.expr(f"map_from_entries(collect_list(struct(user_id, struct({fields})))) AS raters")
+    return for_lookup(tiered.where(f"tier <> {ACTIVE}").groupBy(*movie).agg(raters))
 
 
 def _completed(
     partial: DataFrame, maps: DataFrame, terms: Mapping[str, str], within: list[str], support_above: int
 ) -> DataFrame:
-    """Add the co-ratings whose tiers did not meet, to the pairs that might then pass the threshold."""
+    """Step 3: add the co-ratings whose tiers did not meet, to the pairs that might then pass the threshold."""
     mapped = with_both_sides(partial, maps.selectExpr("*", "map_keys(raters) AS users"), within)
     most_missing = "least(coalesce(array_size(users_a), 0), coalesce(array_size(users_b), 0))"
     totals = (

@@ -19,11 +19,12 @@ those pairs are never built:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.scratch import materialize
+from reelkin.operators.skew import for_lookup, keys_above
 from reelkin.session import task_count
 
 BLOCK = 512
@@ -31,66 +32,82 @@ PASSIVE, GUARDED, ACTIVE = 0, 1, 2
 TIERS_MEET = f"a.tier + b.tier >= {ACTIVE}"
 
 
-def tiled_pairs(
-    entries: DataFrame, group: Sequence[str], member: str, block: int = BLOCK, oversized: DataFrame | None = None
-) -> DataFrame:
+def tiled_pairs(entries: DataFrame, group: Sequence[str], member: str, block: int = BLOCK) -> DataFrame:
     """One row for every two entries of a group that differ in ``member`` and whose tiers meet.
 
     The result has the group columns and two structs with the entries' other columns: ``a`` for the
     lower member and ``b`` for the higher. Without a ``tier`` column every entry is active.
+    ``entries`` is read several times, so pass a stored or materialized frame.
+    """
+    return GroupedEntries.by_size(entries, group, block).pairs(member)
+
+
+@dataclass(frozen=True)
+class GroupedEntries:
+    """Entries of ``small`` groups, which fit in a block, and of ``large`` ones, if there are any.
 
-    A first pass over ``entries`` finds the groups of more than ``block``. A caller that knows them
-    saves it by passing ``oversized``: their numbers of ``active``, ``guarded`` and ``passive`` entries.
+    Each large entry has the size of its group in ``key_rows``. A caller may give the large entries
+    other tiers before asking for the pairs.
     """
-    group = list(group)
-    if "tier" not in entries.columns:
-        entries = entries.withColumn("tier", F.lit(ACTIVE))
-    fields = [name for name in entries.columns if name not in group]
-    if oversized is None:
-        oversized = materialize(tier_counts(entries, group).where(f"active + guarded + passive > {block}"))
-
-    whole = entries.join(oversized, group, "left_anti").selectExpr("*", "0L AS own_block", "0L AS other_block")
-    cut = _placed_in_blocks(entries.join(oversized, group), fields, block)
-    tile = [*group, "low_block", "high_block"]
-    tiles = (
-        whole.unionByName(cut.selectExpr(*whole.columns))
-        .selectExpr(
-            *group,
-            "least(own_block, other_block) AS low_block",
-            "greatest(own_block, other_block) AS high_block",
-            f"struct({', '.join(fields)}, own_block) AS entry",
+
+    group: list[str]
+    block: int
+    small: DataFrame
+    large: DataFrame | None
+
+    @classmethod
+    def by_size(cls, entries: DataFrame, group: Sequence[str], block: int = BLOCK) -> GroupedEntries:
+        """Measure the groups and divide their entries."""
+        group = list(group)
+        if "tier" not in entries.columns:
+            entries = entries.withColumn("tier", F.lit(ACTIVE))
+        sizes = keys_above(entries, group, block)
+        if sizes.isEmpty():
+            return cls(group, block, entries, None)
+        return cls(group, block, entries.join(sizes, group, "left_anti"), entries.join(sizes, group))
+
+    def pairs(self, member: str) -> DataFrame:
+        """The rows that :func:`tiled_pairs` describes."""
+        fields = ", ".join(name for name in self.small.columns if name not in self.group)
+        placed = self.small.selectExpr(
+            *self.group, "0L AS low_block", "0L AS high_block", f"struct({fields}, 0L AS own_block) AS entry"
+        )
+        if self.large is not None:
+            placed = placed.unionByName(self._large_in_tiles(fields))
+
+        tile = [*self.group, "low_block", "high_block"]
+        one_from_each_block = "a.own_block + b.own_block = low_block + high_block"
+        return (
+            placed.repartition(task_count(placed.sparkSession), *tile)
+            .groupBy(*tile)
+            .agg(F.expr("collect_list(entry) AS entries"))
+            .selectExpr(*tile, "explode(entries) AS a", "explode(entries) AS b")
+            .where(f"a.{member} < b.{member} AND {one_from_each_block} AND {TIERS_MEET}")
+            .selectExpr(*self.group, "a", "b")
+        )
+
+    def _large_in_tiles(self, fields: str) -> DataFrame:
+        """Hash each large entry to a block of its tier and repeat it for every block that it has to meet.
+
+        A group's blocks are numbered from active to passive, so those that a tier meets are the leading
+        ones. ``bounds`` has the numbers at which the three ranges start and end.
+        """
+        active, guarded, passive = (
+            f"ceil(count_if(tier = {tier}) / {self.block})" for tier in (ACTIVE, GUARDED, PASSIVE)
+        )
+        bounds = F.expr(f"array(0, {active}, {active} + {guarded}, {active} + {guarded} + {passive}) AS bounds")
+        start, end, blocks_met = f"bounds[{ACTIVE} - tier]", f"bounds[{ACTIVE} - tier + 1]", "bounds[tier + 1]"
+        return (
+            self.large.join(for_lookup(self.large.groupBy(*self.group).agg(bounds)), self.group)
+            .selectExpr(
+                "*",
+                f"{start} + pmod(hash({fields}), {end} - {start}) AS own_block",
+                f"explode(if({blocks_met} > 0, sequence(0, {blocks_met} - 1), NULL)) AS other_block",
+            )
+            .selectExpr(
+                *self.group,
+                "least(own_block, other_block) AS low_block",
+                "greatest(own_block, other_block) AS high_block",
+                f"struct({fields}, own_block) AS entry",
+            )
         )
-        .repartition(task_count(entries.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(F.expr("collect_list(entry) AS entries"))
-    )
-    one_from_each_block = "a.own_block + b.own_block = low_block + high_block"
-    return (
-        tiles.selectExpr(*tile, "explode(entries) AS a", "explode(entries) AS b")
-        .where(f"a.{member} < b.{member} AND {one_from_each_block} AND {TIERS_MEET}")
-        .selectExpr(*group, "a", "b")
-    )
-
-
-def tier_counts(entries: DataFrame, group: Sequence[str], weight: str = "1") -> DataFrame:
-    """Per group, the summed ``weight`` of its ``active``, ``guarded`` and ``passive`` rows."""
-    tiers = {"active": ACTIVE, "guarded": GUARDED, "passive": PASSIVE}
-    return entries.groupBy(*group).agg(
-        *(F.expr(f"sum(if(tier = {tier}, {weight}, 0)) AS {name}") for name, tier in tiers.items())
-    )
-
-
-def _placed_in_blocks(counted: DataFrame, fields: list[str], block: int) -> DataFrame:
-    """Hash each entry to a block of its tier and repeat it for every block that it has to meet.
-
-    A group's blocks are numbered from active to passive, so those that a tier meets are the leading
-    ones. ``bounds`` has the numbers at which the three ranges start and end.
-    """
-    active, guarded, passive = (f"ceil({count} / {block})" for count in ("active", "guarded", "passive"))
-    bounds = f"array(0, {active}, {active} + {guarded}, {active} + {guarded} + {passive}) AS bounds"
-    start, end, blocks_met = f"bounds[{ACTIVE} - tier]", f"bounds[{ACTIVE} - tier + 1]", "bounds[tier + 1]"
-    return counted.selectExpr("*", bounds).selectExpr(
-        "*",
-        f"{start} + pmod(hash({', '.join(fields)}), {end} - {start}) AS own_block",
-        f"explode(if({blocks_met} > 0, sequence(0, {blocks_met} - 1), NULL)) AS other_block",
-    )
