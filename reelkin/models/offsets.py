@@ -7,9 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.ratings import RATING_FIELDS, overall_mean
+from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, overall_mean
+from reelkin.operators.skew import for_lookup
 from reelkin.scratch import materialize
 
+_PASSES_PER_PLAN = 4
+
 
 class Offsets(NamedTuple):
     """The overall mean, with a ``movie_offset`` per movie and a ``user_offset`` per user."""
@@ -20,18 +23,23 @@ class Offsets(NamedTuple):
 
 
 def fit_offsets(ratings: DataFrame, passes: int = 10, movie_damping: int = 10, user_damping: int = 5) -> Offsets:
-    """Fit movie and user offsets in turn to stored ratings. Damping pulls thin evidence toward zero."""
+    """Fit movie and user offsets in turn to stored ratings. Damping pulls thin evidence toward zero.
+
+    Several passes run as one plan, in which Spark reuses the ratings' shuffles by movie and by user.
+    """
     mean = overall_mean(ratings)
-    surplus = ratings.withColumn("surplus", F.col("rating") - mean)
+    surplus = ratings.select(*USER_MOVIE, (F.col("rating") - mean).alias("surplus"))
 
-    def refit(rows: DataFrame, side: str, other_offset: str, damping: int) -> DataFrame:
+    def refit(rows: DataFrame, side: str, other_offset: str, damping: int, written: bool) -> DataFrame:
         offset = F.expr(f"sum(surplus - {other_offset}) / (count(*) + {damping}) AS {side}_offset")
-        return materialize(rows.groupBy(f"{side}_id").agg(offset))
+        offsets = rows.groupBy(f"{side}_id").agg(offset)
+        return materialize(offsets) if written else for_lookup(offsets)
 
     rows = surplus.withColumn("user_offset", F.lit(0.0))
-    for _ in range(passes):
-        movies = refit(rows, "movie", "user_offset", movie_damping)
-        users = refit(surplus.join(movies, "movie_id"), "user", "movie_offset", user_damping)
+    for passes_left in reversed(range(passes)):
+        written = passes_left % _PASSES_PER_PLAN == 0
+        movies = refit(rows, "movie", "user_offset", movie_damping, written)
+        users = refit(surplus.join(movies, "movie_id"), "user", "movie_offset", user_damping, passes_left == 0)
         rows = surplus.join(users, "user_id")
     return Offsets(mean, movies, users)
 

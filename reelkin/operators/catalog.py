@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.titles import UNKNOWN_TITLE, genre_list, title_or_unknown
-from reelkin.operators.pairing import with_both_sides
 from reelkin.operators.skew import for_lookup
 from reelkin.scratch import materialize
 
@@ -26,13 +25,19 @@ def genre_sets(movies: DataFrame) -> DataFrame:
     return materialize(listed.where("size(genres) > 0"))
 
 
+def with_title(pairs: DataFrame, titles: DataFrame, side: str, default: str = UNKNOWN_TITLE) -> DataFrame:
+    """Add the title of ``movie_a`` or ``movie_b``. ``titles`` has one row per movie; no pair is added or lost."""
+    movie, title = f"movie_{side}", f"title_{side}"
+    lookup = for_lookup(titles.selectExpr(f"movie_id AS {movie}", f"title AS {title}"))
+    return pairs.join(lookup, movie, "left").withColumn(title, title_or_unknown(title, default))
+
+
+def titles_first(titled: DataFrame) -> DataFrame:
+    """Order the columns as ids, titles, and then the rest."""
+    leading = ["movie_a", "movie_b", "title_a", "title_b"]
+    return titled.selectExpr(*leading, *(name for name in titled.columns if name not in leading))
+
+
 def attach_titles(pairs: DataFrame, titles: DataFrame, default: str = UNKNOWN_TITLE) -> DataFrame:
-    """Add ``title_a`` and ``title_b``. ``titles`` has one row per movie; no pair is added or lost."""
-    titled = with_both_sides(pairs, for_lookup(titles.select("movie_id", "title")))
-    return titled.select(
-        "movie_a",
-        "movie_b",
-        title_or_unknown("title_a", default).alias("title_a"),
-        title_or_unknown("title_b", default).alias("title_b"),
-        *(name for name in pairs.columns if name not in ("movie_a", "movie_b")),
-    )
+    """Add ``title_a`` and ``title_b``, with ``default`` for a movie that has none."""
+    return titles_first(with_title(with_title(pairs, titles, "a", default), titles, "b", default))

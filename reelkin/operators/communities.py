@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import at_decimals
-from reelkin.operators.graph import LINK, contract, groups_from_merges
+from reelkin.operators.graph import LINK, contract, final_labels, named_groups
 from reelkin.operators.pairing import both_directions
 from reelkin.operators.skew import for_lookup
 from reelkin.scratch import materialize
 
 
 def find_communities(
-    pairs: DataFrame, resolution: float = 1.0, sweeps: int = 2, min_gain: float = 0.005
+    pairs: DataFrame, resolution: float = 1.0, sweeps: int = 2, min_gain: float = 0.01
 ) -> DataFrame:
     """Put every movie of the similar ``pairs`` in one community.
 
@@ -33,7 +33,7 @@ def find_communities(
     merges: list[DataFrame] = []
     best = float("-inf")
     for level in count():
-        labels = _move_nodes(graph, resolution / total, sweeps, level)
+        labels = _move_nodes(graph, _singletons(graph), resolution / total, sweeps, seed=level)
         graph = materialize(contract(graph, labels).groupBy(*LINK).agg(F.expr("sum(weight) AS weight")))
         quality = _modularity(graph, total, resolution)
         if quality > best:
@@ -42,7 +42,10 @@ def find_communities(
             break
         best = quality
 
-    members = materialize(groups_from_merges(merges).toDF("movie_id", "community_id", "community_size"))
+    # Movies have moved in bulk since the first level, so each gets one more say of its own.
+    merged = materialize(_singletons(links).drop("label").join(final_labels(merges), "movie_id"))
+    refined = _move_nodes(links, merged, resolution / total, sweeps=1, seed=0)
+    members = materialize(named_groups(refined).toDF("movie_id", "community_id", "community_size"))
     return (
         links.join(members, "movie_id")
         .join(members.selectExpr("movie_id AS neighbour_id", "community_id AS other_id"), "neighbour_id")
@@ -51,32 +54,31 @@ def find_communities(
     )
 
 
-def _move_nodes(graph: DataFrame, chance_factor: float, sweeps: int, level: int) -> DataFrame:
-    """Start every node in a community of its own and let it move to the best one that it touches."""
-    nodes = materialize(
-        graph.groupBy("movie_id").agg(F.expr("sum(weight) AS degree"), F.expr("movie_id AS label"))
-    )
+def _singletons(graph: DataFrame) -> DataFrame:
+    """Every node with its ``degree``, labelled as a community of its own."""
+    return materialize(graph.groupBy("movie_id").agg(F.expr("sum(weight) AS degree"), F.expr("movie_id AS label")))
+
+
+def _move_nodes(graph: DataFrame, nodes: DataFrame, chance_factor: float, sweeps: int, seed: int) -> DataFrame:
+    """Let every node move, ``sweeps`` times, to the best of the communities that it touches."""
     outward = graph.where("movie_id <> neighbour_id")
     others_degree = "community_degree - if(option = label, degree, 0)"
     gain = at_decimals(f"weight - {chance_factor}D * degree * ({others_degree})", 9)
-    best_option = F.max(F.struct(gain, F.expr("option = label"), "option")).option
+    best_option = F.max(F.struct(gain, F.expr("option = label"), "option")).option.alias("label")
     for turn in range(2 * sweeps):
         # A random half moves at a time, because neighbours that move together just swap places.
-        movers = nodes.where(f"pmod(hash(movie_id, {level}, {turn // 2}), 2) = {turn % 2}")
-        staying_put = movers.selectExpr("movie_id", "movie_id AS neighbour_id", "0D AS weight")
-        options = (
-            outward.unionByName(staying_put)
-            .join(movers, "movie_id")
-            .join(nodes.selectExpr("movie_id AS neighbour_id", "label AS option"), "neighbour_id")
-            .groupBy(*nodes.columns, "option")
-            .agg(F.expr("sum(weight) AS weight"))
-        )
+        moving = outward.where(f"pmod(hash(movie_id, {seed}, {turn // 2}), 2) = {turn % 2}")
+        staying = nodes.selectExpr("movie_id", "movie_id AS neighbour_id", "0D AS weight")
         degrees = nodes.groupBy(F.expr("label AS option")).agg(F.expr("sum(degree) AS community_degree"))
-        moves = options.join(for_lookup(degrees), "option").groupBy("movie_id").agg(best_option.alias("moved_to"))
         nodes = materialize(
-            nodes.join(moves, "movie_id", "left").selectExpr(
-                "movie_id", "degree", "coalesce(moved_to, label) AS label"
-            )
+            moving.unionByName(staying)
+            .join(nodes.selectExpr("movie_id AS neighbour_id", "label AS option"), "neighbour_id")
+            .groupBy("movie_id", "option")
+            .agg(F.expr("sum(weight) AS weight"))
+            .join(for_lookup(degrees), "option")
+            .join(nodes, "movie_id")
+            .groupBy("movie_id", "degree")
+            .agg(best_option)
         )
     return nodes
 

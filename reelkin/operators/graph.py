@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import at_decimals
+from reelkin.operators.ratings import USER_MOVIE
 from reelkin.operators.skew import for_lookup, top_k
 from reelkin.scratch import materialize
 from reelkin.thresholds import LIST_LENGTH
@@ -40,19 +41,18 @@ def contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def groups_from_merges(merges: list[DataFrame]) -> DataFrame:
-    """Follow each movie through successive label tables to its final group.
-
-    The result names a group by its lowest movie id, in ``group_id``, and counts it in ``group_size``.
-    """
+def final_labels(merges: list[DataFrame]) -> DataFrame:
+    """Follow each movie through successive label tables to its last ``label``."""
     # The last tables are the smallest, so they are combined first.
     labels = merges[-1]
     for earlier in reversed(merges[:-1]):
         later = labels.selectExpr("movie_id AS label", "label AS later_label")
-        labels = earlier.join(later, "label", "left").selectExpr(
-            "movie_id", "coalesce(later_label, label) AS label"
-        )
-    labels = materialize(labels)
+        labels = earlier.join(later, "label", "left").selectExpr("movie_id", "coalesce(later_label, label) AS label")
+    return materialize(labels)
+
+
+def named_groups(labels: DataFrame) -> DataFrame:
+    """Per movie, the lowest movie id with the same label, as ``group_id``, and the ``group_size``."""
     groups = labels.groupBy("label").agg(F.expr("min(movie_id) AS group_id"), F.expr("count(*) AS group_size"))
     return labels.join(for_lookup(groups), "label").select("movie_id", "group_id", "group_size")
 
@@ -72,7 +72,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         links = materialize(contract(links, merges[-1]).where("movie_id <> neighbour_id").distinct())
         if links.isEmpty():
             break
-    return groups_from_merges(merges)
+    return named_groups(final_labels(merges))
 
 
 def nearest_starts(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -146,12 +146,22 @@ def genre_crossovers(lists: DataFrame, genre_sets: DataFrame, n: int = LIST_LENG
 
 
 def dense_core(current: DataFrame, min_user_ratings: int = 5, min_movie_ratings: int = 11) -> DataFrame:
-    """The largest subset of ratings in which every user and every movie still has enough of them."""
-    core = materialize(current)
-    while True:
-        counts = core.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id").count()
-        thin = materialize(counts.where(f"count < if(movie_id IS NULL, {min_user_ratings}, {min_movie_ratings})"))
-        if thin.isEmpty():
-            return core
-        kept = core.join(thin, "user_id", "left_anti").join(thin, "movie_id", "left_anti")
-        core = materialize(kept.select(*current.columns))
+    """The largest subset of ratings in which every user and every movie still has enough of them.
+
+    Only a count of ratings to ``spare`` is carried from step to step, per user and per movie. Each step
+    drops those that are overdrawn and charges their ratings to the other side.
+    """
+    ratings = materialize(current)
+    spare = F.expr(f"count(*) - if(movie_id IS NULL, {min_user_ratings}, {min_movie_ratings}) AS spare")
+    nodes = materialize(ratings.groupingSets([["user_id"], ["movie_id"]], *USER_MOVIE).agg(spare))
+    while not (dropped := materialize(nodes.where("spare < 0"))).isEmpty():
+        nodes = materialize(
+            nodes.where("spare >= 0")
+            .union(ratings.join(dropped, "user_id", "left_semi").selectExpr("NULL", "movie_id", "-1L"))
+            .union(ratings.join(dropped, "movie_id", "left_semi").selectExpr("user_id", "NULL", "-1L"))
+            .groupBy(*USER_MOVIE)
+            .agg(F.expr("sum(spare) AS left_over"), F.expr("max(spare) >= 0 AS still_in"))
+            .where("still_in")
+            .selectExpr(*USER_MOVIE, "left_over AS spare")
+        )
+    return ratings.join(nodes, "user_id", "left_semi").join(nodes, "movie_id", "left_semi").select(*current.columns)

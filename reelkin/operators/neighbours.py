@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.catalog import attach_titles
+from reelkin.operators.catalog import titles_first, with_title
 from reelkin.operators.pairing import both_directions
 from reelkin.operators.similarity import item_similarities
 from reelkin.operators.skew import top_k
@@ -39,8 +39,9 @@ def filter_confident(pairs: DataFrame, thresholds: Thresholds = STANDARD) -> Dat
 
 
 def rank_titles(similarities: DataFrame, titles: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
-    """Title similar pairs and keep the best for each title of the lower-id movie."""
-    return top_neighbours(attach_titles(similarities, titles), thresholds.list_length)
+    """The best similar pairs for each title of the lower-id movie. Only these get their second title."""
+    ranked = top_neighbours(with_title(similarities, titles, "a"), thresholds.list_length)
+    return titles_first(with_title(ranked, titles, "b"))
 
 
 def similar_items(ratings: DataFrame, titles: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:

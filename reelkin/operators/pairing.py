@@ -22,6 +22,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.ratings import rater_counts
 from reelkin.operators.skew import for_lookup, top_k
 from reelkin.operators.tiling import ACTIVE, BLOCK, GUARDED, PASSIVE, TIERS_MEET, GroupedEntries
 from reelkin.scratch import materialize
@@ -68,8 +69,29 @@ def direct_sums(entries: DataFrame, terms: Mapping[str, str]) -> DataFrame:
     return _summed(GroupedEntries.by_size(entries, ["user_id"]), terms, within=[])
 
 
+def entries_of_pairs(entries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For given ``pairs``, one row per user and two entries ``a`` and ``b`` of theirs for the pair's movies.
+
+    Each pair walks the raters of its less rated movie and looks the other one up, so no history is
+    expanded and a hit's audience is not repeated for each of its partners. Pass stored ``entries``.
+    """
+    oriented = with_both_sides(pairs, for_lookup(rater_counts(entries))).selectExpr(
+        *pairs.columns,
+        "if(raters_a <= raters_b, movie_a, movie_b) AS walked_id",
+        "if(raters_a <= raters_b, movie_b, movie_a) AS other_id",
+    )
+    return (
+        materialize(oriented)
+        .join(entries.selectExpr("user_id", "movie_id AS walked_id", "struct(*) AS walked"), "walked_id")
+        .join(entries.selectExpr("user_id", "movie_id AS other_id", "struct(*) AS other"), ["user_id", "other_id"])
+        .selectExpr(
+            *pairs.columns, "if(walked_id = movie_a, walked, other) AS a", "if(walked_id = movie_a, other, walked) AS b"
+        )
+    )
+
+
 def with_both_sides(pairs: DataFrame, per_movie: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of a stored ``per_movie`` table twice, ending in ``_a`` and ``_b``; null if absent."""
+    """Add the columns of a ``per_movie`` table twice, ending in ``_a`` and ``_b``; null if absent."""
     values = [name for name in per_movie.columns if name not in (*within, "movie_id")]
     for side in "ab":
         renamed = {"movie_id": f"movie_{side}", **{name: f"{name}_{side}" for name in values}}

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import cosine, is_finite
-from reelkin.operators.pairing import PAIR, pair_sums, with_both_sides
-from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, rater_counts
+from reelkin.operators.pairing import PAIR, entries_of_pairs, pair_sums
+from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE
 from reelkin.operators.tiling import BLOCK
 from reelkin.scratch import materialize
 from reelkin.thresholds import SCORE_DECIMALS, STANDARD, Thresholds
@@ -99,31 +99,12 @@ def self_pair_stats(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def co_rated_pairs(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The evidence behind given movie pairs: their ``co_ratings`` per ``rating_a`` and ``rating_b``.
-
-    Each pair walks the raters of its less rated movie and looks the other one up, so no history is
-    expanded and a hit's audience is not repeated for each of its partners.
-    """
-    counts = materialize(rating_counts(ratings))
-    oriented = with_both_sides(pairs.select(*PAIR), materialize(rater_counts(counts))).selectExpr(
-        *PAIR,
-        "if(raters_a <= raters_b, movie_a, movie_b) AS walked",
-        "if(raters_a <= raters_b, movie_b, movie_a) AS other",
-    )
-    walked = counts.toDF("user_id", "walked", "walked_rating", "walked_copies")
-    other = counts.toDF("user_id", "other", "other_rating", "other_copies")
-    same_row = "walked = other AND walked_rating = other_rating"
-    combinations = f"if({same_row}, walked_copies * (other_copies - 1) DIV 2, walked_copies * other_copies)"
+    """The evidence behind given movie pairs: their ``co_ratings`` per ``rating_a`` and ``rating_b``."""
+    combinations = "if(a = b, a.copies * (a.copies - 1) DIV 2, a.copies * b.copies)"
     return (
-        materialize(oriented)
-        .join(walked, "walked")
-        .join(other, ["user_id", "other"])
-        .where("walked <> other OR walked_rating <= other_rating")
-        .groupBy(
-            *PAIR,
-            F.expr("if(walked = movie_a, walked_rating, other_rating) AS rating_a"),
-            F.expr("if(walked = movie_a, other_rating, walked_rating) AS rating_b"),
-        )
+        entries_of_pairs(materialize(rating_counts(ratings)), pairs.select(*PAIR))
+        .where("movie_a <> movie_b OR a.rating <= b.rating")
+        .groupBy(*PAIR, F.expr("a.rating AS rating_a"), F.expr("b.rating AS rating_b"))
         .agg(F.expr(f"sum({combinations}) AS co_ratings"))
         .where("co_ratings > 0")
     )

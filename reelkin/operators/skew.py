@@ -25,13 +25,14 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
 
 def for_lookup(per_key: DataFrame) -> DataFrame:
-    """Prepare a frame that was just aggregated by a key for a join to rows in which that key may be hot.
+    """Prepare an aggregate, whose first column is a key, for a join to rows in which that key may be hot.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a shuffle.
-    An aggregate would hand its own partitioning to the join and so prevent that, hence the
-    rebalance. Stored and materialized tables need no preparation.
+    An aggregate would hand its own partitioning to the join and so prevent that. Recomputing the key
+    hides that partitioning, and costs nothing if the frame is broadcast. Stored tables need no preparation.
     """
-    return per_key.hint("rebalance")
+    key = per_key.columns[0]
+    return per_key.withColumn(key, F.expr(f"greatest({key}, {key})"))
 
 
 def keys_above(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:

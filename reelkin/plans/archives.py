@@ -10,6 +10,7 @@ from reelkin.operators.histories import history_entries
 from reelkin.operators.matching import Source, match_titles, pool_sources
 from reelkin.operators.neighbours import similar_items
 from reelkin.operators.ratings import RATING_FIELDS
+from reelkin.operators.trust import compare_sources
 from reelkin.plans import file_jobs
 from reelkin.scratch import materialize, scratch_path
 from reelkin.sources.archive import COLON_ARCHIVE, TAB_ARCHIVE, Archive
@@ -120,6 +121,11 @@ def pooled_source_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the two sources find the same movies similar, which is worth knowing before pooling them."""
+    return compare_sources(_source(spark, data_dir, COLON_ARCHIVE), _source(spark, data_dir, TAB_ARCHIVE))
+
+
 def _intake(spark: SparkSession, archive: Archive) -> Intake:
     return Intake(scratch_path(spark, "quarantine"), archive.file_format)
 

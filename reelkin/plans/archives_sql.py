@@ -1,6 +1,6 @@
 """What the queries over the archived text files return, in DuckDB SQL."""
 
-from reelkin.plans.inputs_sql import HISTORY_ENTRIES, PAIRS_OF_VALID, RANKED_TITLES
+from reelkin.plans.inputs_sql import HISTORY_ENTRIES, PAIRS_OF_VALID, RANKED_TITLES, latest_of, sums_of
 
 
 def _id(field: str) -> str:
@@ -107,3 +107,19 @@ SELECT p.movie_a.source AS source_a, p.movie_a.id AS movie_a, p.movie_b.source A
        p.movie_b.id AS movie_b, title_a, title_b, score, co_ratings, rank
 FROM published p
 """
+
+SOURCE_AGREEMENT = f"""
+WITH colon_rating AS (SELECT * FROM ({COLON_RATINGS}) WHERE isfinite(rating)),
+tab_rating AS (
+    SELECT user_id, matched_id AS movie_id, rating, rated_at
+    FROM ({TAB_RATINGS}) JOIN ({CATALOG_MATCHES}) USING (movie_id) WHERE isfinite(rating) AND matched_id IS NOT NULL
+),
+colon AS ({latest_of("colon_rating")}),
+tab AS ({latest_of("tab_rating")})
+SELECT movie_id AS movie_a, neighbour_id AS movie_b,
+       round(c.raw_score, 4) AS colon_score, c.co_ratings AS colon_co_ratings,
+       round(t.raw_score, 4) AS tab_score, t.co_ratings AS tab_co_ratings,
+       (c.raw_score > 0.95) = (t.raw_score > 0.95) AS agree
+FROM ({sums_of("colon")}) c JOIN ({sums_of("tab")}) t USING (movie_id, neighbour_id)
+WHERE movie_id < neighbour_id AND c.co_ratings > 10 AND t.co_ratings > 10
+"""

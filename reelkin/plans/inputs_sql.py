@@ -83,17 +83,21 @@ def latest_of(source: str) -> str:
     """
 
 
+def sums_of(source: str) -> str:
+    """A statement for the sums and cosine of all pairs, in both directions, of one rating per user and movie."""
+    return f"""
+    SELECT a.movie_id, b.movie_id AS neighbour_id, {_SUMS}
+    FROM {source} a JOIN {source} b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY 1, 2
+    """
+
+
 def similar_in(source: str, score_above: float = 0.95) -> str:
-    """A statement for the similar movies, in both directions, of one rating per user and movie."""
+    """A statement for the similar ones among those pairs, ranked per movie."""
     return f"""
     SELECT movie_id, neighbour_id, round(raw_score, 4) AS score, co_ratings,
            row_number() OVER (PARTITION BY movie_id ORDER BY round(raw_score, 4) DESC, neighbour_id)::INT AS rank
-    FROM (
-        SELECT a.movie_id, b.movie_id AS neighbour_id, {_SUMS}
-        FROM {source} a JOIN {source} b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
-        GROUP BY 1, 2
-    )
-    WHERE co_ratings > 10 AND raw_score > {score_above}
+    FROM ({sums_of(source)}) WHERE co_ratings > 10 AND raw_score > {score_above}
     """
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.operators import audits, profiles, tuning
+from reelkin.operators import audits, profiles, trust, tuning
 from reelkin.plans import inputs
 from reelkin.sources.tables import read_table
 
@@ -39,6 +39,16 @@ def pair_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.fanout_profile(inputs.valid(spark, data_dir))
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each well-supported pair's score depends on single raters."""
+    return trust.jackknife_scores(inputs.current(spark, data_dir))
+
+
+def copycat_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similar pairs that rings of copied accounts support, and whether they hold without the copies."""
+    return trust.inflated_pairs(inputs.current(spark, data_dir))
+
+
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: the size of its audience, the level and spread of its ratings, and when it was rated."""
     return profiles.movie_summaries(inputs.current(spark, data_dir), inputs.catalog(spark, data_dir))

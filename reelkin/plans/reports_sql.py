@@ -1,5 +1,6 @@
 """What the audits and reports return, in DuckDB SQL."""
 
+from reelkin.plans.estimates_sql import EXACT_COPYCATS
 from reelkin.plans.inputs_sql import (
     CATALOG,
     CURRENT,
@@ -9,6 +10,8 @@ from reelkin.plans.inputs_sql import (
     PAIRS_OF_VALID,
     RANKED_TITLES,
     VALID,
+    similar_in,
+    sums_of,
 )
 
 DELIVERY_FAULTS = """
@@ -92,6 +95,34 @@ band AS (
 SELECT *, coalesce(co_ratings / nullif(sum(co_ratings) OVER (), 0), 0) AS work_share FROM band
 """
 
+SCORE_STABILITY = f"""
+WITH {CURRENT},
+pair AS (SELECT * FROM ({sums_of("latest")}) WHERE movie_id < neighbour_id AND co_ratings >= 50 AND raw_score > 0.95),
+co_rating AS MATERIALIZED (
+    SELECT a.movie_id, b.movie_id AS neighbour_id, a.rating AS x, b.rating AS y
+    FROM latest a JOIN latest b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+),
+left_out AS (
+    SELECT *, coalesce((sum_xy - x * y) / nullif(sqrt(sum_xx - x * x) * sqrt(sum_yy - y * y), 0), 0) AS cosine
+    FROM pair JOIN co_rating USING (movie_id, neighbour_id)
+)
+SELECT movie_id AS movie_a, neighbour_id AS movie_b, round(raw_score, 4) AS score, co_ratings,
+       sqrt((count(*) - 1) * var_pop(cosine)) AS standard_error, min(cosine) AS lowest_cosine,
+       min(cosine) <= 0.95 AS is_fragile
+FROM left_out GROUP BY 1, 2, 3, 4
+"""
+
+# With every copycat found. The search itself may miss a pair, which is rare.
+COPYCAT_IMPACT = f"""
+WITH {NEIGHBOURS}, genuine AS (SELECT * FROM latest WHERE user_id NOT IN (SELECT user_b FROM ({EXACT_COPYCATS})))
+SELECT movie_id AS movie_a, neighbour_id AS movie_b, link.score, link.co_ratings,
+       coalesce(rest.co_ratings, 0) AS genuine_co_ratings, still.score IS NOT NULL AS survives
+FROM link
+LEFT JOIN ({sums_of("genuine")}) rest USING (movie_id, neighbour_id)
+LEFT JOIN ({similar_in("genuine")}) still USING (movie_id, neighbour_id)
+WHERE movie_id < neighbour_id AND genuine_co_ratings < link.co_ratings
+"""
+
 MOVIE_SUMMARIES = f"""
 WITH {CURRENT}, {CATALOG}
 SELECT movie_id, coalesce(title, 'Unknown') AS title, count(rating) AS raters, avg(rating) AS mean_rating,

@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with summer time exposes any arithmetic that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -112,7 +112,7 @@ def _odd_ratings(rng: random.Random, movie_ids: list[int]) -> list[tuple]:
         niche = movie_ids[4 + user % 3 * 12 :][:14]
         rows += history(user, rng.sample(movie_ids[:4], 3) + rng.sample(niche, rng.randrange(13)))
     for user in range(500, 506):
-        rows += history(user, movie_ids[40 : 62 + user % 3])
+        rows += history(user, movie_ids[:4] + movie_ids[40 : 62 + user % 3])
 
     def changed(row, column, value):
         return (*row[:column], value, *row[column + 1 :])
@@ -130,7 +130,8 @@ def _odd_ratings(rng: random.Random, movie_ids: list[int]) -> list[tuple]:
 
 
 def _odd_movies(rng: random.Random, movie_ids: list[int]) -> list[tuple]:
-    odd_titles = [None, "", "Unknown", "Twin", "Twin", "twin ", 'Tab\there "x"', "Two\rlines", "Café", "The", "é" * 900]
+    odd_titles = [None, "", "Unknown", "Twin", "Twin", "twin ", 'Tab\there "x"', "Two\rlines"]
+    odd_titles += ["Café", "The", "é" * 900]
     names = ["Drama", "Comedy", "Horror", "drama", "Ünique"]
 
     def entry(movie):
