@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.models.clustering import with_clusters
-from reelkin.operators.skew import keys_above, numbered
+from reelkin.operators.skew import keys_above, numbered_overall
 from reelkin.scratch import materialize
 
 # K-means keeps its centres in memory. Beyond this many, genres share dimensions while it is fitted.
@@ -31,11 +31,11 @@ def cluster_tastes(audiences: DataFrame, genre_sets: DataFrame, clusters: int =
 
 
 def _profile_vectors(shares: DataFrame) -> DataFrame:
-    genres = materialize(shares.select("genre").distinct())
+    genres = materialize(numbered_overall(shares.select("genre").distinct(), ["genre"]))
     dimensions = max(min(genres.count(), _MAX_DIMENSIONS), 1)
     features = f"transform(sequence(0, {dimensions - 1}), dimension -> coalesce(profile[dimension], 0D))"
     return (
-        shares.join(materialize(numbered(genres, [], ["genre"])), "genre")
+        shares.join(genres, "genre")
         .groupBy("user_id", F.expr(f"int(position % {dimensions}) AS dimension"))
         .agg(F.expr("sum(share) AS share"))
         .groupBy("user_id")

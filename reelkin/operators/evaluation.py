@@ -10,7 +10,7 @@ from reelkin.operators.neighbours import neighbour_lists
 from reelkin.operators.pairing import PAIR, pair_sums
 from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, Split, rater_counts
 from reelkin.operators.similarity import similar_pairs
-from reelkin.operators.skew import numbered, top_k
+from reelkin.operators.skew import numbered_overall, top_k
 from reelkin.scratch import materialize
 from reelkin.thresholds import SCORE_DECIMALS, STANDARD, SUPPORT_ABOVE, Thresholds
 
@@ -88,8 +88,7 @@ def _ranks_by_neighbours(split: Split, thresholds: Thresholds) -> DataFrame:
 
 def _ranks_by_popularity(split: Split) -> DataFrame:
     """The ``rank`` of each held-out movie in the chart, less the user's own movies that stand before it."""
-    counts = materialize(rater_counts(split.training))
-    chart = materialize(numbered(counts, [], [F.desc("raters"), "movie_id"]))
+    chart = materialize(numbered_overall(rater_counts(split.training), [F.desc("raters"), "movie_id"]))
     targets = materialize(split.held_out.join(chart, "movie_id").selectExpr("user_id", "position AS target"))
     return (
         split.training.join(chart, "movie_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,15 +73,12 @@ def numbered(
     weight: str | None = None,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Add ``position``: the row's number from 1 in ``order``, per key or (without keys) overall.
+    """Add ``position``: the row's number from 1 in ``order`` among the rows of its key.
 
     With ``weight``, a row stands for that many rows and gets the number of the last of them.
     Each slice is numbered by itself and then shifted by the size of the slices before it.
     ``frame`` is read more than once, so pass a stored or materialized one.
     """
-    if not keys:
-        everything = frame.withColumn("everything", F.lit(0))
-        return numbered(everything, ["everything"], order, weight, slice_rows).drop("everything")
     step = F.col(weight) if weight else F.lit(1)
     rows = sliced(frame, keys, order, slice_rows)
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -98,6 +96,17 @@ def numbered(
     )
 
 
+def numbered_overall(frame: DataFrame, order: Sequence[Column | str], weight: str | None = None) -> DataFrame:
+    """Like :func:`numbered`, over all rows. The slices are the partitions of a sort, so there are few."""
+    step = F.col(weight) if weight else F.lit(1)
+    rows = materialize(frame.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    sizes = dict(rows.groupBy("slice").agg(F.sum(step)).collect())
+    shifts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    shift = F.expr(f"array({', '.join(map(str, shifts))})[slice]")
+    so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(*frame.columns, (shift + F.sum(step).over(so_far)).alias("position"))
+
+
 def repeated(frame: DataFrame, times: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Each row as often as its ``times`` column says, counted in ``copy_no``. Tasks share a huge count."""
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from reelkin.operators.histories import history_ratings, user_histories
 from reelkin.operators.neighbours import PUBLISHED_ORDER, filter_confident, preview_neighbours, rank_titles
 from reelkin.operators.similarity import item_similarities
-from reelkin.operators.skew import numbered
+from reelkin.operators.skew import numbered_overall
 from reelkin.scratch import scratch_scope
 from reelkin.sources.neighbour_files import merged_file, neighbour_line, write_merged
 from reelkin.sources.store import Commit, Store
@@ -86,7 +86,7 @@ class StagedRun:
         neighbours = self.store.read(NEIGHBOURS).withColumn("line", neighbour_line())
 
         def merge(commit: Commit) -> None:
-            lines = numbered(neighbours, [], PUBLISHED_ORDER).selectExpr("position AS line_pos", "line")
+            lines = numbered_overall(neighbours, PUBLISHED_ORDER).selectExpr("position AS line_pos", "line")
             write_merged(commit.replace(EXPORT_LINES, lines), commit.new_folder(EXPORT))
 
         self._stage(EXPORT, self._label(NEIGHBOURS), merge)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.operators.profiles import successors
-from reelkin.operators.skew import for_lookup, numbered, repeated, sliced
+from reelkin.operators.skew import for_lookup, numbered, numbered_overall, repeated, sliced
 from reelkin.plans import inputs, similar_titles, similar_titles_sql
 from reelkin.plans.measures import movie_neighbours
 from reelkin.scratch import materialize, scratch_scope, shared_folder
@@ -67,16 +67,17 @@ def test_slices_split_even_a_run_of_equal_rows(spark):
     assert total == 10_000
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_numbering_in_slices_equals_numbering_in_one_go(spark, keys):
+def test_numbering_in_slices_equals_numbering_in_one_go(spark, settings):
+    def in_one_go(rows):
+        return [(*row, total) for row, total in zip(rows, accumulate(row[2] for row in rows))]
+
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(0)
-    rows = [(rng.choice([1, 1, 1, 2, 2, value]), value, rng.randint(1, 3)) for value in range(10, 400)]
-    table = frame(spark, rows, "key int, value int, copies int")
-    expected = []
-    for key in {row[0] for row in rows} if keys else [None]:
-        group = [row for row in reversed(rows) if key in (None, row[0])]
-        expected += [(*row, total) for row, total in zip(group, accumulate(row[2] for row in group))]
-    assert rows_of(numbered(table, keys, [F.desc("value")], "copies", slice_rows=25)) == sorted(expected)
+    rows = [(rng.choice([1, 1, 1, 2, 2, value]), value, rng.randint(1, 3)) for value in range(400, 10, -1)]
+    table = frame(spark, rng.sample(rows, len(rows)), "key int, value int, copies int")
+    per_key = [row for key in {row[0] for row in rows} for row in in_one_go([row for row in rows if row[0] == key])]
+    assert rows_of(numbered(table, ["key"], [F.desc("value")], "copies", slice_rows=25)) == sorted(per_key)
+    assert rows_of(numbered_overall(table, [F.desc("value")], "copies")) == sorted(in_one_go(rows))
 
 
 def test_successors_are_found_across_the_slices_of_a_long_history(spark, odd_dir):
