@@ -21,6 +21,11 @@ def at_decimals(value: str, decimals: int) -> Column:
     return F.expr(f"rint(({value}) * 1e{decimals}) / 1e{decimals}")
 
 
+def exceeds(value: str, threshold: float) -> Column:
+    """Whether ``value`` is finite and, at nine decimals, above ``threshold``."""
+    return is_finite(value) & (at_decimals(value, 9) > threshold)
+
+
 def cosine(sum_xy: str = "sum_xy", sum_xx: str = "sum_xx", sum_yy: str = "sum_yy") -> Column:
     """Σxy / (√Σx² · √Σy²), or 0 if the denominator is 0."""
     return F.expr(f"coalesce(try_divide({sum_xy}, sqrt({sum_xx}) * sqrt({sum_yy})), 0D)")

@@ -14,6 +14,12 @@ from reelkin.thresholds import SUPPORT_ABOVE
 # taking a movie's own weight out of a sum again leaves no trace of it.
 _WEIGHT = "bigint(ceil(1e6 / sqrt(raters)))"
 
+# Of the leading genres, the one with most movies once this movie is not counted; null if none has any.
+_COMMONEST_OF_OTHERS = """array_min(filter(
+    transform(leaders, g -> struct(if(array_contains(genres, g.genre), 1, 0) - g.movies AS rarity, g.genre)),
+    g -> g.rarity < 0
+)).genre"""
+
 
 def infer_genres(audiences: DataFrame, genre_sets: DataFrame, raters_above: int = SUPPORT_ABOVE) -> DataFrame:
     """A ``predicted_genre`` for each movie with enough raters, and whether it is ``correct``.
@@ -51,11 +57,6 @@ def infer_genres(audiences: DataFrame, genre_sets: DataFrame, raters_above: int
     )
 
 
-_COMMONEST_OF_OTHERS = """array_min(filter(
-    transform(leaders, g -> struct(if(array_contains(genres, g.genre), 1, 0) - g.movies AS rarity, g.genre)),
-    g -> g.rarity < 0)).genre"""
-
-
 def _commonest_genres(genre_sets: DataFrame) -> DataFrame:
     """One array of the leading genres and their movies: one more than any single movie has."""
     most_genres = genre_sets.selectExpr("coalesce(max(size(genres)), 0)").first()[0]

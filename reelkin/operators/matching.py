@@ -73,22 +73,21 @@ def pool_sources(main: Source, others: Sequence[Source]) -> Source:
     A movie whose title matches one of ``main`` becomes that movie. All other movies, and all users,
     stay apart under the name of their source.
     """
-
-    def qualified(source: Source, column: str):
-        return F.struct(F.lit(source.name).alias("source"), F.col(column).alias("id"))
-
-    def relabelled(source: Source, ratings: DataFrame, movie) -> DataFrame:
-        return ratings.select(qualified(source, "user_id").alias("user_id"), movie.alias("movie_id"), "rating")
-
     main_titles = materialize(main.titles)
-    ratings = [relabelled(main, main.ratings, qualified(main, "movie_id"))]
-    titles = [main_titles.withColumn("movie_id", qualified(main, "movie_id"))]
+    ratings = [_qualified_ratings(main.ratings, main, _qualified(main, "movie_id"))]
+    titles = [main_titles.withColumn("movie_id", _qualified(main, "movie_id"))]
     for other in others:
         matches = materialize(match_titles(other.titles, main_titles).where("matched_id IS NOT NULL"))
-        movie = F.when(F.isnull("matched_id"), qualified(other, "movie_id")).otherwise(
-            qualified(main, "matched_id")
-        )
-        ratings.append(relabelled(other, other.ratings.join(matches, "movie_id", "left"), movie))
-        unmatched = other.titles.join(matches, "movie_id", "left_anti")
-        titles.append(unmatched.withColumn("movie_id", qualified(other, "movie_id")))
+        own_id = _qualified(other, "movie_id")
+        pooled_id = F.when(F.isnull("matched_id"), own_id).otherwise(_qualified(main, "matched_id"))
+        ratings.append(_qualified_ratings(other.ratings.join(matches, "movie_id", "left"), other, pooled_id))
+        titles.append(other.titles.join(matches, "movie_id", "left_anti").withColumn("movie_id", own_id))
     return Source("pooled", reduce(DataFrame.unionByName, ratings), reduce(DataFrame.unionByName, titles))
+
+
+def _qualified(source: Source, id_column: str) -> Column:
+    return F.struct(F.lit(source.name).alias("source"), F.col(id_column).alias("id"))
+
+
+def _qualified_ratings(ratings: DataFrame, source: Source, movie_id: Column) -> DataFrame:
+    return ratings.select(_qualified(source, "user_id").alias("user_id"), movie_id.alias("movie_id"), "rating")

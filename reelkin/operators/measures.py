@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.scores import at_decimals, cosine, log_likelihood_ratio, pearson
+from reelkin.functions.scores import at_decimals, cosine, exceeds, log_likelihood_ratio, pearson
 from reelkin.operators.neighbours import neighbour_lists
 from reelkin.operators.pairing import PAIR, pair_sums, with_both_sides
 from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, current_ratings, dated_ratings, rater_counts
@@ -25,9 +25,8 @@ def correlated_pairs(
     terms = {"sum_x": "a.rating", "sum_y": "b.rating", **COSINE_TERMS}
     sums = pair_sums(materialize(current.select(*RATING_FIELDS)), terms, support_above)
     correlation = pearson("co_ratings", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
-    return sums.select(*PAIR, correlation.alias("correlation"), "co_ratings").where(
-        at_decimals("correlation", 9) > correlation_above
-    )
+    scored = sums.select(*PAIR, correlation.alias("correlation"), "co_ratings")
+    return scored.where(exceeds("correlation", correlation_above))
 
 
 def adjusted_cosine_pairs(
@@ -41,9 +40,7 @@ def adjusted_cosine_pairs(
         *USER_MOVIE, "rating - user_mean AS rating"
     )
     sums = pair_sums(centred, COSINE_TERMS, support_above)
-    return sums.select(*PAIR, cosine().alias("similarity"), "co_ratings").where(
-        at_decimals("similarity", 9) > similarity_above
-    )
+    return sums.select(*PAIR, cosine().alias("similarity"), "co_ratings").where(exceeds("similarity", similarity_above))
 
 
 def with_movie_norms(current: DataFrame, raters_above: int = 0) -> DataFrame:
@@ -126,7 +123,7 @@ def time_decayed_pairs(
     return (
         pair_sums(entries, terms, thresholds.support_above)
         .select(*PAIR, cosine().alias("similarity"), "total_weight", "co_ratings")
-        .where(at_decimals("similarity", 9) > thresholds.score_above)
+        .where(exceeds("similarity", thresholds.score_above))
     )
 
 

@@ -53,9 +53,12 @@ def pair_stats(ratings: DataFrame, support_above: int = 0, block: int = BLOCK) -
             F.expr("max(rating) AS high"),
         )
     )
-    repeated = rating_counts(ratings).join(tallies.where("copies > 1"), USER_MOVIE, "left_semi")
-    with_itself = self_pair_stats(repeated).where(f"co_ratings > {support_above}")
-    return pair_sums(tallies, _TALLY_TERMS, support_above, block=block).unionByName(with_itself)
+    between_movies = pair_sums(tallies, _TALLY_TERMS, support_above, block=block)
+    repeated = tallies.where("copies > 1")
+    if repeated.isEmpty():
+        return between_movies
+    with_itself = self_pair_stats(rating_counts(ratings).join(repeated, USER_MOVIE, "left_semi"))
+    return between_movies.unionByName(with_itself.where(f"co_ratings > {support_above}"))
 
 
 def rating_counts(ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -48,6 +48,24 @@ def sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     )
 
 
+def time_spans(activity: DataFrame) -> DataFrame:
+    """Each user's earliest ``first_at`` and latest ``last_at``."""
+    return activity.groupBy("user_id").agg(F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at"))
+
+
+def sessions_near(known: DataFrame, spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The ``known`` sessions that a rating within their user's span could extend or join."""
+    gap = f"INTERVAL {gap_seconds} SECONDS"
+    near = f"ended_at >= first_at - {gap} AND started_at <= last_at + {gap}"
+    return known.join(spans, "user_id").where(near).select(*known.columns)
+
+
+def activity_within(activity: DataFrame, spans: DataFrame) -> DataFrame:
+    """The activity that lies within its user's span."""
+    bounds = for_lookup(spans.toDF("user_id", "span_start", "span_end"))
+    return activity.join(bounds, "user_id").where("first_at BETWEEN span_start AND span_end").select(*activity.columns)
+
+
 def slotted_events(dated: DataFrame, seconds: int = CO_RATING_SECONDS) -> DataFrame:
     """The distinct ratings with their ``slot`` and their number of ``copies``."""
     slot = time_slot("rated_at", seconds).alias("slot")

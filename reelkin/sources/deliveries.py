@@ -17,17 +17,21 @@ Step = Callable[[Commit, DataFrame], object]
 
 
 class Delivery(NamedTuple):
-    """Rows that arrived together. The label identifies them, so that a replay can be recognised."""
+    """Rows that arrived together. The label identifies them, so that a replay can be recognised.
+
+    Deliveries that come strictly in order can share a label and count up ``sequence_no`` instead.
+    """
 
     label: str
     rows: DataFrame
+    sequence_no: int = 0
 
 
 def apply_once(store: Store, delivery: Delivery, step: Step) -> None:
     """Run ``step`` on a delivery as one commit, unless the store has taken that delivery before."""
-    if store.has_applied(delivery.label):
+    if store.has_applied(delivery.label, delivery.sequence_no):
         return
-    with scratch_scope(store.spark), store.commit(delivery.label) as commit:
+    with scratch_scope(store.spark), store.commit(delivery.label, delivery.sequence_no) as commit:
         step(commit, delivery.rows)
 
 

@@ -4,7 +4,7 @@ Plain Parquet cannot be updated safely in place. A commit therefore writes new f
 publishes a small manifest that says which folders make up each table::
 
     <path>/data/<table>-<random>/    never changed once written
-    <path>/commits/<number>.json     the highest number is the current state
+    <path>/commits/<number>.json     numbered from 1; the last is the current state
 
 A job that stops halfway leaves folders that no manifest names, so nobody reads them. Each commit has
 a label, by which a replayed delivery is recognised. A store has one writer at a time and never
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -40,7 +41,8 @@ class _Table:
 
 @dataclass
 class _Manifest:
-    labels: list[str] = field(default_factory=list)
+    number: int = 0
+    applied: dict[str, int] = field(default_factory=dict)
     tables: dict[str, _Table] = field(default_factory=dict)
 
 
@@ -52,9 +54,9 @@ class Store:
         self.path = path.rstrip("/")
         self.max_folders = max_folders
 
-    def has_applied(self, label: str) -> bool:
-        """Whether any commit so far had this label."""
-        return label in self._manifest().labels
+    def has_applied(self, label: str, sequence_no: int = 0) -> bool:
+        """Whether a commit had this label and at least this number. Streams number their batches."""
+        return self._manifest().applied.get(label, -1) >= sequence_no
 
     def table_labels(self) -> dict[str, str]:
         """For each table, the label of the commit that last changed it."""
@@ -70,13 +72,13 @@ class Store:
         return self.data_path(folder)
 
     @contextmanager
-    def commit(self, label: str) -> Iterator[Commit]:
+    def commit(self, label: str, sequence_no: int = 0) -> Iterator[Commit]:
         """Collect changes, and make them visible if the block ends without an error."""
         manifest = self._manifest()
-        manifest.labels.append(label)
-        yield Commit(self, manifest)
-        path = f"{self.path}/commits/{len(manifest.labels):012d}.json"
-        filesystem.publish_text(self.spark, path, json.dumps(asdict(manifest)))
+        manifest.number += 1
+        manifest.applied[label] = sequence_no
+        yield Commit(self, manifest, label)
+        filesystem.publish_text(self.spark, self._manifest_path(manifest.number), json.dumps(asdict(manifest)))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current state does not need: replaced ones and those of failed runs."""
@@ -94,22 +96,34 @@ class Store:
             raise FileNotFoundError(f"no table {name!r} in {self.path}")
         return table
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:012d}.json"
+
     def _manifest(self) -> _Manifest:
-        names = filesystem.list_names(self.spark, f"{self.path}/commits")
-        if not names:
+        """The last manifest, found by bisection because a stream leaves too many to list each time."""
+
+        def is_free(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest_path(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        last = bisect_left(range(1, free), True, key=is_free)
+        if last == 0:
             return _Manifest()
-        content = json.loads(filesystem.read_text(self.spark, f"{self.path}/commits/{names[-1]}"))
-        return _Manifest(content["labels"], {name: _Table(**t) for name, t in content["tables"].items()})
+        content = json.loads(filesystem.read_text(self.spark, self._manifest_path(last)))
+        tables = {name: _Table(**table) for name, table in content["tables"].items()}
+        return _Manifest(last, content["applied"], tables)
 
 
 class Commit:
     """The changes of one commit. Each method writes at once and returns the rows that it wrote."""
 
-    def __init__(self, store: Store, manifest: _Manifest) -> None:
+    def __init__(self, store: Store, manifest: _Manifest, label: str) -> None:
         self._store = store
         self._tables = manifest.tables
-        self._label = manifest.labels[-1]
-        self._number = len(manifest.labels)
+        self._label = label
+        self._number = manifest.number
 
     def read(self, name: str, matching: DataFrame | None = None, like: DataFrame | None = None) -> DataFrame:
         """A table with this commit's changes so far. One that does not exist is an empty ``like``.

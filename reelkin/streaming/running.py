@@ -31,7 +31,7 @@ def stream_to_store(
 ) -> StreamingQuery:
     """Apply ``step`` to each micro-batch as one commit. A store takes one stream and holds its checkpoint.
 
-    Spark repeats the last batch after a stop. The commit's label makes that batch count once.
+    Spark repeats the last batch after a stop. The commit records the batch's number, so it counts once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +40,7 @@ def stream_to_store(
             path = scratch_path(store.spark, "batch")
             batch.write.parquet(path)
             landed = store.spark.read.schema(batch.schema).parquet(path)
-            apply_once(store, Delivery(f"batch {batch_id}", landed), step)
+            apply_once(store, Delivery("stream", landed, batch_id), step)
 
     writer = rows.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**trigger)
     return writer.option("checkpointLocation", f"{store.path}/_checkpoint").start()

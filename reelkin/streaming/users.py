@@ -12,7 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.maintenance.upserts import CURRENT_RATINGS, merge_current_ratings
 from reelkin.operators.ratings import dated_ratings, is_timely, users_of
-from reelkin.operators.sittings import close_co_ratings, sessions, slot_activity, slotted_events
+from reelkin.operators.sittings import (
+    activity_within,
+    close_co_ratings,
+    sessions,
+    sessions_near,
+    slot_activity,
+    slotted_events,
+    time_spans,
+)
 from reelkin.operators.skew import top_k
 from reelkin.scratch import materialize
 from reelkin.sources.store import Commit, Store
@@ -25,6 +33,8 @@ SESSIONS = "sessions"
 EVENTS = "events"
 CO_RATINGS = "co_ratings"
 
+_SESSION_KEY = ["user_id", "started_at"]
+
 
 def start_user_summaries(ratings: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
     """Keep each user's number and mean of current ratings, and their most recent movies."""
@@ -51,9 +61,13 @@ def start_sessions(ratings: DataFrame, store: Store, trigger: Trigger = CATCH_UP
 
 
 def _update_sessions(commit: Commit, batch: DataFrame) -> None:
-    touched = users_of(commit.append(ACTIVITY, slot_activity(dated_ratings(batch))))
-    activity = commit.read(ACTIVITY, matching=touched)
-    commit.refresh(SESSIONS, ["user_id", "started_at"], touched, sessions(activity))
+    """Form sessions again over the time that each user's new ratings span, and the sessions they touch."""
+    new = commit.append(ACTIVITY, slot_activity(dated_ratings(batch)))
+    spans = materialize(time_spans(new))
+    outdated = materialize(sessions_near(commit.read(SESSIONS, spans.select("user_id"), like=sessions(new)), spans))
+    widened = time_spans(spans.union(outdated.select("user_id", "started_at", "ended_at")))
+    activity = materialize(activity_within(commit.read(ACTIVITY), widened))
+    commit.refresh(SESSIONS, _SESSION_KEY, outdated.select(*_SESSION_KEY), sessions(activity))
 
 
 def start_co_ratings(ratings: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
@@ -63,6 +77,8 @@ def start_co_ratings(ratings: DataFrame, store: Store, trigger: Trigger = CATCH_
 
 def _append_co_ratings(commit: Commit, batch: DataFrame) -> None:
     events = slotted_events(batch)
-    nearby = events.selectExpr("user_id", "explode(array(slot - 1, slot, slot + 1)) AS slot").distinct()
-    earlier = commit.read(EVENTS, matching=materialize(nearby), like=events)
+    nearby = materialize(events.selectExpr("user_id", "explode(array(slot - 1, slot, slot + 1)) AS slot").distinct())
+    # Events are stored in the order of their arrival, so a bound on time lets the scan skip old files.
+    first_slot = nearby.agg(F.min("slot")).first()[0]
+    earlier = commit.read(EVENTS, matching=nearby, like=events).where(F.col("slot") >= F.lit(first_slot))
     commit.append(CO_RATINGS, close_co_ratings(commit.append(EVENTS, events), earlier))

@@ -24,6 +24,15 @@ def test_a_failed_commit_changes_no_table(spark, store):
     assert len(store.unused_folders()) == 2
 
 
+def test_the_last_of_any_number_of_commits_is_found(store):
+    for number in range(20):
+        assert not store.has_applied("stream", number)
+        with store.commit("stream", number):
+            pass
+        assert store.has_applied("stream", number)
+    assert store.has_applied("stream", 3)
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.commit("slow"), store.commit("fast"):
         pass
