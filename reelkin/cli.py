@@ -161,18 +161,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
-    """Load the rating files that arrive in a folder, dropping redelivered ratings."""
+    """Load the rating files that arrive in a folder into a store, dropping redelivered ratings."""
     text, file_format = spark.readStream.text(args.inbox), FILE_FORMATS[args.format]
-    await_all(loading.start_loading(text, args.output, _quarantine(args), file_format, _trigger(args)))
-
-
-def _quarantine(args: Namespace) -> str:
-    return args.quarantine or f"{args.output.rstrip('/')}_quarantine"
+    await_all(loading.start_loading(text, Store(spark, args.store), file_format, _trigger(args)))
 
 
 def _intake(args: Namespace) -> Intake:
     file_format = replace(FILE_FORMATS[args.format], catalog_encoding=args.encoding)
-    return Intake(_quarantine(args), file_format, args.strict)
+    return Intake(args.quarantine or f"{args.output.rstrip('/')}_quarantine", file_format, args.strict)
 
 
 def _thresholds(args: Namespace) -> Thresholds:
@@ -186,7 +182,7 @@ def _trigger(args: Namespace) -> Trigger:
 def _parser() -> ArgumentParser:
     text, intake, pairing, listing, stream = (ArgumentParser(add_help=False) for _ in range(5))
     text.add_argument("--format", choices=FILE_FORMATS, default=COLON.name, help="'::' files, or tab and pipe files")
-    text.add_argument("--quarantine", help="where bad lines go (default: OUTPUT_quarantine)")
+    intake.add_argument("--quarantine", help="where bad lines go (default: OUTPUT_quarantine)")
     intake.add_argument("--encoding", default=COLON.catalog_encoding, help="of the catalog (default: %(default)s)")
     intake.add_argument("--strict", action="store_true", help="fail on a line whose id is not an integer")
     pairing.add_argument("--support-above", type=int, default=STANDARD.support_above, help="co-ratings to be similar")
@@ -223,5 +219,5 @@ def _parser() -> ArgumentParser:
     command(_query, "data_dir output", names=sorted(queries()))
     command(_apply, "delivery store", names=list(_STEPS))
     command(_stream, "inbox store", stream, names=list(_STREAMS))
-    command(_stream_files, "inbox output", text, stream)
+    command(_stream_files, "inbox store", text, stream)
     return parser

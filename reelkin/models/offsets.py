@@ -46,7 +46,7 @@ def fit_offsets(ratings: DataFrame, passes: int = 10, movie_damping: int = 10, u
 
 def adjusted_movie_means(current: DataFrame) -> DataFrame:
     """Each movie's plain mean next to its ``adjusted_mean``, which discounts its raters' generosity."""
-    current = materialize(current.select(*RATING_FIELDS))
+    current = materialize(current, *RATING_FIELDS)
     offsets = fit_offsets(current)
     return (
         current.groupBy("movie_id")

@@ -23,7 +23,7 @@ _CHEAP_HISTORY = 64
 
 def sample_histories(current: DataFrame, keep: int = 100, seed: int = 0) -> DataFrame:
     """A uniform sample of ``keep`` ratings from each longer history, with the full ``history_length``."""
-    current = materialize(current.select(*RATING_FIELDS))
+    current = materialize(current, *RATING_FIELDS)
     lottery = F.xxhash64(F.lit(seed), *USER_MOVIE)
     drawn = top_k(current, ["user_id"], [lottery, "movie_id"], keep)
     return drawn.join(history_lengths(current), "user_id").selectExpr(
@@ -40,7 +40,7 @@ def estimate_similar_pairs(
     ``co_ratings`` is never too high and at most ``left_out`` too low, and its score is the exact
     cosine of the co-ratings that remain.
     """
-    current = materialize(current.select(*RATING_FIELDS))
+    current = materialize(current, *RATING_FIELDS)
     eligible = current.join(keys_above(current, ["movie_id"], min_support - 1), "movie_id", "left_semi")
     costly = longest_raters(_of_costly_histories(eligible), left_out)
     thinned = eligible.join(materialize(costly.select(*USER_MOVIE)), USER_MOVIE, "left_anti")
@@ -94,7 +94,7 @@ def cosine_quantiles(
     accuracy: int = 1000,
 ) -> DataFrame:
     """Percentiles of the cosine per band of support, from sketches good to 1 / ``accuracy`` in rank."""
-    sums = pair_sums(materialize(current.select(*RATING_FIELDS)), COSINE_TERMS, min(bands_from) - 1)
+    sums = pair_sums(materialize(current, *RATING_FIELDS), COSINE_TERMS, min(bands_from) - 1)
     band = " ".join(f"WHEN co_ratings >= {start} THEN {start}" for start in sorted(bands_from, reverse=True))
     quantiles = F.percentile_approx(cosine(), [percent / 100 for percent in percents], accuracy)
     return (

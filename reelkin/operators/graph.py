@@ -27,7 +27,7 @@ _STEPS_PER_PLAN = 5
 
 def mutual_links(lists: DataFrame) -> DataFrame:
     """A materialized table of the links that run both ways."""
-    links = materialize(lists.select(*LINK))
+    links = materialize(lists, *LINK)
     return materialize(links.join(links.toDF(*reversed(LINK)), LINK, "left_semi"))
 
 

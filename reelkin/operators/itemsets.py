@@ -20,7 +20,7 @@ def frequent_sets(likes: DataFrame, min_fans: int = 50, max_size: int = 4) -> Da
     their most liked movie. A candidate is checked against the fans of the set that it extends, so
     the subsets of a history are never enumerated and a hit's fans are looked up rather than walked.
     """
-    likes = materialize(likes.select(*USER_MOVIE))
+    likes = materialize(likes, *USER_MOVIE)
     popular = keys_above(likes, ["movie_id"], min_fans - 1).toDF("movie_id", "fans")
     likes = materialize(likes.join(popular, "movie_id", "left_semi"))
     steps = materialize(

@@ -23,7 +23,7 @@ def correlated_pairs(
 ) -> DataFrame:
     """Pairs with a high Pearson ``correlation``, the means taken over their common raters only."""
     terms = {"sum_x": "a.rating", "sum_y": "b.rating", **COSINE_TERMS}
-    sums = pair_sums(materialize(current.select(*RATING_FIELDS)), terms, support_above)
+    sums = pair_sums(materialize(current, *RATING_FIELDS), terms, support_above)
     correlation = pearson("co_ratings", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
     scored = sums.select(*PAIR, correlation.alias("correlation"), "co_ratings")
     return scored.where(exceeds("correlation", correlation_above))
@@ -33,7 +33,7 @@ def adjusted_cosine_pairs(
     current: DataFrame, support_above: int = SUPPORT_ABOVE, similarity_above: float = 0.3
 ) -> DataFrame:
     """Pairs with a high cosine ``similarity`` once each user's mean is taken off their ratings."""
-    current = materialize(current.select(*RATING_FIELDS))
+    current = materialize(current, *RATING_FIELDS)
     # The average of equal values can be off in the last bit, and that noise would look like taste.
     mean = F.expr("if(min(rating) = max(rating), min(rating), avg(rating)) AS user_mean")
     centred = current.join(materialize(current.groupBy("user_id").agg(mean)), "user_id").selectExpr(
@@ -45,7 +45,7 @@ def adjusted_cosine_pairs(
 
 def with_movie_norms(current: DataFrame, raters_above: int = 0) -> DataFrame:
     """Add the ``norm`` of all the movie's ratings, dropping movies with norm 0 or too few raters."""
-    current = materialize(current.select(*RATING_FIELDS))
+    current = materialize(current, *RATING_FIELDS)
     norms = (
         current.groupBy("movie_id")
         .agg(F.expr("sqrt(sum(rating * rating)) AS norm"), F.expr("count(*) AS raters"))
@@ -145,7 +145,7 @@ def like_minded_users(current: DataFrame, thresholds: Thresholds = STANDARD) ->
     Users with too few ratings for any pair are dropped first. The pairing step then defers every
     user's most popular movies, so the audience of a hit is not paired with itself.
     """
-    current = materialize(current.select(*RATING_FIELDS))
+    current = materialize(current, *RATING_FIELDS)
     active = current.join(keys_above(current, ["user_id"], thresholds.support_above), "user_id", "left_semi")
     swapped = active.selectExpr("movie_id AS user_id", "user_id AS movie_id", "rating")
     pairs = similar_pairs(swapped, thresholds, block=_AUDIENCE_BLOCK)

@@ -11,6 +11,7 @@ from reelkin.operators.similarity import item_similarities
 from reelkin.operators.skew import top_k
 from reelkin.thresholds import LIST_LENGTH, STANDARD, Thresholds
 
+# The standard length of a preview.
 PREVIEW_ROWS = 30
 
 # The order of published rows. Spark compares strings by their UTF-8 bytes.

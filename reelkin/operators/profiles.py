@@ -66,7 +66,7 @@ def genre_profiles(current: DataFrame, genre_sets: DataFrame) -> DataFrame:
 
 def genre_coverage(lists: DataFrame, genre_sets: DataFrame) -> DataFrame:
     """Per genre: how many of its movies have or appear in a list, and how many links stay in the genre."""
-    lists = materialize(lists.select("movie_id", "neighbour_id"))
+    lists = materialize(lists, "movie_id", "neighbour_id")
     members = genre_sets.selectExpr("movie_id", "explode(genres) AS genre")
     listed = lists.selectExpr("neighbour_id AS movie_id", "true AS is_listed").distinct()
     links = lists.join(genre_sets.toDF("neighbour_id", "neighbour_genres"), "neighbour_id", "left")

@@ -54,7 +54,7 @@ def two_hop_lists(lists: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     ``strength`` sums the products of the two scores along each path. Lists are short, so a movie has
     a fixed number of paths however often it is listed itself.
     """
-    links = materialize(lists.select("movie_id", "neighbour_id", "score"))
+    links = materialize(lists, "movie_id", "neighbour_id", "score")
     path = ["movie_id", "candidate_id"]
     candidates = (
         links.toDF("movie_id", "via_id", "first_score")

@@ -153,6 +153,6 @@ def similar_pairs(
     current: DataFrame, thresholds: Thresholds = STANDARD, within: Sequence[str] = (), block: int = BLOCK
 ) -> DataFrame:
     """The similar pairs of ratings that hold one row per user and movie."""
-    entries = materialize(current.select(*within, *RATING_FIELDS))
+    entries = materialize(current, *within, *RATING_FIELDS)
     sums = pair_sums(entries, COSINE_TERMS, thresholds.support_above, within, block)
     return similarities_from_sums(sums, thresholds, within)

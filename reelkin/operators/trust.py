@@ -23,7 +23,7 @@ def jackknife_scores(current: DataFrame, thresholds: Thresholds = STANDARD) -> D
     That gives the jackknife ``standard_error`` of the cosine and its ``lowest_cosine``. A pair
     ``is_fragile`` if some one rater is all that keeps it above the score threshold.
     """
-    entries = materialize(current.select(*RATING_FIELDS))
+    entries = materialize(current, *RATING_FIELDS)
     sums = pair_sums(entries, COSINE_TERMS, max(thresholds.support_above, thresholds.min_support - 1))
     without_rater = cosine(**{name: f"{name} - {term}" for name, term in COSINE_TERMS.items()})
     return (
@@ -48,7 +48,7 @@ def inflated_pairs(current: DataFrame, thresholds: Thresholds = STANDARD) -> Dat
     An account is a copy if one with a lower id has nearly the same history, so a ring counts once.
     The sums with and without the copies come from the same pass.
     """
-    current = materialize(current.select(*RATING_FIELDS))
+    current = materialize(current, *RATING_FIELDS)
     copies = find_copycats(current.select(*USER_MOVIE)).selectExpr("user_b AS user_id", "0 AS genuine").distinct()
     entries = current.join(materialize(copies), "user_id", "left").fillna({"genuine": 1})
     genuine = {f"genuine_{name}": f"a.genuine * {term}" for name, term in {"co_ratings": "1", **COSINE_TERMS}.items()}

@@ -38,7 +38,7 @@ def genre_crossover_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_reachability(spark: SparkSession, data_dir: str, start_count: int = 10) -> DataFrame:
     """How many steps through neighbour lists lead from the most rated movies to every rated movie."""
-    current = materialize(inputs.current(spark, data_dir).select(*RATING_FIELDS))
+    current = materialize(inputs.current(spark, data_dir), *RATING_FIELDS)
     movies = materialize(rater_counts(current))
     starts = movies.orderBy(F.desc("raters"), "movie_id").limit(start_count)
     reached = graph.nearest_starts(neighbour_lists(similar_pairs(current)), starts)

@@ -15,7 +15,7 @@ from reelkin.scratch import materialize
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated movies per user from the neighbours of movies they liked, each with its main reason."""
-    current = materialize(inputs.current(spark, data_dir).select(*RATING_FIELDS))
+    current = materialize(inputs.current(spark, data_dir), *RATING_FIELDS)
     return recommending.recommend(current, materialize(neighbour_lists(similar_pairs(current))))
 
 

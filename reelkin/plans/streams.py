@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.maintenance.similarities import SIMILARITIES
+from reelkin.maintenance.upserts import RATINGS
 from reelkin.plans import inputs
-from reelkin.scratch import scratch_path
 from reelkin.sources.archive import COLON_ARCHIVE
 from reelkin.sources.deliveries import Delivery, apply_once
+from reelkin.sources.store import Store
 from reelkin.sources.tables import read_table
-from reelkin.sources.text_files import RATINGS_SCHEMA
 from reelkin.streaming import loading, movies, suggestions, users
 from reelkin.streaming.running import replay_lines, replay_table
 
@@ -28,10 +28,9 @@ MODEL_CUTOFF = date(2023, 7, 1)
 
 def stream_load_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ratings of the ``::`` files, loaded as the files arrive."""
-    table_path, quarantine_path = scratch_path(spark, "ratings"), scratch_path(spark, "quarantine")
-    start = partial(loading.start_loading, table_path=table_path, quarantine_path=quarantine_path)
-    replay_lines(read_table(spark, data_dir, COLON_ARCHIVE.rating_table), start)
-    return spark.read.schema(RATINGS_SCHEMA).parquet(table_path)
+    store = inputs.store(spark)
+    replay_lines(read_table(spark, data_dir, COLON_ARCHIVE.rating_table), partial(loading.start_loading, store=store))
+    return store.read(RATINGS)
 
 
 def stream_user_histories(spark: SparkSession, data_dir: str) -> DataFrame:

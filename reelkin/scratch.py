@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from reelkin.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _paths_in_scope: ContextVar[list[str] | None] = ContextVar("paths_in_scope", default=None)
+_written_tables: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,13 +69,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` to a new Parquet folder and return what is read back from it."""
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _written_tables.add(table)
+    return table
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage.
+def materialize(frame: DataFrame, *columns: str) -> DataFrame:
+    """Compute ``frame``, or just the given ``columns`` of it, once and cut its lineage.
 
     A written table, unlike a checkpoint, tells the planner its true size. Later joins therefore
     broadcast it only while it is under Spark's broadcast threshold, and shuffle it beyond that.
+    A frame that has just been read back from one is not written again.
     """
-    return write_table(frame, scratch_path(frame.sparkSession, "table"))
+    wanted = frame.select(*columns) if columns else frame
+    if frame in _written_tables:
+        return wanted
+    return write_table(wanted, scratch_path(frame.sparkSession, "table"))

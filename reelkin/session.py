@@ -12,7 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Ids and stars pack very tightly in Parquet. Judge broadcasts by their size in memory instead.
+    # Ids and stars pack very tightly in Parquet. Decide on broadcasts by the size in memory instead.
     "spark.sql.sources.fileCompressionFactor": "5",
     # Streams accept rows however late, so their state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -10,6 +10,7 @@ from reelkin.operators.neighbours import cluster_neighbours
 from reelkin.sources import filesystem
 from reelkin.thresholds import SCORE_DECIMALS
 
+# The standard number of output files.
 FILE_COUNT = 10
 
 

@@ -15,8 +15,6 @@ from reelkin.functions.fields import has_fields, parse_id, parse_rating, parse_t
 
 SHORT, BAD_ID, BAD_RATING = "short", "bad_id", "bad_rating"
 
-RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz"
-
 
 @dataclass(frozen=True)
 class FileFormat:

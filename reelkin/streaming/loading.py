@@ -6,25 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelkin.maintenance.upserts import append_ratings
+from reelkin.sources.store import Store
 from reelkin.sources.text_files import COLON, FileFormat, accepted_ratings, parse_rating_text, rejected_lines
-from reelkin.streaming.running import CATCH_UP, Trigger, stream_to_files
+from reelkin.streaming.running import CATCH_UP, Trigger, stream_to_files, stream_to_store
+
+
+def quarantine_path(store: Store) -> str:
+    """The Parquet folder in which :func:`start_loading` sets bad lines aside."""
+    return f"{store.path}/quarantine"
 
 
 def start_loading(
-    text: DataFrame,
-    table_path: str,
-    quarantine_path: str,
-    file_format: FileFormat = COLON,
-    trigger: Trigger = CATCH_UP,
+    text: DataFrame, store: Store, file_format: FileFormat = COLON, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
-    """Append each distinct rating of a ``readStream.text`` to a table, and bad lines to a quarantine.
-
-    A copy may come any time later, so there is no watermark and the state keeps every rating seen.
-    """
+    """Append each distinct rating of a ``readStream.text`` to the store's ``ratings``, and quarantine bad lines."""
     parsed = parse_rating_text(text, file_format)
-    # State keys compare as bytes. Adding zero turns -0.0 into 0.0, so that they compare as values.
-    ratings = accepted_ratings(parsed).withColumn("rating", F.col("rating") + 0.0).dropDuplicates()
     return [
-        stream_to_files(ratings, table_path, trigger),
-        stream_to_files(rejected_lines(parsed), quarantine_path, trigger),
+        stream_to_store(_first_arrivals(accepted_ratings(parsed)), store, append_ratings, trigger, "update"),
+        stream_to_files(rejected_lines(parsed), quarantine_path(store), trigger),
     ]
+
+
+def _first_arrivals(ratings: DataFrame) -> DataFrame:
+    """In update mode, the distinct rows of each batch that no earlier batch had.
+
+    A streaming ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate
+    merges them before the shuffle. A copy may come any time later, so there is no watermark.
+    In a stream, ``current_timestamp`` identifies the batch, and stays the same if the batch is repeated.
+    """
+    return (
+        ratings.withColumn("batch", F.current_timestamp())
+        .groupBy(*ratings.columns)
+        .agg(F.expr("min(batch) = max(batch) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

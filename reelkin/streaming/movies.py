@@ -39,7 +39,7 @@ def late_ratings_path(store: Store) -> str:
 def start_daily_ratings(ratings: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
     """Keep each movie's count and mean per day, and divert the rows that were delivered too late.
 
-    Lateness is judged by a row's own delivery date. A watermark would judge it by the other rows,
+    Lateness goes by a row's own delivery date. A watermark would measure it against the other rows,
     which would let one client with a clock in the future make everybody else late.
     """
     dated = dated_ratings(ratings)

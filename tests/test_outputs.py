@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin import Thresholds
-from reelkin.plans import staged_run
+from reelkin.plans import inputs, staged_run
+from reelkin.plans.similar_titles_sql import EXPORTED_LINES
 from reelkin.plans.staged_run import HISTORIES, NEIGHBOURS, SIMILARITIES, StagedRun
 from reelkin.sources.neighbour_files import write_neighbours
+from tests.comparing import assert_matches_sql
 from tests.made_up import co_ratings, frame, rows_of
 
 RANKED = "title_a string, title_b string, score double, co_ratings bigint, rank int"
@@ -62,6 +64,12 @@ def test_the_export_is_one_file_in_byte_order(many_lists, store, settings):
     assert export.preview == expected[:30]
 
 
+def test_a_whole_run_exports_the_lines_that_sql_states(spark, store, odd_dir):
+    run = StagedRun(store, "run")
+    run.run(lambda: inputs.valid(spark, odd_dir), lambda: inputs.catalog(spark, odd_dir))
+    assert assert_matches_sql(run.export().lines, EXPORTED_LINES, odd_dir)
+
+
 def test_a_restart_redoes_the_failed_stage_only(spark, store, titles, monkeypatch):
     def fails_halfway(*_):
         return spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))

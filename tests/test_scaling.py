@@ -96,7 +96,8 @@ def test_working_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
 
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
-        inside = folder_of(materialize(outside))
+        assert folder_of(materialize(outside, "id")) == folder_of(outside)
+        inside = folder_of(materialize(outside.where("id > 0")))
         assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not inside.exists()
     assert outside.count() == 3

@@ -1,5 +1,6 @@
 """Streams resume without loss or double counting, and put late rows in their place."""
 
+from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelkin.maintenance.upserts import RATINGS
 from reelkin.sources import deliveries
 from reelkin.sources.tables import SCHEMAS
 from reelkin.streaming import loading, movies, running, users
@@ -27,23 +29,46 @@ def deliver(spark, tmp_path, store):
     return deliver_to
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
-def test_a_batch_that_was_interrupted_counts_once(deliver, store, monkeypatch, committed):
-    def start(ratings, store):
-        return [stream_to_store(ratings, store, lambda commit, rows: commit.append("all", rows))]
+@pytest.fixture(params=["before the commit", "after the commit"])
+def interruption(request, monkeypatch):
+    """A block in which a stream dies in its first batch."""
 
-    def interrupted(*args):
-        if committed:
+    def dies(*args):
+        if request.param == "after the commit":
             deliveries.apply_once(*args)
         raise ConnectionError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(running, "apply_once", interrupted)
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(running, "apply_once", dies)
+            yield
+
+    return block
+
+
+def test_a_batch_that_was_interrupted_counts_once(deliver, store, interruption):
+    def start(ratings, store):
+        return [stream_to_store(ratings, store, lambda commit, rows: commit.append("all", rows))]
+
+    with interruption():
         deliver(start, rated(1, 1, 3.0))
     deliver(start, rated(2, 1, 3.0))
     assert rows_of(store.read("all").select("user_id")) == [(1,), (2,)]
 
 
+def test_an_interruption_leaves_stream_state_and_table_in_step(spark, tmp_path, store, interruption):
+    def load(name, text):
+        (tmp_path / "inbox").mkdir(exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(text)
+        await_all(loading.start_loading(spark.readStream.text(str(tmp_path / "inbox")), store))
+
+    with interruption():
+        load("first", "1::1::3\n2::1::3")
+    load("second", "2::1::3\n3::1::3")
+    assert rows_of(store.read(RATINGS).select("user_id")) == [(1,), (2,), (3,)]
+
+
 def test_a_late_rating_joins_two_sessions(deliver, store):
     deliver(users.start_sessions, rated(1, 1, 3.0, "2022-01-01 10:00"), rated(1, 2, 3.0, "2022-01-01 11:00"))
     assert store.read(users.SESSIONS).count() == 2
@@ -71,12 +96,12 @@ def test_ratings_pair_across_batches_up_to_exactly_an_hour(deliver, store):
     assert rows_of(store.read(users.CO_RATINGS)) == [(1, 2, 5, 4.0, 3.0, datetime(2022, 1, 1, 10))] * 2
 
 
-def test_redelivered_lines_are_dropped_by_value(spark, tmp_path):
-    inbox, table, quarantine = tmp_path / "inbox", str(tmp_path / "table"), str(tmp_path / "quarantine")
+def test_redelivered_lines_are_dropped_by_value(spark, tmp_path, store):
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
     # The corrupted line is made up for the test.
     for name, text in (("first", "1::2::4\n1::3::0::5\n"), ("second", "+1::02::4.0::x\n1::3::-0::5\n1::2::5\nbad")):
         (inbox / name).write_text(text)
-        await_all(loading.start_loading(spark.readStream.text(str(inbox)), table, quarantine))
-    assert [row[:3] for row in rows_of(spark.read.parquet(table))] == [(1, 2, 4.0), (1, 2, 5.0), (1, 3, 0.0)]
-    assert rows_of(spark.read.parquet(quarantine)) == [("second", "bad", "short")]
+        await_all(loading.start_loading(spark.readStream.text(str(inbox)), store))
+    assert [row[:3] for row in rows_of(store.read(RATINGS))] == [(1, 2, 4.0), (1, 2, 5.0), (1, 3, 0.0)]
+    assert rows_of(spark.read.parquet(loading.quarantine_path(store))) == [("second", "bad", "short")]
