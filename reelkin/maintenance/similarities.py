@@ -2,7 +2,7 @@
 
 The sums behind a cosine are additive. A step therefore pairs only the ratings that change with the
 rest of their users' histories, appends the differences to a log of pair sums, and scores the pairs
-that were touched again.
+that were touched again. All steps on one store have to use the same thresholds.
 
 Non-finite ratings are counted rather than summed, since infinity cannot be subtracted again: a pair is
 out of the table while any of its co-ratings is not finite. For whole and half stars the running sums
@@ -43,14 +43,17 @@ _FACTORS = {
     "sum_yy": ("finite", "squares"),
     "sum_xy": ("total", "total"),
 }
+# The tallies of one user's ratings of one movie, in which a non-finite rating is null.
 _TALLIES = {
     "copies": "count(*)",
     "finite": "count(rating)",
     "total": "sum(rating)",
     "squares": "sum(rating * rating)",
 }
+# What a step does to a rating. The outer two are also the signs of the old and the new sums.
 _REMOVED, _KEPT, _ADDED = -1, 0, 1
 
+# The most pairs of ids that are sent to every executor.
 _BROADCAST_PAIRS = 500_000
 
 

@@ -24,6 +24,9 @@ DAMPING = 0.85
 # How many steps may pile up in one plan before their result is written down.
 _STEPS_PER_PLAN = 5
 
+# How far a node follows its leader, and that one's leader, in one step of contraction.
+_LEADER_HOPS = 3
+
 
 def mutual_links(lists: DataFrame) -> DataFrame:
     """A materialized table of the links that run both ways."""
@@ -60,15 +63,16 @@ def named_groups(labels: DataFrame) -> DataFrame:
 def connected_groups(links: DataFrame) -> DataFrame:
     """``group_id`` and ``group_size`` of the connected component of each movie. Links run both ways.
 
-    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into whichever
-    of itself and its neighbours has the lowest hash. The graph shrinks by a constant factor per step,
-    so even one long chain takes only logarithmically many.
+    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into its leader,
+    whichever of itself and its neighbours has the lowest hash. The graph shrinks by a constant factor
+    per step, so even one long chain takes only logarithmically many.
     """
     merges = []
     for step in count():
         own, other = f"xxhash64(movie_id, {step})", f"xxhash64(neighbour_id, {step})"
         leader = F.expr(f"if(min({other}) < {own}, min_by(neighbour_id, {other}), movie_id) AS label")
-        merges.append(materialize(links.groupBy("movie_id").agg(leader)))
+        leaders = materialize(links.groupBy("movie_id").agg(leader))
+        merges.append(final_labels([leaders] * _LEADER_HOPS))
         links = materialize(contract(links, merges[-1]).where("movie_id <> neighbour_id").distinct())
         if links.isEmpty():
             break
@@ -77,7 +81,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def nearest_starts(links: DataFrame, starts: DataFrame) -> DataFrame:
     """For each reachable movie, the fewest ``hops`` from any start and the lowest such ``start_id``."""
-    links = materialize(links.select(*LINK))
+    links = materialize(links, *LINK)
     frontier = materialize(starts.selectExpr("movie_id", "0 AS hops", "movie_id AS start_id"))
     levels = [frontier]
     while not frontier.isEmpty():

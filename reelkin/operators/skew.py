@@ -48,8 +48,8 @@ def sliced(
     """Add a ``slice`` column that cuts each oversized key into runs of about ``slice_rows`` rows.
 
     Its slice numbers are consecutive and rise with ``order``; any other key is all in slice 0.
-    The keys must not be null.
-    Range bounds come from a sample, so the cut is written down before anything depends on it.
+    The keys must not be null. Range bounds come from a sample, so the cut is written down before
+    anything depends on it.
     """
     keys = list(keys)
     hot = keys_above(frame, keys, slice_rows)
