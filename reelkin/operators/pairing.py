@@ -11,7 +11,8 @@ avoided without changing the result (prefix filtering; Chaudhuri, Ganti and Kaus
    defers, so every pair that can pass the threshold is still seen.
 3. The pairs within reach of the threshold get their missing co-ratings from the two maps.
 
-An account that has rated the whole catalog comes first everywhere and so is never expanded.
+An account that has rated the whole catalog comes first everywhere and so is never expanded, except
+for the movies that it has rated more than once.
 """
 
 from __future__ import annotations

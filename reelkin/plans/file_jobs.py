@@ -42,8 +42,8 @@ def publish_similar_titles(
 ) -> DataFrame:
     """The whole job: from rating and catalog files to text files of each title's most similar titles."""
     require_absent(spark, output_path)
-    ratings, titles = intake.ratings(spark, ratings_path), intake.titles(spark, catalog_path)
-    neighbours = materialize(similar_items(ratings, titles, thresholds))
+    titles = intake.titles(spark, catalog_path)
+    neighbours = materialize(similar_items(intake.ratings(spark, ratings_path), titles, thresholds))
     write_neighbours(neighbours, output_path, num_files)
     return neighbours
 

@@ -29,9 +29,9 @@ def write_merged(lines: DataFrame, folder: str) -> None:
     """Write each ``line`` in ``line_pos`` order to the only file of a new folder.
 
     One file has one writer, so this suits published lists, which have a few lines per title. The
-    writer takes the range partitions one after the other and never holds more than one of them.
+    writer does the last sort itself, because merging partitions on a cluster need not keep their order.
     """
-    _write_lines(lines.orderBy("line_pos").select("line").coalesce(1), folder)
+    _write_lines(lines.repartition(1).sortWithinPartitions("line_pos").select("line"), folder)
 
 
 def merged_file(spark: SparkSession, folder: str) -> str:

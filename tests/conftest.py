@@ -1,9 +1,11 @@
 """One Spark session for all tests, and the sample tables under ``TEST_DATA_DIR``."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from reelkin.scratch import scratch_scope
 from reelkin.session import build_session
 from reelkin.sources.store import Store
 from tests.made_up import write_odd_tables
@@ -21,9 +23,13 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            # Less fixed cost per query, which is all that inputs this small have.
             "spark.buffer.pageSize": "2m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Any join that loses its keys fails instead of becoming a Cartesian product.
+            "spark.sql.crossJoin.enabled": "false",
             # A zone with summer time exposes any arithmetic that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -67,3 +73,32 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """Runs the queries of a module's selected tests a few at a time, since one alone leaves most cores idle."""
+
+    def run(query, folder):
+        with scratch_scope(spark):
+            return query(spark, folder).toArrow()
+
+    pool, futures = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module and (mark := item.get_closest_marker("result_of")):
+            folder = request.getfixturevalue(mark.kwargs.get("folder", "data_dir"))
+            futures[item] = pool.submit(run, mark.kwargs["query"], folder)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_table(request, started_queries):
+    """The result of the query that the test's ``result_of`` mark names, in Arrow."""
+    return started_queries[request.node].result()
+
+
+@pytest.fixture
+def result(result_table):
+    """The same in pandas."""
+    return result_table.to_pandas()

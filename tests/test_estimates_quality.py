@@ -17,60 +17,64 @@ def exact_cosines(data_dir):
     return sql_frame(estimates_sql.EXACT_COSINES, data_dir)
 
 
-def test_estimated_similarities_are_close_and_nearly_complete(spark, data_dir, exact_cosines):
-    result = estimates.approx_similarities(spark, data_dir).toPandas().merge(exact_cosines, on=PAIR, how="left")
+@pytest.mark.result_of(query=estimates.approx_similarities)
+def test_estimated_similarities_are_close_and_nearly_complete(result, exact_cosines):
+    result = result.merge(exact_cosines, on=PAIR, how="left")
     assert (result.support - result.co_ratings).between(0, 10).all()
     assert (((result.score - result.cosine).abs() <= 0.01) & (result.cosine > 0.94)).mean() > 0.98
     clear = exact_cosines.query("support >= 75 and cosine > 0.96")
     assert len(clear.merge(result, on=PAIR)) > 0.98 * len(clear) > 0
 
 
-def test_estimated_full_cosines_are_close_and_nearly_complete(spark, data_dir):
+@pytest.mark.result_of(query=estimates.approx_full_cosine_pairs)
+def test_estimated_full_cosines_are_close_and_nearly_complete(result, data_dir):
     exact = sql_frame(
         f"SELECT movie_id AS movie_a, neighbour_id AS movie_b, similarity AS cosine FROM ({FULL_COSINES})"
         " WHERE movie_id < neighbour_id AND fewer_raters > 10",
         data_dir,
     )
-    result = estimates.approx_full_cosine_pairs(spark, data_dir).toPandas().merge(exact, on=PAIR, how="left")
+    result = result.merge(exact, on=PAIR, how="left")
     assert result.cosine.notna().all()
     assert (result.similarity >= 0.25).all()
     assert ((result.similarity - result.cosine).abs() <= 0.1).mean() > 0.99
     assert (result.cosine >= 0.35).sum() > 0.98 * (exact.cosine >= 0.35).sum() > 0
 
 
-def test_copycats_are_exact_and_nearly_complete(spark, data_dir):
+@pytest.mark.result_of(query=estimates.copycat_accounts)
+def test_copycats_are_exact_and_nearly_complete(result, data_dir):
     exact = sql_frame(estimates_sql.EXACT_COPYCATS, data_dir)
-    result = estimates.copycat_accounts(spark, data_dir).toPandas()
     assert not result.duplicated(["user_a", "user_b"]).any()
     assert len(result.merge(exact)) == len(result) > 0.98 * len(exact) > 0
     assert (result.jaccard == 1).sum() == (exact.jaccard == 1).sum()
 
 
-def test_sampled_histories_keep_short_ones_whole_and_thin_long_ones_evenly(spark, data_dir):
+@pytest.mark.result_of(query=estimates.sample_user_histories)
+def test_sampled_histories_keep_short_ones_whole_and_thin_long_ones_evenly(result, data_dir):
     current = sql_frame(f"WITH {CURRENT} SELECT * FROM latest", data_dir)
     current["place"] = current.groupby("user_id").movie_id.rank(pct=True)
     lengths = current.groupby("user_id").size()
-    sample = estimates.sample_user_histories(spark, data_dir).toPandas()
-    kept = sample.merge(current)
-    assert len(kept) == len(sample)
+    kept = result.merge(current)
+    assert len(kept) == len(result)
     pd.testing.assert_series_equal(kept.groupby("user_id").size(), lengths.clip(upper=100))
     assert (kept.history_length == kept.user_id.map(lengths)).all()
     thinned = kept[kept.history_length > 100]
     assert (thinned.place <= 0.5).mean() == pytest.approx(0.5, abs=0.01 + 2 / np.sqrt(len(thinned)))
 
 
-def test_genre_reach_is_within_a_few_percent(spark, data_dir):
+@pytest.mark.result_of(query=estimates.approx_genre_reach)
+def test_genre_reach_is_within_a_few_percent(result, data_dir):
     exact = sql_frame(estimates_sql.EXACT_GENRE_REACH, data_dir).set_index(["genre", "period"]).sort_index()
-    result = estimates.approx_genre_reach(spark, data_dir).toPandas().set_index(["genre", "period"]).sort_index()
+    result = result.set_index(["genre", "period"]).sort_index()
     pd.testing.assert_series_equal(result.rating_count, exact.rating_count)
     np.testing.assert_allclose(result.raters, exact.raters, rtol=0.04, atol=1)
 
 
-def test_cosine_quantiles_are_values_near_the_right_position(spark, data_dir, exact_cosines):
-    result = estimates.approx_cosine_quantiles(spark, data_dir).collect()
+@pytest.mark.result_of(query=estimates.approx_cosine_quantiles)
+def test_cosine_quantiles_are_values_near_the_right_position(result, exact_cosines):
+    rows = list(result.itertuples(index=False))
     bands = {1: "support <= 10", 11: "10 < support < 50", 50: "support >= 50"}
-    assert sorted(row[:2] for row in result) == [(band, pct) for band in bands for pct in (5, 25, 50, 75, 95)]
-    for row in result:
+    assert sorted(row[:2] for row in rows) == [(band, pct) for band in bands for pct in (5, 25, 50, 75, 95)]
+    for row in rows:
         cosines = exact_cosines.query(bands[row.support_from]).cosine
         below, up_to = (cosines < row.cosine - 1e-9).sum(), (cosines <= row.cosine + 1e-9).sum()
         slack = 1 + 0.005 * len(cosines)
@@ -79,9 +83,10 @@ def test_cosine_quantiles_are_values_near_the_right_position(spark, data_dir, ex
         assert below - slack <= len(cosines) * row.pct / 100 <= up_to + slack
 
 
-def test_communities_cover_the_graph_and_are_denser_than_chance(spark, data_dir):
+@pytest.mark.result_of(query=graphs.similarity_communities)
+def test_communities_cover_the_graph_and_are_denser_than_chance(result, data_dir):
     links = sql_frame(f"WITH {NEIGHBOURS} SELECT * FROM link", data_dir)
-    result = graphs.similarity_communities(spark, data_dir).toPandas().set_index("movie_id").sort_index()
+    result = result.set_index("movie_id").sort_index()
     assert list(result.index) == sorted(set(links.movie_id))
     community = links.movie_id.map(result.community_id)
     inside = links.score * (community == links.neighbour_id.map(result.community_id))
