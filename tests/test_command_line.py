@@ -88,6 +88,17 @@ def test_the_export_prints_its_first_lines(run, capsys):
     assert capsys.readouterr().out.splitlines() == PUBLISHED
 
 
+def test_files_are_loaded_in_one_go_or_as_they_arrive(run, spark, tmp_path):
+    assert run("load-catalog @catalog @titles") == 0
+    assert pq.read_table(tmp_path / "titles").num_rows == 4
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "first").write_bytes((tmp_path / "ratings").read_bytes())
+    assert run("load-ratings @inbox @loaded") == 0
+    assert run("stream-files @inbox @streamed") == 0
+    for table in (spark.read.parquet(str(tmp_path / "loaded")), Store(spark, f"{tmp_path}/streamed").read("ratings")):
+        assert rows_of(table.drop("rated_at")) == sorted(RATINGS)
+
+
 def test_a_query_is_written_as_parquet(run, tmp_path, small_dir):
     assert run(f"query pair_fanout_profile {small_dir} @out") == 0
     assert sum(pq.read_table(tmp_path / "out")["work_share"].to_pylist()) == pytest.approx(1)
