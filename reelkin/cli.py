@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,9 @@ from reelkin.thresholds import STANDARD, Thresholds
 
 log = logging.getLogger("reelkin")
 
+# The functions among which a command lets the user choose by name.
+Menu = Mapping[str, Callable]
+
 _QUERY_MODULES = (
     archives,
     estimates,
@@ -179,6 +182,10 @@ def _trigger(args: Namespace) -> Trigger:
     return {"processingTime": args.every} if args.every else CATCH_UP
 
 
+def _described(menu: Menu) -> str:
+    return "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in menu.items())
+
+
 def _parser() -> ArgumentParser:
     text, intake, pairing, listing, stream = (ArgumentParser(add_help=False) for _ in range(5))
     text.add_argument("--format", choices=FILE_FORMATS, default=COLON.name, help="'::' files, or tab and pipe files")
@@ -195,12 +202,13 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reelkin", description="Item-to-item similarity over user ratings.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(run: Callable, paths: str, *options: ArgumentParser, names: Sequence[str] = ()) -> ArgumentParser:
+    def command(run: Callable, paths: str, *options: ArgumentParser, menu: Menu | None = None) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         subparser = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        if names:
-            subparser.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+        if menu:
+            subparser.add_argument("name", choices=menu, metavar="NAME", help="one of the names below")
+            subparser.epilog, subparser.formatter_class = _described(menu), RawDescriptionHelpFormatter
         for path in paths.split():
             subparser.add_argument(path, metavar=path.upper())
         return subparser
@@ -216,8 +224,8 @@ def _parser() -> ArgumentParser:
     export.add_argument("--run-id", required=True, help="names the input; the same id resumes, another one reruns")
     command(_load_ratings, "ratings output", text, intake)
     command(_load_catalog, "catalog output", text, intake)
-    command(_query, "data_dir output", names=sorted(queries()))
-    command(_apply, "delivery store", names=list(_STEPS))
-    command(_stream, "inbox store", stream, names=list(_STREAMS))
+    command(_query, "data_dir output", menu=queries())
+    command(_apply, "delivery store", menu={name: step for name, (step, _) in _STEPS.items()})
+    command(_stream, "inbox store", stream, menu=_STREAMS)
     command(_stream_files, "inbox store", text, stream)
     return parser

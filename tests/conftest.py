@@ -10,7 +10,7 @@ from reelkin.session import build_session
 from reelkin.sources.store import Store
 from tests.made_up import write_odd_tables
 
-pytest.register_assert_rewrite("tests.comparing")
+pytest.register_assert_rewrite("tests.brute_force", "tests.comparing")
 
 
 @pytest.fixture(scope="session")

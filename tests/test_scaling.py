@@ -53,7 +53,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings, ca
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(100_000).selectExpr("if(id < 90000, 0, id) AS key", "xxhash64(id) AS payload")
+    rows = spark.range(100_000, numPartitions=8).selectExpr("if(id < 90000, 0, id) AS key", "xxhash64(id) AS payload")
     joined = rows.join(for_lookup(rows.groupBy("key").count()), "key")
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in plan_of(joined, capsys)
