@@ -81,9 +81,7 @@ def catalog_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def sudden_bursts(
-    ratings: DataFrame, min_raters: int = 5, prior_days: int = 28, times_usual: int = 10
-) -> DataFrame:
+def sudden_bursts(ratings: DataFrame, min_raters: int = 5, prior_days: int = 28, times_usual: int = 10) -> DataFrame:
     """Days on which a movie has at least ``times_usual`` its daily raters of the ``prior_days`` before.
 
     The window runs over one row per day, so a hit movie weighs no more in it than any other.

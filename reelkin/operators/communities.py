@@ -2,7 +2,8 @@
 
 Nodes move to the neighbouring community that raises modularity most. The communities then become
 the nodes of a smaller graph, and so on until nothing is gained. Modularity discounts the links that
-a node's degree alone would explain, so hits that resemble everything do not glue the graph together.
+a node's degree alone would explain, so a hit that resembles everything does not join other
+communities up. It does gather the small movies that are similar to nothing else.
 """
 
 from __future__ import annotations
@@ -19,9 +20,7 @@ from reelkin.operators.skew import for_lookup
 from reelkin.scratch import materialize
 
 
-def find_communities(
-    pairs: DataFrame, resolution: float = 1.0, sweeps: int = 2, min_gain: float = 0.01
-) -> DataFrame:
+def find_communities(pairs: DataFrame, resolution: float = 1.0, sweeps: int = 2, min_gain: float = 0.01) -> DataFrame:
     """Put every movie of the similar ``pairs`` in one community.
 
     ``community_id`` is the community's lowest movie id, and ``inside_share`` the part of the movie's

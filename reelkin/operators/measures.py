@@ -107,9 +107,7 @@ def log_likelihood_lists(
     return neighbour_lists(surprising, n, by=at_decimals("llr", 6))
 
 
-def time_decayed_pairs(
-    current: DataFrame, thresholds: Thresholds = STANDARD, half_life_days: int = 365
-) -> DataFrame:
+def time_decayed_pairs(current: DataFrame, thresholds: Thresholds = STANDARD, half_life_days: int = 365) -> DataFrame:
     """Pairs with a high weighted cosine, a co-rating's weight falling with the age of its older rating.
 
     Age counts back from the newest rating in the data, so a rerun gives the same result.

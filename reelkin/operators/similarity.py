@@ -137,9 +137,7 @@ def round_scores(scored: DataFrame, decimals: int = SCORE_DECIMALS, within: Sequ
     return scored.selectExpr(*within, *PAIR, f"round(raw_score, {decimals}) AS score", "co_ratings")
 
 
-def similarities_from_sums(
-    sums: DataFrame, thresholds: Thresholds = STANDARD, within: Sequence[str] = ()
-) -> DataFrame:
+def similarities_from_sums(sums: DataFrame, thresholds: Thresholds = STANDARD, within: Sequence[str] = ()) -> DataFrame:
     """Score, filter and round pair sums."""
     return round_scores(filter_similar(cosine_scores(sums), thresholds), within=within)
 

@@ -195,11 +195,21 @@ def _read(store: Store, table: _Table, matching: DataFrame | None = None) -> Dat
     schema = StructType.fromJson(table.schema)
     columns = schema.fieldNames()
     reader = store.spark.read.schema(schema.add("deleted", "boolean").add("commit_no", "integer"))
-    rows = reader.parquet(*map(store.data_path, table.folders))
+    base, *later = map(store.data_path, table.folders)
+    has_versions = bool(table.key and later)
     if matching is not None:
-        rows = rows.join(matching, matching.columns, "left_semi")
-    if table.key and len(table.folders) > 1:
-        values = ", ".join([*(column for column in columns if column not in table.key), "deleted"])
-        newest = F.expr(f"max_by(struct({values}), coalesce(commit_no, 0)) AS newest")
-        rows = rows.groupBy(*table.key).agg(newest).selectExpr(*table.key, "newest.*")
+        rows = reader.parquet(base, *later).join(matching, matching.columns, "left_semi")
+        rows = _newest(rows, table.key) if has_versions else rows
+    elif has_versions:
+        # The first folder is the bulk of the table, and is not shuffled while the changes are few.
+        changes = reader.parquet(*later)
+        rows = reader.parquet(base).join(changes, table.key, "left_anti").unionByName(_newest(changes, table.key))
+    else:
+        rows = reader.parquet(base, *later)
     return rows.where("deleted IS NOT TRUE").selectExpr(*columns)
+
+
+def _newest(versions: DataFrame, key: list[str]) -> DataFrame:
+    values = ", ".join(column for column in versions.columns if column not in key)
+    newest = F.expr(f"max_by(struct({values}), coalesce(commit_no, 0)) AS newest")
+    return versions.groupBy(*key).agg(newest).selectExpr(*key, "newest.*")

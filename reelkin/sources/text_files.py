@@ -117,9 +117,7 @@ def require_integer_ids(parsed: DataFrame) -> None:
         raise MalformedInputError(f"non-integer id in {offender.file_name}: {offender.line!r}")
 
 
-def read_ratings(
-    spark: SparkSession, path: str, file_format: FileFormat = COLON, strict: bool = False
-) -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, file_format: FileFormat = COLON, strict: bool = False) -> DataFrame:
     """The ratings in a file or folder. Unusable lines are skipped; if ``strict``, a bad id raises."""
     parsed = scan_rating_files(spark, path, file_format)
     if strict:
@@ -127,9 +125,7 @@ def read_ratings(
     return accepted_ratings(parsed)
 
 
-def read_catalog(
-    spark: SparkSession, path: str, file_format: FileFormat = COLON, strict: bool = False
-) -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, file_format: FileFormat = COLON, strict: bool = False) -> DataFrame:
     """One title per movie of a catalog. Unusable lines are skipped; if ``strict``, a bad id raises."""
     parsed = scan_catalog_files(spark, path, file_format)
     if strict:

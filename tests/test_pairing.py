@@ -81,9 +81,7 @@ def test_non_finite_repeats_spread_as_if_every_co_rating_were_formed(spark):
     values = [-INF, -1.0, 0.0, 3.0, INF, NAN]
     bags = [bag for size in (1, 2, 3) for bag in combinations(values + [0.0, INF], size)]
     rng = random.Random(0)
-    ratings = [
-        (user, 2 * user + side, value) for user in range(1500) for side in (0, 1) for value in rng.choice(bags)
-    ]
+    ratings = [(user, 2 * user + side, value) for user in range(1500) for side in (0, 1) for value in rng.choice(bags)]
     assert_pair_sums(pair_stats(frame(spark, ratings)), pair_sums_by_loops(ratings))
 
 
