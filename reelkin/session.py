@@ -41,4 +41,8 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that multiplies its rows, which adaptive execution would size too small."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.sparkContext.master.startswith("local"):
+        # On one machine, Spark's default of 200 would spend more on shuffle files than on the work.
+        partitions = min(partitions, 2 * cores)
+    return max(partitions, cores)
