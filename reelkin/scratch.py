@@ -6,17 +6,22 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.session import is_local, settings_applied
 from reelkin.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a written table again, yet they would fill disks until a garbage collection.
+_WRITING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _paths_in_scope: ContextVar[list[str] | None] = ContextVar("paths_in_scope", default=None)
 _written_tables: WeakSet[DataFrame] = WeakSet()
 
@@ -31,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     checkpoints = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         temporary = tempfile.mkdtemp(prefix="reelkin-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -62,13 +67,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _paths_in_scope.reset(token)
         for path in made_here:
-            system, location = filesystem.locate(spark, path)
-            system.delete(location, True)
+            filesystem.remove(spark, path)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` to a new Parquet folder and return what is read back from it."""
-    frame.write.parquet(path)
+    with settings_applied(frame.sparkSession, _WRITING_SETTINGS):
+        frame.write.parquet(path)
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _written_tables.add(table)
     return table
@@ -85,3 +90,31 @@ def materialize(frame: DataFrame, *columns: str) -> DataFrame:
     if frame in _written_tables:
         return wanted
     return write_table(wanted, scratch_path(frame.sparkSession, "table"))
+
+
+def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator, whose first argument is a DataFrame, materialize its result and keep no other table."""
+
+    @wraps(operator)
+    def run(frame: DataFrame, *args, **options) -> DataFrame:
+        path = scratch_path(frame.sparkSession, "table")
+        with scratch_scope(frame.sparkSession):
+            return write_table(operator(frame, *args, **options), path)
+
+    return run
+
+
+class LoopState:
+    """The working table of an iteration. Each version is removed as soon as the next is written."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Materialize ``frame``, which may read the version that it replaces."""
+        path = scratch_path(frame.sparkSession, "table")
+        table = write_table(frame, path)
+        if self._path:
+            filesystem.remove(frame.sparkSession, self._path)
+        self._path = path
+        return table

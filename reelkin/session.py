@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -39,10 +42,36 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use runtime ``settings`` inside the block, except those that the session has a value for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package even if it is not installed."""
+    if is_local(spark):
+        environment = spark.sparkContext.environment
+        folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that multiplies its rows, which adaptive execution would size too small."""
     cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         # On one machine, Spark's default of 200 would spend more on shuffle files than on the work.
         partitions = min(partitions, 2 * cores)
     return max(partitions, cores)

@@ -27,6 +27,12 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output path already exists: {path}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the library has made."""
+    system, location = locate(spark, path)
+    system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in ``folder``, without the hidden ones; empty if there is no such folder."""
     system, location = locate(spark, folder)
