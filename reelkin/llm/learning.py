@@ -19,11 +19,12 @@ class Adam:
         self.means = {name: np.zeros_like(values) for name, values in parameters.items()}
         self.squares = {name: np.zeros_like(values) for name, values in parameters.items()}
 
-    def step(self, gradients: Mapping[str, np.ndarray]) -> None:
+    def step(self, gradients: Mapping[str, np.ndarray], pace: float = 1.0) -> None:
+        """Move against the gradients, at ``pace`` times the rates."""
         self.steps += 1
         for name, gradient in gradients.items():
             values, mean, square = self.parameters[name], self.means[name], self.squares[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             spread = np.sqrt(square / (1 - 0.99**self.steps)) + self.floor
-            values -= self.rates[name] / (1 - 0.9**self.steps) * mean / spread
+            values -= pace * self.rates[name] / (1 - 0.9**self.steps) * mean / spread

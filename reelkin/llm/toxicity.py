@@ -11,98 +11,110 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm import recurrent
 from reelkin.llm.corpus import blockwise, labelled_sample
 from reelkin.llm.learning import Adam, sigmoid
-from reelkin.llm.text_arrays import Texts, changes, mix, offsets, ranges, span_hashes, window_hashes
+from reelkin.llm.text_arrays import Texts, offsets, ranges, span_hashes, window_hashes
 
 TOXIC_FROM = 0.7
 
-WINDOW_WORDS = 32
-WINDOW_STRIDE = 24
+WINDOW_WORDS = 128
+WINDOW_STRIDE = 96
+
+# A word is spelled to the network as its first and last so many bytes, which survive inflection and compounding.
+PREFIX_BYTES = (4, 5, 6, 7)
+SUFFIX_BYTES = (4, 6)
 
-_TRIGRAM_BITS = 13
 _WINDOWS_AT_ONCE = 512
 
+# As evidence about a word or n-gram, one training document counts for at most so many uses of it.
+_USES_PER_DOCUMENT = 5
+
 # Capitals are read as small letters, and punctuation as a blank.
 _READ_AS = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     string.ascii_lowercase.encode() + b" " * len(string.punctuation),
 )
 
+# For each embedding table, an array of (distinct word, slot): the word itself, or each of its character n-grams.
+Units = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
     """How the network is fitted.
 
     It learns from at most ``max_rows`` labelled documents, chosen by hash, and of those from the ones of at most
-    ``max_text_bytes``. ``label_noise`` is the share of labels taken to have no ground in their text; the loss
-    gives up on such documents instead of learning them by heart.
+    ``max_text_bytes``. The loss expects a share ``label_noise`` of toxic labels to have no ground in their text,
+    and gives up on such documents instead of learning them by heart.
     """
 
     max_rows: int = 4000
     max_text_bytes: int = 16_000
-    min_word_documents: int = 3
-    embedding_size: int = 8
+    min_documents: int = 3
+    embedding_size: int = 4
     hidden_size: int = 8
-    steps: int = 120
+    steps: int = 80
     batch_documents: int = 32
-    rate: float = 0.02
+    rate: float = 0.03
     embedding_rate: float = 0.001
     label_noise: float = 0.1
     seed: int = 0
 
 
 class _Reading:
-    """Some texts as numbered words, the character trigrams of each distinct word, and the windows to score."""
+    """Some texts as numbered words, the hashed ``units`` of each distinct word, and the windows to score."""
 
     def __init__(self, column: pa.Array) -> None:
         texts = Texts.of(column)
         data = np.frombuffer(texts.data.tobytes().translate(_READ_AS), np.uint8)
         self.words = words = Texts(data, texts.bounds).words()
         numbered = pa.array(span_hashes(data, words.starts, words.ends)).dictionary_encode()
-        self.hashes, self.numbers = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+        self.numbers = numbered.indices.to_numpy()
 
-        examples = np.empty(len(self.hashes), np.int64)
+        examples = np.empty(len(numbered.dictionary), np.int64)
         examples[self.numbers] = np.arange(len(self.numbers))
-        self.lengths = words.ends[examples] - words.starts[examples]
-        self.trigram_bounds = bounds = offsets(self.lengths)
-        letters = data[ranges(words.starts[examples], self.lengths)].astype(np.uint32)
-        before, after = np.roll(letters, 1), np.roll(letters, -1)
-        before[bounds[:-1]] = after[bounds[1:] - 1] = 0
-        self.trigrams = (before << 16 | letters << 8 | after) * np.uint32(0x9E3779B1) >> 32 - _TRIGRAM_BITS
+        starts, ends = words.starts[examples], words.ends[examples]
+        grams = [span_hashes(data, starts, np.minimum(starts + size, ends)) for size in PREFIX_BYTES]
+        grams += [span_hashes(data, np.maximum(ends - size, starts), ends) for size in SUFFIX_BYTES]
+        self.units: Units = {
+            "words": numbered.dictionary.to_numpy()[:, None],
+            "characters": np.column_stack(grams) + np.arange(len(grams), dtype=np.uint64),
+        }
 
         beyond_first = np.maximum(words.counts - WINDOW_WORDS + WINDOW_STRIDE - 1, 0) // WINDOW_STRIDE
         self.window_counts = np.where(words.counts > 0, 1 + beyond_first, 0)
         self.window_bounds = offsets(self.window_counts)
         owners = np.repeat(np.arange(len(column)), self.window_counts)
-        self._window_starts = words.bounds[owners] + WINDOW_STRIDE * ranges(0, self.window_counts)
         self._text_ends = words.bounds[owners + 1]
+        # The last window is moved back to be as full as the others.
+        steps_in = np.minimum(WINDOW_STRIDE * ranges(0, self.window_counts), words.counts[owners] - WINDOW_WORDS)
+        self._window_starts = words.bounds[owners] + np.maximum(steps_in, 0)
 
     def windows(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The word numbers of some windows as (step, window), with -1 past the end of a text."""
         positions = self._window_starts[chosen] + np.arange(WINDOW_WORDS)[:, None]
         return np.where(positions < self._text_ends[chosen], self.numbers.take(positions, mode="clip"), -1)
 
-    def spelling(self, numbers: np.ndarray) -> np.ndarray:
-        """The trigrams of some distinct words, end to end: one per byte."""
-        return self.trigrams[ranges(self.trigram_bounds[numbers], self.lengths[numbers])]
+    def words_of(self, text: int) -> np.ndarray:
+        return self.numbers[self.words.bounds[text] : self.words.bounds[text + 1]]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known words, and the weights of the network and its two embedding tables."""
+    """The hashes of the units that each embedding table knows, and the weights of those tables and the network."""
 
-    vocabulary: np.ndarray
+    known: dict[str, pa.Array]
     weights: recurrent.Weights
 
     def scores(self, column: pa.Array) -> pa.Array:
         """The probability of each text's most toxic window, or 0 without words."""
         reading = _Reading(column)
-        inputs = self.embedded(reading, np.arange(len(reading.hashes)))
+        inputs = self.embedded(self.rows_of(reading.units))
         logits = np.empty(reading.window_bounds[-1])
         for start in range(0, len(logits), _WINDOWS_AT_ONCE):
             words = reading.windows(chosen := slice(start, start + _WINDOWS_AT_ONCE))
@@ -111,18 +123,15 @@ class ToxicityModel:
         scores[worded] = sigmoid(np.maximum.reduceat(logits, reading.window_bounds[:-1][worded]))
         return pa.array(scores)
 
-    def word_rows(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's row in the word table. Unknown words share the last one."""
-        rows = np.searchsorted(self.vocabulary, hashes)
-        return np.where(np.append(self.vocabulary, np.uint64(0))[rows] == hashes, rows, len(self.vocabulary))
+    def rows_of(self, units: Units) -> Units:
+        """Each unit's row in its table. Unknown units share the last one."""
+        found = {table: pc.index_in(hashes.ravel(), self.known[table]).fill_null(-1) for table, hashes in units.items()}
+        return {table: rows.to_numpy().reshape(units[table].shape) for table, rows in found.items()}
 
-    def embedded(self, reading: _Reading, numbers: np.ndarray) -> np.ndarray:
-        """Per distinct word, its own embedding beside the mean of its trigrams'. A last row of zeros is padding."""
-        lengths = reading.lengths[numbers]
-        spelled = self.weights["trigrams"].take(reading.spelling(numbers), axis=0)
-        characters = np.add.reduceat(spelled, offsets(lengths)[:-1]) / lengths[:, None].astype(np.float32)
-        words = self.weights["words"].take(self.word_rows(reading.hashes[numbers]), axis=0)
-        return np.pad(np.hstack([words, characters]), ((0, 1), (0, 0)))
+    def embedded(self, rows: Units) -> np.ndarray:
+        """Per word, its own embedding beside the greatest of its n-grams'. A last row of zeros is padding."""
+        pooled = [self.weights[table].take(slots.T, axis=0).max(axis=0) for table, slots in rows.items()]
+        return np.pad(np.hstack(pooled), ((0, 1), (0, 0)))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -151,27 +160,27 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
 
 
 def fit_network(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ToxicityModel:
-    """Fit the network to texts in memory, on batches that hold as many toxic documents as clean ones."""
+    """Fit the network to texts in memory, on batches in which a quarter of the documents are toxic."""
     random, reading = np.random.default_rng(training.seed), _Reading(texts)
     documents = _one_per_family(reading)
     model = _initial_model(reading, documents, labels, training, random)
-    classes = [documents[labels[documents] == label] for label in (0, 1)]
-    if not len(classes[1]):
+    clean, toxic = (documents[labels[documents] == label] for label in (0, 1))
+    if not len(toxic):
         model.weights["output_bias"][:] = -30
         return model
-    rates = dict.fromkeys(model.weights, training.rate) | dict.fromkeys(("words", "trigrams"), training.embedding_rate)
-    optimizer = Adam(model.weights, rates)
-    for _ in range(training.steps):
-        batch = np.concatenate([random.choice(rows, training.batch_documents // 2) for rows in classes if len(rows)])
-        optimizer.step(_gradients(model, reading, batch, labels[batch], training.label_noise))
+    rates = dict.fromkeys(model.weights, training.rate) | dict.fromkeys(model.known, training.embedding_rate)
+    optimizer, rows, quarter = Adam(model.weights, rates), model.rows_of(reading.units), training.batch_documents // 4
+    for step in range(training.steps):
+        batch = np.append(random.choice(toxic, quarter), random.choice(clean, 3 * quarter if len(clean) else 0))
+        gradients = _gradients(model, reading, rows, batch, labels[batch], training.label_noise)
+        optimizer.step(gradients, pace=min(1.0, 2 - 2 * step / training.steps))
     return model
 
 
 def _one_per_family(reading: _Reading) -> np.ndarray:
-    """The texts with words, less those whose least shingle an earlier one has: near copies are one piece of evidence."""
+    """The texts with words, less those whose least shingle an earlier one has: near copies count once."""
     worded = np.flatnonzero(reading.words.counts)
-    hashes, bounds = mix(reading.hashes)[reading.numbers], reading.words.bounds
-    texts = (hashes[bounds[row] : bounds[row + 1]] for row in worded)
+    texts = (reading.units["words"][reading.words_of(text), 0] for text in worded)
     least = np.array([window_hashes(words, min(len(words), 3)).min() for words in texts], np.uint64)
     return worded[np.unique(least, return_index=True)[1]]
 
@@ -179,41 +188,51 @@ def _one_per_family(reading: _Reading) -> np.ndarray:
 def _initial_model(
     reading: _Reading, documents: np.ndarray, labels: np.ndarray, training: Training, random: np.random.Generator
 ) -> ToxicityModel:
-    """Random weights, except that a word's embedding starts as far out as the labels surely tie it to toxicity.
+    """Random weights, except that a unit's embedding starts as far out as the labels surely tie it to toxicity.
 
-    That measure is the lower end of a Wilson interval for the toxic share of the word's documents. Without it, a
-    few hundred labels do not tell which of a document's words they are about.
+    Without that start, a few hundred labels do not tell which of a document's words they are about.
     """
-    counts, distinct = reading.words.counts[documents], len(reading.hashes)
-    uses = np.sort(np.repeat(documents, counts) << 32 | reading.numbers[ranges(reading.words.bounds[documents], counts)])
-    owners, numbers = np.divmod(uses[changes(uses)], 1 << 32)
-    holders, toxic = np.bincount(numbers, minlength=distinct), np.bincount(numbers, labels[owners], distinct)
-    known = np.flatnonzero(holders >= training.min_word_documents)
-    known = known[np.argsort(reading.hashes[known])]
-    holders, toxic, z = holders[known], toxic[known], 3.0
-    surely = (toxic + z * z / 2 - z * np.sqrt(toxic * (1 - toxic / holders) + z * z / 4)) / (holders + z * z)
-
-    size = training.embedding_size
-    weights = recurrent.initial_weights(2 * size, training.hidden_size, random)
-    for table, rows in (("words", len(known) + 1), ("trigrams", 1 << _TRIGRAM_BITS)):
-        weights[table] = 0.01 * random.standard_normal((rows, size), np.float32)
-    weights["words"][:-1] += 3 * np.maximum(surely - labels[documents].sum() / max(len(documents), 1), 0)[:, None]
-    return ToxicityModel(reading.hashes[known], weights)
+    known, size = {}, training.embedding_size
+    weights = recurrent.initial_weights(len(reading.units) * size, training.hidden_size, random)
+    usual = labels[documents].sum() / max(len(documents), 1)
+    at_twice_the_odds = 2 * usual / (1 + usual)
+    for table, hashes in reading.units.items():
+        numbered = pa.array(hashes.ravel()).dictionary_encode()
+        units = numbered.indices.to_numpy().reshape(hashes.shape)
+        holders, uses, toxic_uses = np.zeros((3, len(numbered.dictionary)))
+        for document in documents:
+            present, counts = np.unique(units[reading.words_of(document)], return_counts=True)
+            counts = np.minimum(counts, _USES_PER_DOCUMENT)
+            holders[present] += 1
+            uses[present] += counts
+            toxic_uses[present] += counts * labels[document]
+        common = np.flatnonzero(holders >= training.min_documents)
+        known[table] = numbered.dictionary.take(common)
+        evidence = _least_share(toxic_uses[common], uses[common]) - at_twice_the_odds
+        weights[table] = 0.01 * random.standard_normal((len(common) + 1, size), np.float32)
+        weights[table][:-1] += 3 * np.maximum(evidence, 0)[:, None]
+    return ToxicityModel(known, weights)
+
+
+def _least_share(hits: np.ndarray, trials: np.ndarray, z: float = 3.0) -> np.ndarray:
+    """The lower end of the Wilson interval of a share, ``z`` standard errors wide."""
+    return (hits + z * z / 2 - z * np.sqrt(hits * (1 - hits / trials) + z * z / 4)) / (trials + z * z)
 
 
 def _gradients(
-    model: ToxicityModel, reading: _Reading, documents: np.ndarray, labels: np.ndarray, label_noise: float
+    model: ToxicityModel, reading: _Reading, rows: Units, documents: np.ndarray, labels: np.ndarray, label_noise: float
 ) -> recurrent.Weights:
     """The gradient of the documents' mean loss, which passes through the top window of each."""
     counts = reading.window_counts[documents]
     words = reading.windows(ranges(reading.window_bounds[documents], counts))
-    numbers = np.flatnonzero(np.bincount(words[words >= 0]))
-    words = np.where(words >= 0, np.searchsorted(numbers, words), -1)
-    inputs = model.embedded(reading, numbers)
-    logits = recurrent.Pass(model.weights, inputs[words], words >= 0).logits
+    used = np.bincount(words[words >= 0]) > 0
+    words = np.where(words >= 0, np.cumsum(used)[words] - 1, -1)
+    rows = {table: slots[np.flatnonzero(used)] for table, slots in rows.items()}
+    inputs = model.embedded(rows)
+    logits = recurrent.Pass(model.weights, inputs.take(words, axis=0), words >= 0).logits
     words = words[:, np.lexsort((-logits, np.repeat(np.arange(len(documents)), counts)))[offsets(counts)[:-1]]]
 
-    top = recurrent.Pass(model.weights, inputs[words], words >= 0, learning=True)
+    top = recurrent.Pass(model.weights, inputs.take(words, axis=0), words >= 0, learning=True)
     scores = sigmoid(top.logits)
     labelled_toxic = label_noise + (1 - label_noise) * scores
     slopes = np.where(labels == 1, (label_noise - 1) * scores * (1 - scores) / labelled_toxic, scores)
@@ -221,10 +240,8 @@ def _gradients(
 
     of_inputs = np.zeros_like(inputs)
     np.add.at(of_inputs, words, of_steps)
-    used = np.flatnonzero(of_inputs[:-1].any(axis=1))
-    numbers, (of_words, of_characters) = numbers[used], np.split(of_inputs[used], 2, axis=1)
-    lengths = reading.lengths[numbers]
-    gradients |= {table: np.zeros_like(model.weights[table]) for table in ("words", "trigrams")}
-    np.add.at(gradients["words"], model.word_rows(reading.hashes[numbers]), of_words)
-    np.add.at(gradients["trigrams"], reading.spelling(numbers), np.repeat(of_characters / lengths[:, None], lengths, 0))
+    for (table, slots), of_pooled in zip(rows.items(), np.hsplit(of_inputs[:-1], len(rows))):
+        greatest = np.take_along_axis(slots, model.weights[table][slots].argmax(axis=1), axis=1)
+        gradients[table] = np.zeros_like(model.weights[table])
+        np.add.at(gradients[table], (greatest, np.arange(greatest.shape[1])), of_pooled)
     return gradients
