@@ -13,6 +13,8 @@ Hashes only decide where suffixes meet, never whether they are equal.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -64,14 +66,16 @@ def remove_repeated_bytes(
 def _removals(docs: DataFrame, runs: SuffixRuns, shard_bytes: int, suffixes_per_part: int) -> DataFrame:
     anchors = materialize(_recurring_anchors(docs, runs, shard_bytes))
     crowded = keys_above(anchors, ["name"], suffixes_per_part)
-    suffixes = anchors.count() + runs.reach * (crowded.agg(F.sum("key_rows")).first()[0] or 0)
-    parts = occurrences.part_count(docs.sparkSession, suffixes, suffixes_per_part)
+    singles = runs.reach * (crowded.agg(F.sum("key_rows")).first()[0] or 0)
+    # Single windows have parts of their own, or one might be matched with itself around another anchor.
+    anchor_parts = range(occurrences.part_count(docs.sparkSession, anchors.count(), suffixes_per_part))
+    single_parts = range(anchor_parts.stop, anchor_parts.stop + math.ceil(singles / suffixes_per_part))
     wanted = F.expr("collect_list(struct(place, key_rows IS NOT NULL AS crowded)) AS anchors")
     shard_input = joined(docs, anchors.join(crowded, "name", "left").groupBy("doc_id").agg(wanted))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _sorted_runs(batch, runs, shard_bytes, parts)
+            yield from _sorted_runs(batch, runs, shard_bytes, anchor_parts, single_parts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merged_spans(batches, runs, suffixes_per_part)
@@ -81,7 +85,8 @@ def _removals(docs: DataFrame, runs: SuffixRuns, shard_bytes: int, suffixes_per_
             rows, starts, ends = spans.flat_spans(batch["spans"])
             yield from spans.removals(batch["doc_id"].to_numpy()[rows], starts, ends).to_batches()
 
-    covered = occurrences.by_part(shard_input.mapInArrow(index, _RUNS), parts).applyInArrow(merge, _SPAN_ROWS)
+    sent = occurrences.by_part(shard_input.mapInArrow(index, _RUNS), single_parts.stop)
+    covered = sent.applyInArrow(merge, _SPAN_ROWS)
     per_document = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return per_document.mapInArrow(unite, spans.REMOVALS)
 
@@ -132,7 +137,9 @@ def _anchors_of(block: pa.RecordBatch, runs: SuffixRuns, shard_bytes: int) -> oc
     }
 
 
-def _sorted_runs(batch: pa.RecordBatch, runs: SuffixRuns, shard_bytes: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _sorted_runs(
+    batch: pa.RecordBatch, runs: SuffixRuns, shard_bytes: int, anchor_parts: range, single_parts: range
+) -> Iterator[pa.RecordBatch]:
     """``_RUNS`` rows for each shard of a batch: a run of suffixes per part, and the repeats within the shard."""
     texts, ids = Texts.of(batch["text"]), batch["doc_id"].to_numpy()
     places, crowded = (field.to_numpy(zero_copy_only=False) for field in batch["anchors"].flatten().flatten())
@@ -155,11 +162,11 @@ def _sorted_runs(batch: pa.RecordBatch, runs: SuffixRuns, shard_bytes: int, part
         rows = []
         for chosen, alone in ((order[sampled[order]], False), (windows[singles[changes(kinds[singles])]], True)):
             if len(chosen):
-                run, twins = runs.without_twins(runs.entries(texts, ids, low + chosen, np.full(len(chosen), alone)))
+                run, twins = runs.without_twins(runs.entries(texts, ids, low + chosen, alone))
                 repeats.append(twins)
-                rows += _addressed(run, runs.window if alone else runs.anchor, parts)
+                rows += _addressed(run, runs.window, single_parts) if alone else _addressed(run, runs.anchor, anchor_parts)
         # The shard's own repeats need no merging and pass through any part.
-        rows.append((int(ids[texts.rows_at(low)] % parts + low // shard_bytes) % parts, b"", b"".join(repeats)))
+        rows.append((zlib.crc32(data[: runs.window]) % len(anchor_parts), b"", b"".join(repeats)))
         columns = zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))
         yield pa.record_batch([pa.array(*column) for column in columns], ["part", "suffixes", "repeats"])
 
@@ -172,14 +179,14 @@ def _window_spans(texts: Texts, ids: np.ndarray, positions: np.ndarray, window:
     return spans_of(ids[rows], starts - texts.bounds[rows], ends - 1 + window - texts.bounds[rows])
 
 
-def _addressed(run: np.ndarray, prefix: int, parts: int) -> list[tuple[int, bytes, bytes]]:
+def _addressed(run: np.ndarray, prefix: int, parts: range) -> list[tuple[int, bytes, bytes]]:
     """Split a run by the hash of the first ``prefix`` bytes of its suffixes, keeping their order."""
     starts = np.arange(len(run)) * run.itemsize
-    destinations = occurrences.parts_of(span_hashes(run.view(np.uint8), starts, starts + prefix), parts)
+    destinations = occurrences.parts_of(span_hashes(run.view(np.uint8), starts, starts + prefix), len(parts))
     order = np.argsort(destinations, kind="stable")
     run, destinations = run[order], destinations[order]
     bounds = [*np.flatnonzero(changes(destinations)).tolist(), len(run)]
-    return [(int(destinations[start]), run[start:end].tobytes(), b"") for start, end in pairwise(bounds)]
+    return [(parts[destinations[start]], run[start:end].tobytes(), b"") for start, end in pairwise(bounds)]
 
 
 def _merged_spans(batches: Iterator[pa.RecordBatch], runs: SuffixRuns, batch_rows: int) -> Iterator[pa.RecordBatch]:

@@ -36,19 +36,20 @@ class SuffixRuns:
         # Entries are moved as opaque records, which numpy copies much faster than field by field.
         self.record = np.dtype((np.void, self.fields.itemsize))
 
-    def entries(self, texts: Texts, ids: np.ndarray, positions: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """The entries for byte positions of ``texts``. One that is ``alone`` stands for just its own window."""
+    def entries(self, texts: Texts, ids: np.ndarray, positions: np.ndarray, alone: bool) -> np.ndarray:
+        """The entries for byte positions of ``texts``. If ``alone``, each stands for just its own window."""
         rows = texts.rows_at(positions)
         low, high = max(positions.min() - self.reach, 0), positions.max() + self.window
         around = sliding_window_view(np.pad(texts.data[low:high], (self.reach, self.window)), self.reach + self.window)
         around = around[positions - low]
-        around[alone, : self.reach] = 0
+        if alone:
+            around[:, : self.reach] = 0
         run = np.empty(len(positions), self.fields)
         self._bytes(run)[:, : self.window] = around[:, self.reach :]
         self._bytes(run)[:, self.window : self.window + self.reach] = around[:, self.reach - 1 :: -1]
         run["doc"], run["place"] = ids[rows], positions - texts.bounds[rows]
         run["room_ahead"] = np.minimum(texts.bounds[rows + 1] - positions, self.window)
-        run["room_behind"] = np.where(alone, 0, np.minimum(run["place"], self.reach))
+        run["room_behind"] = np.minimum(run["place"], 0 if alone else self.reach)
         return run.view(self.record)
 
     def without_twins(self, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
