@@ -65,11 +65,12 @@ def starter_labels(spark: SparkSession) -> DataFrame:
 
 
 def train_url_model(
-    labelled: DataFrame, max_rows: int = MAX_TRAINING_URLS, penalty: float = 1e-4, steps: int = 200
+    labelled: DataFrame, max_rows: int = MAX_TRAINING_URLS, penalty: float = 1e-4, steps: int = 400
 ) -> UrlModel:
     """Fit the model to at most ``max_rows`` distinct rows of ``url`` and ``blocked``, chosen by hash.
 
-    Rows with a null are ignored. Without any, every URL gets the probability one half.
+    Weights are kept from going negative, so an unfamiliar URL is allowed and harmless words cannot excuse
+    others. Rows with a null are ignored. Without any, every URL gets the probability one half.
     """
     usable = labelled.select("url", F.col("blocked").cast("double")).dropna().distinct()
     chosen = usable.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_rows)
@@ -87,6 +88,7 @@ def train_url_model(
         errors = (sigmoid(logits) - blocked) / len(blocked)
         slopes = np.bincount(features, errors[rows] * values, len(seen)) + penalty * fit["weights"]
         optimizer.step({"weights": slopes, "bias": errors.sum(keepdims=True)})
+        np.maximum(fit["weights"], 0, out=fit["weights"])
     weights[seen] = fit["weights"]
     return UrlModel(weights, float(fit["bias"][0]))
 
