@@ -50,7 +50,8 @@ class Training:
 
     It learns from at most ``max_rows`` labelled documents, chosen by hash, and of those from the ones of at most
     ``max_text_bytes``. The loss expects a share ``label_noise`` of toxic labels to have no ground in their text,
-    and gives up on such documents instead of learning them by heart.
+    and gives up on such documents instead of learning them by heart. In each step a share ``word_dropout`` of the
+    words is treated as unknown, so that the network learns to judge by characters alone.
     """
 
     max_rows: int = 4000
@@ -63,6 +64,7 @@ class Training:
     rate: float = 0.03
     embedding_rate: float = 0.001
     label_noise: float = 0.1
+    word_dropout: float = 0.2
     seed: int = 0
 
 
@@ -172,7 +174,9 @@ def fit_network(texts: pa.Array, labels: np.ndarray, training: Training = Traini
     optimizer, rows, quarter = Adam(model.weights, rates), model.rows_of(reading.units), training.batch_documents // 4
     for step in range(training.steps):
         batch = np.append(random.choice(toxic, quarter), random.choice(clean, 3 * quarter if len(clean) else 0))
-        gradients = _gradients(model, reading, rows, batch, labels[batch], training.label_noise)
+        forgotten = random.random(rows["words"].shape) < training.word_dropout
+        thinned = rows | {"words": np.where(forgotten, -1, rows["words"])}
+        gradients = _gradients(model, reading, thinned, batch, labels[batch], training.label_noise)
         optimizer.step(gradients, pace=min(1.0, 2 - 2 * step / training.steps))
     return model
 
