@@ -17,9 +17,10 @@ from reelkin.functions.scores import at_decimals
 from reelkin.operators.graph import LINK, contract, final_labels, named_groups
 from reelkin.operators.pairing import both_directions
 from reelkin.operators.skew import for_lookup
-from reelkin.scratch import materialize
+from reelkin.scratch import LoopState, materialize, self_cleaning
 
 
+@self_cleaning
 def find_communities(pairs: DataFrame, resolution: float = 1.0, sweeps: int = 2, min_gain: float = 0.01) -> DataFrame:
     """Put every movie of the similar ``pairs`` in one community.
 
@@ -30,10 +31,10 @@ def find_communities(pairs: DataFrame, resolution: float = 1.0, sweeps: int = 2,
     links = graph = materialize(both_directions(pairs).selectExpr(*LINK, "score AS weight"))
     total = links.agg(F.sum("weight")).first()[0] or 1.0
     merges: list[DataFrame] = []
-    best = float("-inf")
+    best, contracted = float("-inf"), LoopState()
     for level in count():
         labels = _move_nodes(graph, _singletons(graph), resolution / total, sweeps, seed=level)
-        graph = materialize(contract(graph, labels).groupBy(*LINK).agg(F.expr("sum(weight) AS weight")))
+        graph = contracted.advance(contract(graph, labels).groupBy(*LINK).agg(F.expr("sum(weight) AS weight")))
         quality = _modularity(graph, total, resolution)
         if quality > best:
             merges.append(labels.select("movie_id", "label"))
@@ -64,12 +65,13 @@ def _move_nodes(graph: DataFrame, nodes: DataFrame, chance_factor: float, sweeps
     others_degree = "community_degree - if(option = label, degree, 0)"
     gain = at_decimals(f"weight - {chance_factor}D * degree * ({others_degree})", 9)
     best_option = F.max(F.struct(gain, F.expr("option = label"), "option")).option.alias("label")
+    state = LoopState()
     for turn in range(2 * sweeps):
         # A random half moves at a time, because neighbours that move together just swap places.
         moving = outward.where(f"pmod(hash(movie_id, {seed}, {turn // 2}), 2) = {turn % 2}")
         staying = nodes.selectExpr("movie_id", "movie_id AS neighbour_id", "0D AS weight")
         degrees = nodes.groupBy(F.expr("label AS option")).agg(F.expr("sum(degree) AS community_degree"))
-        nodes = materialize(
+        nodes = state.advance(
             moving.unionByName(staying)
             .join(nodes.selectExpr("movie_id AS neighbour_id", "label AS option"), "neighbour_id")
             .groupBy("movie_id", "option")

@@ -90,7 +90,7 @@ def _ranks_by_popularity(split: Split) -> DataFrame:
     """The ``rank`` of each held-out movie in the chart, less the user's own movies that stand before it."""
     chart = materialize(numbered_overall(rater_counts(split.training), [F.desc("raters"), "movie_id"]))
     targets = materialize(split.held_out.join(chart, "movie_id").selectExpr("user_id", "position AS target"))
-    return (
+    return materialize(
         split.training.join(chart, "movie_id")
         .join(targets, "user_id")
         .groupBy("user_id", "target")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.scores import at_decimals
 from reelkin.operators.ratings import USER_MOVIE
 from reelkin.operators.skew import for_lookup, top_k
-from reelkin.scratch import materialize
+from reelkin.scratch import LoopState, materialize, self_cleaning
 from reelkin.thresholds import LIST_LENGTH
 
 LINK = ["movie_id", "neighbour_id"]
@@ -60,6 +60,7 @@ def named_groups(labels: DataFrame) -> DataFrame:
     return labels.join(for_lookup(groups), "label").select("movie_id", "group_id", "group_size")
 
 
+@self_cleaning
 def connected_groups(links: DataFrame) -> DataFrame:
     """``group_id`` and ``group_size`` of the connected component of each movie. Links run both ways.
 
@@ -67,26 +68,27 @@ def connected_groups(links: DataFrame) -> DataFrame:
     whichever of itself and its neighbours has the lowest hash. The graph shrinks by a constant factor
     per step, so even one long chain takes only logarithmically many.
     """
-    merges = []
+    merges, elected, remaining = [], LoopState(), LoopState()
     for step in count():
         own, other = f"xxhash64(movie_id, {step})", f"xxhash64(neighbour_id, {step})"
         leader = F.expr(f"if(min({other}) < {own}, min_by(neighbour_id, {other}), movie_id) AS label")
-        leaders = materialize(links.groupBy("movie_id").agg(leader))
+        leaders = elected.advance(links.groupBy("movie_id").agg(leader))
         merges.append(final_labels([leaders] * _LEADER_HOPS))
-        links = materialize(contract(links, merges[-1]).where("movie_id <> neighbour_id").distinct())
+        links = remaining.advance(contract(links, merges[-1]).where("movie_id <> neighbour_id").distinct())
         if links.isEmpty():
             break
     return named_groups(final_labels(merges))
 
 
+@self_cleaning
 def nearest_starts(links: DataFrame, starts: DataFrame) -> DataFrame:
     """For each reachable movie, the fewest ``hops`` from any start and the lowest such ``start_id``."""
     links = materialize(links, *LINK)
     frontier = materialize(starts.selectExpr("movie_id", "0 AS hops", "movie_id AS start_id"))
-    levels = [frontier]
+    levels, reached = [frontier], LoopState()
     while not frontier.isEmpty():
         if len(levels) > _STEPS_PER_PLAN:
-            levels = [materialize(reduce(DataFrame.unionByName, levels))]
+            levels = [reached.advance(reduce(DataFrame.unionByName, levels))]
         frontier = materialize(
             frontier.join(links, "movie_id")
             .groupBy(F.expr("neighbour_id AS movie_id"))
@@ -97,6 +99,7 @@ def nearest_starts(links: DataFrame, starts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
+@self_cleaning
 def walk_with_restart(lists: DataFrame, starts: DataFrame, steps: int, weight: str = "1") -> DataFrame:
     """Spread each start's ``value`` along neighbour lists, returning a share to the start at every step.
 
@@ -108,6 +111,7 @@ def walk_with_restart(lists: DataFrame, starts: DataFrame, steps: int, weight: s
     walk = [name for name in starts.columns if name not in ("movie_id", "value")]
     values = starts = materialize(starts)
     restart = starts.selectExpr(*walk, "movie_id", f"(1 - {DAMPING}) * value AS value")
+    state = LoopState()
     for step in range(1, steps + 1):
         values = (
             values.join(links, "movie_id")
@@ -116,8 +120,8 @@ def walk_with_restart(lists: DataFrame, starts: DataFrame, steps: int, weight: s
             .groupBy(*walk, "movie_id")
             .agg(F.expr("sum(value) AS value"))
         )
-        if step % _STEPS_PER_PLAN == 0:
-            values = materialize(values)
+        if step % _STEPS_PER_PLAN == 0 and step < steps:
+            values = state.advance(values)
     return values
 
 
@@ -149,6 +153,7 @@ def genre_crossovers(lists: DataFrame, genre_sets: DataFrame, n: int = LIST_LENG
     return top_k(outside, ["genre"], [F.desc(at_decimals("affinity", 12)), "movie_id"], n)
 
 
+@self_cleaning
 def dense_core(current: DataFrame, min_user_ratings: int = 5, min_movie_ratings: int = 11) -> DataFrame:
     """The largest subset of ratings in which every user and every movie still has enough of them.
 
@@ -157,9 +162,10 @@ def dense_core(current: DataFrame, min_user_ratings: int = 5, min_movie_ratings:
     """
     ratings = materialize(current)
     spare = F.expr(f"count(*) - if(movie_id IS NULL, {min_user_ratings}, {min_movie_ratings}) AS spare")
-    nodes = materialize(ratings.groupingSets([["user_id"], ["movie_id"]], *USER_MOVIE).agg(spare))
-    while not (dropped := materialize(nodes.where("spare < 0"))).isEmpty():
-        nodes = materialize(
+    state, overdrawn = LoopState(), LoopState()
+    nodes = state.advance(ratings.groupingSets([["user_id"], ["movie_id"]], *USER_MOVIE).agg(spare))
+    while not (dropped := overdrawn.advance(nodes.where("spare < 0"))).isEmpty():
+        nodes = state.advance(
             nodes.where("spare >= 0")
             .union(ratings.join(dropped, "user_id", "left_semi").selectExpr("NULL", "movie_id", "-1L"))
             .union(ratings.join(dropped, "movie_id", "left_semi").selectExpr("user_id", "NULL", "-1L"))

@@ -13,14 +13,15 @@ from functools import wraps
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from reelkin.session import is_local, settings_applied
+from reelkin.session import SKEW_SETTINGS, is_local, settings_applied
 from reelkin.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Nothing reads the shuffles behind a written table again, yet they would fill disks until a garbage collection.
-_WRITING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITING_SETTINGS = {**SKEW_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _paths_in_scope: ContextVar[list[str] | None] = ContextVar("paths_in_scope", default=None)
 _written_tables: WeakSet[DataFrame] = WeakSet()
@@ -70,11 +71,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.remove(spark, path)
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` to a new Parquet folder and return what is read back from it."""
+def write_table(frame: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+    """Write ``frame`` to a new Parquet folder and return what is read back from it, by its own or another schema."""
     with settings_applied(frame.sparkSession, _WRITING_SETTINGS):
         frame.write.parquet(path)
-    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(schema or frame.schema).parquet(path)
     _written_tables.add(table)
     return table
 

@@ -3,27 +3,41 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# Runtime settings, applied only where the submitter has not chosen a value.
-RECOMMENDED_SETTINGS = {
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Ids and stars pack very tightly in Parquet. Decide on broadcasts by the size in memory instead.
-    "spark.sql.sources.fileCompressionFactor": "5",
-    # Streams accept rows however late, so their state has to live on disk.
+}
+
+# Streams accept rows however late, so their state has to live on disk.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Runtime settings, applied only where the submitter has not chosen a value.
+RECOMMENDED_SETTINGS = {
+    **SKEW_SETTINGS,
+    **STATE_SETTINGS,
+    # Ids and stars pack very tightly in Parquet. Decide on broadcasts by the size in memory instead.
+    "spark.sql.sources.fileCompressionFactor": "5",
+}
+
+# How many blocks, in any thread, rely on each setting that was applied to a session for them.
+_reliance: Counter[tuple[SparkSession, str]] = Counter()
+_reliance_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and ``spark-submit --conf`` win over the recommended values."""
@@ -45,14 +59,20 @@ def tune(spark: SparkSession) -> SparkSession:
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use runtime ``settings`` inside the block, except those that the session has a value for."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    with _reliance_lock:
+        ours = [name for name in settings if _reliance[spark, name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            spark.conf.set(name, settings[name])
+            _reliance[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _reliance_lock:
+            for name in ours:
+                _reliance[spark, name] -= 1
+                if not _reliance[spark, name]:
+                    del _reliance[spark, name]
+                    spark.conf.unset(name)
 
 
 def is_local(spark: SparkSession) -> bool:

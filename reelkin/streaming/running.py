@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.scratch import scratch_path, scratch_scope
+from reelkin.session import STATE_SETTINGS, settings_applied
 from reelkin.sources.deliveries import Delivery, Step, apply_once, by_day_loaded, by_line_number
 from reelkin.sources.store import Store
 
@@ -43,7 +44,8 @@ def stream_to_store(
             apply_once(store, Delivery("stream", landed, batch_id), step)
 
     writer = rows.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.path}/_checkpoint").start()
+    with settings_applied(rows.sparkSession, STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{store.path}/_checkpoint").start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -6,13 +6,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelkin.operators.profiles import successors
 from reelkin.operators.skew import for_lookup, numbered, numbered_overall, repeated, sliced
 from reelkin.plans import inputs, similar_titles, similar_titles_sql
 from reelkin.plans.measures import movie_neighbours
-from reelkin.scratch import materialize, scratch_scope, shared_folder
+from reelkin.scratch import LoopState, materialize, scratch_scope, self_cleaning, shared_folder
+from reelkin.session import SKEW_SETTINGS
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import frame, rows_of
 
@@ -59,6 +61,36 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings, ca
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_an_untuned_session_splits_hot_keys_while_a_table_is_written_and_is_left_as_it_was(spark, monkeypatch):
+    plain, seen, write = spark.newSession(), {}, DataFrameWriter.parquet
+
+    def watched(writer, path):
+        seen.update({name: plain.conf.get(name) for name in SKEW_SETTINGS})
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    materialize(plain.range(3))
+    assert seen == SKEW_SETTINGS
+    assert plain.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
+def test_loops_and_self_cleaning_operators_keep_one_table(spark):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("reelkin/*"))
+
+    @self_cleaning
+    def counted_up(rows):
+        state = LoopState()
+        for _ in range(3):
+            rows = state.advance(rows.selectExpr("id + 1 AS id"))
+            assert len(tables() - before) == 1
+        return rows
+
+    before = tables()
+    assert rows_of(counted_up(spark.range(1))) == [(3,)]
+    assert len(tables() - before) == 1
+
+
 def test_slices_split_even_a_run_of_equal_rows(spark):
     rows = spark.range(10_000).selectExpr("if(id < 9000, 0, id) AS key", "1 AS value")
     sizes = sliced(rows, ["key"], ["value"], slice_rows=1000).groupBy("key", "slice").count()
