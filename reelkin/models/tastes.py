@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkin.models.clustering import with_clusters
 from reelkin.operators.skew import keys_above, numbered_overall
-from reelkin.scratch import materialize
-
-# K-means keeps its centres in memory. Beyond this many, genres share dimensions while it is fitted.
-_MAX_DIMENSIONS = 256
+from reelkin.scratch import materialize, scratch_path, self_cleaning, write_table
 
 
+@self_cleaning
 def cluster_tastes(audiences: DataFrame, genre_sets: DataFrame, clusters: int = 12, min_rated: int = 5) -> DataFrame:
     """Put each user with ``min_rated`` movies that have a genre in a cluster.
 
@@ -31,17 +31,17 @@ def cluster_tastes(audiences: DataFrame, genre_sets: DataFrame, clusters: int =
 
 
 def _profile_vectors(shares: DataFrame) -> DataFrame:
+    """Sparse ``features`` with one dimension per genre. They are written as MLlib stores them, and read as its own."""
     genres = materialize(numbered_overall(shares.select("genre").distinct(), ["genre"]))
-    dimensions = max(min(genres.count(), _MAX_DIMENSIONS), 1)
-    features = f"transform(sequence(0, {dimensions - 1}), dimension -> coalesce(profile[dimension], 0D))"
-    return (
+    sparse = f"struct(0Y AS type, {genres.count()} AS size, profile.dimension AS indices, profile.share AS values)"
+    profiles = (
         shares.join(genres, "genre")
-        .groupBy("user_id", F.expr(f"int(position % {dimensions}) AS dimension"))
-        .agg(F.expr("sum(share) AS share"))
         .groupBy("user_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS profile"))
-        .selectExpr("user_id", f"{features} AS features")
+        .agg(F.expr("sort_array(collect_list(struct(int(position - 1) AS dimension, share))) AS profile"))
+        .selectExpr("user_id", f"{sparse} AS features")
     )
+    schema = StructType([profiles.schema["user_id"]]).add("features", VectorUDT())
+    return write_table(profiles, scratch_path(shares.sparkSession, "profiles"), schema)
 
 
 def _with_distances(shares: DataFrame, members: DataFrame) -> DataFrame:

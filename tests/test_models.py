@@ -6,22 +6,28 @@ import numpy as np
 import pytest
 
 from reelkin.models.embeddings import MovieEmbedding
-from reelkin.models.factors import explicit_factors
+from reelkin.models.factors import explicit_factors, implicit_factors
 from reelkin.models.genres import infer_genres
 from reelkin.models.liking import LikeModel
 from reelkin.models.preferences import PreferenceModel
 from reelkin.models.sparse_weights import learn_weights
 from reelkin.models.stars import StarModel
 from reelkin.models.storage import load_model, save_model
+from reelkin.models.tastes import cluster_tastes
 from reelkin.operators.ratings import current_ratings, hold_out_latest
 from reelkin.sources.store import Store
 from tests.made_up import frame, rated, ratings_table, rows_of
 
 AUDIENCES = "user_id bigint, movie_id bigint"
 GENRE_SETS = "movie_id bigint, genres array<string>"
+TARGETS = "user_id bigint, movie_id bigint, target double"
 HUGE_ID = 2**50
 
 
+def vectors_of(table):
+    return np.array([row[1] for row in rows_of(table)])
+
+
 @pytest.fixture(scope="module")
 def good_and_bad(spark):
     """Ratings in which movies 0 to 3 are mostly liked and 4 to 7 mostly not."""
@@ -54,50 +60,70 @@ def test_a_stored_like_model_scores_unknown_users_and_movies(spark, store, good_
     assert 0 < unrated < 1
 
 
-def test_users_who_exhaust_their_shortlist_still_get_every_movie_they_can(spark):
-    seen = [(user, movie) for user in range(1, 31) for movie in range(user)]
-    table = frame(spark, seen, AUDIENCES)
-    lists = rows_of(PreferenceModel.fit(table, rank=4, clusters=2, shortlist=12).recommend(table))
+def test_recommendations_are_the_best_of_all_unseen_movies(spark):
+    seen = frame(spark, [(user, movie) for user in range(1, 31) for movie in range(user)], AUDIENCES)
+    model = PreferenceModel.fit(seen, rank=4)
+    lists, movies = rows_of(model.recommend(seen)), rows_of(model.movies)
     assert [row[:2] for row in lists] == [(u, rank) for u in range(1, 31) for rank in range(1, min(10, 30 - u) + 1)]
-    assert len({(user, movie) for user, _, movie, _ in lists} - set(seen)) == len(lists)
+    for user, taste in rows_of(model.users):
+        best = sorted((-np.dot(taste, vector) - prior, movie) for movie, vector, prior in movies[user:])[:10]
+        assert [row[2] for row in lists if row[0] == user] == [movie for _, movie in best]
+
+
+@pytest.mark.parametrize("fit", [explicit_factors, implicit_factors])
+def test_factors_are_the_same_when_hot_ids_are_shared_out(spark, fit):
+    rng = np.random.default_rng(0)
+    cells = [(HUGE_ID + u, -m, rng.normal()) for u in range(60) for m in range(30) if 0 in (u, m) or rng.random() < 0.2]
+    entries = frame(spark, cells, TARGETS)
+    whole, shared = (fit(entries, rank=3, passes=2, share_rows=rows) for rows in (1000, 12))
+    for one, other in zip(whole, shared):
+        np.testing.assert_allclose(vectors_of(one), vectors_of(other), rtol=1e-8, atol=1e-12)
 
 
-def test_factors_fit_when_hot_movies_are_shared_out(spark):
+def test_factors_recover_a_matrix_of_low_rank(spark):
     rng = np.random.default_rng(0)
     truth = rng.normal(size=(120, 2)) @ rng.normal(size=(2, 12))
-    cells = [(HUGE_ID + user, -movie, value) for (user, movie), value in np.ndenumerate(truth)]
-    entries = frame(spark, cells, "user_id bigint, movie_id bigint, target double")
-    users, movies = explicit_factors(entries, rank=3, passes=10, regularization=0.02, share_rows=40)
-    fitted = np.array([row[1] for row in rows_of(users)]) @ np.array([row[1] for row in rows_of(movies)[::-1]]).T
-    assert np.linalg.norm(fitted - truth) < 0.1 * np.linalg.norm(truth)
+    entries = frame(spark, [(HUGE_ID + user, movie, value) for (user, movie), value in np.ndenumerate(truth)], TARGETS)
+    users, movies = explicit_factors(entries, rank=3, regularization=0.02)
+    assert np.linalg.norm(vectors_of(users) @ vectors_of(movies).T - truth) < 0.1 * np.linalg.norm(truth)
 
 
-@pytest.mark.parametrize(("block", "recall"), [(1000, 1.0), (50, 0.9)])
-def test_the_vector_search_finds_the_true_nearest(spark, block, recall):
-    vectors = np.random.default_rng(0).normal(size=(600, 4))
+@pytest.mark.parametrize("movies", [500, 5000])
+def test_the_vector_search_finds_the_true_nearest_at_any_size(spark, movies):
+    vectors = np.random.default_rng(0).normal(size=(movies, 16))
+    vectors[: movies // 5] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    nearest = {(movie, other) for movie, row in enumerate(np.argsort(-vectors @ vectors.T)) for other in row[1:11]}
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, -2)
     embedding = MovieEmbedding(frame(spark, enumerate(vectors.tolist()), "movie_id bigint, vector array<double>"))
-    found = embedding.nearest(block=block).collect()
-    assert len(found) == len(nearest)
-    assert all(row.similarity == pytest.approx(vectors[row.movie_id] @ vectors[row.neighbour_id]) for row in found)
-    assert len(nearest & {(row.movie_id, row.neighbour_id) for row in found}) >= recall * len(nearest)
-
-
-def test_learned_weights_are_the_optimum_of_their_regression(spark):
-    l1, l2 = 2.0, 5.0
-    matrix = (np.random.default_rng(0).random((80, 10)) < np.linspace(0.1, 0.7, 10)).astype(float)
-    audiences = frame(spark, np.argwhere(matrix).tolist(), AUDIENCES)
-    weights = np.zeros((10, 10))
-    for row in learn_weights(audiences, l1=l1, l2=l2, support_above=0).collect():
+    found = embedding.nearest().toArrow().to_pandas().sort_values(["movie_id", "rank"])
+    np.testing.assert_allclose(found.similarity, cosines[found.movie_id, found.neighbour_id])
+    np.testing.assert_allclose(found.similarity, np.sort(cosines)[:, :-11:-1].ravel())
+
+
+def test_learned_weights_are_the_optimum_however_many_neighbours_that_takes(spark):
+    rng = np.random.default_rng(0)
+    matrix = (rng.random((900, 60)) < np.linspace(0.005, 0.05, 60)).astype(float)
+    matrix[:, 0] = matrix[:, 20:].any(axis=1)
+    weights = np.zeros((60, 60))
+    for row in learn_weights(frame(spark, np.argwhere(matrix).tolist(), AUDIENCES)).collect():
         weights[row.neighbour_id, row.movie_id] = row.weight
-    gradient = matrix.T @ (matrix @ weights - matrix) + l2 * weights + l1
+    penalties = 1 + 0.05 * np.sqrt(np.outer(matrix.sum(axis=0), matrix.sum(axis=0)))
+    gradient = matrix.T @ (matrix @ weights - matrix) + 10 * weights + penalties
     np.fill_diagonal(gradient, 0)
-    assert 0 < np.count_nonzero(weights) < 90
+    assert 30 < np.count_nonzero(weights[:, 0]) < 59
     assert np.abs(gradient[weights > 0]).max() < 1e-6
     assert gradient.min() > -1e-6
 
 
+def test_tastes_stay_apart_among_hundreds_of_genres(spark):
+    genre_sets = frame(spark, [(movie, [f"genre {movie // 5:03}"]) for movie in range(1500)], GENRE_SETS)
+    fans = [(user, 5 * (0, 256, 299)[user % 3] + step) for user in range(90) for step in range(5)]
+    rows = cluster_tastes(frame(spark, [*fans, *((-1, movie) for movie in range(1500))], AUDIENCES), genre_sets).collect()
+    assert len({row.cluster_id for row in rows}) == 4
+    assert max(row.distance for row in rows) < 1e-6
+
+
 def test_a_genre_is_never_inferred_from_the_movie_itself(spark):
     audiences = frame(spark, [(user, movie) for user in range(3) for movie in (1, 2, 3)] + [(9, 4)], AUDIENCES)
 
