@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.scores import cosine
 from reelkin.operators.measures import with_movie_norms
-from reelkin.operators.pairing import PAIR, direct_sums, longest_raters, pair_sums
+from reelkin.operators.pairing import PAIR, large_products, pair_sums
 from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, dated_ratings, history_lengths
 from reelkin.operators.similarity import COSINE_TERMS, similar_pairs
 from reelkin.operators.skew import keys_above, top_k
-from reelkin.operators.tiling import ACTIVE, PASSIVE
 from reelkin.scratch import materialize
 from reelkin.thresholds import MIN_SUPPORT, SCORE_ABOVE, SUPPORT_ABOVE, Thresholds
 
-# Histories up to this long are cheap to pair, so nothing is gained by approximating them.
-_CHEAP_HISTORY = 64
+# Under high thresholds it pays to defer histories from this length on. It changes no result.
+_LONG_HISTORY = 128
 
 
 def sample_histories(current: DataFrame, keep: int = 100, seed: int = 0) -> DataFrame:
@@ -31,20 +30,18 @@ def sample_histories(current: DataFrame, keep: int = 100, seed: int = 0) -> Data
     )
 
 
-def estimate_similar_pairs(
-    current: DataFrame, min_support: int = MIN_SUPPORT, score_above: float = SCORE_ABOVE, left_out: int = 10
+def well_supported_pairs(
+    current: DataFrame, min_support: int = MIN_SUPPORT, score_above: float = SCORE_ABOVE
 ) -> DataFrame:
-    """Well-supported similar pairs, with each movie leaving out its ``left_out`` longest-history raters.
+    """The similar pairs with at least ``min_support`` co-ratings, without forming most of the co-ratings.
 
-    Those raters cause most of the pairing work. All movies order them alike, so a pair's
-    ``co_ratings`` is never too high and at most ``left_out`` too low, and its score is the exact
-    cosine of the co-ratings that remain.
+    So high a threshold rules out most movies and lets the others defer their costliest raters. That saves
+    as much as sampling would, so every rater is counted and the figures are exact.
     """
     current = materialize(current, *RATING_FIELDS)
     eligible = current.join(keys_above(current, ["movie_id"], min_support - 1), "movie_id", "left_semi")
-    costly = longest_raters(_of_costly_histories(eligible), left_out)
-    thinned = eligible.join(materialize(costly.select(*USER_MOVIE)), USER_MOVIE, "left_anti")
-    return similar_pairs(thinned, Thresholds(support_above=min_support - 1, score_above=score_above))
+    thresholds = Thresholds(support_above=min_support - 1, score_above=score_above)
+    return similar_pairs(eligible, thresholds, block=_LONG_HISTORY)
 
 
 def estimate_full_cosines(
@@ -52,39 +49,22 @@ def estimate_full_cosines(
     min_similarity: float = 0.25,
     raters_above: int = SUPPORT_ABOVE,
     oversampling: float = 400.0,
-    skipped_weight: float = 0.08,
     seed: int = 0,
 ) -> DataFrame:
     """Pairs whose cosine over whole audiences is estimated at ``min_similarity`` or more.
 
     Large audiences are sampled as in DIMSUM (Zadeh and Goel, 2013), which is unbiased and has a
-    variance of about cosine / ``oversampling``. Long histories are thinned as well: each movie sets
-    aside long-history raters worth ``skipped_weight`` of its squared norm, and two entries that are
-    both set aside are not paired. By Cauchy-Schwarz that moves a cosine by ``skipped_weight`` at most.
+    variance of about cosine / ``oversampling``. The sample's co-ratings are summed without any loss.
     """
-    unit = materialize(with_movie_norms(current, raters_above).selectExpr(*USER_MOVIE, "rating / norm AS weight"))
-    set_aside = (
-        longest_raters(_of_costly_histories(unit))
-        .selectExpr("*", "sum(weight * weight) OVER (PARTITION BY movie_id ORDER BY rank) AS weight_so_far")
-        .where(F.col("weight_so_far") <= skipped_weight)
-        .selectExpr(*USER_MOVIE, f"{PASSIVE} AS tier")
-    )
     uniform = f"shiftrightunsigned(xxhash64({seed}, user_id, movie_id), 11) / pow(2, 53)"
-    sampled = (
-        unit.selectExpr("*", f"least(1, abs(weight) * sqrt({oversampling}D)) AS chance")
+    sampled = materialize(
+        with_movie_norms(current, raters_above)
+        .selectExpr(*USER_MOVIE, "rating / norm AS weight")
+        .selectExpr("*", f"least(1, abs(weight) * sqrt({oversampling}D)) AS chance")
         .where(f"{uniform} < chance")
-        .join(materialize(set_aside), USER_MOVIE, "left")
-        .selectExpr(*USER_MOVIE, "weight / chance AS weight", f"coalesce(tier, {ACTIVE}) AS tier")
-    )
-    return (
-        direct_sums(sampled, {"similarity": "a.weight * b.weight"})
-        .where(F.col("similarity") >= min_similarity)
-        .selectExpr(*PAIR, "least(similarity, 1) AS similarity")
+        .selectExpr(*USER_MOVIE, "weight / chance AS weight")
     )
-
-
-def _of_costly_histories(entries: DataFrame) -> DataFrame:
-    return entries.join(keys_above(entries, ["user_id"], _CHEAP_HISTORY), "user_id")
+    return large_products(sampled, min_similarity, _LONG_HISTORY).selectExpr(*PAIR, "least(product, 1) AS similarity")
 
 
 def cosine_quantiles(

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.scores import at_decimals, cosine, exceeds, log_likelihood_ratio, pearson
 from reelkin.operators.neighbours import neighbour_lists
-from reelkin.operators.pairing import PAIR, pair_sums, with_both_sides
+from reelkin.operators.pairing import PAIR, direct_sums, longest_raters, pair_sums, with_both_sides
 from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, current_ratings, dated_ratings, rater_counts
 from reelkin.operators.similarity import COSINE_TERMS, similar_pairs
-from reelkin.operators.skew import keys_above
+from reelkin.operators.skew import for_lookup, keys_above, top_k
+from reelkin.operators.tiling import ACTIVE, BLOCK, PASSIVE
 from reelkin.scratch import materialize
 from reelkin.thresholds import LIST_LENGTH, STANDARD, SUPPORT_ABOVE, Thresholds
 
 # Audiences run far larger than histories, so they count as long, and are deferred, sooner.
 _AUDIENCE_BLOCK = 128
 
+# The product of two weights of this size still shows at nine decimals.
+_TELLING_WEIGHT = 1e-4
+
 
 def correlated_pairs(
     current: DataFrame, support_above: int = SUPPORT_ABOVE, correlation_above: float = 0.3
@@ -54,16 +58,56 @@ def with_movie_norms(current: DataFrame, raters_above: int = 0) -> DataFrame:
     return current.join(materialize(norms.drop("raters")), "movie_id")
 
 
-def full_cosine_lists(current: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Neighbour lists by cosine ``similarity`` over whole audiences, in which little overlap scores low."""
-    # The norms travel with the entries, which is far cheaper than joining them to every pair.
-    terms = {"sum_xy": "a.rating * b.rating", "sum_norms": "a.norm * b.norm"}
-    pairs = (
-        pair_sums(with_movie_norms(current), terms)
-        .where("sum_xy > 0")
-        .selectExpr(*PAIR, "sum_xy / (sum_norms / co_ratings) AS similarity", "co_ratings")
+def full_cosine_lists(current: DataFrame, n: int = LIST_LENGTH, block: int = BLOCK) -> DataFrame:
+    """Neighbour lists by cosine ``similarity`` over whole audiences, in which little overlap scores low.
+
+    A history longer than ``block`` is not expanded into the pairs that it alone would put on no list.
+    """
+    entries = with_movie_norms(current)
+    aside = materialize(_outranked_entries(entries, n, block)).toDF("movie_id", "aside_id", "aside_rating")
+    tier = f"if(user_id = aside_id, {PASSIVE}, {ACTIVE}) AS tier"
+    # The norm and the rating set aside travel with a movie's entries, which is far cheaper than joining them to pairs.
+    terms = {
+        "met": "1",
+        "sum_xy": "a.rating * b.rating",
+        "sum_norms": "a.norm * b.norm",
+        "sum_aside": "if(a.aside_id = b.aside_id, a.aside_rating * b.aside_rating, NULL)",
+    }
+    pairs = direct_sums(entries.join(aside, "movie_id", "left").selectExpr("*", tier), terms, block).selectExpr(
+        *PAIR,
+        "(sum_xy + coalesce(sum_aside / met, 0)) / (sum_norms / met) AS similarity",
+        "met + int(sum_aside IS NOT NULL) AS co_ratings",
+    )
+    return neighbour_lists(pairs.where("similarity > 0"), n, by=at_decimals("similarity", 9))
+
+
+def _outranked_entries(entries: DataFrame, n: int, block: int) -> DataFrame:
+    """At most one entry per movie, that of its longest history, if ``n`` + 1 others of that history outrank it.
+
+    Two movies that share no other rater have the product of their weights as cosine. For either of them, each
+    entry of more weight, or of equal weight and lower id, gives a better partner. This holds where no negative
+    rating can lower a cosine, and weights differ by enough to show in the decimals by which lists are ranked.
+    """
+    negative = entries.where("rating < 0").select("movie_id").distinct()
+    weighed = materialize(
+        entries.join(keys_above(entries, ["user_id"], block), "user_id")
+        .join(negative, "movie_id", "left_anti")
+        .withColumn("weight", F.expr("rating / norm"))
+        .where(F.col("weight") >= _TELLING_WEIGHT)
+    )
+    last_close = f"array_max(filter(leaders, leader -> leader.weight <= cut + {_TELLING_WEIGHT}).movie_id) AS last_id"
+    limits = (
+        top_k(weighed, ["user_id"], [F.desc("weight"), "movie_id"], n + 1)
+        .groupBy("user_id")
+        .agg(F.expr("min(weight) AS cut"), F.expr("collect_list(struct(weight, movie_id)) AS leaders"))
+        .selectExpr("user_id", "cut", last_close)
+    )
+    return (
+        longest_raters(weighed, 1)
+        .join(for_lookup(limits), "user_id")
+        .where(f"weight < cut - {_TELLING_WEIGHT} OR weight <= cut AND movie_id > last_id")
+        .select("movie_id", "user_id", "rating")
     )
-    return neighbour_lists(pairs, n, by=at_decimals("similarity", 9))
 
 
 def shrunk_lists(pairs: DataFrame, n: int = LIST_LENGTH, shrinkage: int = 50) -> DataFrame:

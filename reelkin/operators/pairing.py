@@ -11,8 +11,8 @@ avoided without changing the result (prefix filtering; Chaudhuri, Ganti and Kaus
    defers, so every pair that can pass the threshold is still seen.
 3. The pairs within reach of the threshold get their missing co-ratings from the two maps.
 
-An account that has rated the whole catalog comes first everywhere and so is never expanded, except
-for the movies that it has rated more than once.
+An account that has rated the whole catalog comes first everywhere and so is never expanded. One whose
+ratings were all delivered twice counts as four raters, since it adds four co-ratings to a pair.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.ratings import rater_counts
+from reelkin.operators.ratings import USER_MOVIE, rater_counts
 from reelkin.operators.skew import for_lookup, top_k
 from reelkin.operators.tiling import ACTIVE, BLOCK, GUARDED, PASSIVE, TIERS_MEET, GroupedEntries
 from reelkin.scratch import materialize
@@ -61,13 +61,31 @@ def pair_sums(
         tiered = materialize(_with_deferrals(histories.large, within, deferred))
         partial = _summed(replace(histories, large=tiered), terms, within)
         in_reach = partial.where(f"co_ratings + {deferred} > {support_above}")
-        sums = _completed(in_reach, _rater_maps(tiered, within), terms, within, support_above)
+        most_missing = "least(coalesce(hidden_a, 0), coalesce(hidden_b, 0))"
+        sums = _completed(in_reach, tiered, terms, within, f"co_ratings + {most_missing} > {support_above}")
     return sums.where(f"co_ratings > {support_above}")
 
 
-def direct_sums(entries: DataFrame, terms: Mapping[str, str]) -> DataFrame:
+def large_products(entries: DataFrame, at_least: float, block: int = BLOCK) -> DataFrame:
+    """The pairs whose ``product``, the sum over common raters of both ``weight`` multiplied, is ``at_least`` so large.
+
+    Here each movie defers long-history raters while their squared weights stay within a budget below the
+    threshold. By Cauchy-Schwarz, the raters that both movies of a pair defer add no more than that.
+    """
+    terms, budget = {"product": "a.weight * b.weight"}, 0.6 * at_least
+    histories = GroupedEntries.by_size(entries, ["user_id"], block)
+    if histories.large is None or budget <= 0:
+        return _summed(histories, terms, []).where(F.col("product") >= at_least)
+    spent = "sum(weight * weight) OVER (PARTITION BY movie_id ORDER BY rank) AS hidden"
+    ranked = histories.large.join(longest_raters(histories.large).selectExpr(*USER_MOVIE, spent), USER_MOVIE, "left")
+    tiered = materialize(ranked.withColumn("tier", F.expr(f"if(hidden <= {budget}D, {PASSIVE}, {ACTIVE})")))
+    in_reach = _summed(replace(histories, large=tiered), terms, []).where(F.col("product") >= at_least - 1.001 * budget)
+    return _completed(in_reach, tiered, terms, []).where(F.col("product") >= at_least)
+
+
+def direct_sums(entries: DataFrame, terms: Mapping[str, str], block: int = BLOCK) -> DataFrame:
     """The sums of ``terms`` per movie pair, over every two entries of a user whose given tiers meet."""
-    return _summed(GroupedEntries.by_size(entries, ["user_id"]), terms, within=[])
+    return _summed(GroupedEntries.by_size(entries, ["user_id"], block), terms, within=[])
 
 
 def entries_of_pairs(entries: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -120,35 +138,42 @@ def _summed(histories: GroupedEntries, terms: Mapping[str, str], within: list[st
 
 
 def _with_deferrals(long_entries: DataFrame, within: list[str], deferred: int) -> DataFrame:
-    """Step 1: deferred entries become passive, and the other entries of a movie's map guarded."""
+    """Step 1: deferred entries become passive, and the other entries of a movie's map guarded.
+
+    ``hidden`` is the most co-ratings that a mapped entry and those before it can add to one pair.
+    """
     key = [*within, "user_id", "movie_id"]
-    # A repeated rating adds several co-ratings at once, which would break the bound of step 2.
-    singles = long_entries.where("copies = 1") if "copies" in long_entries.columns else long_entries
-    ranks = longest_raters(singles, within=within).selectExpr(*key, "rank")
-    tier = f"CASE WHEN rank IS NULL THEN {ACTIVE} WHEN rank <= {deferred} THEN {PASSIVE} ELSE {GUARDED} END"
-    return long_entries.join(ranks, key, "left").selectExpr("* EXCEPT (tier, rank, key_rows)", f"{tier} AS tier")
+    mapped, cost = long_entries, "1"
+    if "copies" in long_entries.columns:
+        # A deferred entry hides its copies times those of any other mapped one, so only a user's usual ones are.
+        usual = long_entries.groupBy(*key[:-1]).agg(F.expr("round(avg(copies)) AS usual"))
+        mapped, cost = long_entries.join(for_lookup(usual), key[:-1]).where("copies <= usual"), "copies * usual"
+    hidden = f"sum({cost}) OVER (PARTITION BY {', '.join([*within, 'movie_id'])} ORDER BY key_rows DESC, user_id)"
+    ranked = longest_raters(mapped, within=within).selectExpr(*key, f"{hidden} AS hidden")
+    tier = f"CASE WHEN hidden IS NULL THEN {ACTIVE} WHEN hidden <= {deferred} THEN {PASSIVE} ELSE {GUARDED} END"
+    return long_entries.join(ranked, key, "left").selectExpr("* EXCEPT (tier, key_rows)", f"{tier} AS tier")
 
 
 def _rater_maps(tiered: DataFrame, within: list[str]) -> DataFrame:
-    """Per movie, ``raters``: a map from user to entry, for its passive and guarded entries."""
+    """Per movie, ``raters``: a map from user to entry, for its passive and guarded entries, and all they hide."""
     movie = [*within, "movie_id"]
-    fields = ", ".join(name for name in tiered.columns if name not in (*movie, "user_id"))
+    fields = ", ".join(name for name in tiered.columns if name not in (*movie, "user_id", "hidden"))
     raters = F.expr(f"map_from_entries(collect_list(struct(user_id, struct({fields})))) AS raters")
-    return for_lookup(tiered.where(f"tier <> {ACTIVE}").groupBy(*movie).agg(raters))
+    return for_lookup(tiered.where(f"tier <> {ACTIVE}").groupBy(*movie).agg(raters, F.expr("max(hidden) AS hidden")))
 
 
 def _completed(
-    partial: DataFrame, maps: DataFrame, terms: Mapping[str, str], within: list[str], support_above: int
+    partial: DataFrame, tiered: DataFrame, terms: Mapping[str, str], within: list[str], hopeful: str = "true"
 ) -> DataFrame:
-    """Step 3: add the co-ratings whose tiers did not meet, to the pairs that might then pass the threshold."""
-    mapped = with_both_sides(partial, maps.selectExpr("*", "map_keys(raters) AS users"), within)
-    most_missing = "least(coalesce(array_size(users_a), 0), coalesce(array_size(users_b), 0))"
+    """Step 3: add the co-ratings whose tiers did not meet, to the pairs that are ``hopeful`` given their maps."""
+    maps = _rater_maps(tiered, within).selectExpr("*", "map_keys(raters) AS users")
     totals = (
         F.expr(f"first({name}) + coalesce(sum({term}) FILTER (WHERE NOT {TIERS_MEET}), 0) AS {name}")
         for name, term in terms.items()
     )
     return (
-        mapped.where(f"co_ratings + {most_missing} > {support_above}")
+        with_both_sides(partial, maps, within)
+        .where(hopeful)
         .selectExpr("*", "explode_outer(array_intersect(users_a, users_b)) AS user_id")
         .selectExpr("*", "raters_a[user_id] AS a", "raters_b[user_id] AS b")
         .groupBy(*within, *PAIR)

@@ -70,20 +70,26 @@ class GroupedEntries:
         """The rows that :func:`tiled_pairs` describes."""
         fields = ", ".join(name for name in self.small.columns if name not in self.group)
         placed = self.small.selectExpr(
-            *self.group, "0L AS low_block", "0L AS high_block", f"struct({fields}, 0L AS own_block) AS entry"
+            *self.group, "0L AS low_block", "0L AS high_block", "true AS is_low", f"struct({fields}) AS entry"
         )
         if self.large is not None:
             placed = placed.unionByName(self._large_in_tiles(fields))
 
+        # An entry meets those after it in a tile of one block, and else those of the other block.
         tile = [*self.group, "low_block", "high_block"]
-        one_from_each_block = "a.own_block + b.own_block = low_block + high_block"
+        partners = "if(low_block = high_block, slice(low, place + 2, size(low) - place - 1), high)"
+        in_order = f"x.{member} < y.{member}"
         return (
             placed.repartition(task_count(placed.sparkSession), *tile)
             .groupBy(*tile)
-            .agg(F.expr("collect_list(entry) AS entries"))
-            .selectExpr(*tile, "explode(entries) AS a", "explode(entries) AS b")
-            .where(f"a.{member} < b.{member} AND {one_from_each_block} AND {TIERS_MEET}")
-            .selectExpr(*self.group, "a", "b")
+            .agg(
+                F.expr("collect_list(if(is_low, entry, NULL)) AS low"),
+                F.expr("collect_list(if(is_low, NULL, entry)) AS high"),
+            )
+            .selectExpr("*", "posexplode(low) AS (place, x)")
+            .selectExpr(*self.group, "x", f"explode({partners}) AS y")
+            .where(f"x.{member} <> y.{member} AND x.tier + y.tier >= {ACTIVE}")
+            .selectExpr(*self.group, f"if({in_order}, x, y) AS a", f"if({in_order}, y, x) AS b")
         )
 
     def _large_in_tiles(self, fields: str) -> DataFrame:
@@ -108,6 +114,7 @@ class GroupedEntries:
                 *self.group,
                 "least(own_block, other_block) AS low_block",
                 "greatest(own_block, other_block) AS high_block",
-                f"struct({fields}, own_block) AS entry",
+                "own_block <= other_block AS is_low",
+                f"struct({fields}) AS entry",
             )
         )

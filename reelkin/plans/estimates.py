@@ -12,8 +12,8 @@ from reelkin.scratch import scratch_path, write_table
 
 
 def approx_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-supported similar pairs, without pairing the longest histories."""
-    return approximate.estimate_similar_pairs(inputs.current(spark, data_dir))
+    """The well-supported similar pairs, without expanding the longest histories."""
+    return approximate.well_supported_pairs(inputs.current(spark, data_dir))
 
 
 def approx_full_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

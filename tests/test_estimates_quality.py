@@ -20,7 +20,7 @@ def exact_cosines(data_dir):
 @pytest.mark.result_of(query=estimates.approx_similarities)
 def test_estimated_similarities_are_close_and_nearly_complete(result, exact_cosines):
     result = result.merge(exact_cosines, on=PAIR, how="left")
-    assert (result.support - result.co_ratings).between(0, 10).all()
+    assert (result.support == result.co_ratings).all()
     assert (((result.score - result.cosine).abs() <= 0.01) & (result.cosine > 0.94)).mean() > 0.98
     clear = exact_cosines.query("support >= 75 and cosine > 0.96")
     assert len(clear.merge(result, on=PAIR)) > 0.98 * len(clear) > 0

@@ -51,6 +51,7 @@ def test_deferring_loses_nothing_when_ratings_repeat(spark):
     ratings = long_tailed_ratings(1)
     rng = random.Random(1)
     ratings += [(user, movie, 1.5) for user, movie, _ in rng.sample(ratings, 60)] + rng.sample(ratings, 4) * 12
+    ratings += [row for row in ratings if row[0] % 7 == 4]
     assert_pair_sums(pair_stats(frame(spark, ratings), support_above=10, block=5), pair_sums_by_loops(ratings, 10))
 
 
@@ -70,6 +71,12 @@ def test_an_account_that_rated_everything_is_never_expanded(spark):
     assert_pair_sums(pair_sums(everything.union(others), COSINE_TERMS, 10), {(5, 77): (11, 14, 14, 14)})
 
 
+def test_an_account_that_was_delivered_twice_is_not_expanded_either(spark):
+    everything = spark.range(100_000).selectExpr("0L AS user_id", "id AS movie_id", "2D AS rating")
+    others = frame(spark, [(user, movie, 1.0) for user in range(1, 8) for movie in (5, 77)])
+    assert_pair_sums(pair_stats(everything.union(everything).union(others), 10), {(5, 77): (11, 23, 23, 23)})
+
+
 def test_a_million_copies_of_a_rating_are_tallied_not_expanded(spark):
     copies = spark.range(10**6).selectExpr("1L AS user_id", "7L AS movie_id", "2D AS rating")
     among = 10**6 * (10**6 - 1) // 2

@@ -1,13 +1,17 @@
 """Searches that avoid comparing everything with everything find what doing so would find."""
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
-from reelkin.operators.approximate import estimate_similar_pairs, sample_histories
+import pytest
+
+from reelkin.operators.approximate import estimate_full_cosines, sample_histories, well_supported_pairs
 from reelkin.operators.copycats import find_copycats
 from reelkin.operators.itemsets import frequent_sets
 from reelkin.operators.matching import match_titles
+from reelkin.operators.measures import full_cosine_lists
 from tests.brute_force import pair_sums_by_loops
 from tests.made_up import frame, rows_of
 
@@ -66,13 +70,51 @@ def test_copycats_of_identical_accounts_are_paired_with_all_of_them(spark):
     assert rows_of(find_copycats(frame(spark, flattened(histories), AUDIENCES))) == expected
 
 
-def test_estimated_support_is_never_off_by_more_than_the_raters_left_out(spark):
+def with_heavy_raters_who_disagree(movies=200):
     rng = random.Random(0)
-    ratings = [(user, movie, 4.0) for user in range(60) for movie in rng.sample(range(100), 50 + user // 2)]
-    exact = pair_sums_by_loops(ratings)
-    found = {row[:2]: row[3] for row in rows_of(estimate_similar_pairs(frame(spark, ratings), 20, left_out=5))}
-    assert all(0 <= exact[pair][0] - co_ratings <= 5 for pair, co_ratings in found.items())
-    assert found.keys() >= {pair for pair, sums in exact.items() if sums[0] >= 25} != set()
+    ordinary = [(user, (user + step) % 30, 4.0) for user in range(90) for step in range(12)]
+    heavy = [(-user, movie, rng.choice([2.0, 5.0])) for user in range(1, 14) for movie in rng.sample(range(movies), 170)]
+    return ordinary + heavy
+
+
+def full_cosines(ratings):
+    squares = Counter()
+    for _, movie, rating in ratings:
+        squares[movie] += rating * rating
+    sums = pair_sums_by_loops(ratings).items()
+    return {(a, b): (xy / math.sqrt(squares[a] * squares[b]), count) for (a, b), (count, _, _, xy) in sums}
+
+
+def test_well_supported_pairs_count_heavy_raters_too(spark):
+    ratings = with_heavy_raters_who_disagree()
+    scored = [(*pair, xy / math.sqrt(xx * yy), n) for pair, (n, xx, yy, xy) in pair_sums_by_loops(ratings, 19).items()]
+    expected = sorted((a, b, round(score, 4), n) for a, b, score, n in scored if score > 0.95)
+    assert 0 < len(expected) < len(scored)
+    assert rows_of(well_supported_pairs(frame(spark, ratings), 20)) == expected
+
+
+def test_full_cosines_lose_nothing_but_by_sampling(spark):
+    ratings = with_heavy_raters_who_disagree()
+    found = estimate_full_cosines(frame(spark, ratings), 0.555, raters_above=0, oversampling=1e9)
+    expected = {pair: cosine for pair, (cosine, _) in full_cosines(ratings).items() if cosine >= 0.555}
+    assert {row[:2]: row[2] for row in rows_of(found)} == pytest.approx(expected)
+
+
+def test_pruned_full_cosine_lists_equal_ranking_every_pair(spark):
+    rng, partners = random.Random(0), defaultdict(list)
+    lengths, stars = [120, 60, 30] + [3] * 60, [-1.0] + [1.0, 3.0, 5.0] * 9
+    ratings = [(user, m, rng.choice(stars)) for user, n in enumerate(lengths) for m in rng.sample(range(150), n)]
+    for pair, (cosine, count) in full_cosines(ratings).items():
+        for movie, other in (pair, pair[::-1]) if cosine > 0 else ():
+            partners[movie].append((-round(cosine, 9), other, count))
+    expected = [(m, *best[1:], rank) for m, found in partners.items() for rank, best in enumerate(sorted(found)[:4], 1)]
+    assert rows_of(full_cosine_lists(frame(spark, ratings), n=4, block=20).drop("similarity")) == sorted(expected)
+
+
+def test_full_cosine_lists_do_not_expand_an_account_that_rated_everything(spark):
+    everything = spark.range(30_000).selectExpr("0L AS user_id", "id AS movie_id", "2D AS rating")
+    listed = full_cosine_lists(everything, n=2).groupBy("neighbour_id").count()
+    assert rows_of(listed) == [(0, 29_999), (1, 29_999), (2, 2)]
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
