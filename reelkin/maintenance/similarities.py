@@ -29,6 +29,7 @@ from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, finite_ratings,
 from reelkin.operators.similarity import rating_counts, self_pair_stats, similarities_from_sums
 from reelkin.operators.tiling import ACTIVE, PASSIVE
 from reelkin.scratch import materialize
+from reelkin.sources.lookup import rows_matching
 from reelkin.sources.store import Commit
 from reelkin.thresholds import STANDARD, Thresholds
 
@@ -53,9 +54,6 @@ _TALLIES = {
 # What a step does to a rating. The outer two are also the signs of the old and the new sums.
 _REMOVED, _KEPT, _ADDED = -1, 0, 1
 
-# The most pairs of ids that are sent to every executor.
-_BROADCAST_PAIRS = 500_000
-
 
 def add_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds = STANDARD) -> None:
     """Fold a delivery into similarities that count every valid rating, repeats included."""
@@ -96,16 +94,18 @@ def _apply_changes(commit: Commit, ratings_by_change: dict[int, DataFrame], thre
         DataFrame.unionByName,
         (part.selectExpr(*RATING_FIELDS, f"{change} AS change") for change, part in ratings_by_change.items()),
     )
-    touched = commit.append(PAIR_SUMS, _differences(rows), consolidate=_totals).select(*PAIR)
-    # A few pairs are picked out while the log is scanned. Many would take a shuffle of the whole log,
-    # which costs more than just totalling it. Either way only the changed similarities are written.
-    scope = F.broadcast(touched) if touched.count() <= _BROADCAST_PAIRS else None
-    totals = _totals(commit.read(PAIR_SUMS, matching=scope)).where("finite_co_ratings = co_ratings")
-    commit.refresh(SIMILARITIES, PAIR, scope, similarities_from_sums(totals, thresholds))
+    differences = _differences(rows)
+    log = commit.read(PAIR_SUMS, like=differences)
+    differences = commit.append(PAIR_SUMS, differences, order=PAIR[:1], consolidate=_totals)
+    touched = differences.select(*PAIR)
+    totals = _totals(rows_matching(log, touched).unionByName(differences)).where("finite_co_ratings = co_ratings")
+    commit.refresh(SIMILARITIES, PAIR, touched, similarities_from_sums(totals, thresholds))
 
 
 def _totals(log: DataFrame) -> DataFrame:
-    return log.groupBy(*PAIR).agg(*(F.expr(f"sum({name}) AS {name}") for name in _FACTORS)).where("co_ratings > 0")
+    """The sums per pair of any part of the log, unless they all cancel out."""
+    totals = log.groupBy(*PAIR).agg(*(F.expr(f"sum({name}) AS {name}") for name in _FACTORS))
+    return totals.where(" OR ".join(f"{name} <> 0" for name in _FACTORS))
 
 
 def _differences(rows: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.ratings import LATEST_RATING, RATING_FIELDS, USER_MOVIE, finite_ratings, flag_erased
+from reelkin.operators.ratings import LATEST_RATING, RATING_FIELDS, USER_MOVIE, finite_ratings, flag_erased, users_of
+from reelkin.scratch import materialize
 from reelkin.sources.store import Commit
 
 RATINGS = "ratings"
 CURRENT_RATINGS = "current_ratings"
 CATALOG = "catalog"
+MERGED_ENTRIES = "merged_entries"
 CATALOG_QUARANTINE = "catalog_quarantine"
 
 
@@ -35,7 +37,14 @@ def merge_current_ratings(commit: Commit, delivered: DataFrame) -> DataFrame:
 
 
 def merge_catalog(commit: Commit, entries: DataFrame) -> None:
-    """Keep each movie's last entry whole, with its number of entries. Those without a movie are set aside."""
+    """Keep each movie's last entry whole, with its number of entries. Those without a movie are set aside.
+
+    An ``entry_no`` counts once, in however many deliveries it comes.
+    """
+    numbers = entries.select("entry_no")
+    known = commit.read(MERGED_ENTRIES, matching=numbers, like=numbers)
+    entries = materialize(entries.join(known, "entry_no", "left_anti").distinct())
+    commit.append(MERGED_ENTRIES, entries.select("entry_no"), order=["entry_no"])
     commit.append(CATALOG_QUARANTINE, entries.where("movie_id IS NULL"))
     arrived = entries.where("movie_id IS NOT NULL").selectExpr(
         "movie_id", "entry_no", "title", "genres", "1L AS entry_count", "loaded_on AS first_loaded_on"
@@ -56,15 +65,13 @@ def merge_catalog(commit: Commit, entries: DataFrame) -> None:
 
 def append_ratings(commit: Commit, delivered: DataFrame) -> DataFrame:
     """Add delivered rows to the stored ratings, valid or not, and return them."""
-    return commit.append(RATINGS, delivered)
+    return commit.append(RATINGS, delivered, order=["user_id"])
 
 
 def erase_ratings(commit: Commit, removals: DataFrame) -> DataFrame:
     """Delete the stored ratings that ``removals`` cover, and return the deleted rows.
 
-    The table is written anew rather than masked, so that a withdrawn rating is really gone as soon
-    as the store's unused folders are.
+    Their files are written anew rather than masked, so that a withdrawn rating is really gone as soon
+    as the superseded files are.
     """
-    flagged = flag_erased(commit.read(RATINGS), removals)
-    commit.replace(RATINGS, flagged.where("NOT erased").drop("erased"))
-    return flagged.where("erased").drop("erased")
+    return commit.delete(RATINGS, users_of(removals), lambda ratings: flag_erased(ratings, removals))

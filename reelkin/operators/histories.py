@@ -1,55 +1,37 @@
-"""Each user's ratings as one sorted record."""
+"""Each user's ratings as a sorted history.
+
+One user may hold a third of all ratings, which no single record could. A history is therefore one record for
+the user and a row for each entry, keyed by user and position, whatever its length.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from reelkin.operators.ratings import RATING_FIELDS
-from reelkin.operators.skew import sliced
-from reelkin.scratch import materialize
-
-# A record has to fit in a task's memory, so a longer history continues in further records.
-RECORD_ENTRIES = 100_000
-
-
-def user_histories(ratings: DataFrame, record_entries: int = RECORD_ENTRIES) -> DataFrame:
-    """One record per user: a ``history`` of ``entry_count`` movies and ratings, sorted, repeats included.
-
-    Only a history of more than ``record_entries`` takes several records, in the order of ``part``.
-    """
-    return (
-        sliced(ratings.select(*RATING_FIELDS), ["user_id"], ["movie_id", "rating"], record_entries)
-        .groupBy("user_id", F.col("slice").alias("part"))
-        .agg(
-            F.expr("count(*) AS entry_count"),
-            F.expr("sort_array(collect_list(struct(movie_id, rating))) AS history"),
-        )
-    )
-
-
-def history_ratings(histories: DataFrame) -> DataFrame:
-    """The ratings that the histories hold, one row each."""
-    return histories.selectExpr("user_id", "inline(history)")
-
-
-def history_entries(histories: DataFrame) -> DataFrame:
-    """One row per entry of stored histories, with its ``entry_pos`` from 1 and the ``history_length``."""
-    continued = histories.selectExpr(
-        "user_id",
-        "part",
-        "entry_count",
-        "sum(entry_count) OVER (PARTITION BY user_id ORDER BY part) - entry_count AS earlier_entries",
-        "sum(entry_count) OVER (PARTITION BY user_id) AS all_entries",
-    ).where("all_entries > entry_count")
-    return (
-        histories.join(materialize(continued.drop("entry_count")), ["user_id", "part"], "left")
-        .selectExpr("*", "posexplode(history) AS (index, entry)")
-        .selectExpr(
-            "user_id",
-            "int(coalesce(earlier_entries, 0) + index + 1) AS entry_pos",
-            "entry.movie_id",
-            "entry.rating",
-            "int(coalesce(all_entries, entry_count)) AS history_length",
-        )
-    )
+
+from reelkin.operators.ratings import RATING_FIELDS, history_lengths
+from reelkin.operators.skew import SLICE_ROWS, for_lookup, numbered
+
+
+class Histories(NamedTuple):
+    """``users`` with their ``history_length``, and the ``entries`` with their ``entry_pos`` from 1."""
+
+    users: DataFrame
+    entries: DataFrame
+
+    def ratings(self) -> DataFrame:
+        """The ratings that the histories hold, one row each."""
+        return self.entries.select(*RATING_FIELDS)
+
+    def listing(self) -> DataFrame:
+        """Every entry with the length of its history."""
+        lengths = for_lookup(self.users.selectExpr("user_id", "int(history_length) AS history_length"))
+        return self.entries.join(lengths, "user_id")
+
+
+def user_histories(ratings: DataFrame, slice_rows: int = SLICE_ROWS) -> Histories:
+    """Each user's ratings, repeats included, in order of movie and rating. Pass a stored frame."""
+    entries = numbered(ratings.select(*RATING_FIELDS), ["user_id"], ["movie_id", "rating"], slice_rows=slice_rows)
+    entries = entries.selectExpr("user_id", "int(position) AS entry_pos", "movie_id", "rating")
+    return Histories(history_lengths(ratings), entries)

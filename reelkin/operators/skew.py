@@ -47,7 +47,7 @@ def sliced(
 ) -> DataFrame:
     """Add a ``slice`` column that cuts each oversized key into runs of about ``slice_rows`` rows.
 
-    Its slice numbers are consecutive and rise with ``order``; any other key is all in slice 0.
+    Its slice numbers are positive, consecutive and rise with ``order``; any other key is all in slice 0.
     The keys must not be null. Range bounds come from a sample, so the cut is written down before
     anything depends on it.
     """
@@ -61,7 +61,7 @@ def sliced(
     cut = (
         materialize(oversized)
         .repartitionByRange(math.ceil(hot_rows / slice_rows), *keys, *order, "row_id")
-        .select(*frame.columns, F.spark_partition_id().alias("slice"))
+        .select(*frame.columns, (F.spark_partition_id() + 1).alias("slice"))
     )
     return frame.join(hot, keys, "left_anti").withColumn("slice", F.lit(0)).unionByName(materialize(cut))
 
@@ -83,10 +83,10 @@ def numbered(
     rows = sliced(frame, keys, order, slice_rows)
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
-        rows.groupBy(*keys, "slice")
+        rows.where("slice > 0")
+        .groupBy(*keys, "slice")
         .agg(F.sum(step).alias("slice_size"))
         .select(*keys, "slice", F.sum("slice_size").over(earlier_slices).alias("shift"))
-        .where(F.col("slice") > 0)
     )
     so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (

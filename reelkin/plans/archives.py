@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.audits import line_outcomes
-from reelkin.operators.histories import history_entries
+from reelkin.operators.histories import Histories
 from reelkin.operators.matching import Source, match_titles, pool_sources
 from reelkin.operators.neighbours import similar_items
 from reelkin.operators.ratings import RATING_FIELDS
@@ -30,7 +30,7 @@ def similar_titles_tab_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_histories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one history per user from the ``::`` rating files, and list the stored entries."""
-    return history_entries(_histories(spark, data_dir, scratch_path(spark, "histories")))
+    return _histories(spark, data_dir, scratch_path(spark, "histories")).listing()
 
 
 def pair_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def _load_catalog(spark: SparkSession, data_dir: str, archive: Archive) -> DataF
     return file_jobs.load_catalog(spark, path, scratch_path(spark, "catalog"), _intake(spark, archive))
 
 
-def _histories(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+def _histories(spark: SparkSession, data_dir: str, output_path: str) -> Histories:
     ratings_path = COLON_ARCHIVE.unpack_ratings(spark, data_dir)
     return file_jobs.build_histories(spark, ratings_path, output_path, _intake(spark, COLON_ARCHIVE))
 

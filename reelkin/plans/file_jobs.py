@@ -6,11 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.operators.histories import history_ratings, user_histories
+from reelkin.operators.histories import Histories, user_histories
 from reelkin.operators.neighbours import is_confident, rank_titles, similar_items
 from reelkin.operators.similarity import item_similarities
 from reelkin.scratch import materialize, write_table
-from reelkin.sources.datasets import read_dataset, store_histories, store_similarities
+from reelkin.sources.datasets import read_dataset, read_histories, store_histories, store_similarities
 from reelkin.sources.filesystem import require_absent
 from reelkin.sources.intake import Intake
 from reelkin.sources.neighbour_files import FILE_COUNT, write_neighbours
@@ -48,7 +48,7 @@ def publish_similar_titles(
     return neighbours
 
 
-def build_histories(spark: SparkSession, ratings_path: str, output_path: str, intake: Intake) -> DataFrame:
+def build_histories(spark: SparkSession, ratings_path: str, output_path: str, intake: Intake) -> Histories:
     """The first stage by itself: from rating files to stored user histories."""
     require_absent(spark, output_path)
     return store_histories(user_histories(intake.ratings(spark, ratings_path)), output_path)
@@ -59,7 +59,7 @@ def build_similarities(
 ) -> DataFrame:
     """The second stage by itself: from stored histories to stored similar pairs."""
     require_absent(spark, output_path)
-    ratings = history_ratings(read_dataset(spark, histories_path))
+    ratings = read_histories(spark, histories_path).ratings()
     return store_similarities(item_similarities(ratings, thresholds), output_path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.scores import is_finite
 from reelkin.operators import neighbours, similarity
 from reelkin.operators.catalog import attach_titles
-from reelkin.operators.histories import history_entries, user_histories
+from reelkin.operators.histories import user_histories
 from reelkin.operators.ratings import incomplete_ratings, valid_ratings
 from reelkin.plans import inputs
 from reelkin.scratch import scratch_path
@@ -32,13 +32,13 @@ def validate_ratings(spark: SparkSession, data_dir: str, quarantine_path: str |
 
 def histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every user's history, in order of movie and rating."""
-    return history_entries(user_histories(inputs.valid(spark, data_dir)))
+    return user_histories(inputs.valid(spark, data_dir)).listing()
 
 
 def stored_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every user's history, read back from a stored dataset."""
     records = user_histories(inputs.valid(spark, data_dir))
-    return history_entries(store_histories(records, scratch_path(spark, "histories")))
+    return store_histories(records, scratch_path(spark, "histories")).listing()
 
 
 def pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from reelkin.operators.histories import history_ratings, user_histories
+from reelkin.operators.histories import Histories, user_histories
 from reelkin.operators.neighbours import PUBLISHED_ORDER, filter_confident, preview_neighbours, rank_titles
 from reelkin.operators.similarity import item_similarities
 from reelkin.operators.skew import numbered_overall
-from reelkin.scratch import scratch_scope
+from reelkin.scratch import scratch_path, scratch_scope
+from reelkin.sources.filesystem import copy_content
 from reelkin.sources.neighbour_files import merged_file, neighbour_line, write_merged
 from reelkin.sources.store import Commit, Store
 from reelkin.thresholds import STANDARD, Thresholds
@@ -21,10 +22,11 @@ from reelkin.thresholds import STANDARD, Thresholds
 log = logging.getLogger(__name__)
 
 HISTORIES = "histories"
+HISTORY_ENTRIES = "history_entries"
 SIMILARITIES = "similarities"
 NEIGHBOURS = "neighbours"
-EXPORT = "export"
 EXPORT_LINES = "export_lines"
+EXPORT_FILE = "similar_titles.tsv"
 
 # An input is opened only if its stage has to run, so a restart does not read it again.
 Opener = Callable[[], DataFrame]
@@ -60,13 +62,18 @@ class StagedRun:
 
     def store_histories(self, ratings: Opener) -> None:
         """First stage: one history per user."""
-        self._stage(HISTORIES, self.run_id, lambda commit: commit.replace(HISTORIES, user_histories(ratings())))
+
+        def collect(commit: Commit) -> None:
+            for name, table in zip((HISTORIES, HISTORY_ENTRIES), user_histories(ratings())):
+                commit.replace(name, table)
+
+        self._stage(HISTORIES, self.run_id, collect)
 
     def store_similarities(self) -> None:
         """Second stage: the similar pairs of the stored histories."""
 
         def pair(commit: Commit) -> None:
-            ratings = history_ratings(commit.read(HISTORIES))
+            ratings = Histories(commit.read(HISTORIES), commit.read(HISTORY_ENTRIES)).ratings()
             commit.replace(SIMILARITIES, item_similarities(ratings, self.thresholds))
 
         limits = f"above {self.thresholds.support_above} and {self.thresholds.score_above}"
@@ -82,16 +89,20 @@ class StagedRun:
         self._stage(NEIGHBOURS, f"{self._label(SIMILARITIES)}, {self.thresholds}", rank)
 
     def export(self) -> Export:
-        """Write the stored neighbours as one text file, ordered by title and rank."""
+        """Write the stored neighbours, by title and rank, as the content of the store's one ``EXPORT_FILE``."""
+        spark, path = self.store.spark, f"{self.store.path}/{EXPORT_FILE}"
         neighbours = self.store.read(NEIGHBOURS).withColumn("line", neighbour_line())
 
-        def merge(commit: Commit) -> None:
+        def number(commit: Commit) -> None:
             lines = numbered_overall(neighbours, PUBLISHED_ORDER).selectExpr("position AS line_pos", "line")
-            write_merged(commit.replace(EXPORT_LINES, lines), commit.new_folder(EXPORT))
+            commit.replace(EXPORT_LINES, lines)
 
-        self._stage(EXPORT, self._label(NEIGHBOURS), merge)
+        self._stage(EXPORT_LINES, self._label(NEIGHBOURS), number)
+        with scratch_scope(spark):
+            write_merged(self.store.read(EXPORT_LINES), draft := scratch_path(spark, "export"))
+            copy_content(spark, merged_file(spark, draft), path)
         return Export(
-            path=merged_file(self.store.spark, self.store.folder(EXPORT)),
+            path=path,
             lines=self.store.read(EXPORT_LINES),
             preview=[row.line for row in preview_neighbours(neighbours).collect()],
         )
@@ -109,3 +120,4 @@ class StagedRun:
             return
         with scratch_scope(self.store.spark), self.store.commit(label) as commit:
             work(commit)
+        self.store.remove_superseded()

@@ -33,6 +33,7 @@ def apply_once(store: Store, delivery: Delivery, step: Step) -> None:
         return
     with scratch_scope(store.spark), store.commit(delivery.label, delivery.sequence_no) as commit:
         step(commit, delivery.rows)
+    store.remove_superseded()
 
 
 def by_day_loaded(table: DataFrame, count: int = DELIVERY_COUNT) -> Iterator[Delivery]:

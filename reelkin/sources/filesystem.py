@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Refuse to go on if an output path is taken, before any work is spent on it."""
     for path in paths:
@@ -76,3 +82,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     publish(spark, draft, path)
+
+
+def copy_content(spark: SparkSession, source: str, path: str) -> None:
+    """Give the file at ``path``, which may exist, the content of the file at ``source``."""
+    files = spark._jvm.org.apache.hadoop.fs.FileUtil
+    files.copy(*locate(spark, source), *locate(spark, path), False, True, spark._jsc.hadoopConfiguration())

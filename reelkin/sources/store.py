@@ -7,8 +7,8 @@ publishes a small manifest that says which folders make up each table::
     <path>/commits/<number>.json     numbered from 1; the last is the current state
 
 A job that stops halfway leaves folders that no manifest names, so nobody reads them. Each commit has
-a label, by which a replayed delivery is recognised. A store has one writer at a time and never
-deletes; :meth:`Store.unused_folders` tells a retention job what it may.
+a label, by which a replayed delivery is recognised. A store has one writer at a time. A writer removes
+what it has itself written and then superseded; :meth:`Store.unused_paths` lists what earlier ones left.
 """
 
 from __future__ import annotations
@@ -16,18 +16,19 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.scratch import write_table
+from reelkin.scratch import materialize, write_table
 from reelkin.sources import filesystem
+from reelkin.sources.lookup import rows_matching
 
-# A table that has grown to this many folders is rewritten as one before it takes another.
+# A table that has grown to this many folders has its small, recent ones combined before it takes another.
 MAX_FOLDERS = 32
 
 
@@ -37,6 +38,8 @@ class _Table:
     folders: list[str]
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
+    # Per folder, the files that have been rewritten without some of their rows and no longer count.
+    retired: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass
@@ -53,6 +56,7 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self.max_folders = max_folders
+        self._written: set[str] = set()
 
     def has_applied(self, label: str, sequence_no: int = 0) -> bool:
         """Whether a commit had this label and at least this number. Streams number their batches."""
@@ -63,11 +67,11 @@ class Store:
         return {name: table.label for name, table in self._manifest().tables.items()}
 
     def read(self, name: str) -> DataFrame:
-        """A table as of now. Later commits do not affect the result."""
+        """A table as of now. Later commits do not affect the result, until :meth:`remove_superseded`."""
         return _read(self, self._table(name))
 
     def folder(self, name: str) -> str:
-        """Where the files of a table lie that was written through :meth:`Commit.new_folder`."""
+        """Where the files of a table lie that was written through :meth:`Commit.replace`."""
         (folder,) = self._table(name).folders
         return self.data_path(folder)
 
@@ -80,16 +84,32 @@ class Store:
         yield Commit(self, manifest, label)
         filesystem.publish_text(self.spark, self._manifest_path(manifest.number), json.dumps(asdict(manifest)))
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current state does not need: replaced ones and those of failed runs."""
-        used = {folder for table in self._manifest().tables.values() for folder in table.folders}
-        present = filesystem.list_names(self.spark, f"{self.path}/data")
-        return [self.data_path(folder) for folder in present if folder not in used]
+    def unused_paths(self) -> list[str]:
+        """Data folders and files that the current state does not need: replaced ones and those of failed runs."""
+        return self._unused_in(filesystem.list_names(self.spark, f"{self.path}/data"))
+
+    def remove_superseded(self) -> None:
+        """Delete what this very object has written and the current state does not need."""
+        for path in self._unused_in(self._written):
+            filesystem.remove(self.spark, path)
+            self._written.discard(path.rpartition("/")[2])
+
+    def new_folder_name(self, table: str) -> str:
+        """The name for a data folder that this object is about to write."""
+        self._written.add(folder := f"{table}-{uuid.uuid4().hex}")
+        return folder
 
     def data_path(self, folder: str) -> str:
         """The full path of a data folder."""
         return f"{self.path}/data/{folder}"
 
+    def _unused_in(self, folders: Iterable[str]) -> list[str]:
+        tables = self._manifest().tables.values()
+        retired = {folder: table.retired.get(folder, []) for table in tables for folder in table.folders}
+        files = (self.data_path(f"{folder}/{name}") for folder in folders for name in retired.get(folder, []))
+        whole = [self.data_path(folder) for folder in folders if folder not in retired]
+        return whole + [path for path in files if filesystem.exists(self.spark, path)]
+
     def _table(self, name: str) -> _Table:
         table = self._manifest().tables.get(name)
         if table is None:
@@ -134,34 +154,54 @@ class Commit:
             return like.limit(0)
         return _read(self._store, self._tables[name], matching)
 
-    def new_folder(self, name: str) -> str:
-        """Replace a table by a folder that the caller fills, in any format."""
-        self._tables[name] = _Table(self._label, folders=[])
-        return self._add_folder(name)
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table."""
         self._tables[name] = _Table(self._label, folders=[], schema=rows.schema.jsonValue())
         return write_table(rows, self._add_folder(name))
 
     def append(
-        self, name: str, rows: DataFrame, consolidate: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        consolidate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """Add ``rows`` to a table. ``consolidate`` shrinks the table whenever it is rewritten."""
-        self._extend(name, rows.schema, [], consolidate)
-        return write_table(rows, self._add_folder(name))
+        """Add ``rows`` to a table, in files sorted by the columns in ``order`` that it is looked up by.
+
+        ``consolidate`` shrinks the rows of any folders that are combined.
+        """
+        self._extend(name, rows.schema, [], lambda part: _sorted(consolidate(part.select(*rows.columns)), order))
+        return write_table(_sorted(rows, order), self._add_folder(name))
+
+    def delete(self, name: str, matching: DataFrame, flag: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Delete the rows of an appended table that ``flag`` marks as ``erased``, all of them among the ``matching``.
+
+        Only the files that hold such a row are written again. Returns the deleted rows.
+        """
+        table, store = self._tables[name], self._store
+        place = "slice(split(_metadata.file_path, '/'), -2, 2) AS place"
+        stored = _scan(store, table, table.folders).selectExpr("* EXCEPT (deleted, commit_no)", place)
+        erased = materialize(flag(rows_matching(stored, matching)).where("erased").drop("erased"))
+        places = [row.place for row in erased.select("place").distinct().collect()]
+        erased = erased.drop("place")
+        if places:
+            held = store.spark.read.schema(erased.schema).parquet(*(store.data_path("/".join(at)) for at in places))
+            write_table(_sorted(flag(held).where("NOT erased").drop("erased"), matching.columns), self._add_folder(name))
+        for folder, file in places:
+            table.retired.setdefault(folder, []).append(file)
+        return erased
 
     def merge(self, name: str, key: Sequence[str], changes: DataFrame) -> DataFrame:
         """Insert or update one row per ``key``; a row whose ``deleted`` column is true removes its key.
 
         Only the changes are written. Reading picks the newest version of each key.
         """
-        self._extend(name, changes.drop("deleted").schema, list(key))
+        self._extend(name, changes.drop("deleted").schema, list(key), lambda part: _sorted(_newest(part, key), key))
         stamped = changes.withColumn("commit_no", F.lit(self._number))
-        return write_table(stamped, self._add_folder(name)).drop("commit_no")
+        return write_table(_sorted(stamped, key), self._add_folder(name)).drop("commit_no")
 
-    def refresh(self, name: str, key: Sequence[str], scope: DataFrame | None, rows: DataFrame) -> DataFrame:
-        """Make a table, or the part of it that matches ``scope``, equal ``rows`` by merging the differences."""
+    def refresh(self, name: str, key: Sequence[str], scope: DataFrame, rows: DataFrame) -> DataFrame:
+        """Make the part of a table that matches ``scope`` equal ``rows`` by merging the differences."""
         values = f"struct({', '.join(column for column in rows.columns if column not in key)})"
         stored = self.read(name, matching=scope, like=rows).selectExpr(*key, f"{values} AS stored")
         differences = (
@@ -172,44 +212,60 @@ class Commit:
         )
         return self.merge(name, key, differences)
 
-    def _extend(
-        self,
-        name: str,
-        schema: StructType,
-        key: list[str],
-        consolidate: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        if name in self._tables and len(self._tables[name].folders) >= self._store.max_folders:
-            whole = self.read(name)
-            self.replace(name, consolidate(whole) if consolidate else whole)
-        folders = self._tables[name].folders if name in self._tables else []
-        self._tables[name] = _Table(self._label, folders, schema.jsonValue(), key)
+    def _extend(self, name: str, schema: StructType, key: list[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Make room for another folder. A folder is rewritten only with later ones of half its size in all."""
+        table = self._tables.get(name, _Table(self._label, folders=[]))
+        self._tables[name] = table = replace(table, label=self._label, schema=schema.jsonValue(), key=key)
+        if len(table.folders) < self._store.max_folders:
+            return
+        sizes = [filesystem.size(self._store.spark, self._store.data_path(folder)) for folder in table.folders]
+        first = max(len(sizes) - 2, 0)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        combined = combine(_scan(self._store, table, table.folders[first:]))
+        del table.folders[first:]
+        table.retired = {folder: names for folder, names in table.retired.items() if folder in table.folders}
+        write_table(combined, self._add_folder(name))
 
     def _add_folder(self, name: str) -> str:
-        folder = f"{name}-{uuid.uuid4().hex}"
+        folder = self._store.new_folder_name(name)
         self._tables[name].folders.append(folder)
         return self._store.data_path(folder)
 
 
+def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.sortWithinPartitions(*order) if order else rows
+
+
+def _scan(store: Store, table: _Table, folders: Sequence[str]) -> DataFrame:
+    """All row versions in some folders of a table, with ``deleted`` and ``commit_no``."""
+    paths = []
+    for folder in folders:
+        path, retired = store.data_path(folder), set(table.retired.get(folder, []))
+        if retired:
+            paths += [f"{path}/{name}" for name in filesystem.list_names(store.spark, path) if name not in retired]
+        else:
+            paths.append(path)
+    schema = StructType.fromJson(table.schema).add("deleted", "boolean").add("commit_no", "integer")
+    return store.spark.read.schema(schema).parquet(*paths)
+
+
 def _read(store: Store, table: _Table, matching: DataFrame | None = None) -> DataFrame:
-    schema = StructType.fromJson(table.schema)
-    columns = schema.fieldNames()
-    reader = store.spark.read.schema(schema.add("deleted", "boolean").add("commit_no", "integer"))
-    base, *later = map(store.data_path, table.folders)
+    base, *later = table.folders
     has_versions = bool(table.key and later)
     if matching is not None:
-        rows = reader.parquet(base, *later).join(matching, matching.columns, "left_semi")
+        rows = rows_matching(_scan(store, table, table.folders), matching)
         rows = _newest(rows, table.key) if has_versions else rows
     elif has_versions:
         # The first folder is the bulk of the table, and is not shuffled while the changes are few.
-        changes = reader.parquet(*later)
-        rows = reader.parquet(base).join(changes, table.key, "left_anti").unionByName(_newest(changes, table.key))
+        changes = _scan(store, table, later)
+        rows = _scan(store, table, [base]).join(changes, table.key, "left_anti").unionByName(_newest(changes, table.key))
     else:
-        rows = reader.parquet(base, *later)
-    return rows.where("deleted IS NOT TRUE").selectExpr(*columns)
+        rows = _scan(store, table, table.folders)
+    return rows.where("deleted IS NOT TRUE").select(*StructType.fromJson(table.schema).fieldNames())
 
 
-def _newest(versions: DataFrame, key: list[str]) -> DataFrame:
+def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     values = ", ".join(column for column in versions.columns if column not in key)
     newest = F.expr(f"max_by(struct({values}), coalesce(commit_no, 0)) AS newest")
     return versions.groupBy(*key).agg(newest).selectExpr(*key, "newest.*")

@@ -62,11 +62,13 @@ def start_sessions(ratings: DataFrame, store: Store, trigger: Trigger = CATCH_UP
 
 def _update_sessions(commit: Commit, batch: DataFrame) -> None:
     """Form sessions again over the time that each user's new ratings span, and the sessions they touch."""
-    new = commit.append(ACTIVITY, slot_activity(dated_ratings(batch)))
+    new = commit.append(ACTIVITY, slot_activity(dated_ratings(batch)), order=["user_id"])
     spans = materialize(time_spans(new))
     outdated = materialize(sessions_near(commit.read(SESSIONS, spans.select("user_id"), like=sessions(new)), spans))
-    widened = time_spans(spans.union(outdated.select("user_id", "started_at", "ended_at")))
-    activity = materialize(activity_within(commit.read(ACTIVITY), widened))
+    widened = materialize(time_spans(spans.union(outdated.select("user_id", "started_at", "ended_at"))))
+    earliest = widened.selectExpr("string(min(first_at))").first()[0]
+    nearby = commit.read(ACTIVITY, spans.select("user_id")).where(F.col("first_at") >= F.lit(earliest))
+    activity = materialize(activity_within(nearby, widened))
     commit.refresh(SESSIONS, _SESSION_KEY, outdated.select(*_SESSION_KEY), sessions(activity))
 
 
@@ -81,4 +83,4 @@ def _append_co_ratings(commit: Commit, batch: DataFrame) -> None:
     # Events are stored in the order of their arrival, so a bound on time lets the scan skip old files.
     first_slot = nearby.agg(F.min("slot")).first()[0]
     earlier = commit.read(EVENTS, matching=nearby, like=events).where(F.col("slot") >= F.lit(first_slot))
-    commit.append(CO_RATINGS, close_co_ratings(commit.append(EVENTS, events), earlier))
+    commit.append(CO_RATINGS, close_co_ratings(commit.append(EVENTS, events, order=["user_id"]), earlier))

@@ -76,7 +76,7 @@ def test_a_failed_job_has_status_one_and_no_output(run, tmp_path, line):
 
 def test_the_stages_one_by_one_give_the_same_files(run, tmp_path, caplog):
     assert run("histories @ratings @histories") == 0
-    assert pq.read_table(tmp_path / "histories").num_rows == len({row[0] for row in RATINGS})
+    assert pq.read_table(tmp_path / "histories" / "users").num_rows == len({row[0] for row in RATINGS})
     assert run("similarities @histories @pairs") == 0
     assert run("rank @pairs @catalog @out") == 0
     assert lines_in(tmp_path / "out") == PUBLISHED

@@ -54,6 +54,32 @@ def test_a_delivery_touches_only_the_pairs_of_its_own_ratings(spark, store):
     assert [row[:3] for row in rows_of(store.read(PAIR_SUMS).exceptAll(before))] == [(1, 9, 1), (2, 9, 1)]
 
 
+def test_untouched_pairs_are_not_scored_again_even_without_broadcasts(spark, store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    first = delivered(spark, "first", co_ratings((1, 2, 3, 5, 5), (1, 4, 3, 5, 5)))
+    apply_once(store, first, partial(similarities.add_ratings, thresholds=LOOSE))
+    # Under the standard thresholds, any pair that is scored again drops out.
+    apply_once(store, delivered(spark, "second", [(99, 1, 5.0), (99, 2, 5.0)]), similarities.add_ratings)
+    assert rows_of(store.read(SIMILARITIES)) == [(1, 4, 1.0, 3)]
+
+
+def test_a_withdrawn_rating_leaves_the_disk_and_other_files_stay(spark, store):
+    ratings = ratings_table(spark, [rated(user, movie, 3.0) for user in range(20) for movie in (1, 2)])
+    apply_once(store, Delivery("all", ratings.repartition(4, "user_id")), upserts.append_ratings)
+    before = set(store.read(upserts.RATINGS).inputFiles())
+    apply_once(store, removals(spark, "one", [(3, 1)]), upserts.erase_ratings)
+    assert len(before - set(store.read(upserts.RATINGS).inputFiles())) == 1 < len(before)
+    on_disk = spark.read.parquet(f"{store.path}/data/*")
+    assert rows_of(on_disk) == rows_of(ratings.where("user_id <> 3 OR movie_id <> 1"))
+
+
+def test_catalog_entries_count_once_under_any_label(spark, store, odd_dir):
+    entries = read_table(spark, odd_dir, "movies")
+    for label, rows in (("some", entries.where("entry_no % 2 = 0")), ("all", entries.union(entries))):
+        apply_once(store, Delivery(label, rows), upserts.merge_catalog)
+    assert assert_matches_sql(store.read(upserts.CATALOG), updates_sql.CURRENT_CATALOG, odd_dir)
+
+
 def test_removals_take_pairs_out_and_bring_them_back(spark, store):
     ratings = co_ratings((1, 2, 2, 5, 5), (3, 4, 2, 5, 5), (3, 4, 1, INF, 5))
     apply_once(store, delivered(spark, "all", ratings), partial(similarities.add_ratings, thresholds=LOOSE))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkin import Thresholds
 from reelkin.plans import inputs, staged_run
 from reelkin.plans.similar_titles_sql import EXPORTED_LINES
-from reelkin.plans.staged_run import HISTORIES, NEIGHBOURS, SIMILARITIES, StagedRun
+from reelkin.plans.staged_run import EXPORT_FILE, HISTORIES, HISTORY_ENTRIES, NEIGHBOURS, SIMILARITIES, StagedRun
 from reelkin.sources.neighbour_files import write_neighbours
 from tests.comparing import assert_matches_sql
 from tests.made_up import co_ratings, frame, rows_of
@@ -78,7 +78,7 @@ def test_a_restart_redoes_the_failed_stage_only(spark, store, titles, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
         patch.setattr(staged_run, "item_similarities", fails_halfway)
         run.run(opener(spark, (1, 2, 50, 5, 5)), titles)
-    assert list(store.table_labels()) == [HISTORIES]
+    assert list(store.table_labels()) == [HISTORIES, HISTORY_ENTRIES]
 
     assert rows_of(run.run(never_opened, titles)) == [(1, 2, "T1", "T2", 1.0, 50, 1)]
     finished = files_under(store)
@@ -101,6 +101,8 @@ def test_a_rerun_leaves_no_stale_rows(spark, store, titles):
         run.run(opener(spark, (movie, 8, 50, 5, 5)), titles)
         assert Path(run.export().path).read_text() == f"T{movie}\tT8\t1.0000\t50\n"
     assert rows_of(store.read(SIMILARITIES)) == [(5, 8, 1.0, 50)]
+    assert [path.name for path in Path(store.path).rglob("*.t[sx][vt]")] == [EXPORT_FILE]
+    assert sorted(path.name.split("-")[0] for path in Path(store.path, "data").iterdir()) == sorted(store.table_labels())
 
 
 def test_a_stage_cannot_run_before_its_input(store):

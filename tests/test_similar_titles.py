@@ -4,10 +4,11 @@ import pytest
 
 from reelkin import Thresholds, item_similarities, similar_items, valid_ratings
 from reelkin.operators.catalog import attach_titles
-from reelkin.operators.histories import history_entries, history_ratings, user_histories
+from reelkin.operators.histories import user_histories
 from reelkin.operators.neighbours import filter_confident, top_neighbours
 from reelkin.operators.ratings import current_ratings, incomplete_ratings
 from reelkin.operators.similarity import co_rated_pairs, cosine_scores, pair_stats, round_scores
+from reelkin.sources.datasets import store_histories
 from tests.made_up import INF, NAN, co_ratings, frame, rated, ratings_table, rows_of
 
 SIMILARITIES = "movie_a bigint, movie_b bigint, score double, co_ratings bigint"
@@ -91,16 +92,14 @@ def test_the_current_rating_is_the_latest_finite_one(spark):
     assert [row[:3] for row in rows_of(current_ratings(ratings_table(spark, rows)))] == [(1, 1, 3.0)]
 
 
-def test_only_an_oversized_history_takes_several_records(spark):
-    long_one = [(1, movie, 2.0) for movie in range(60)] + [(1, 30, 1.0)] * 200
+def test_a_history_of_any_length_is_one_record_and_its_numbered_entries(spark, tmp_path):
+    long_one = [(1, movie, 2.0) for movie in range(60_000)] + [(1, 30, 1.0)] * 50_000
     ratings = [*long_one, (2, 9, 1.0), (2, 3, 5.0)]
-    histories = user_histories(frame(spark, ratings), record_entries=40)
-    records = rows_of(histories.select("user_id", "entry_count"))
-    assert [size for user, size in records if user == 2] == [2]
-    assert max(size for _, size in records) <= 60
-    expected = [(1, pos, *row[1:], 260) for pos, row in enumerate(sorted(long_one), 1)]
-    assert rows_of(history_entries(histories)) == [*expected, (2, 1, 3, 5.0, 2), (2, 2, 9, 1.0, 2)]
-    assert rows_of(history_ratings(histories)) == sorted(ratings)
+    histories = store_histories(user_histories(frame(spark, ratings), slice_rows=20_000), str(tmp_path / "out"))
+    assert rows_of(histories.users) == [(1, 110_000), (2, 2)]
+    expected = [(1, pos, *row[1:], 110_000) for pos, row in enumerate(sorted(long_one), 1)]
+    assert rows_of(histories.listing()) == [*expected, (2, 1, 3, 5.0, 2), (2, 2, 9, 1.0, 2)]
+    assert rows_of(histories.ratings()) == sorted(ratings)
 
 
 @pytest.mark.parametrize("wrong", [{"support_above": -1}, {"list_length": 0}, {"score_above": 95}])

@@ -21,7 +21,7 @@ def test_a_failed_commit_changes_no_table(spark, store):
     assert store.table_labels() == {"one": "first"}
     assert rows_of(store.read("one")) == [(1, "old")]
     assert not store.has_applied("second")
-    assert len(store.unused_folders()) == 2
+    assert len(store.unused_paths()) == 2
 
 
 def test_the_last_of_any_number_of_commits_is_found(store):
@@ -54,6 +54,39 @@ def test_merges_insert_update_and_delete(spark, tmp_path, max_folders):
     assert len({Path(file).parent for file in snapshots[3].inputFiles()}) <= max_folders
 
 
+def test_a_writer_removes_only_what_it_wrote_itself(spark, store):
+    later = Store(spark, store.path)
+    for number, writer in enumerate([store, later, later]):
+        apply_once(writer, Delivery(str(number), spark.range(1)), lambda commit, rows: commit.replace("one", rows))
+        if writer is store:
+            first_folder = store.folder("one")
+    assert later.unused_paths() == [first_folder]
+
+
+def test_many_small_appends_never_rewrite_the_bulk(spark, tmp_path):
+    def append(commit, rows):
+        commit.append("all", rows)
+
+    store = Store(spark, str(tmp_path), max_folders=8)
+    apply_once(store, Delivery("bulk", spark.range(100, 500_000)), append)
+    bulk = store.read("all").inputFiles()
+    for number in range(100):
+        apply_once(store, Delivery("small", spark.range(number, number + 1, numPartitions=1), number), append)
+    assert set(bulk) < set(store.read("all").inputFiles())
+    assert len(list((tmp_path / "data").iterdir())) <= 8
+    assert store.read("all").selectExpr("count(*)", "sum(id)").first() == (500_000, sum(range(500_000)))
+
+
+@pytest.mark.parametrize("keys", [[], [7, None, 9000], range(0, 10_000, 37)])
+def test_a_lookup_finds_its_keys_and_pushes_their_ranges_into_the_scan(spark, store, keys, capsys):
+    with store.commit("first") as commit:
+        commit.append("all", spark.range(10_000), order=["id"])
+        found = commit.read("all", matching=frame(spark, zip(keys), "id bigint"))
+    assert rows_of(found) == [(key,) for key in keys if key is not None]
+    found.explain("formatted")
+    assert 7 not in keys or "And(GreaterThanOrEqual(id,7),LessThanOrEqual(id,7))" in capsys.readouterr().out
+
+
 def test_a_refresh_writes_the_differences_within_its_scope(spark, store):
     with store.commit("first") as commit:
         commit.merge("names", ["id"], frame(spark, [(1, "same"), (2, "old"), (3, "gone"), (5, "outside")], ROWS))
