@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import on_star_scale
-from reelkin.functions.vectors import dot
+from reelkin.models.regression import fit_regression, with_log_odds
 from reelkin.operators.ratings import USER_MOVIE, overall_mean
 from reelkin.scratch import materialize
 from reelkin.thresholds import LIKED_FROM
@@ -48,15 +46,14 @@ class LikeModel(NamedTuple):
         by_genre = rows.selectExpr("*", "explode(genres) AS genre")
         user_genres = materialize(_totals(by_genre, ["user_id", "genre"], "residual", "genre"))
         examples = _features(rows, users, user_genres, [*USER_MOVIE, "liked"]).drop(*USER_MOVIE)
-        return cls(movies, users, user_genres, _fit_regression(materialize(examples)))
+        return cls(movies, users, user_genres, fit_regression(materialize(examples), "liked", len(_FEATURES)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of a like. An unknown user or movie is taken to be average."""
         unrated = rows.selectExpr(*USER_MOVIE, "0D AS surplus", "0D AS residual", "0 AS own").distinct()
         features = _features(unrated.join(self.movies, "movie_id", "left"), self.users, self.user_genres, USER_MOVIE)
-        log_odds = F.col("fitted.intercept") + dot("fitted.weights", "features", len(_FEATURES))
-        scored = features.withColumn("fitted", self.regression.selectExpr("struct(*)").scalar())
-        probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+        scored = with_log_odds(features, self.regression, len(_FEATURES))
+        probability = (1 / (1 + F.exp(-F.col("log_odds")))).alias("probability")
         return rows.join(scored.select(*USER_MOVIE, probability), USER_MOVIE, "left")
 
 
@@ -75,13 +72,3 @@ def _features(rows: DataFrame, users: DataFrame, user_genres: DataFrame, keys: l
         .agg(F.expr(f"avg({_GENRE_LEVEL}) AS genre_level"))
         .select(*keys, F.array(*_FEATURES).alias("features"))
     )
-
-
-def _fit_regression(examples: DataFrame) -> DataFrame:
-    intercept, weights = 0.0, [0.0] * len(_FEATURES)
-    if not examples.isEmpty():
-        labelled = examples.select(array_to_vector("features").alias("features"), F.expr("double(liked) AS label"))
-        fitted = LogisticRegression(maxIter=15, tol=1e-4, family="binomial").fit(labelled)
-        intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-    one_row = examples.sparkSession.range(1, numPartitions=1)
-    return one_row.select(F.lit(intercept).alias("intercept"), F.lit(weights).alias("weights"))

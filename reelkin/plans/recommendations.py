@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import evaluation, recommending
+from reelkin.operators.ageing import list_ageing
 from reelkin.operators.neighbours import neighbour_lists
 from reelkin.operators.profiles import successors
 from reelkin.operators.ratings import RATING_FIELDS
@@ -12,6 +15,8 @@ from reelkin.operators.similarity import similar_pairs
 from reelkin.plans import inputs
 from reelkin.scratch import materialize
 
+BUILD_DATES = (date(2022, 1, 1), date(2022, 7, 1), date(2023, 1, 1), date(2023, 7, 1))
+
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated movies per user from the neighbours of movies they liked, each with its main reason."""
@@ -57,3 +62,8 @@ def slope_one_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether lists from neighbours find a user's next movie more often than the popularity chart."""
     return evaluation.compare_list_methods(inputs.split(spark, data_dir))
+
+
+def list_ageing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how often lists built at earlier dates still foresee what users discover."""
+    return list_ageing(inputs.ratings(spark, data_dir), BUILD_DATES)

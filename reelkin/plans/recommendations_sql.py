@@ -1,6 +1,6 @@
 """What the recommendation queries return, in DuckDB SQL."""
 
-from reelkin.plans.inputs_sql import AUDIENCES, CURRENT, GENRES, NEIGHBOURS, SPLIT, similar_in
+from reelkin.plans.inputs_sql import AUDIENCES, CURRENT, FINITE, GENRES, NEIGHBOURS, SPLIT, latest_of, similar_in
 
 USER_RECOMMENDATIONS = f"""
 WITH {NEIGHBOURS},
@@ -141,3 +141,26 @@ SELECT method, (SELECT count(*) FROM held_out) AS tested_users, count(rank) AS h
 FROM (VALUES ('neighbours'), ('popular')) methods(method) LEFT JOIN hit USING (method)
 GROUP BY method
 """
+
+
+def _ageing_from(built_on: str) -> str:
+    return f"""(
+WITH {FINITE},
+known AS (SELECT * FROM finite WHERE loaded_on < DATE '{built_on}'),
+old_latest AS ({latest_of("known")}),
+old_neighbour AS (SELECT * FROM ({similar_in("old_latest")}) WHERE rank <= 10),
+discovery AS (SELECT user_id, movie_id, min(loaded_on) AS found_on FROM finite GROUP BY ALL),
+foreseen AS (
+    SELECT user_id, neighbour_id AS movie_id, min(found_on) AS since
+    FROM discovery JOIN old_neighbour USING (movie_id) GROUP BY ALL
+),
+test AS (SELECT * FROM discovery QUALIFY found_on > min(found_on) OVER (PARTITION BY user_id))
+SELECT DATE '{built_on}' AS built_on, date_trunc('month', found_on)::DATE AS month_start, count(*) AS tests,
+       count(*) FILTER (since < found_on) AS hits, hits / tests AS hit_rate
+FROM test LEFT JOIN foreseen USING (user_id, movie_id)
+WHERE found_on >= DATE '{built_on}'
+GROUP BY month_start
+)"""
+
+
+LIST_AGEING = " UNION ALL ".join(map(_ageing_from, ["2022-01-01", "2022-07-01", "2023-01-01", "2023-07-01"]))

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelkin.maintenance.upserts import RATINGS
 from reelkin.sources import deliveries
+from reelkin.sources.store import Store
 from reelkin.sources.tables import SCHEMAS
 from reelkin.streaming import loading, movies, running, users
 from reelkin.streaming.running import await_all, stream_to_store
@@ -105,3 +106,13 @@ def test_redelivered_lines_are_dropped_by_value(spark, tmp_path, store):
         await_all(loading.start_loading(spark.readStream.text(str(inbox)), store))
     assert [row[:3] for row in rows_of(store.read(RATINGS))] == [(1, 2, 4.0), (1, 2, 5.0), (1, 3, 0.0)]
     assert rows_of(spark.read.parquet(loading.quarantine_path(store))) == [("second", "bad", "short")]
+
+
+def test_state_is_kept_on_disk_in_an_untuned_session(spark, tmp_path):
+    plain, inbox = spark.newSession(), tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(arrow_table([rated(1, 1, 3.0)], SCHEMAS["ratings"]), inbox / "first.parquet")
+    ratings = plain.readStream.schema(SCHEMAS["ratings"]).parquet(str(inbox))
+    await_all(started := movies.start_trending(ratings, Store(plain, str(tmp_path / "store"))))
+    assert "rocksdbGetCount" in started[0].lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
