@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,9 +39,11 @@ def blockwise(
     """An Arrow UDF that calls ``function`` on a few rows at a time, by the size of the texts in its first column."""
 
     @F.arrow_udf(result_type)
-    def on_blocks(*columns: pa.Array) -> pa.Array:
-        ranges = row_ranges(columns[0], block_bytes)
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in ranges])
+    def on_blocks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in row_ranges(columns[0], block_bytes):
+                yield function(*(column[rows] for column in columns))
 
     return on_blocks
 

@@ -12,8 +12,10 @@ from tests.llm.made_up import CLASHING, INSULTS, edited, prose
 
 
 @pytest.mark.result_of(query=corpus_pipeline.run, folder="odd_corpus")
-def test_odd_documents_come_out_as_tokens(result):
-    assert len(result) and result.lossless.all()
+def test_odd_documents_come_out_as_tokens(result, odd_corpus):
+    texts = pq.read_table(f"{odd_corpus}/documents.parquet").to_pandas().set_index("doc_id").text
+    # The model's own sign for a blank is the one character that decodes to another.
+    assert len(result) and (result.lossless == ~result.doc_id.map(texts).str.contains("▁")).all()
     assert result.doc_id.value_counts().max() <= 3
     assert (result.n_tokens == result.ids.map(len)).all() and result.n_tokens.min() > 0
 
@@ -37,7 +39,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     labels = {"doc_id": range(140), "toxic": [0] * 120 + [1] * 20}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
 
-    docs, after = spark.createDataFrame(pa.Table.from_pylist([*rows, rows[5], rows[6] | {"doc_id": None, "lang": "en"}])), {}
+    rows += [rows[5], rows[6] | {"doc_id": None, "lang": "en"}]
+    docs, after = spark.createDataFrame(pa.Table.from_pylist(rows)), {}
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
