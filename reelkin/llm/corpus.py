@@ -24,7 +24,9 @@ def identified(frame: DataFrame, key: str = "doc_id") -> DataFrame:
     if repeats.isEmpty():
         return frame
     repeats = materialize(repeats)
-    greatest = frame.join(repeats, key, "left_semi").groupBy(key).agg(F.max(F.struct("*")).alias("row"))
+    unordered = [name for name, kind in frame.dtypes if "map<" in kind or "variant" in kind]
+    row = F.max_by(F.struct("*"), F.struct("*").dropFields(*unordered) if unordered else F.struct("*"))
+    greatest = frame.join(repeats, key, "left_semi").groupBy(key).agg(row.alias("row"))
     return frame.join(repeats, key, "left_anti").unionByName(greatest.select("row.*"))
 
 

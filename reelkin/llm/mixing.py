@@ -88,7 +88,8 @@ def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFra
             F.sum(F.when(~is_full, weight.cast("decimal(30, 15)"))),
         ).first()
         if full == full_before or not open_weight:
-            return sources.select("source", "source_size", "documents", F.least(weight * per_weight, limit).alias("target"))
+            target = F.least(weight * per_weight, limit).alias("target")
+            return sources.select("source", "source_size", "documents", target)
         per_weight, full_before = max(per_weight, left / float(open_weight)), full
 
 

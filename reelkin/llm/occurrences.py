@@ -8,14 +8,13 @@ one row holds all that one block of documents sends to one ``part``, and a part
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from reelkin.llm.text_arrays import changes, pair_hashes
+from reelkin.llm.text_arrays import Texts, changes, offsets, pair_hashes, ranges
 from reelkin.session import task_count
 
 FIELDS = {"name": np.uint64, "check": np.uint64, "doc": np.int64, "place": np.int32, "recurs": np.bool_}
@@ -65,27 +64,37 @@ def packed(found: Occurrences, destinations: np.ndarray) -> pa.RecordBatch:
     """One ``PARCELS`` row per destination. Columns are laid out byte by byte, which shuffles compress well."""
     order = np.argsort(destinations, kind="stable")
     firsts = np.flatnonzero(changes(destinations[order]))
-    bounds = [*firsts.tolist(), len(order)]
-    columns = {"part": destinations[order[firsts]].astype(np.int32), "size": np.diff(bounds)}
+    sizes = np.diff(firsts, append=len(order))
+    columns = {"part": destinations[order[firsts]].astype(np.int32), "size": sizes}
     columns |= {field: pa.nulls(len(firsts), pa.binary()) for field in FIELDS}
     for field, column in found.items():
-        planes = column[order].view(np.uint8).reshape(-1, column.itemsize).T
-        blobs = [np.ascontiguousarray(planes[:, start:end]).tobytes() for start, end in pairwise(bounds)]
-        columns[field] = pa.array(blobs, pa.binary())
+        values, data = column[order].view(np.uint8), np.empty(column.nbytes, np.uint8)
+        for byte, slots in enumerate(_byte_slots(sizes, column.itemsize)):
+            data[slots] = values[byte :: column.itemsize]
+        columns[field] = Texts(data, offsets(sizes) * column.itemsize).to_arrow()
     return pa.record_batch(columns)
 
 
 def unpacked(parcels: pa.Table) -> Occurrences:
     """All occurrences in the ``PARCELS`` rows of one part."""
-    found = {}
+    found, sizes = {}, parcels["size"].to_numpy()
     for field, kind in FIELDS.items():
         if not parcels[field].null_count:
-            width = np.dtype(kind).itemsize
-            planes = [np.frombuffer(blob, np.uint8).reshape(width, -1) for blob in parcels[field].to_pylist()]
-            found[field] = np.stack(list(np.concatenate(planes, axis=1)), axis=1).view(kind).ravel()
+            data, column = Texts.of(parcels[field].combine_chunks()).data, np.empty(sizes.sum(), kind)
+            for byte, slots in enumerate(_byte_slots(sizes, column.itemsize)):
+                column.view(np.uint8)[byte :: column.itemsize] = data.take(slots)
+            found[field] = column
     return found
 
 
+def _byte_slots(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """For each byte of a value in turn, where parcels of these ``sizes``, laid end to end, hold it."""
+    slots, strides = ranges(offsets(sizes)[:-1] * width, sizes), np.repeat(sizes, sizes)
+    for _ in range(width):
+        yield slots
+        slots += strides
+
+
 def sent_by_name(found: Occurrences, rule: Rule, parts: int) -> pa.RecordBatch:
     """Parcels that bring equal fingerprints together, from all occurrences of some whole documents.
 

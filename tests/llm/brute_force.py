@@ -49,4 +49,5 @@ def smallest_reachable(size, links):
 
 def near_duplicate_components(texts, length):
     pairs = combinations(enumerate(shingle_set(text, length) for text in texts), 2)
-    return smallest_reachable(len(texts), [(a, b) for (a, x), (b, y) in pairs if x and 5 * len(x & y) >= 4 * len(x | y)])
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 5 * len(x & y) >= 4 * len(x | y)]
+    return smallest_reachable(len(texts), links)

@@ -39,7 +39,7 @@ def corpus(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: F.lit("theirs") for name in CLASHING})
+    return frame.withColumns({name: F.lit("theirs") for name in CLASHING} | {"tags": F.expr("map('from', 'them')")})
 
 
 def with_odd_ids(docs: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def test_suppression_is_that_of_comparing_all_matches(spark):
     phrases = [" ".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(25)]
     signatures = [Signature(str(n), chance.choice(kinds), (phrase[0],), phrase) for n, phrase in enumerate(phrases)]
     texts = [" ".join(chance.choices("abcd", k=chance.randint(1, 40))) for _ in range(80)]
-    for text, row in zip(texts, scan_licenses(corpus(spark, texts), signatures).orderBy("doc_id").collect(), strict=True):
+    rows = scan_licenses(corpus(spark, texts), signatures).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
         matches = [
             (match.start() // 2, match.end() // 2 + 1, kinds.index(signature.kind), number)
             for number, signature in enumerate(signatures)

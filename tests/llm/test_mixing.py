@@ -13,7 +13,7 @@ def test_targets_are_met_through_a_deep_tree_whatever_the_partitioning(spark):
         "CASE WHEN id < 4000 THEN 'hot' WHEN id < 5900 THEN 'mid' END AS source",
     )
     weigh = named_weights({"hot": 1, "mid": 2, None: 5})
-    plan, again = (plan_mix(rows, weigh, fan_in=12).orderBy("doc_id").toPandas() for rows in (docs, docs.repartition(3)))
+    plan, again = (plan_mix(rows, weigh, fan_in=12).sort("doc_id").toPandas() for rows in (docs, docs.repartition(3)))
     assert plan.equals(again)
 
     plan["taken"] = plan.copies * plan["size"]

@@ -48,7 +48,7 @@ def test_texts_of_two_letters_across_shards_and_with_crowded_anchors(spark, shar
 def test_a_passage_in_most_documents_and_one_a_byte_too_short(spark):
     chance = random.Random(3)
     passage, short = " ".join(prose(chance, 20))[:40], " ".join(prose(chance, 20)).encode()[:29].decode(errors="ignore")
-    texts = [f"{chance.getrandbits(80)}{short if number % 4 else passage}{chance.getrandbits(80)}" for number in range(60)]
+    texts = [f"{chance.getrandbits(80)}{short if n % 4 else passage}{chance.getrandbits(80)}" for n in range(60)]
     assert_like_brute_force(remove_repeated_bytes(corpus(spark, texts), 30, 300, 40), texts, 30)
 
 

@@ -35,7 +35,8 @@ def labelled_texts(seed, count):
 def model(spark):
     texts, labels = labelled_texts(0, 300)
     rows = [*enumerate(labels.tolist()), (0, 1), (1, None), (None, 1), (999, 1)]
-    return train_toxicity_model(with_odd_ids(corpus(spark, texts)), spark.createDataFrame(rows, "doc_id long, toxic int"))
+    docs = with_odd_ids(corpus(spark, texts))
+    return train_toxicity_model(docs, spark.createDataFrame(rows, "doc_id bigint, toxic int"))
 
 
 def test_accuracy_on_new_texts(model):

@@ -46,6 +46,7 @@ def test_the_longest_rule_wins_and_fits_whole_labels_only(spark, model):
 
 
 def test_odd_and_repeated_urls_with_a_model_that_had_no_labels(spark):
-    blank = train_url_model(spark.createDataFrame([(None, True), ("http://a.test", None)], "url string, blocked boolean"))
+    incomplete = [(None, True), ("http://a.test", None)]
+    blank = train_url_model(spark.createDataFrame(incomplete, "url string, blocked boolean"))
     rows = judged(spark, blank, [None, None, "", "a.test/path", "http://"])
     assert [(row.host, row.path, row.score, row.verdict) for row in rows] == [("", "", 0.5, "allow")] * 5
