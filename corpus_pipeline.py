@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every run of 50 words that an earlier document has, and drop the documents of which that leaves nothing."""
+    """Cut out every run of 50 words that an earlier document has, and drop documents that have no other words."""
     return substring_dedup.without_repeated_passages(docs, window=50, length_column="n_chars")
 
 
