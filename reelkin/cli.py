@@ -157,6 +157,12 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     apply_once(Store(spark, args.store), Delivery(f"{args.name} {args.delivery.rstrip('/')}", rows), step)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the paths in a store that its current state does not need."""
+    for path in Store(spark, args.store).unused_paths():
+        print(path)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a store current from the Parquet ratings that arrive in a folder."""
     ratings = spark.readStream.schema(SCHEMAS["ratings"]).parquet(args.inbox)
@@ -226,6 +232,7 @@ def _parser() -> ArgumentParser:
     command(_load_catalog, "catalog output", text, intake)
     command(_query, "data_dir output", menu=queries())
     command(_apply, "delivery store", menu={name: step for name, (step, _) in _STEPS.items()})
+    command(_unused, "store")
     command(_stream, "inbox store", stream, menu=_STREAMS)
     command(_stream_files, "inbox store", text, stream)
     return parser

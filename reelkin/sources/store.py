@@ -186,7 +186,8 @@ class Commit:
         erased = erased.drop("place")
         if places:
             held = store.spark.read.schema(erased.schema).parquet(*(store.data_path("/".join(at)) for at in places))
-            write_table(_sorted(flag(held).where("NOT erased").drop("erased"), matching.columns), self._add_folder(name))
+            kept = flag(held).where("NOT erased").drop("erased")
+            write_table(_sorted(kept, matching.columns), self._add_folder(name))
         for folder, file in places:
             table.retired.setdefault(folder, []).append(file)
         return erased
@@ -258,8 +259,8 @@ def _read(store: Store, table: _Table, matching: DataFrame | None = None) -> Dat
         rows = _newest(rows, table.key) if has_versions else rows
     elif has_versions:
         # The first folder is the bulk of the table, and is not shuffled while the changes are few.
-        changes = _scan(store, table, later)
-        rows = _scan(store, table, [base]).join(changes, table.key, "left_anti").unionByName(_newest(changes, table.key))
+        bulk, changes = _scan(store, table, [base]), _scan(store, table, later)
+        rows = bulk.join(changes, table.key, "left_anti").unionByName(_newest(changes, table.key))
     else:
         rows = _scan(store, table, table.folders)
     return rows.where("deleted IS NOT TRUE").select(*StructType.fromJson(table.schema).fieldNames())

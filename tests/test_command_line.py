@@ -86,6 +86,8 @@ def test_the_stages_one_by_one_give_the_same_files(run, tmp_path, caplog):
 def test_the_export_prints_its_first_lines(run, capsys):
     assert run("export @ratings @catalog @store --run-id first") == 0
     assert capsys.readouterr().out.splitlines() == PUBLISHED
+    assert run("unused @store") == 0
+    assert capsys.readouterr().out == ""
 
 
 def test_files_are_loaded_in_one_go_or_as_they_arrive(run, spark, tmp_path):

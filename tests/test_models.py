@@ -119,7 +119,8 @@ def test_learned_weights_are_the_optimum_however_many_neighbours_that_takes(spar
 def test_tastes_stay_apart_among_hundreds_of_genres(spark):
     genre_sets = frame(spark, [(movie, [f"genre {movie // 5:03}"]) for movie in range(1500)], GENRE_SETS)
     fans = [(user, 5 * (0, 256, 299)[user % 3] + step) for user in range(90) for step in range(5)]
-    rows = cluster_tastes(frame(spark, [*fans, *((-1, movie) for movie in range(1500))], AUDIENCES), genre_sets).collect()
+    omnivore = [(-1, movie) for movie in range(1500)]
+    rows = cluster_tastes(frame(spark, fans + omnivore, AUDIENCES), genre_sets).collect()
     assert len({row.cluster_id for row in rows}) == 4
     assert max(row.distance for row in rows) < 1e-6
 

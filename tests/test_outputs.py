@@ -102,7 +102,8 @@ def test_a_rerun_leaves_no_stale_rows(spark, store, titles):
         assert Path(run.export().path).read_text() == f"T{movie}\tT8\t1.0000\t50\n"
     assert rows_of(store.read(SIMILARITIES)) == [(5, 8, 1.0, 50)]
     assert [path.name for path in Path(store.path).rglob("*.t[sx][vt]")] == [EXPORT_FILE]
-    assert sorted(path.name.split("-")[0] for path in Path(store.path, "data").iterdir()) == sorted(store.table_labels())
+    on_disk = [path.name.split("-")[0] for path in Path(store.path, "data").iterdir()]
+    assert sorted(on_disk) == sorted(store.table_labels())
 
 
 def test_a_stage_cannot_run_before_its_input(store):

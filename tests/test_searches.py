@@ -70,10 +70,10 @@ def test_copycats_of_identical_accounts_are_paired_with_all_of_them(spark):
     assert rows_of(find_copycats(frame(spark, flattened(histories), AUDIENCES))) == expected
 
 
-def with_heavy_raters_who_disagree(movies=200):
+def with_heavy_raters_who_disagree():
     rng = random.Random(0)
     ordinary = [(user, (user + step) % 30, 4.0) for user in range(90) for step in range(12)]
-    heavy = [(-user, movie, rng.choice([2.0, 5.0])) for user in range(1, 14) for movie in rng.sample(range(movies), 170)]
+    heavy = [(-user, movie, rng.choice([2.0, 5.0])) for user in range(1, 14) for movie in rng.sample(range(200), 170)]
     return ordinary + heavy
 
 
