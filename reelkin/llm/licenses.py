@@ -23,7 +23,7 @@ from reelkin.llm.corpus import identified
 CONFIDENCE = {"family": 0.6, "title": 0.85, "wording": 0.95, "tag": 1.0, "denial": 0.0}
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_KELVIN_SIGN = "K"
+_KELVIN_SIGN = "\N{KELVIN SIGN}"
 _RULES = (
     "array<struct<number: int, label: string, keywords: array<string>, pattern: string,"
     " priority: int, confidence: double, pinned: boolean>>"
@@ -85,7 +85,7 @@ def _gated(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     ]
     all_keywords = F.split(F.lit(" ".join(sorted({word for rule in signatures for word in rule.keywords}))), " ")
     # The Kelvin sign is the one character beyond ASCII that would be lowered into a-z.
-    lowered = F.lower(F.replace(F.coalesce("text", F.lit("")), F.lit(_KELVIN_SIGN), F.lit("�")))
+    lowered = F.lower(F.replace(F.coalesce("text", F.lit("")), F.lit(_KELVIN_SIGN), F.lit("\ufffd")))
     passing = F.filter(
         F.from_json(F.lit(json.dumps(rules)), _RULES),
         lambda rule: F.forall(rule["keywords"], lambda word: F.array_contains("keywords", word)),

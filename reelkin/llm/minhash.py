@@ -44,7 +44,8 @@ class MinHash:
         shingles, sets = window_hashes(hashes, self.shingle_words), []
         for first, end in pairwise(words.bounds.tolist()):
             if end - first < self.shingle_words:
-                sets.append(window_hashes(hashes[first:end], end - first))
+                # Window hashes tell apart only windows of one length.
+                sets.append(window_hashes(hashes[first:end], end - first) + np.uint64(end - first))
             else:
                 ordered = np.sort(shingles[first : end - self.shingle_words + 1])
                 sets.append(ordered[changes(ordered)])

@@ -31,7 +31,7 @@ _REMEMBERED_WORD_BYTES = 32
 # Shows up a model that normalizes its input, adds no leading blank, or does not encode by merging.
 _PROBE = "  Unquestionably ﬁne:\tthe internationalization of 1234 Ａ naïve  words\n"
 
-_INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 @dataclass(frozen=True)

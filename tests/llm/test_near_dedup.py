@@ -38,7 +38,8 @@ def test_chains_loose_families_and_shared_boilerplate(spark):
 
 
 def test_odd_texts_ids_and_columns_and_a_pair_exactly_at_the_threshold(spark):
-    texts = [*odd_texts(), "k l m n o p q r", "k l m n o p q r s", "b c d e f g h", "b c d e f g h i"]
+    texts = [*odd_texts(), "t u v", "t u u v"]
+    texts += ["k l m n o p q r", "k l m n o p q r s", "b c d e f g h", "b c d e f g h i"]
     docs = with_odd_ids(corpus(spark, texts))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
