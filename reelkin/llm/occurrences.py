@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from reelkin.llm.text_arrays import Texts, changes, offsets, pair_hashes, ranges
+from reelkin.llm.text_arrays import Texts, changes, in_company, offsets, pair_hashes, ranges
 from reelkin.session import task_count
 
 FIELDS = {"name": np.uint64, "check": np.uint64, "doc": np.int64, "place": np.int32, "recurs": np.bool_}
@@ -101,9 +101,9 @@ def sent_by_name(found: Occurrences, rule: Rule, parts: int) -> pa.RecordBatch:
     Those that recur among these documents already are settled. One of them goes on as a witness and the others
     go anywhere, so that a fingerprint in a third of all documents adds one occurrence per block to its part.
     """
-    found, firsts = _judged(found, rule)
+    found, witnesses = _judged(found, rule)
     routes = found["name"].copy()
-    settled = np.flatnonzero(found["recurs"] & ~firsts)
+    settled = np.flatnonzero(found["recurs"] & ~witnesses)
     routes[settled] = pair_hashes(found["doc"][settled].view(np.uint64), found["place"][settled].astype(np.uint64))
     return packed(found, parts_of(routes, parts))
 
@@ -115,16 +115,21 @@ def recurring(parcels: pa.Table, rule: Rule) -> Occurrences:
 
 
 def _judged(found: Occurrences, rule: Rule) -> tuple[Occurrences, np.ndarray]:
-    """The occurrences in order of fingerprint with ``recurs`` brought up to date, and which is the first of each."""
+    """The occurrences in order of fingerprint with ``recurs`` brought up to date, and which came first of each.
+
+    That choice does not depend on how a sort orders ties, so a task that is run again sends the same parcels.
+    """
     keys = [field for field in ("check", "name") if field in found]
-    found = selected(found, np.argsort(found["name"]))
-    firsts = changes(*(found[key] for key in keys))
-    if not np.array_equal(firsts, changes(found["name"])):
-        found = selected(found, np.lexsort([found[key] for key in keys]))
-        firsts = changes(*(found[key] for key in keys))
+    ordered = selected(found, order := np.argsort(found["name"]))
+    firsts = changes(*(ordered[key] for key in keys))
+    if not np.array_equal(firsts, changes(ordered["name"])):
+        ordered = selected(found, order := np.lexsort([found[key] for key in keys]))
+        firsts = changes(*(ordered[key] for key in keys))
     # Most fingerprints are alone, and the rule need not see those.
-    rows = np.flatnonzero(~(firsts & np.roll(firsts, -1)))
+    rows = np.flatnonzero(in_company(firsts))
     starts = np.flatnonzero(firsts[rows])
-    recurs = found.setdefault("recurs", np.zeros(len(firsts), bool))
-    recurs[rows] |= rule(found["doc"][rows], starts, np.diff(starts, append=len(rows)))
-    return found, firsts
+    sizes = np.diff(starts, append=len(rows))
+    recurs = ordered.setdefault("recurs", np.zeros(len(firsts), bool))
+    recurs[rows] |= rule(ordered["doc"][rows], starts, sizes)
+    firsts[rows] = order[rows] == np.repeat(np.minimum.reduceat(order[rows], starts), sizes)
+    return ordered, firsts

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.boosting import Boosting, Forest
 from reelkin.llm.corpus import blockwise, labelled_sample, with_fields
-from reelkin.llm.text_arrays import Texts, Words, changes, pair_hashes, span_hashes, window_hashes
+from reelkin.llm.text_arrays import Texts, Words, changes, in_company, pair_hashes, span_hashes, window_hashes
 
 MAX_TRAINING_DOCUMENTS = 10_000
 REPEAT_WINDOW = 3
@@ -121,7 +121,7 @@ def _in_repeated_window(hashes: np.ndarray, words: Words) -> np.ndarray:
     names = window_hashes(hashes, REPEAT_WINDOW)[starts]
     order = np.argsort(names)
     firsts = changes(names[order])
-    repeated = starts[order[~(firsts & np.roll(firsts, -1))]]
+    repeated = starts[order[in_company(firsts)]]
     covered = np.zeros(len(hashes), bool)
     covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
     return covered

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from reelkin.llm.text_arrays import changes, eight_bytes
+from reelkin.llm.text_arrays import changes, eight_bytes, in_company
 
 # A sort key packs two ranks and a position into 63 bits.
 MAX_SHARD_BYTES = (1 << 21) - 1
@@ -33,7 +33,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         order[slots] = members = keys & ((1 << bits) - 1)
         firsts = changes(keys >> bits)
         group_of[members] = groups = np.maximum.accumulate(slots * firsts) + 1
-        tied = np.flatnonzero(~(firsts & np.roll(firsts, -1)))
+        tied = np.flatnonzero(in_company(firsts))
         slots, members = slots[tied], members[tied]
         keys = groups[tied] << bits | group_of[members + depth]
         depth *= 2

@@ -45,6 +45,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def in_company(firsts: np.ndarray) -> np.ndarray:
+    """Which rows are in a group of several, given which rows start a group."""
+    return ~(firsts & np.roll(firsts, -1))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finalizer of SplitMix64."""
     values = values ^ (values >> np.uint64(30))
