@@ -59,12 +59,13 @@ class Training:
     min_documents: int = 3
     embedding_size: int = 4
     hidden_size: int = 8
-    steps: int = 80
+    epochs: float = 2.5
+    min_steps: int = 90
     batch_documents: int = 32
     rate: float = 0.03
     embedding_rate: float = 0.001
     label_noise: float = 0.1
-    word_dropout: float = 0.2
+    word_dropout: float = 0.25
     seed: int = 0
 
 
@@ -172,12 +173,13 @@ def fit_network(texts: pa.Array, labels: np.ndarray, training: Training = Traini
         return model
     rates = dict.fromkeys(model.weights, training.rate) | dict.fromkeys(model.known, training.embedding_rate)
     optimizer, rows, quarter = Adam(model.weights, rates), model.rows_of(reading.units), training.batch_documents // 4
-    for step in range(training.steps):
+    steps = max(int(training.epochs * len(documents) / training.batch_documents), training.min_steps)
+    for step in range(steps):
         batch = np.append(random.choice(toxic, quarter), random.choice(clean, 3 * quarter if len(clean) else 0))
         forgotten = random.random(rows["words"].shape) < training.word_dropout
         thinned = rows | {"words": np.where(forgotten, -1, rows["words"])}
         gradients = _gradients(model, reading, thinned, batch, labels[batch], training.label_noise)
-        optimizer.step(gradients, pace=min(1.0, 2 - 2 * step / training.steps))
+        optimizer.step(gradients, pace=min(1.0, 2 - 2 * step / steps))
     return model
 
 
