@@ -54,7 +54,8 @@ def pair_sums(
     # Deferring less than the threshold allows keeps the many pairs that met by chance out of step 3.
     deferred = min(support_above * 4 // 5, MAPPED_RATERS)
 
-    histories = GroupedEntries.by_size(entries, [*within, "user_id"], block)
+    usual_copies = [F.expr("round(avg(copies)) AS usual")] if "copies" in entries.columns else []
+    histories = GroupedEntries.by_size(entries, [*within, "user_id"], block, usual_copies)
     if deferred == 0 or histories.large is None:
         sums = _summed(histories, terms, within)
     else:
@@ -146,8 +147,7 @@ def _with_deferrals(long_entries: DataFrame, within: list[str], deferred: int) -
     mapped, cost = long_entries, "1"
     if "copies" in long_entries.columns:
         # A deferred entry hides its copies times those of any other mapped one, so only a user's usual ones are.
-        usual = long_entries.groupBy(*key[:-1]).agg(F.expr("round(avg(copies)) AS usual"))
-        mapped, cost = long_entries.join(for_lookup(usual), key[:-1]).where("copies <= usual"), "copies * usual"
+        mapped, cost = long_entries.where("copies <= usual"), "copies * usual"
     hidden = f"sum({cost}) OVER (PARTITION BY {', '.join([*within, 'movie_id'])} ORDER BY key_rows DESC, user_id)"
     ranked = longest_raters(mapped, within=within).selectExpr(*key, f"{hidden} AS hidden")
     tier = f"CASE WHEN hidden IS NULL THEN {ACTIVE} WHEN hidden <= {deferred} THEN {PASSIVE} ELSE {GUARDED} END"

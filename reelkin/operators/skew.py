@@ -36,9 +36,9 @@ def for_lookup(per_key: DataFrame) -> DataFrame:
     return per_key.withColumn(key, F.expr(f"greatest({key}, {key})"))
 
 
-def keys_above(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
-    """A materialized table of the keys with more than ``rows`` rows, counted in ``key_rows``."""
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+def keys_above(frame: DataFrame, keys: Sequence[str], rows: int, measures: Sequence[Column] = ()) -> DataFrame:
+    """A materialized table of the keys with over ``rows`` rows, counted in ``key_rows``, and any ``measures``."""
+    sizes = frame.groupBy(*keys).agg(F.count("*").alias("key_rows"), *measures)
     return materialize(sizes.where(F.col("key_rows") > rows))
 
 

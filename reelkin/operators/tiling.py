@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.skew import for_lookup, keys_above
@@ -56,12 +56,14 @@ class GroupedEntries:
     large: DataFrame | None
 
     @classmethod
-    def by_size(cls, entries: DataFrame, group: Sequence[str], block: int = BLOCK) -> GroupedEntries:
-        """Measure the groups and divide their entries."""
+    def by_size(
+        cls, entries: DataFrame, group: Sequence[str], block: int = BLOCK, measures: Sequence[Column] = ()
+    ) -> GroupedEntries:
+        """Measure the groups and divide their entries. Large ones also get the aggregates in ``measures``."""
         group = list(group)
         if "tier" not in entries.columns:
             entries = entries.withColumn("tier", F.lit(ACTIVE))
-        sizes = keys_above(entries, group, block)
+        sizes = keys_above(entries, group, block, measures)
         if sizes.isEmpty():
             return cls(group, block, entries, None)
         return cls(group, block, entries.join(sizes, group, "left_anti"), entries.join(sizes, group))
