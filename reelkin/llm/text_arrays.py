@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 # The text that is worked on at once. Arrays derived from it then stay in the processor's cache.
 BLOCK_BYTES = 1 << 20
 
+_SPANS_AT_ONCE = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -83,7 +84,15 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes."""
-    wide, lengths = eight_bytes(data), ends - starts
+    wide, hashes = eight_bytes(data), np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        chosen = slice(first, first + _SPANS_AT_ONCE)
+        hashes[chosen] = _hashed_by_eights(wide, starts[chosen], ends[chosen] - starts[chosen])
+    return hashes
+
+
+def _hashed_by_eights(wide: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of the hashes of a span's pieces of eight bytes, each with its offset, the first with the length."""
     hashes = pair_hashes(lengths.astype(np.uint64), wide[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)
     counts = (lengths[longer] - 1) >> 3
