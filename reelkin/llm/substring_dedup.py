@@ -88,7 +88,7 @@ def _removals(docs: DataFrame, window: int, windows_per_part: int) -> DataFrame:
         found = occurrences.unpacked(parcels)
         return spans.removals(found["doc"], found["place"], found["place"] + window)
 
-    for level in _levels(docs, math.ceil(window / 4), window, windows_per_part):
+    for level in _levels(docs, math.ceil(window / 3), window, windows_per_part):
         if level.length == window:
             return level.survivors.applyInArrow(covered, spans.REMOVALS)
     return docs.sparkSession.createDataFrame([], spans.REMOVALS)
@@ -157,24 +157,30 @@ def _survivors(candidates: DataFrame, rule: Rule, parts: int) -> DataFrame:
     """The candidates that recur, in parcels addressed by document."""
 
     def sift(parcels: pa.Table) -> pa.Table:
-        found = occurrences.recurring(parcels, rule)
+        found = _in_text_order(occurrences.recurring(parcels, rule))
         return pa.table(occurrences.packed(found, occurrences.parts_of(mix(found["doc"].view(np.uint64)), parts)))
 
     return occurrences.by_part(candidates, parts).applyInArrow(sift, PARCELS)
 
 
+def _in_text_order(found: Occurrences) -> Occurrences:
+    """Name, document and place, in the order in which the last two compress to about a byte."""
+    order = np.lexsort((found["place"], found["doc"]))
+    return {field: found[field][order] for field in ("name", "doc", "place")}
+
+
 def _extended(level: _Level, length: int, rule: Rule, parts: int) -> DataFrame:
     """The windows of ``length`` words inside which every window of ``level`` has survived."""
     shift = length - level.length
 
     def extend(parcels: pa.Table) -> pa.Table:
-        found = occurrences.unpacked(parcels)
-        order = np.lexsort((found["place"], found["doc"]))
-        names, docs, places = (found[field][order] for field in ("name", "doc", "place"))
+        names, docs, places = _in_text_order(occurrences.unpacked(parcels)).values()
         left = np.flatnonzero((docs[shift:] == docs[:-shift]) & (places[shift:] - places[:-shift] == shift))
-        # A name and its left half's determine the right half's, so equal fingerprints mean equal halves.
-        longer = {"name": pair_hashes(names[left], names[left + shift]), "check": names[left]}
-        return pa.table(occurrences.sent_by_name(longer | {"doc": docs[left], "place": places[left]}, rule, parts))
+        longer = {"name": pair_hashes(names[left], names[left + shift]), "doc": docs[left], "place": places[left]}
+        if rule is occurrences.in_earlier_document:
+            # This level decides. A name and its left half's determine the right half's, so both halves must agree.
+            longer["check"] = names[left]
+        return pa.table(occurrences.sent_by_name(longer, rule, parts))
 
     return level.survivors.applyInArrow(extend, PARCELS)
 
