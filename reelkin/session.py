@@ -34,6 +34,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "5",
 }
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # How many blocks, in any thread, rely on each setting that was applied to a session for them.
 _reliance: Counter[tuple[SparkSession, str]] = Counter()
 _reliance_lock = Lock()
@@ -53,7 +55,7 @@ def tune(spark: SparkSession) -> SparkSession:
     for name, value in RECOMMENDED_SETTINGS.items():
         if not submitted.contains(name):
             spark.conf.set(name, value)
-    share_package(spark)
+    prepare_workers(spark)
     return spark
 
 
@@ -81,8 +83,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let a local session's Python workers import this package even if it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for tasks that run Python.
+
+    Unless it has a limit of its own, batches are kept small, since an executor and its worker each hold several
+    copies of one. A local session's workers are also shown where this package is, in case it is not installed.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
     if is_local(spark):
         environment = spark.sparkContext.environment
         folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
