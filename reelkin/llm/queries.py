@@ -25,7 +25,7 @@ from reelkin.llm import (
 )
 from reelkin.llm.minhash import MinHash
 from reelkin.llm.url_filter import UrlRule
-from reelkin.session import share_package
+from reelkin.session import prepare_workers
 from reelkin.sources.tables import read_table
 
 URL_RULES = (
@@ -40,8 +40,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder, in a session whose Python workers can import the operators."""
-    share_package(spark)
+    """A table of the folder, in a session that is ready for the operators."""
+    prepare_workers(spark)
     return read_table(spark, data_dir, name)
 
 
