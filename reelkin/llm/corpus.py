@@ -30,9 +30,17 @@ def identified(frame: DataFrame, key: str = "doc_id") -> DataFrame:
     return frame.join(repeats, key, "left_anti").unionByName(greatest.select("row.*"))
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for a join by ``doc_id``.
+
+    It is never broadcast, so the plan is the same at every size, and the texts that it meets are not sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def joined(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``doc_id``, in place of any namesakes."""
-    return docs.drop(*findings.drop("doc_id").columns).join(findings, "doc_id", "left")
+    return docs.drop(*findings.drop("doc_id").columns).join(per_document(findings), "doc_id", "left")
 
 
 def blockwise(

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.corpus import WORD, identified
+from reelkin.llm.corpus import WORD, identified, per_document
 from reelkin.operators.skew import numbered_overall
 from reelkin.scratch import materialize, self_cleaning
 
@@ -66,14 +66,15 @@ def plan_mix(
     )
     largest = sources.agg(F.max("documents")).first()[0] or 0
     extra = _rounded_up(due.where("mass > 0"), largest, seed, fan_in).withColumn("extra", F.lit(1))
+    planned = due.join(per_document(extra), "doc_id", "left")
     copies = "int(floor(rate) + coalesce(extra, 0)) AS copies"
-    return due.join(extra, "doc_id", "left").selectExpr("doc_id", "size", "source_size", "target", copies)
+    return planned.selectExpr("doc_id", "size", "source_size", "target", copies)
 
 
 def mix_sources(docs: DataFrame, weigh: Weigher, **options) -> DataFrame:
     """Each document, unchanged, as often as :func:`plan_mix` takes it."""
-    plan = plan_mix(docs, weigh, **options)
-    return identified(docs).join(plan.select(F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id")), "doc_id")
+    taken = plan_mix(docs, weigh, **options).select(F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id"))
+    return identified(docs).join(per_document(taken), "doc_id")
 
 
 def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:

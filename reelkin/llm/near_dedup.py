@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.llm.components import connected_components
-from reelkin.llm.corpus import blockwise, identified, joined
+from reelkin.llm.corpus import blockwise, identified, joined, per_document
 from reelkin.llm.minhash import SIGNATURE, MinHash
 from reelkin.operators.skew import for_lookup
 from reelkin.scratch import materialize, self_cleaning
@@ -39,7 +39,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, minhash: Min
     signed = materialize(texts.select("doc_id", signature).select("doc_id", "signature.*"))
     first_copy = F.min("doc_id").alias("first_copy")
     classes = materialize(signed.where("n_shingles > 0").groupBy("digest").agg(first_copy))
-    representatives = signed.join(classes.selectExpr("first_copy AS doc_id"), "doc_id", "left_semi")
+    representatives = signed.join(per_document(classes.selectExpr("first_copy AS doc_id")), "doc_id", "left_semi")
     components = _components(texts, representatives, Fraction(str(similarity)), minhash)
     return (
         signed.join(classes, "digest", "left")
@@ -53,14 +53,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, minhash: Min
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, minhash: MinHash = MinHash()) -> DataFrame:
     """The documents that :func:`near_duplicate_groups` keeps, with all their columns."""
     copies = near_duplicate_groups(docs, similarity, minhash).where("NOT kept").select("doc_id")
-    return identified(docs).join(materialize(copies), "doc_id", "left_anti")
+    return identified(docs).join(per_document(copies), "doc_id", "left_anti")
 
 
 def _components(texts: DataFrame, signed: DataFrame, similarity: Fraction, minhash: MinHash) -> DataFrame:
     """``component_id`` of each ``doc_id`` of ``signed`` that has a link."""
     members = _shared_buckets(signed)
     shingles = blockwise(minhash.shingle_lists, "array<bigint>")("text").alias("shingles")
-    sets = materialize(texts.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", shingles))
+    contenders = per_document(members.select("doc_id").distinct())
+    sets = materialize(texts.join(contenders, "doc_id").select("doc_id", shingles))
 
     centres = members.groupBy("bucket").agg(F.expr("max_by(doc_id, struct(company, doc_id)) AS b"))
     stars = members.join(for_lookup(centres), "bucket").selectExpr("doc_id AS a", "b").where("a <> b").distinct()
