@@ -127,11 +127,16 @@ def _features(hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray,
         plain = pc.replace_substring_regex(pc.utf8_lower(field), r"[^\pL\pN]+", " ")
         plain = pc.replace_substring_regex(plain, r"[0-9]+", "0")
         texts = Texts.of(pc.binary_join_element_wise("", pc.utf8_trim(plain, " "), "", " "))
-        counts = [np.maximum(np.diff(texts.bounds) - length + 1, 0) for length in GRAM_LENGTHS]
-        value = np.maximum(sum(counts), 1) ** -0.5
-        for length, count in zip(GRAM_LENGTHS, counts):
-            starts = ranges(texts.bounds[:-1], count)
-            rows.append(np.repeat(np.arange(len(field)), count))
-            features.append(span_hashes(texts.data, starts, starts + length) >> np.uint64(64 - _FEATURE_BITS))
-            values.append(value[rows[-1]])
+        starts, ends = np.hstack([_grams(texts, length) for length in GRAM_LENGTHS])
+        rows.append(texts.rows_at(starts))
+        features.append(span_hashes(texts.data, starts, ends) >> np.uint64(64 - _FEATURE_BITS))
+        values.append(np.bincount(rows[-1])[rows[-1]] ** -0.5)
     return np.concatenate(rows), np.concatenate(features).view(np.int64), np.concatenate(values)
+
+
+def _grams(texts: Texts, length: int) -> np.ndarray:
+    """Starts and ends of the n-grams within a word and its blanks. Those across words would learn sites by heart."""
+    starts = ranges(texts.bounds[:-1], np.maximum(np.diff(texts.bounds) - length + 1, 0))
+    blanks = np.cumsum(texts.data == ord(" "))
+    starts = starts[blanks[starts] == blanks[starts + length - 2]]
+    return np.array([starts, starts + length])
