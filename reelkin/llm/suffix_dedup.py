@@ -4,8 +4,9 @@ Each shard of text gets a suffix array and its common prefixes, which give the r
 whole suffix arrays would take every shard's text to every other, so shards merge a lossless sample instead:
 
 1. Equal windows have equal *anchors*, short stretches chosen by content. A first pass finds those that recur.
-2. A shard sends the suffixes at its recurring anchors, in suffix order and with the bytes around them, to the
-   part of the anchor. If an anchor is too common for one part, its windows are sent singly, each to its own.
+2. A shard yields the suffixes at its recurring anchors, in suffix order and with the bytes around them. A task
+   merges the runs of its shards and sends each suffix to the part of its anchor. If an anchor is too common for
+   one part, its windows are sent singly, each to the part of the whole window.
 3. Each part merges the runs that it gets and compares the windows byte for byte.
 
 Hashes only decide where suffixes meet, never whether they are equal.
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from reelkin.llm import occurrences, spans
 from reelkin.llm.corpus import blockwise, identified, joined
 from reelkin.llm.suffix_arrays import common_prefixes, minimizers, suffix_array
-from reelkin.llm.suffix_runs import SPAN, SuffixRuns, spans_of
-from reelkin.llm.text_arrays import Texts, changes, ranges, row_ranges, span_hashes
+from reelkin.llm.suffix_runs import SPAN, RunMerger, SuffixRuns, spans_of
+from reelkin.llm.text_arrays import Texts, changes, in_company, ranges, row_ranges, span_hashes
 from reelkin.operators.skew import keys_above
 from reelkin.scratch import materialize, self_cleaning
 
@@ -66,19 +67,35 @@ def remove_repeated_bytes(
 def _removals(docs: DataFrame, runs: SuffixRuns, shard_bytes: int, suffixes_per_part: int) -> DataFrame:
     anchors = materialize(_recurring_anchors(docs, runs, shard_bytes))
     crowded = keys_above(anchors, ["name"], suffixes_per_part)
-    singles = runs.reach * (crowded.agg(F.sum("key_rows")).first()[0] or 0)
+    sampled = materialize(
+        anchors.join(crowded, "name", "left")
+        .selectExpr("doc_id", "place", "if(key_rows IS NULL, NULL, place) AS crowded_at")
+        .groupBy("doc_id")
+        .agg(
+            F.expr("collect_list(struct(place, crowded_at IS NOT NULL AS crowded)) AS anchors"),
+            F.least(
+                F.count("crowded_at") * runs.reach, F.max("crowded_at") - F.min("crowded_at") + runs.reach
+            ).alias("singles"),
+        )
+    )
+    at_anchors, singles = sampled.agg(F.sum(F.size("anchors")), F.sum("singles")).first()
     # Single windows have parts of their own, or one might be matched with itself around another anchor.
-    anchor_parts = range(occurrences.part_count(docs.sparkSession, anchors.count(), suffixes_per_part))
-    single_parts = range(anchor_parts.stop, anchor_parts.stop + math.ceil(singles / suffixes_per_part))
-    wanted = F.expr("collect_list(struct(place, key_rows IS NOT NULL AS crowded)) AS anchors")
-    shard_input = joined(docs, anchors.join(crowded, "name", "left").groupBy("doc_id").agg(wanted))
+    anchor_parts = range(occurrences.part_count(docs.sparkSession, at_anchors, suffixes_per_part))
+    single_parts = range(anchor_parts.stop, anchor_parts.stop + math.ceil((singles or 0) / suffixes_per_part))
+    # A merge join puts the texts in order of id, so a task that is run again cuts the same shards.
+    shard_input = docs.join(sampled.drop("singles").hint("merge"), "doc_id", "left")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outbox = _Outbox(runs, anchor_parts, single_parts)
         for batch in batches:
-            yield from _sorted_runs(batch, runs, shard_bytes, anchor_parts, single_parts)
+            for indexed in _indexed_shards(batch, runs, shard_bytes):
+                outbox.add(*indexed)
+                if len(outbox) >= suffixes_per_part:
+                    yield outbox.sent()
+        yield outbox.sent()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged_spans(batches, runs, suffixes_per_part)
+        return _merged_spans(batches, runs)
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,10 +154,8 @@ def _anchors_of(block: pa.RecordBatch, runs: SuffixRuns, shard_bytes: int) -> oc
     }
 
 
-def _sorted_runs(
-    batch: pa.RecordBatch, runs: SuffixRuns, shard_bytes: int, anchor_parts: range, single_parts: range
-) -> Iterator[pa.RecordBatch]:
-    """``_RUNS`` rows for each shard of a batch: a run of suffixes per part, and the repeats within the shard."""
+def _indexed_shards(batch: pa.RecordBatch, runs: SuffixRuns, shard_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per shard of a batch: the spans that repeat within it, its run at anchors, and its run of single windows."""
     texts, ids = Texts.of(batch["text"]), batch["doc_id"].to_numpy()
     places, crowded = (field.to_numpy(zero_copy_only=False) for field in batch["anchors"].flatten().flatten())
     anchors = places + np.repeat(texts.bounds[:-1], batch["anchors"].value_lengths().fill_null(0).to_numpy())
@@ -152,23 +167,15 @@ def _sorted_runs(
         whole = opens[order]
         windows, kinds = order[whole], np.cumsum(common_prefixes(data, order) < runs.window)[whole]
         firsts = changes(kinds)
-        repeats = [_window_spans(texts, ids, low + windows[~(firsts & np.roll(firsts, -1))], runs.window)]
+        repeats = _window_spans(texts, ids, low + windows[in_company(firsts)], runs.window)
 
         sampled, singly = np.zeros(len(data), bool), np.zeros(len(data), bool)
         sampled[anchors[slice(*np.searchsorted(anchors, [low, low + shard_bytes]))] - low] = True
         starts, ends = np.clip(around_common - low, 0, len(data))
         singly[ranges(starts, ends - starts)] = True
         singles = np.flatnonzero(singly[windows])
-        rows = []
-        for chosen, alone in ((order[sampled[order]], False), (windows[singles[changes(kinds[singles])]], True)):
-            if len(chosen):
-                run, twins = runs.without_twins(runs.entries(texts, ids, low + chosen, alone))
-                repeats.append(twins)
-                rows += _addressed(run, runs.window, single_parts) if alone else _addressed(run, runs.anchor, anchor_parts)
-        # The shard's own repeats need no merging and pass through any part.
-        rows.append((zlib.crc32(data[: runs.window]) % len(anchor_parts), b"", b"".join(repeats)))
-        columns = zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))
-        yield pa.record_batch([pa.array(*column) for column in columns], ["part", "suffixes", "repeats"])
+        at_anchors = runs.entries(texts, ids, low + order[sampled[order]], alone=False)
+        yield repeats, at_anchors, runs.entries(texts, ids, low + windows[singles[changes(kinds[singles])]], alone=True)
 
 
 def _window_spans(texts: Texts, ids: np.ndarray, positions: np.ndarray, window: int) -> np.ndarray:
@@ -179,35 +186,52 @@ def _window_spans(texts: Texts, ids: np.ndarray, positions: np.ndarray, window:
     return spans_of(ids[rows], starts - texts.bounds[rows], ends - 1 + window - texts.bounds[rows])
 
 
-def _addressed(run: np.ndarray, prefix: int, parts: range) -> list[tuple[int, bytes, bytes]]:
+class _Outbox:
+    """Merges the runs of a task's shards until there is enough to send."""
+
+    def __init__(self, runs: SuffixRuns, anchor_parts: range, single_parts: range) -> None:
+        self._routes = [(RunMerger(runs), runs.anchor, anchor_parts), (RunMerger(runs), runs.window, single_parts)]
+        self._parts, self._repeats = single_parts.stop, bytearray()
+
+    def __len__(self) -> int:
+        return sum(len(merger) for merger, _, _ in self._routes) + len(self._repeats) // SPAN.itemsize
+
+    def add(self, repeats: np.ndarray, *shard_runs: np.ndarray) -> None:
+        self._repeats += repeats.tobytes()
+        for (merger, _, _), run in zip(self._routes, shard_runs):
+            self._repeats += merger.add(run)
+
+    def sent(self) -> pa.RecordBatch:
+        """Empty it into ``_RUNS`` rows. The repeats that are known already pass through any part."""
+        rows = [(zlib.crc32(self._repeats) % self._parts, b"", bytes(self._repeats))]
+        self._repeats.clear()
+        for merger, prefix, parts in self._routes:
+            rows += [(part, run.tobytes(), b"") for part, run in _addressed(merger.drain(), prefix, parts)]
+        columns = zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))
+        return pa.record_batch([pa.array(*column) for column in columns], ["part", "suffixes", "repeats"])
+
+
+def _addressed(run: np.ndarray, prefix: int, parts: range) -> list[tuple[int, np.ndarray]]:
     """Split a run by the hash of the first ``prefix`` bytes of its suffixes, keeping their order."""
     starts = np.arange(len(run)) * run.itemsize
     destinations = occurrences.parts_of(span_hashes(run.view(np.uint8), starts, starts + prefix), len(parts))
     order = np.argsort(destinations, kind="stable")
     run, destinations = run[order], destinations[order]
     bounds = [*np.flatnonzero(changes(destinations)).tolist(), len(run)]
-    return [(parts[destinations[start]], run[start:end].tobytes(), b"") for start, end in pairwise(bounds)]
+    return [(parts[destinations[start]], run[start:end]) for start, end in pairwise(bounds)]
 
 
-def _merged_spans(batches: Iterator[pa.RecordBatch], runs: SuffixRuns, batch_rows: int) -> Iterator[pa.RecordBatch]:
+def _merged_spans(batches: Iterator[pa.RecordBatch], runs: SuffixRuns) -> Iterator[pa.RecordBatch]:
     """``_SPAN_ROWS`` for the repeats that the ``_RUNS`` rows of one part bring or reveal."""
-    waiting = bytearray()
-
-    def arriving_runs() -> Iterator[np.ndarray]:
-        for batch in batches:
-            waiting.extend(b"".join(batch["repeats"].to_pylist()))
-            yield from (np.frombuffer(blob, runs.record) for blob in batch["suffixes"].to_pylist() if blob)
 
-    def flushed() -> pa.RecordBatch:
-        found = np.frombuffer(bytes(waiting), SPAN)
-        waiting.clear()
+    def as_rows(found: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": found["doc"], "start": found["start"], "end": found["end"]})
 
-    for found in runs.repeats(arriving_runs()):
-        waiting.extend(found.tobytes())
-        if len(waiting) > batch_rows * SPAN.itemsize:
-            yield flushed()
-    yield flushed()
+    merger = RunMerger(runs)
+    for batch in batches:
+        twins = [merger.add(np.frombuffer(run, runs.record)) for run in batch["suffixes"].to_pylist() if run]
+        yield as_rows(np.frombuffer(b"".join(twins + batch["repeats"].to_pylist()), SPAN))
+    yield as_rows(runs.shared_windows(merger.drain()))
 
 
 def _without_bytes(column: pa.Array, removed: pa.Array) -> pa.Array:

@@ -6,12 +6,10 @@ how many of either lie inside its document, and where it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reelkin.llm.text_arrays import Texts, changes
+from reelkin.llm.text_arrays import Texts, changes, in_company
 
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
@@ -38,6 +36,8 @@ class SuffixRuns:
 
     def entries(self, texts: Texts, ids: np.ndarray, positions: np.ndarray, alone: bool) -> np.ndarray:
         """The entries for byte positions of ``texts``. If ``alone``, each stands for just its own window."""
+        if not len(positions):
+            return np.empty(0, self.record)
         rows = texts.rows_at(positions)
         low, high = max(positions.min() - self.reach, 0), positions.max() + self.window
         around = sliding_window_view(np.pad(texts.data[low:high], (self.reach, self.window)), self.reach + self.window)
@@ -58,27 +58,12 @@ class SuffixRuns:
         firsts = changes(context)
         if firsts.all():
             return run, np.empty(0, SPAN)
-        twins = run[~(firsts & np.roll(firsts, -1))].view(self.fields)
+        twins = run[in_company(firsts)].view(self.fields)
         places = twins["place"]
         return run[firsts], spans_of(twins["doc"], places - twins["room_behind"], places + twins["room_ahead"])
 
-    def repeats(self, runs: Iterable[np.ndarray]) -> Iterable[np.ndarray]:
-        """Merge runs as they come and yield the spans of the windows that occur in two entries.
-
-        Runs of like size are merged pairwise, and twins leave at once, so memory follows the distinct entries.
-        """
-        stack: list[np.ndarray] = []
-        for run in runs:
-            while stack and len(stack[-1]) <= 2 * len(run):
-                run, found = self.without_twins(self._merged(stack.pop(), run))
-                yield found
-            stack.append(run)
-        whole = np.empty(0, self.record)
-        while stack:
-            whole = self._merged(stack.pop(), whole)
-        yield self._shared_windows(whole)
-
-    def _merged(self, run: np.ndarray, other: np.ndarray) -> np.ndarray:
+    def merged(self, run: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Both runs as one: each entry of ``other`` goes where a binary search in ``run`` puts it."""
         slots = np.searchsorted(run.view(self.fields)["ahead"], other.view(self.fields)["ahead"])
         slots += np.arange(len(other))
         merged, rest = np.empty(len(run) + len(other), self.record), np.ones(len(run) + len(other), bool)
@@ -86,14 +71,14 @@ class SuffixRuns:
         merged[slots], merged[rest] = other, run
         return merged
 
-    def _shared_windows(self, run: np.ndarray) -> np.ndarray:
+    def shared_windows(self, run: np.ndarray) -> np.ndarray:
         """Per entry, the span of the windows around its anchor that another entry has too.
 
         Two windows that start ``back`` bytes before their anchors are equal if the entries agree that far behind
         and for the rest ahead. Entries that agree in one direction are neighbours when sorted in that direction.
         """
-        lonely = self._agreement(run, 0, self.anchor) < self.anchor
-        run = run[~(lonely & np.roll(lonely, -1))]
+        firsts = self._agreement(run, 0, self.anchor) < self.anchor
+        run = run[in_company(firsts)]
         entries = run.view(self.fields)
         room_ahead, room_behind = entries["room_ahead"].copy(), entries["room_behind"].copy()
         by_behind = np.argsort(entries["behind"], kind="stable")
@@ -107,7 +92,7 @@ class SuffixRuns:
             inside = np.flatnonzero((room_behind >= back) & (room_ahead >= self.window - back))
             inside = inside[np.argsort(kinds[inside])]
             firsts = changes(kinds[inside])
-            shared = inside[~(firsts & np.roll(firsts, -1))]
+            shared = inside[in_company(firsts)]
             furthest[shared], nearest[shared] = back, np.minimum(nearest[shared], back)
         places = entries["place"]
         return spans_of(entries["doc"], places - furthest, places - nearest + self.window)[furthest >= 0]
@@ -121,3 +106,31 @@ class SuffixRuns:
 
     def _bytes(self, run: np.ndarray) -> np.ndarray:
         return run.view(np.uint8).reshape(-1, self.record.itemsize)
+
+
+class RunMerger:
+    """Merges runs as they come, those of like size first. Twins leave at once, so memory follows distinct entries."""
+
+    def __init__(self, runs: SuffixRuns) -> None:
+        self._runs = runs
+        self._stack: list[np.ndarray] = []
+
+    def __len__(self) -> int:
+        return sum(map(len, self._stack))
+
+    def add(self, run: np.ndarray) -> bytes:
+        """Take in a run, and give the packed ``SPAN`` of each twin that this brings to light."""
+        run, twins = self._runs.without_twins(run)
+        found = [twins]
+        while self._stack and len(self._stack[-1]) <= 2 * len(run):
+            run, twins = self._runs.without_twins(self._runs.merged(self._stack.pop(), run))
+            found.append(twins)
+        self._stack.append(run)
+        return b"".join(found)
+
+    def drain(self) -> np.ndarray:
+        """Give up all entries as one run."""
+        whole = np.empty(0, self._runs.record)
+        while self._stack:
+            whole = self._runs.merged(self._stack.pop(), whole)
+        return whole
