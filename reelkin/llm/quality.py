@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.boosting import Boosting, Forest
 from reelkin.llm.corpus import blockwise, labelled_sample, with_fields
-from reelkin.llm.text_arrays import Texts, Words, changes, in_company, pair_hashes, span_hashes, window_hashes
+from reelkin.llm.text_arrays import Texts, Words, changes, counted_pairs, numbered, window_numbers
 
 MAX_TRAINING_DOCUMENTS = 10_000
 REPEAT_WINDOW = 3
@@ -60,7 +60,8 @@ def judge_quality(
     them in repeated windows. It is kept if it passes them and scores at least ``min_score``.
 
     Null and empty texts count zero throughout and fail; long ones are counted whole. Every row is returned,
-    those with a null or repeated id too, and an empty table gives an empty one.
+    those with a null or repeated id too, and an empty table gives an empty one. Columns named like the added ones
+    are replaced, and all others pass through.
     """
 
     def measured(column: pa.Array) -> pa.Array:
@@ -80,12 +81,13 @@ def statistics(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The ``COUNTS`` of some texts, and a row of ``FEATURES`` for each.
 
     ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that equal an earlier
-    line, and ``n_repeat_words`` the words in any window of three that the text has more than once.
+    line, and ``n_repeat_words`` the words in any window of three that the text has more than once. Lines and
+    words are compared by their bytes, not by hashes.
     """
     texts = Texts.of(column)
     data, words = texts.data, texts.words()
-    owners = np.repeat(np.arange(len(column)), words.counts)
-    hashes = pair_hashes(owners.view(np.uint64), span_hashes(data, words.starts, words.ends))
+    owners = words.owners
+    numbers, _ = numbered(owners << 32 | numbered(texts.strings(words.starts, words.ends))[0])
 
     def per_text(chosen_words: np.ndarray) -> np.ndarray:
         return np.bincount(owners[chosen_words], minlength=len(column))
@@ -97,7 +99,7 @@ def statistics(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
         "word_chars": word_bytes - texts.count(data & 0xC0 == 0x80),
         "n_symbols": texts.count(np.logical_or.reduce([data == symbol for symbol in SYMBOLS])),
         "n_dup_lines": repeated_lines,
-        "n_repeat_words": per_text(_in_repeated_window(hashes, words)),
+        "n_repeat_words": per_text(_in_repeated_window(numbers, words)),
     }
     n_words, n_chars, n_lines = (np.maximum(count, 1) for count in (words.counts, counts["word_chars"], lines))
     features = {
@@ -110,19 +112,17 @@ def statistics(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
         "exclamations per word": texts.count(data == ord("!")) / n_words,
         "share of repeated lines": repeated_lines / n_lines,
         "share of words in repeated windows": counts["n_repeat_words"] / n_words,
-        "share of words that echo the one before": per_text(~changes(hashes)) / n_words,
+        "share of words that echo the one before": per_text(~changes(numbers)) / n_words,
     }
     return counts, np.column_stack([features[name] for name in FEATURES])
 
 
-def _in_repeated_window(hashes: np.ndarray, words: Words) -> np.ndarray:
-    """Which words lie in a window that occurs twice. The words' ``hashes`` differ from text to text."""
+def _in_repeated_window(numbers: np.ndarray, words: Words) -> np.ndarray:
+    """Which words lie in a window that occurs twice. The words' ``numbers`` differ from text to text."""
     starts, _ = words.windows(REPEAT_WINDOW)
-    names = window_hashes(hashes, REPEAT_WINDOW)[starts]
-    order = np.argsort(names)
-    firsts = changes(names[order])
-    repeated = starts[order[in_company(firsts)]]
-    covered = np.zeros(len(hashes), bool)
+    windows = window_numbers(numbers, REPEAT_WINDOW)[starts]
+    repeated = starts[np.bincount(windows)[windows] > 1]
+    covered = np.zeros(len(numbers), bool)
     covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
     return covered
 
@@ -135,6 +135,6 @@ def _line_counts(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
     worded = np.searchsorted(words.starts, starts) < np.searchsorted(words.starts, ends)
     starts, ends = starts[worded], ends[worded]
     owners, size = texts.rows_at(starts), len(texts.bounds) - 1
-    _, firsts = np.unique(pair_hashes(owners.view(np.uint64), span_hashes(texts.data, starts, ends)), return_index=True)
+    distinct_owners, _, _ = counted_pairs(owners, numbered(texts.strings(starts, ends))[0])
     lines = np.bincount(owners, minlength=size)
-    return lines, lines - np.bincount(owners[firsts], minlength=size)
+    return lines, lines - np.bincount(distinct_owners, minlength=size)

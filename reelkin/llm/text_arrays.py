@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -66,12 +66,12 @@ def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * _ODD + right)
 
 
-def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, length: int, paired: Callable = pair_hashes) -> np.ndarray:
     """A hash of the ``length`` hashes from each position on, for all positions that have as many."""
     covered = 1
     while covered < length:
         shift = min(covered, length - covered)
-        hashes = pair_hashes(hashes[:-shift], hashes[shift:])
+        hashes = paired(hashes[:-shift], hashes[shift:])
         covered += shift
     return hashes
 
@@ -82,26 +82,57 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. The hashes of different seeds are independent.
+
+    Two spans collide by chance once in 2^64. The hash cannot be solved for its input, but it is not cryptographic.
+    """
     wide, hashes = eight_bytes(data), np.empty(len(starts), np.uint64)
     for first in range(0, len(starts), _SPANS_AT_ONCE):
         chosen = slice(first, first + _SPANS_AT_ONCE)
-        hashes[chosen] = _hashed_by_eights(wide, starts[chosen], ends[chosen] - starts[chosen])
+        hashes[chosen] = _hashed_by_eights(wide, starts[chosen], ends[chosen] - starts[chosen], seed)
     return hashes
 
 
-def _hashed_by_eights(wide: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def leading_bytes(wide: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The :func:`eight_bytes` at the start of each span, with zeros past its end."""
+    return wide[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
+def _hashed_by_eights(wide: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
     """The sum of the hashes of a span's pieces of eight bytes, each with its offset, the first with the length."""
-    hashes = pair_hashes(lengths.astype(np.uint64), wide[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+
+    def one_way(pieces: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        mixed = mix(pieces + np.uint64(int(_ODD) * (seed + 1) % 2**64))
+        return pair_hashes(labels.astype(np.uint64), mixed) + mixed
+
+    hashes = one_way(leading_bytes(wide, starts, lengths), lengths)
     longer = np.flatnonzero(lengths > 8)
     counts = (lengths[longer] - 1) >> 3
     owners, skipped = np.repeat(longer, counts), 8 * ranges(1, counts)
-    chunks = wide[starts[owners] + skipped] & _LOW_BYTES[np.minimum(lengths[owners] - skipped, 8)]
-    hashes[longer] += np.add.reduceat(pair_hashes(~skipped.view(np.uint64), chunks), offsets(counts)[:-1])
+    later = leading_bytes(wide, starts[owners] + skipped, lengths[owners] - skipped)
+    hashes[longer] += np.add.reduceat(one_way(later, ~skipped), offsets(counts)[:-1])
     return hashes
 
 
+def numbered(values: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Each value's number among the distinct values, and those. Unlike hashes, numbers never collide."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
+def window_numbers(numbers: np.ndarray, length: int) -> np.ndarray:
+    """Like :func:`window_hashes` for :func:`numbered` values: just the equal windows get equal numbers."""
+    return window_hashes(numbers, length, lambda left, right: numbered(left << 32 | right)[0])
+
+
+def counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of numbers below 2^31, in order, and how often each occurs."""
+    pairs = np.sort(left << 32 | right)
+    firsts = np.flatnonzero(changes(pairs))
+    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
+
+
 @dataclass(frozen=True)
 class Words:
     """Where words start and end in the bytes of :class:`Texts`. Text i has words ``bounds[i]:bounds[i + 1]``."""
@@ -114,6 +145,11 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    @property
+    def owners(self) -> np.ndarray:
+        """The text of each word."""
+        return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
+
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every run of ``length`` words within one text, and the number of runs per text."""
         counts = np.maximum(self.counts - length + 1, 0)
@@ -142,13 +178,21 @@ class Texts:
 
     def words(self) -> Words:
         """The longest runs of bytes other than ASCII white space."""
-        inside = (self.data != 0x20) & (self.data - np.uint8(0x09) > 0x0D - 0x09)
+        return self.runs((self.data != 0x20) & (self.data - np.uint8(0x09) > 0x0D - 0x09))
+
+    def runs(self, inside: np.ndarray) -> Words:
+        """The longest runs, within one text, of the bytes that a mask chooses."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
         joined[self.bounds] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
         return Words(starts, np.flatnonzero(inside & ~joined[1:]) + 1, np.searchsorted(starts, self.bounds))
 
+    def strings(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Ordered, disjoint spans of whole characters as a string column."""
+        with_gaps = Texts(self.data, np.append(0, np.column_stack([starts, ends])))
+        return with_gaps.to_arrow().take(np.arange(1, 2 * len(starts), 2)).view(pa.string())
+
     def count(self, chosen: np.ndarray) -> np.ndarray:
         """Per text, how many of its bytes a mask chooses."""
         return np.diff(np.searchsorted(np.flatnonzero(chosen), self.bounds))
