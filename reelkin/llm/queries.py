@@ -1,6 +1,6 @@
 """The corpus operators applied to the whole tables of a data folder, each reduced to a compact report.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id,
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id,
 url) and ``embeddings`` (vec_id, embedding).
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm import (
     bit_search,
+    divergence,
     licenses,
     mixing,
     near_dedup,
@@ -145,3 +146,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "aggregate(removed, 0L, (total, run) -> total + run.end - run.start) AS n_removed",
         r"sha2(trim(regexp_replace(coalesce(text, ''), r'\s{2,}|[\x09-\x0D]', ' ')), 256) AS kept_sha256",
     )
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance from each other source, and the fifty terms that it overuses most."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 SYLLABLES = ["ka", "lo", "mi", "ter", "an", "sü", "ré", "vo", "the", "ing"]
 INSULTS = ["grubnose", "grubwit", "snarfle", "snarfhead"]
 
+# Pairs of words that collide under a hash which merely adds a multiple of the length to the bytes.
+COLLIDING = [("x絨蚨", "ckk)/!qb"), ("o觻媓", "Zl]<,1\\b")]
+
 # Names that the operators give to columns of their own, and one that needs quoting.
 CLASHING = [
     *"a b row repeats removed n_words score size source_size copies kept label labels component_id".split(),
     *"part name words rule host ids start end signature vector weight position odd.name".split(),
+    *"term ordinal count slice bucket cell key mask longer fingerprint".split(),
 ]
 
 
@@ -38,8 +42,9 @@ def corpus(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return spark.createDataFrame(table)
 
 
-def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: F.lit("theirs") for name in CLASHING} | {"tags": F.expr("map('from', 'them')")})
+def with_clashing_columns(frame: DataFrame, but: str | None = None) -> DataFrame:
+    theirs = {name: F.lit("theirs") for name in CLASHING if name != but}
+    return frame.withColumns(theirs | {"tags": F.expr("map('from', 'them')")})
 
 
 def with_odd_ids(docs: DataFrame) -> DataFrame:

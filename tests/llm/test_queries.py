@@ -21,6 +21,7 @@ STATEMENTS = {
     queries.license_findings: queries_sql.BASE_LICENSE_PLACES,
     queries.source_mix: queries_sql.SOURCE_TARGETS,
     queries.repeated_passages: queries_sql.WORDS_OUTSIDE_REPEATED_PASSAGES,
+    queries.diverging_sources: queries_sql.SOURCE_DIVERGENCE,
 }
 
 
