@@ -51,3 +51,24 @@ def near_duplicate_components(texts, length):
     pairs = combinations(enumerate(shingle_set(text, length) for text in texts), 2)
     links = [(a, b) for (a, x), (b, y) in pairs if x and 5 * len(x & y) >= 4 * len(x | y)]
     return smallest_reachable(len(texts), links)
+
+
+def one_edit_apart(first, second):
+    shorter, longer = sorted([first, second], key=len)
+    if len(shorter) == len(longer):
+        return sum(x != y for x, y in zip(shorter, longer)) == 1
+    return len(longer) - len(shorter) == 1 and any(longer[:n] + longer[n + 1 :] == shorter for n in range(len(longer)))
+
+
+def variant_rows(counts):
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 2 * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in sorted(counts.items())
+    ]
