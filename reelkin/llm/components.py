@@ -50,14 +50,14 @@ def _local_leaders(links: DataFrame, tasks: int, step: int | None) -> DataFrame:
         ends = np.concatenate([share["a"].to_numpy(), share["b"].to_numpy()])
         priorities = ends if step is None else mix(mix(ends.view(np.uint64)) + np.uint64(step)).view(np.int64)
         priorities, first_seen, numbers = np.unique(priorities, return_index=True, return_inverse=True)
-        nodes, roots = ends[first_seen], _roots(len(priorities), *np.split(numbers, 2))
+        nodes, roots = ends[first_seen], least_nodes(len(priorities), *np.split(numbers, 2))
         return pa.table({"doc_id": nodes, "leader": nodes[roots], "priority": priorities[roots]})
 
     dealt = links.select("a", "b", F.pmod(F.xxhash64("a", "b"), F.lit(tasks)).alias("task"))
     return dealt.groupBy("task").applyInArrow(elect, "doc_id bigint, leader bigint, priority bigint")
 
 
-def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_nodes(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The least node of each node's component: hook roots onto smaller ones, then flatten the trees."""
     roots = np.arange(size)
     while (apart := roots[left] != roots[right]).any():
