@@ -12,6 +12,14 @@ from tests.made_up import write_odd_tables
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.comparing")
 
+UNLOGGED_EVENTS = [
+    "SparkListenerStageSubmitted",
+    "SparkListenerTaskStart",
+    "SparkListenerJobStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +31,12 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            # One plain file of events, from which tests measure the work of a query.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
             # Less fixed cost per query, which is all that inputs this small have.
             "spark.buffer.pageSize": "2m",
             "spark.sql.artifact.isolation.enabled": "false",
