@@ -68,11 +68,12 @@ def with_fields(frame: DataFrame, result: Column) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, chosen by a hash of their id.
+    """``doc_id``, ``text`` and ``label`` of the documents that have a label, or of ``max_rows`` of them by hash of id.
 
-    Labels other than 0 and 1 are ignored, and a document labelled both ways counts as 1.
+    Labels other than 0 and 1 are ignored, as are those of other documents. One labelled both ways counts as 1.
     """
     usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    usable = usable.join(per_document(docs.select("doc_id")), "doc_id", "left_semi")
     chosen = usable.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(max_rows)), "doc_id")
     return rows.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

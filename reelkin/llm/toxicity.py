@@ -1,13 +1,18 @@
 """Score documents for toxicity with a recurrent network that reads all their overlapping windows of words.
 
 A document is as toxic as its worst window, so one passage in a long text is not averaged away. Training follows
-the same rule: a document's label teaches the window that scores highest at the time.
+the same rule: a document's label teaches the window that scores highest at the time. Tasks read the labelled texts,
+however long, and hand in just the top windows of each. The network learns from those, and the search is repeated.
 """
 
 from __future__ import annotations
 
 import string
+import warnings
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,10 @@ from pyspark.sql import functions as F
 from reelkin.llm import recurrent
 from reelkin.llm.corpus import blockwise, labelled_sample
 from reelkin.llm.learning import Adam, sigmoid
-from reelkin.llm.text_arrays import Texts, offsets, ranges, span_hashes, window_hashes
+from reelkin.llm.shingles import shingle_counts
+from reelkin.llm.text_arrays import Texts, counted_pairs, numbered, offsets, ranges, row_ranges, span_hashes
+from reelkin.scratch import materialize, scratch_scope
+from reelkin.session import task_count
 
 TOXIC_FROM = 0.7
 
@@ -30,6 +38,11 @@ PREFIX_BYTES = (4, 5, 6, 7)
 SUFFIX_BYTES = (4, 6)
 
 _WINDOWS_AT_ONCE = 512
+_TABLES = ("words", "characters")
+_SLOTS = 1 + len(PREFIX_BYTES) + len(SUFFIX_BYTES)
+
+# In place of a row of an embedding table: a unit that the table lacks, and a step past the end of a text.
+_UNKNOWN, _PADDING = -1, -2
 
 # As evidence about a word or n-gram, one training document counts for at most so many uses of it.
 _USES_PER_DOCUMENT = 5
@@ -43,19 +56,27 @@ _READ_AS = bytes.maketrans(
 # For each embedding table, an array of (distinct word, slot): the word itself, or each of its character n-grams.
 Units = dict[str, np.ndarray]
 
+# Gives a number per window, from inputs as (step, window, feature) and which steps are present.
+_Rating = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
     """How the network is fitted.
 
-    It learns from at most ``max_rows`` labelled documents, chosen by hash, and of those from the ones of at most
-    ``max_text_bytes``. The loss expects a share ``label_noise`` of toxic labels to have no ground in their text,
-    and gives up on such documents instead of learning them by heart. In each step a share ``word_dropout`` of the
-    words is treated as unknown, so that the network learns to judge by characters alone.
+    It learns from at most ``max_rows`` labelled documents of any length, chosen by hash. Their ``top_windows`` are
+    sought ``searches`` times, so the optimizer never holds more than ``max_rows * top_windows`` windows. Words and
+    n-grams get an embedding if ``min_documents`` have them, the commonest first and ``max_units`` in all.
+
+    The loss expects a share ``label_noise`` of toxic labels to have no ground in their text, and gives up on such
+    documents instead of learning them by heart. In each step a share ``word_dropout`` of the words is treated as
+    unknown, so that the network learns to judge by characters alone.
     """
 
     max_rows: int = 4000
-    max_text_bytes: int = 16_000
+    top_windows: int = 2
+    searches: int = 3
+    max_units: int = 500_000
     min_documents: int = 3
     embedding_size: int = 4
     hidden_size: int = 8
@@ -69,23 +90,27 @@ class Training:
     seed: int = 0
 
 
+def _as_read(column: pa.Array) -> Texts:
+    texts = Texts.of(column)
+    return Texts(np.frombuffer(texts.data.tobytes().translate(_READ_AS), np.uint8), texts.bounds)
+
+
 class _Reading:
     """Some texts as numbered words, the hashed ``units`` of each distinct word, and the windows to score."""
 
     def __init__(self, column: pa.Array) -> None:
-        texts = Texts.of(column)
-        data = np.frombuffer(texts.data.tobytes().translate(_READ_AS), np.uint8)
-        self.words = words = Texts(data, texts.bounds).words()
-        numbered = pa.array(span_hashes(data, words.starts, words.ends)).dictionary_encode()
-        self.numbers = numbered.indices.to_numpy()
+        texts = _as_read(column)
+        data = texts.data
+        self.words = words = texts.words()
+        self.numbers, distinct = numbered(span_hashes(data, words.starts, words.ends))
 
-        examples = np.empty(len(numbered.dictionary), np.int64)
+        examples = np.empty(len(distinct), np.int64)
         examples[self.numbers] = np.arange(len(self.numbers))
         starts, ends = words.starts[examples], words.ends[examples]
         grams = [span_hashes(data, starts, np.minimum(starts + size, ends)) for size in PREFIX_BYTES]
         grams += [span_hashes(data, np.maximum(ends - size, starts), ends) for size in SUFFIX_BYTES]
         self.units: Units = {
-            "words": numbered.dictionary.to_numpy()[:, None],
+            "words": distinct.to_numpy()[:, None],
             "characters": np.column_stack(grams) + np.arange(len(grams), dtype=np.uint64),
         }
 
@@ -103,8 +128,13 @@ class _Reading:
         positions = self._window_starts[chosen] + np.arange(WINDOW_WORDS)[:, None]
         return np.where(positions < self._text_ends[chosen], self.numbers.take(positions, mode="clip"), -1)
 
-    def words_of(self, text: int) -> np.ndarray:
-        return self.numbers[self.words.bounds[text] : self.words.bounds[text + 1]]
+    def rated(self, inputs: np.ndarray, rate: _Rating) -> np.ndarray:
+        """The rating of every window, given the ``inputs`` of each distinct word."""
+        ratings = np.empty(self.window_bounds[-1])
+        for start in range(0, len(ratings), _WINDOWS_AT_ONCE):
+            words = self.windows(chosen := slice(start, start + _WINDOWS_AT_ONCE))
+            ratings[chosen] = rate(inputs.take(words, axis=0), words >= 0)
+        return ratings
 
 
 @dataclass(frozen=True)
@@ -117,19 +147,19 @@ class ToxicityModel:
     def scores(self, column: pa.Array) -> pa.Array:
         """The probability of each text's most toxic window, or 0 without words."""
         reading = _Reading(column)
-        inputs = self.embedded(self.rows_of(reading.units))
-        logits = np.empty(reading.window_bounds[-1])
-        for start in range(0, len(logits), _WINDOWS_AT_ONCE):
-            words = reading.windows(chosen := slice(start, start + _WINDOWS_AT_ONCE))
-            logits[chosen] = recurrent.Pass(self.weights, inputs.take(words, axis=0), words >= 0).logits
+        logits = reading.rated(self.embedded(self.rows_of(reading.units)), self.logits)
         scores, worded = np.zeros(len(column)), reading.window_counts > 0
         scores[worded] = sigmoid(np.maximum.reduceat(logits, reading.window_bounds[:-1][worded]))
         return pa.array(scores)
 
+    def logits(self, inputs: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """The network's verdict on each of some windows."""
+        return recurrent.Pass(self.weights, inputs, present).logits
+
     def rows_of(self, units: Units) -> Units:
         """Each unit's row in its table. Unknown units share the last one."""
-        found = {table: pc.index_in(hashes.ravel(), self.known[table]).fill_null(-1) for table, hashes in units.items()}
-        return {table: rows.to_numpy().reshape(units[table].shape) for table, rows in found.items()}
+        found = {table: pc.index_in(hashes.ravel(), self.known[table]) for table, hashes in units.items()}
+        return {table: rows.fill_null(_UNKNOWN).to_numpy().reshape(units[table].shape) for table, rows in found.items()}
 
     def embedded(self, rows: Units) -> np.ndarray:
         """Per word, its own embedding beside the greatest of its n-grams'. A last row of zeros is padding."""
@@ -140,18 +170,34 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit the network to the 0 or 1 in ``toxic``, on the bounded sample that ``training`` describes.
 
-    It sees nothing but texts. Without a toxic example that has words, every score is close to 0.
+    It sees nothing but texts, and each of those whole. Texts without words are passed over, and near copies with
+    the same label count once. If that leaves no toxic example, it warns, and every score is close to 0.
     """
-    short = docs.where(F.octet_length("text") <= training.max_text_bytes)
-    sample = labelled_sample(short, labels, "toxic", training.max_rows).toArrow().sort_by("doc_id")
-    return fit_network(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
+    random = np.random.default_rng(training.seed)
+    with scratch_scope(docs.sparkSession):
+        sample = materialize(_one_per_family(labelled_sample(docs, labels, "toxic", training.max_rows)))
+        documents, toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
+        model = _initial_model(_common_units(sample, training), toxic / max(documents, 1), training, random)
+        if not toxic:
+            warnings.warn(f"none of {documents} usable labelled texts is toxic, so all texts will pass", stacklevel=2)
+            model.weights["output_bias"][:] = -30
+            return model
+        rates = dict.fromkeys(model.weights, training.rate) | dict.fromkeys(_TABLES, training.embedding_rate)
+        steps = max(int(training.epochs * documents / training.batch_documents), training.min_steps)
+        optimizer, paces = Adam(model.weights, rates), np.minimum(1, 2 - 2 * np.arange(steps) / steps)
+        for search, own_paces in enumerate(np.array_split(paces, training.searches)):
+            examples = _Examples.found_in(sample, model, model.logits if search else _evidence, training.top_windows)
+            for pace in own_paces.tolist():
+                optimizer.step(_gradients(model, examples.batch(training, random), training, random), pace)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """Add the ``score`` of each ``text``, from 0 to 1, and ``predicted``: 1 from ``toxic_from`` on, else 0.
 
     Null texts and those without words score 0; of a long text every window is scored. Every row is returned,
-    those with a null or repeated id too, and an empty table gives an empty one.
+    those with a null or repeated id too, and an empty table gives an empty one. Columns named like the two added
+    ones are replaced, and all others pass through.
     """
     scored = docs.withColumn("score", blockwise(model.scores, "double")("text"))
     return scored.withColumn("predicted", (F.col("score") >= toxic_from).cast("int"))
@@ -162,60 +208,104 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
     return docs.where(blockwise(model.scores, "double")("text") < toxic_from)
 
 
-def fit_network(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ToxicityModel:
-    """Fit the network to texts in memory, on batches in which a quarter of the documents are toxic."""
-    random, reading = np.random.default_rng(training.seed), _Reading(texts)
-    documents = _one_per_family(reading)
-    model = _initial_model(reading, documents, labels, training, random)
-    clean, toxic = (documents[labels[documents] == label] for label in (0, 1))
-    if not len(toxic):
-        model.weights["output_bias"][:] = -30
-        return model
-    rates = dict.fromkeys(model.weights, training.rate) | dict.fromkeys(model.known, training.embedding_rate)
-    optimizer, rows, quarter = Adam(model.weights, rates), model.rows_of(reading.units), training.batch_documents // 4
-    steps = max(int(training.epochs * len(documents) / training.batch_documents), training.min_steps)
-    for step in range(steps):
-        batch = np.append(random.choice(toxic, quarter), random.choice(clean, 3 * quarter if len(clean) else 0))
-        forgotten = random.random(rows["words"].shape) < training.word_dropout
-        thinned = rows | {"words": np.where(forgotten, -1, rows["words"])}
-        gradients = _gradients(model, reading, thinned, batch, labels[batch], training.label_noise)
-        optimizer.step(gradients, pace=min(1.0, 2 - 2 * step / steps))
-    return model
+@dataclass(frozen=True)
+class _Examples:
+    """Documents' ``labels``, their ``counts`` of windows, and those as table rows by (window, step, slot)."""
+
+    labels: np.ndarray
+    counts: np.ndarray
+    windows: np.ndarray
+
+    @classmethod
+    def found_in(cls, sample: DataFrame, model: ToxicityModel, rate: _Rating, most: int) -> _Examples:
+        """The ``most`` windows of each document that rate highest. All others stay in the tasks."""
+        top = blockwise(partial(_top_windows, model=model, rate=rate, most=most), "binary")("text").alias("windows")
+        found = sample.select("doc_id", "label", top).toArrow().sort_by("doc_id")
+        packed = Texts.of(found["windows"].combine_chunks())
+        windows = packed.data.view(np.int32).reshape(-1, WINDOW_WORDS, _SLOTS)
+        return cls(found["label"].to_numpy(), np.diff(packed.bounds) // windows[0].nbytes, windows)
+
+    def batch(self, training: Training, random: np.random.Generator) -> _Examples:
+        """Some documents at random, of which a quarter are toxic."""
+        (clean, toxic), quarter = (np.flatnonzero(self.labels == n) for n in (0, 1)), training.batch_documents // 4
+        drawn = np.append(random.choice(toxic, quarter), random.choice(clean, 3 * quarter if len(clean) else 0))
+        windows = self.windows[ranges(offsets(self.counts)[drawn], self.counts[drawn])]
+        return _Examples(self.labels[drawn], self.counts[drawn], windows)
+
+
+def _top_windows(column: pa.Array, model: ToxicityModel, rate: _Rating, most: int) -> pa.Array:
+    reading = _Reading(column)
+    rows = model.rows_of(reading.units)
+    best = _highest(reading.rated(model.embedded(rows), rate), reading.window_counts, most)
+    slots = np.pad(np.hstack(list(rows.values())), ((0, 1), (0, 0)), constant_values=_PADDING)
+    windows = slots.take(reading.windows(best).T.ravel(), axis=0)
+    bounds = offsets(np.minimum(reading.window_counts, most)) * WINDOW_WORDS * slots[0].nbytes
+    return Texts(windows.ravel().view(np.uint8), bounds).to_arrow()
+
+
+def _highest(ratings: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
+    """Where the ``most`` highest ratings are, in each of the runs that ``counts`` cut them into."""
+    return np.lexsort((-ratings, np.repeat(np.arange(len(counts)), counts)))[ranges(0, counts) < most]
+
+
+def _evidence(inputs: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Rates windows while the network is still random: by how far out the embeddings of their words start."""
+    return (inputs**2).sum(axis=(0, 2), where=present[..., None])
+
+
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """The documents with words. Of those with the same label and the same two least shingles, the first."""
+
+    def families(column: pa.Array) -> pa.Array:
+        hashes, _, bounds = shingle_counts(_as_read(column).to_arrow().view(pa.string()), 3)
+        return pa.array([hashes[start:end][:2].tobytes() for start, end in pairwise(bounds)], pa.binary())
+
+    first = F.min_by(F.struct("doc_id", "text"), "doc_id").alias("first")
+    named = sample.select("*", F.explode(F.array(blockwise(families, "binary")("text"))).alias("family"))
+    spread = named.where("length(family) > 0").repartition(task_count(sample.sparkSession), "family")
+    return spread.groupBy("label", "family").agg(first).select("label", "first.*")
+
+
+def _common_units(sample: DataFrame, training: Training) -> pa.Table:
+    """The ``unit`` hashes that get a row in a ``table``, with their ``uses`` and ``toxic_uses`` in the sample."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_ranges(batch["text"]):
+                yield from _unit_counts(_Reading(batch["text"][rows]), batch["label"][rows].to_numpy())
+
+    counts = sample.mapInArrow(count, "table tinyint, unit bigint, holders bigint, uses double, toxic_uses double")
+    totals = counts.groupBy("table", "unit").agg(*(F.sum(name).alias(name) for name in counts.columns[2:]))
+    common = totals.where(F.col("holders") >= training.min_documents).orderBy(F.desc("holders"), "table", "unit")
+    return materialize(common.limit(training.max_units).drop("holders")).toArrow().sort_by("unit")
 
 
-def _one_per_family(reading: _Reading) -> np.ndarray:
-    """The texts with words, less those whose least shingle an earlier one has: near copies count once."""
-    worded = np.flatnonzero(reading.words.counts)
-    texts = (reading.units["words"][reading.words_of(text), 0] for text in worded)
-    least = np.array([window_hashes(words, min(len(words), 3)).min() for words in texts], np.uint64)
-    return worded[np.unique(least, return_index=True)[1]]
+def _unit_counts(reading: _Reading, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    documents, words, counts = counted_pairs(reading.words.owners, reading.numbers)
+    documents, words = (np.repeat(column, np.minimum(counts, _USES_PER_DOCUMENT)) for column in (documents, words))
+    for table, hashes in enumerate(reading.units.values()):
+        units, distinct = numbered(hashes.ravel().view(np.int64))
+        units = units.reshape(hashes.shape)[words]
+        holders, units, uses = counted_pairs(np.repeat(documents, units.shape[1]), units.ravel())
+        uses = np.minimum(uses, _USES_PER_DOCUMENT)
+        sums = [np.bincount(units, weights) for weights in (None, uses, uses * labels[holders])]
+        columns = [np.full(len(distinct), table, np.int8), distinct, *sums]
+        yield pa.record_batch(columns, ["table", "unit", "holders", "uses", "toxic_uses"])
 
 
-def _initial_model(
-    reading: _Reading, documents: np.ndarray, labels: np.ndarray, training: Training, random: np.random.Generator
-) -> ToxicityModel:
+def _initial_model(units: pa.Table, usual: float, training: Training, random: np.random.Generator) -> ToxicityModel:
     """Random weights, except that a unit's embedding starts as far out as the labels surely tie it to toxicity.
 
     Without that start, a few hundred labels do not tell which of a document's words they are about.
     """
     known, size = {}, training.embedding_size
-    weights = recurrent.initial_weights(len(reading.units) * size, training.hidden_size, random)
-    usual = labels[documents].sum() / max(len(documents), 1)
+    weights = recurrent.initial_weights(len(_TABLES) * size, training.hidden_size, random)
     at_twice_the_odds = 2 * usual / (1 + usual)
-    for table, hashes in reading.units.items():
-        numbered = pa.array(hashes.ravel()).dictionary_encode()
-        units = numbered.indices.to_numpy().reshape(hashes.shape)
-        holders, uses, toxic_uses = np.zeros((3, len(numbered.dictionary)))
-        for document in documents:
-            present, counts = np.unique(units[reading.words_of(document)], return_counts=True)
-            counts = np.minimum(counts, _USES_PER_DOCUMENT)
-            holders[present] += 1
-            uses[present] += counts
-            toxic_uses[present] += counts * labels[document]
-        common = np.flatnonzero(holders >= training.min_documents)
-        known[table] = numbered.dictionary.take(common)
-        evidence = _least_share(toxic_uses[common], uses[common]) - at_twice_the_odds
-        weights[table] = 0.01 * random.standard_normal((len(common) + 1, size), np.float32)
+    for number, table in enumerate(_TABLES):
+        own = units.filter(pc.equal(units["table"], number))
+        known[table] = pa.array(own["unit"].to_numpy().view(np.uint64))
+        evidence = _least_share(own["toxic_uses"].to_numpy(), own["uses"].to_numpy()) - at_twice_the_odds
+        weights[table] = 0.01 * random.standard_normal((len(own) + 1, size), np.float32)
         weights[table][:-1] += 3 * np.maximum(evidence, 0)[:, None]
     return ToxicityModel(known, weights)
 
@@ -226,23 +316,22 @@ def _least_share(hits: np.ndarray, trials: np.ndarray, z: float = 3.0) -> np.nda
 
 
 def _gradients(
-    model: ToxicityModel, reading: _Reading, rows: Units, documents: np.ndarray, labels: np.ndarray, label_noise: float
+    model: ToxicityModel, batch: _Examples, training: Training, random: np.random.Generator
 ) -> recurrent.Weights:
     """The gradient of the documents' mean loss, which passes through the top window of each."""
-    counts = reading.window_counts[documents]
-    words = reading.windows(ranges(reading.window_bounds[documents], counts))
-    used = np.bincount(words[words >= 0]) > 0
-    words = np.where(words >= 0, np.cumsum(used)[words] - 1, -1)
-    rows = {table: slots[np.flatnonzero(used)] for table, slots in rows.items()}
+    present = batch.windows[..., 0] != _PADDING
+    words = np.where(present, present.cumsum().reshape(present.shape) - 1, -1).T
+    rows = dict(zip(_TABLES, np.hsplit(batch.windows[present], [1])))
+    forgotten = random.random(len(model.weights["words"])) < training.word_dropout
+    rows["words"] = np.where(forgotten[rows["words"]], _UNKNOWN, rows["words"])
     inputs = model.embedded(rows)
-    logits = recurrent.Pass(model.weights, inputs.take(words, axis=0), words >= 0).logits
-    words = words[:, np.lexsort((-logits, np.repeat(np.arange(len(documents)), counts)))[offsets(counts)[:-1]]]
+    words = words[:, _highest(model.logits(inputs.take(words, axis=0), words >= 0), batch.counts, 1)]
 
     top = recurrent.Pass(model.weights, inputs.take(words, axis=0), words >= 0, learning=True)
-    scores = sigmoid(top.logits)
-    labelled_toxic = label_noise + (1 - label_noise) * scores
-    slopes = np.where(labels == 1, (label_noise - 1) * scores * (1 - scores) / labelled_toxic, scores)
-    gradients, of_steps = top.gradients(slopes / len(documents))
+    scores, noise = sigmoid(top.logits), training.label_noise
+    labelled_toxic = noise + (1 - noise) * scores
+    slopes = np.where(batch.labels == 1, (noise - 1) * scores * (1 - scores) / labelled_toxic, scores)
+    gradients, of_steps = top.gradients(slopes / len(batch.labels))
 
     of_inputs = np.zeros_like(inputs)
     np.add.at(of_inputs, words, of_steps)

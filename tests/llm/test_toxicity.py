@@ -1,13 +1,16 @@
 """The network's gradients are right, and it finds insults, made up for these tests, anywhere in a text."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelkin.llm import recurrent
-from reelkin.llm.toxicity import drop_toxic, fit_network, score_toxicity, train_toxicity_model
+from reelkin.llm.corpus import labelled_sample
+from reelkin.llm.text_arrays import span_hashes
+from reelkin.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.made_up import INSULTS, corpus, edited, prose, with_odd_ids
 
 
@@ -69,7 +72,77 @@ def test_odd_rows_are_scored_and_filtered_with_their_columns_intact(spark, model
     assert kept.count() == 13
 
 
+def trained(spark, texts, labels, training=Training()):
+    table = spark.createDataFrame(list(enumerate(labels)), "doc_id bigint, toxic int")
+    return train_toxicity_model(corpus(spark, texts), table, training)
+
+
 @pytest.mark.parametrize("texts, labels", [([], []), (["kalo", None], [0, 1])])
-def test_without_toxic_examples_nothing_is_toxic(texts, labels):
-    blank = fit_network(pa.array(texts, pa.string()), np.array(labels, int))
+def test_without_toxic_examples_nothing_is_toxic(spark, texts, labels):
+    with pytest.warns(UserWarning, match="all texts will pass"):
+        blank = trained(spark, texts, labels)
     assert blank.scores(pa.array(INSULTS)).to_numpy().max() < 0.01
+
+
+def long_texts(seed, count, words):
+    """Every fifth has one passage with insults, in its last quarter."""
+    chance, labels, texts = random.Random(seed), [int(number % 5 == 0) for number in range(count)], []
+    for toxic in labels:
+        text, place = prose(chance, words), chance.randrange(words * 3 // 4, words)
+        texts.append(" ".join(text[:place] + edited(chance, prose(chance, 20), 6 * toxic, INSULTS) + text[place:]))
+    return texts, labels
+
+
+def test_long_texts_alone_teach_the_model_and_stay_in_the_tasks(spark, monkeypatch):
+    fetched, frame_type = [], type(spark.range(0))
+    fetch = frame_type.toArrow
+    monkeypatch.setattr(frame_type, "toArrow", lambda frame: fetched.append(fetch(frame)) or fetched[-1])
+    texts, labels = long_texts(0, 100, 15_000)
+    model = trained(spark, texts, labels)
+    assert 0 < max(table.nbytes for table in fetched) < sum(map(len, texts)) / 10
+    for unseen, truth in (long_texts(1, 30, 5000), labelled_texts(2, 100)):
+        assert np.mean((model.scores(pa.array(unseen)).to_numpy() >= 0.7) == truth) > 0.95
+
+
+def test_the_bound_on_the_sample_counts_only_labels_of_the_given_documents(spark):
+    docs = corpus(spark, ["kalo"] * 2000)
+    labels = spark.range(1_000_000).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    assert labelled_sample(docs, labels, "toxic", 4000).count() == 2000
+    assert labelled_sample(docs, labels, "toxic", 500).count() == 500
+
+
+def plain_inputs(model, word):
+    def row(table, piece, slot=0):
+        hashed = span_hashes(np.frombuffer(piece, np.uint8), np.array([0]), np.array([len(piece)])) + np.uint64(slot)
+        return model.weights[table][model.known[table].index(hashed[0]).as_py()]
+
+    grams = [word[:4], word[:5], word[:6], word[:7], word[-4:], word[-6:]]
+    return np.append(row("words", word), np.max([row("characters", gram, n) for n, gram in enumerate(grams)], axis=0))
+
+
+def plain_states(weights, direction, inputs):
+    state = np.zeros(weights["from_state"].shape[-1])
+    for step in inputs:
+        driven = np.split(weights["from_input"][direction] @ step + weights["gate_bias"][direction, :, 0], 3)
+        recalled = np.split(weights["from_state"][direction] @ state, 3)
+        reset, update = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+        yield state
+
+
+def plain_logit(weights, window):
+    padded = window + [np.zeros_like(window[0])] * (128 - len(window))
+    forwards, backwards = list(plain_states(weights, 0, padded)), list(plain_states(weights, 1, padded[::-1]))
+    states = np.hstack([forwards, backwards[::-1]])[: len(window)]
+    attention = np.exp(np.tanh(states @ weights["attention"].T) @ weights["context"])
+    return attention @ states @ weights["output"] / attention.sum() + weights["output_bias"][0]
+
+
+@pytest.mark.parametrize("length, insults", [(1, 0), (128, 1), (129, 0), (224, 2), (700, 3)])
+def test_a_score_is_that_of_the_worst_window_read_word_by_word(model, length, insults):
+    chance = random.Random(length)
+    text = ", ".join(edited(chance, prose(chance, length), insults, INSULTS)).title()
+    inputs = [plain_inputs(model, word) for word in re.findall(rb"[^, ]+", text.encode().lower())]
+    starts = [*range(0, length - 128, 96), max(length - 128, 0)]
+    worst = max(plain_logit(model.weights, inputs[start : start + 128]) for start in starts)
+    assert model.scores(pa.array([text]))[0].as_py() == pytest.approx(1 / (1 + np.exp(-worst)), rel=1e-3)
