@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from reelkin.llm.corpus import blockwise
 from reelkin.llm.learning import Adam, sigmoid
 from reelkin.llm.text_arrays import Texts, ranges, span_hashes
+from reelkin.scratch import materialize, self_cleaning
 
 MAX_TRAINING_URLS = 20_000
 GRAM_LENGTHS = (3, 4, 5)
 
+_ADDED = ["host", "path", "rule", "score", "verdict"]
 _FEATURE_BITS = 18
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -93,29 +95,60 @@ def train_url_model(
     return UrlModel(weights, float(fit["bias"][0]))
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), block_above: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] | DataFrame = (), block_above: float = 0.5
+) -> DataFrame:
     """Add ``host``, ``path``, the longest fitting ``rule`` if any, the model's ``score`` and the ``verdict``.
 
-    A rule's verdict beats the model's, and of equally long rules the first wins. Null, empty and malformed values
-    of ``url`` are scored as an empty host and path; long ones are scored whole. Every row is returned, repeated
-    ones too, and an empty table gives an empty one.
+    A rule's verdict beats the model's. A short list of rules costs no shuffle, and of equally long ones the first
+    wins. A blocklist of any size goes in as a table with the fields of :class:`UrlRule`, where a block wins a tie.
+
+    Null, empty and malformed values of ``url`` are scored as an empty host and path; long ones are scored whole.
+    Every row is returned, repeated ones too, and an empty table gives an empty one. Columns named like the added
+    ones are replaced, and all others pass through.
     """
-    host, path = F.col("host"), F.col("path")
+    parsed = pages.select(F.struct(pages.drop(*_ADDED)["*"]).alias("page"), "url")
+    parsed = parsed.withColumns(host_and_path(F.col("url")))
+    if isinstance(rules, DataFrame):
+        ruled = parsed.join(_longest_in_table(parsed.select("host", "path"), rules), ["host", "path"], "left")
+    else:
+        ruled = parsed.withColumn("longest", _longest_in_list(rules))
+    # The whole URL goes along only to size the blocks.
+    score = blockwise(lambda _, hosts, paths: model.scores(hosts, paths), "double", 1 << 17)("url", "host", "path")
+    verdict = F.coalesce("longest.verdict", F.when(F.col("score") > block_above, "block").otherwise("allow"))
+    scored = ruled.withColumns({"rule": F.col("longest.name"), "score": score})
+    return scored.withColumn("verdict", verdict).select("page.*", *_ADDED)
+
+
+def _longest_in_list(rules: Sequence[UrlRule]) -> Column:
     fitting = [
         F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
+            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
             F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
-    longest = F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
-    # The whole URL goes along only to size the blocks.
-    score = blockwise(lambda _, hosts, paths: model.scores(hosts, paths), "double", 1 << 17)("url", host, path)
-    modelled = F.when(F.col("score") > block_above, "block").otherwise("allow")
+    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+
+
+@self_cleaning
+def _longest_in_table(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``longest`` rule of each ``host`` and ``path`` that has one.
+
+    A host's suffixes find the lengths of path that have rules, and the path cut to each length finds those. A page
+    thus never meets all rules of its host, which may be millions.
+    """
+    rules = rules.selectExpr("host AS suffix", "coalesce(path, '') AS prefix", "verdict").dropna()
+    lengths = materialize(rules.selectExpr("suffix", "length(prefix) AS length").distinct())
+    deepest = lengths.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
+    suffixes = f"array_distinct(transform(sequence(1, {deepest}), labels -> substring_index(host, '.', -labels)))"
     return (
-        pages.withColumns(host_and_path(F.col("url")))
-        .withColumns({"rule": longest["name"], "score": score})
-        .withColumn("verdict", F.coalesce(longest["verdict"], modelled))
+        places.selectExpr("host", "path", f"explode({suffixes}) AS suffix")
+        .join(lengths, "suffix")
+        .withColumn("prefix", F.expr("left(path, length)"))
+        .join(rules, ["suffix", "prefix"])
+        .groupBy("host", "path")
+        .agg(F.expr("max(struct(length(suffix || prefix), verdict, suffix || prefix AS name)) AS longest"))
     )
 
 

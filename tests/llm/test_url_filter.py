@@ -1,8 +1,13 @@
 """Rules and model judge URLs, all of which are made up for these tests."""
 
+import random
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelkin.llm.text_arrays import span_hashes
 from reelkin.llm.url_filter import UrlRule, judge_urls, starter_labels, train_url_model
 from tests.llm.made_up import with_clashing_columns
 
@@ -45,6 +50,39 @@ def test_the_longest_rule_wins_and_fits_whole_labels_only(spark, model):
     ]
 
 
+def test_a_large_table_of_rules_decides_like_a_list_of_those_that_matter(spark, model):
+    chance = random.Random(0)
+
+    def place():
+        host = ".".join(chance.choices(["a", "b", "ab"], k=chance.randint(1, 4)))
+        return host, "".join(f"/{step}" for step in chance.choices("xy", k=chance.randint(0, 2)))
+
+    rules = [(chance.choice(["allow", "block"]), *place()) for _ in range(30)]
+    rules.sort(key=lambda rule: (rule[0], rule[1] + rule[2]), reverse=True)
+    bulk = spark.range(300_000).selectExpr("'block'", "if(id % 2 = 0, 'a', id || '.test')", "'/page' || id")
+    table = spark.createDataFrame([*rules, (None, "a", "")], "verdict string, host string, path string").union(bulk)
+    urls = [None, *("http://" + "".join(place()) for _ in range(300))]
+    assert judged(spark, model, urls, table) == judged(spark, model, urls, [UrlRule(*rule) for rule in rules])
+    assert judged(spark, model, ["http://www.77.test/page777"], table)[0].rule == "77.test/page77"
+
+
+def plain_score(model, *fields):
+    logit = model.bias
+    for field in fields:
+        words = [f" {word} ".encode() for word in re.findall(r"[^\W_]+", re.sub("[0-9]+", "0", field.lower()))]
+        grams = [word[at : at + n] for word in words for n in (3, 4, 5) for at in range(len(word) - n + 1)]
+        for gram in grams:
+            [hashed] = span_hashes(np.frombuffer(gram, np.uint8), np.array([0]), np.array([len(gram)]))
+            logit += model.weights[int(hashed) * len(model.weights) >> 64] / len(grams) ** 0.5
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_a_score_is_the_weighted_sum_over_all_n_grams(spark, model):
+    urls = ["https://top-bets24.example/Casino_Été/7", "http://a.test", "http://x.test/" + "story/" * 2000 + "porn"]
+    for row in judged(spark, model, urls):
+        assert row.score == pytest.approx(plain_score(model, row.host, row.path), rel=1e-3)
+
+
 def test_odd_and_repeated_urls_with_a_model_that_had_no_labels(spark):
     incomplete = [(None, True), ("http://a.test", None)]
     blank = train_url_model(spark.createDataFrame(incomplete, "url string, blocked boolean"))
