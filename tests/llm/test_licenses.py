@@ -2,6 +2,10 @@
 
 import random
 import re
+from dataclasses import replace
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reelkin.llm.licenses import CONFIDENCE, Signature, scan_licenses, standard_signatures
 from tests.llm.made_up import corpus, with_odd_ids
@@ -43,6 +47,26 @@ def test_no_signature_can_match_without_its_keywords():
         assert set(signature.keywords) <= set(re.findall(r"\w+", signature.pattern)), signature
 
 
+def notices_for(signature):
+    notices = []
+
+    @settings(max_examples=25, derandomize=True, deadline=None)
+    @given(st.from_regex(signature.pattern, fullmatch=True, alphabet=sorted({*signature.pattern.lower(), *"ab01 "})))
+    def note(notice):
+        notices.append(notice)
+
+    note()
+    return [notice for notice in notices if re.fullmatch(r"\w+( \w+)*", notice)]
+
+
+def test_every_signature_finds_notices_that_are_drawn_from_its_pattern(spark):
+    signatures = [replace(signature, label=str(n), pinned=True) for n, signature in enumerate(standard_signatures())]
+    drawn = [(signature.label, notice) for signature in signatures for notice in notices_for(signature)]
+    assert len(dict(drawn)) == len(signatures)
+    rows = scan_licenses(corpus(spark, [notice for _, notice in drawn]), signatures).orderBy("doc_id").collect()
+    assert [notice for (label, notice), row in zip(drawn, rows, strict=True) if label not in row.labels] == []
+
+
 def test_suppression_is_that_of_comparing_all_matches(spark):
     chance, kinds = random.Random(0), list(CONFIDENCE)[:3]
     phrases = [" ".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(25)]

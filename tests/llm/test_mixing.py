@@ -1,9 +1,14 @@
 """Pivotal rounding meets each source's target and favours no kind of document."""
 
+import math
+import struct
+from collections import defaultdict
+
 import pytest
+import xxhash
 
 from reelkin.llm.mixing import cycled_weights, mix_sources, named_weights, plan_mix
-from tests.llm.made_up import with_odd_ids
+from tests.llm.made_up import corpus, with_odd_ids
 
 
 def test_targets_are_met_through_a_deep_tree_whatever_the_partitioning(spark):
@@ -25,6 +30,44 @@ def test_targets_are_met_through_a_deep_tree_whatever_the_partitioning(spark):
     assert by_size.tolist() == pytest.approx([0.475, 0.475], abs=0.03)
 
 
+def spark_hash(layout, *values):
+    state = 42
+    for kind, value in zip(layout, values):
+        state = xxhash.xxh64_intdigest(struct.pack(f"<{kind}", value), state)
+    return (state + 2**63) % 2**64 - 2**63
+
+
+def rounded_up_by_duels(sizes, fraction, fan_in):
+    masses, full = {doc: fraction * size for doc, size in enumerate(sizes)}, set()
+    places, level = {doc: spark_hash("qi", doc, 0) % math.ceil(len(sizes) / fan_in) for doc in masses}, 0
+    while len(places) > 1:
+        nodes = defaultdict(list)
+        for doc in sorted(places, key=lambda doc: (-sizes[doc], doc)):
+            nodes[places.pop(doc)].append(doc)
+        for node, (holder, *challengers) in nodes.items():
+            for challenger in challengers:
+                pot, chance = masses[holder] + masses[challenger], spark_hash("qqii", holder, challenger, 0, level)
+                most, least = min(pot, sizes[holder]), max(pot - sizes[challenger], 0)
+                holds = (chance / 2**64 + 0.5) * (most - least) < masses[holder] - least
+                winner, loser = (holder, challenger) if holds else (challenger, holder)
+                if pot >= sizes[winner]:
+                    full.add(winner)
+                    holder, masses[loser] = loser, pot - sizes[winner]
+                else:
+                    holder, masses[winner] = winner, pot
+            places[holder] = node // fan_in
+        level += 1
+    return full | {doc for doc in places if 2 * masses[doc] >= sizes[doc]}
+
+
+def test_copies_are_those_of_fighting_out_every_duel(spark):
+    sizes = [1 + 7 * doc % 23 for doc in range(300)]
+    docs = corpus(spark, ["w " * size for size in sizes]).selectExpr("*", "'only' AS source")
+    plan = plan_mix(docs, named_weights({"only": 1}), volume=1.375, fan_in=8).orderBy("doc_id").collect()
+    extra = rounded_up_by_duels(sizes, 0.375, 8)
+    assert [row.copies for row in plan] == [1 + (doc in extra) for doc in range(300)]
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, "a b", "x"), (2, "c d", "x"), (3, None, "x"), (4, "", "empty"), (5, "w " * 8, "unwanted")]
     docs = with_odd_ids(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))

@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelkin.llm.boosting import Boosting
-from reelkin.llm.quality import judge_quality, train_quality_model
+from reelkin.llm.quality import judge_quality, statistics, train_quality_model
 from reelkin.sources.tables import read_table
-from tests.llm.made_up import corpus, prose, with_odd_ids
+from tests.llm.made_up import COLLIDING, corpus, prose, with_odd_ids
 
 
 def test_constraints_hold_even_against_the_labels():
@@ -33,6 +34,25 @@ def test_trees_learn_an_interaction():
     assert np.mean((forest.probabilities(features[3000:]) > 0.5) == labels[3000:]) > 0.98
 
 
+def test_flat_scoring_equals_walking_each_tree():
+    def walk(node, row):
+        if forest.left[node] == node:
+            return forest.value[node]
+        return walk(forest.left[node] + (row[forest.feature[node]] > forest.threshold[node]), row)
+
+    features = np.random.default_rng(0).integers(0, 6, (400, 3)).astype(float)
+    forest = Boosting(trees=10).fit(features, features[:, 0] * features[:, 1] > 2 * features[:, 2], [1, 0, -1])
+    rows = np.vstack([features, features + 0.5])
+    logits = np.array([sum(walk(root, row) for root in forest.roots) for row in rows])
+    np.testing.assert_allclose(forest.probabilities(rows), 1 / (1 + np.exp(-logits)))
+
+
+def test_different_words_are_never_taken_for_repeats():
+    texts = [pattern.format(*pair) for pair in COLLIDING for pattern in ("{}\n{}", "a b {} a b {}")]
+    counts, _ = statistics(pa.array(texts))
+    assert not counts["n_dup_lines"].any() and not counts["n_repeat_words"].any()
+
+
 @pytest.fixture(scope="module")
 def model(spark, data_dir):
     labels = read_table(spark, data_dir, "labels")
