@@ -1,8 +1,9 @@
-"""Nearest neighbours by cosine from randomly rotated one-bit codes (RaBitQ; Gao and Long, SIGMOD 2024).
+"""Nearest neighbours by cosine, from inverted cells of one-bit codes.
 
-A vector is stored as the signs of its rotated offset from the centre, and two scalars. These give an unbiased
-estimate of its cosine with any query and a bound on the error. Only the vectors whose upper bound reaches the
-k-th best lower bound are scored exactly.
+1. A query probes its closest cells. How many is measured, on some queries whose true neighbours are looked up.
+2. Near cells form shards of bounded size. Each shard's codes are shuffled once, without their vectors, and the
+   queries that probe it stream past them.
+3. Vectors are fetched only for the best estimates, and then for those whose error bound reaches the k-th of these.
 """
 
 from __future__ import annotations
@@ -10,174 +11,279 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.llm.bit_codes import Codes, Quantizer, unit
 from reelkin.llm.corpus import identified
-from reelkin.llm.text_arrays import Texts
-from reelkin.operators.skew import top_k
-from reelkin.scratch import materialize
+from reelkin.llm.text_arrays import Texts, changes, offsets, ranges
+from reelkin.operators.skew import for_lookup, top_k
+from reelkin.scratch import materialize, self_cleaning
+from reelkin.session import task_count
 
-# The components of the vectors in one block of the index or of the queries.
-BLOCK_CELLS = 1 << 19
+# The cells are fitted to a sample of at most so many vector components, chosen by hash of id.
+TRAINING_COMPONENTS = 1 << 22
 
-_INDEX = "vec_id bigint, vector array<double>, code binary, scale float, slack float"
-_MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_CELLS_AT_ONCE = 1 << 20
+_CODES = "vec_id bigint, cell int, bits binary, scale double, slack double, shift double"
+_VALUES_AT_ONCE = 1 << 21
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
-class Quantizer:
-    """The ``centre`` of the unit vectors, and a ``rotation`` into as many dimensions as a code has bits."""
+class Probing:
+    """How much of the index a query looks at.
 
-    centre: np.ndarray
-    rotation: np.ndarray
-
-    @classmethod
-    def around(cls, centre: np.ndarray, min_bits: int, seed: int) -> Quantizer:
-        bits = 64 * math.ceil(max(len(centre), min_bits) / 64)
-        basis, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(centre))))
-        return cls(centre, basis.T)
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Packed sign bits, the ``scale`` that unbiases their inner products, and the ``slack`` of those."""
-        rotated = (_unit(vectors) - self.centre) @ self.rotation
-        bits, squares, absolutes = rotated.shape[1], (rotated**2).sum(axis=1), np.abs(rotated).sum(axis=1)
-        scale = np.divide(squares, absolutes, out=np.zeros_like(squares), where=absolutes > 0)
-        slack = np.sqrt(np.maximum(bits * scale**2 - squares, 0) / (bits - 1))
-        return np.packbits(rotated > 0, axis=1), scale.astype(np.float32), slack.astype(np.float32)
+    It probes as many cells as hold a share ``recall`` of the true neighbours of ``trial_queries`` of the queries,
+    and enough for ``min_codes`` on average, below which there is nothing to save. Error bounds are ``confidence``
+    standard errors wide, and a task holds about ``shard_bytes`` of codes at most.
+    """
 
-    def estimates(self, queries: np.ndarray, signs: np.ndarray, scale: np.ndarray) -> np.ndarray:
-        """The estimated cosine of each query with each code. Its standard error is at most the code's slack."""
-        queries = _unit(queries)
-        towards_centre = (queries @ self.centre).astype(np.float32)
-        return (queries @ self.rotation).astype(np.float32) @ signs.T * scale + towards_centre[:, None]
+    recall: float = 0.97
+    trial_queries: int = 200
+    min_codes: int = 4096
+    confidence: float = 2.5
+    shard_bytes: int = 1 << 25
 
 
 @dataclass(frozen=True)
 class BitIndex:
-    """A stored table with every usable vector and its code."""
+    """Stored tables of the distinct ``vectors``, their ``codes``, and each id with that of its first ``copies``."""
 
-    rows: DataFrame
+    vectors: DataFrame
+    codes: DataFrame
+    copies: DataFrame
     quantizer: Quantizer
+    cell_sizes: np.ndarray
 
 
-def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> BitIndex:
+def build_index(
+    vectors: DataFrame, min_bits: int = 512, seed: int = 0, training_components: int = TRAINING_COMPONENTS
+) -> BitIndex:
     """Index the ``embedding`` of every ``vec_id``. A code has a bit per dimension, and ``min_bits`` at least.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, take no part. Shorter vectors
-    count as ending in zeros. Null and repeated ids are resolved by :func:`identified`; other columns are ignored.
+    count as ending in zeros, and equal ones share a code. Null and repeated ids are resolved by :func:`identified`;
+    other columns are ignored, whatever their names.
     """
     usable = _usable(vectors)
-    count, dimensions = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(dimensions)
-        for block in _blocks(batches, dimensions):
-            total += _unit(_matrix(block["vector"], dimensions)).sum(axis=0)
-        yield pa.record_batch({"axis": np.arange(dimensions), "total": total})
+    distinct = materialize(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.expr("count(*) AS n")))
+    repeated = distinct.where("n > 1").selectExpr("vector", "vec_id AS first_id")
+    copies = materialize(usable.join(repeated, "vector"), "first_id", "vec_id")
+    distinct = distinct.select("vec_id", "vector")
+    count, dimensions = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
 
-    sums = dict(usable.mapInArrow(partial_sums, "axis bigint, total double").groupBy("axis").sum("total").collect())
-    centre = np.array([sums.get(axis, 0.0) for axis in range(dimensions)]) / max(count, 1)
-    quantizer = Quantizer.around(centre.round(6), min_bits, seed)
+    _, sample = _sampled(distinct, max(training_components // dimensions, 1), dimensions)
+    cells = min(4 * math.isqrt(count), len(sample) // 8) + 1
+    quantizer = Quantizer.fit(sample if count else np.ones((1, 1)), cells, min_bits, seed)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, quantizer.rotation.shape[1]):
-            codes, scale, slack = quantizer.encode(_matrix(block["vector"], dimensions))
-            code = Texts(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]).to_arrow()
-            yield pa.record_batch([*block.columns, code, scale, slack], ["vec_id", "vector", "code", "scale", "slack"])
+        for block in _blocks(batches, 4 * quantizer.rotation.shape[1]):
+            cell, (bits, *scalars) = quantizer.encode(_directions(block["vector"], dimensions))
+            bits = Texts(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1]).to_arrow()
+            columns = [block["vec_id"], cell.astype(np.int32), bits, *scalars]
+            yield pa.record_batch(columns, ["vec_id", "cell", *Codes._fields])
 
-    return BitIndex(materialize(usable.mapInArrow(encode, _INDEX)), quantizer)
+    codes = materialize(distinct.mapInArrow(encode, _CODES))
+    sizes = dict(codes.groupBy("cell").count().collect())
+    sizes = np.array([sizes.get(cell, 0) for cell in range(len(quantizer.centres))])
+    return BitIndex(distinct, codes, copies, quantizer, sizes)
 
 
-def nearest_neighbours(
-    index: BitIndex, queries: DataFrame, k: int = 5, confidence: float = 1.9, block_cells: int = BLOCK_CELLS
-) -> DataFrame:
+def nearest_neighbours(index: BitIndex, queries: DataFrame, k: int = 5, probing: Probing = Probing()) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of each query's ``k`` nearest vectors found.
 
-    A query is never its own neighbour, and ties go to the smaller id. The error bound is ``confidence`` standard
-    errors wide. Blocks of queries meet blocks of the index, both of bounded size and chosen by id, so many equal
-    vectors weigh on no task. Queries are read like indexed vectors; with none, or an empty index, nothing is found.
+    A query is never its own neighbour, gets all others if there are fewer than ``k``, and ties go to the smaller
+    id. Queries are read like indexed vectors; with none, or an empty index, nothing is found.
     """
-    queries = materialize(_usable(queries))
-    block_rows = max(block_cells // len(index.quantizer.centre), 1)
-    index_blocks, query_blocks = (max(math.ceil(side.count() / block_rows), 1) for side in (index.rows, queries))
-
-    def tiled(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        return side.selectExpr(
-            "*",
-            f"pmod(xxhash64(vec_id), {own_blocks}) AS {own}",
-            f"explode(sequence(0L, {other_blocks - 1}L)) AS {other}",
-        ).groupBy("index_block", "query_block")
-
-    quantizer = index.quantizer
-
-    def search(codes: pa.Table, asked: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_tile(codes, asked, quantizer, k, confidence), _MATCHES)
-
-    matches = (
-        tiled(index.rows, "index_block", index_blocks, "query_block", query_blocks)
-        .cogroup(tiled(queries, "query_block", query_blocks, "index_block", index_blocks))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    )
-    return top_k(matches, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    return _searched(_usable(queries), index, k, probing)
+
+
+def probes_needed(index: BitIndex, queries: DataFrame, k: int = 5, probing: Probing = Probing()) -> int:
+    """How many cells a search for these queries would probe. Vectors that form no clusters need a large share."""
+    return _probes(index, _usable(queries), k, probing)
+
+
+@self_cleaning
+def _searched(queries: DataFrame, index: BitIndex, k: int, probing: Probing) -> DataFrame:
+    """One more than ``k`` is sought throughout, since the query may be among them."""
+    queries = materialize(queries)
+    found = materialize(_estimated(index, queries, k + 1, _probes(index, queries, k, probing), probing))
+    leading = top_k(found, ["query_id"], [F.desc("estimate"), "vec_id"], 3 * k + 1)
+    leading = materialize(_scored(leading, index, queries))
+    bars = top_k(leading, ["query_id"], [F.desc("score")], k + 1).where(F.col("rank") == k + 1)
+    rivals = found.join(materialize(bars, "query_id", "score"), "query_id").where("at_most >= score")
+    rivals = materialize(rivals).join(leading, ["query_id", "vec_id"], "left_anti")
+
+    copies = for_lookup(top_k(index.copies, ["first_id"], ["vec_id"], k + 1).drop("rank"))
+    scored = leading.union(_scored(rivals, index, queries)).withColumnRenamed("vec_id", "first_id")
+    scored = scored.join(copies, "first_id", "left").withColumn("vec_id", F.coalesce("vec_id", "first_id"))
+    nearest = top_k(scored.where("vec_id <> query_id"), ["query_id"], [F.desc("score"), "vec_id"], k)
+    return nearest.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    kind = "float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double"
     finite = "forall(vector, x -> coalesce(abs(x) < double('infinity'), false))"
-    rows = identified(vectors.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>) AS vector"), "vec_id")
+    rows = identified(vectors.selectExpr("bigint(vec_id)", f"CAST(embedding AS array<{kind}>) AS vector"), "vec_id")
     return rows.where(f"{finite} AND exists(vector, x -> x <> 0)")
 
 
+def _sampled(rows: DataFrame, most: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and directions of at most so many rows, chosen by hash of id."""
+    chosen = F.broadcast(rows.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(most))
+    sample = rows.join(chosen, "vec_id").toArrow().sort_by("vec_id")
+    return sample["vec_id"].to_numpy(), _directions(sample["vector"].combine_chunks(), dimensions)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    rows = max(_CELLS_AT_ONCE // width, 1)
+    rows = max(_VALUES_AT_ONCE // width, 1)
     return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Lists as rows of ``dimensions`` at least, each scaled by a power of two so that squaring cannot overflow."""
     lengths = vectors.value_lengths().to_numpy()
-    rows = np.zeros((len(vectors), max(dimensions, lengths.max())))
+    rows = np.zeros((len(vectors), lengths.max(initial=dimensions)))
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
+def _directions(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    return unit(_matrix(vectors, dimensions))[:, :dimensions]
+
+
+def _probes(index: BitIndex, queries: DataFrame, k: int, probing: Probing) -> int:
+    """One scan of the vectors gives the trial queries' true neighbours, and with them how far off their cells are."""
+    cells, dimensions = index.quantizer.centres.shape
+    least = math.ceil(probing.min_codes * cells / max(index.cell_sizes.sum(), 1))
+    if least >= cells:
+        return cells
+    ids, trials = _sampled(queries, probing.trial_queries, dimensions)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _Shortlists(len(trials), k)
+        for block in _blocks(batches, len(trials) + dimensions):
+            own = block["vec_id"].to_numpy()
+            scores = np.where(ids[:, None] == own, -2, trials @ _directions(block["vector"], dimensions).T)
+            best.add(np.arange(len(trials)), own, scores, np.zeros_like(scores))
+        yield pa.record_batch(best.pruned()[:3], ["trial", "vec_id", "score"])
+
+    scored = index.vectors.mapInArrow(score, "trial bigint, vec_id bigint, score double")
+    nearest = materialize(top_k(scored, ["trial"], [F.desc("score"), "vec_id"], k))
+    nearest = index.codes.join(nearest, "vec_id").select("trial", "cell").toArrow()
+    turns = np.argsort(np.argsort(-index.quantizer.closeness(trials), axis=1), axis=1) + 1
+    needed = turns[nearest["trial"].to_numpy(), nearest["cell"].to_numpy()]
+    return max(math.ceil(np.quantile(needed, probing.recall)) if len(needed) else 1, least)
+
+
+def _estimated(index: BitIndex, queries: DataFrame, wanted: int, probes: int, probing: Probing) -> DataFrame:
+    """Per shard that a query probes, the codes that could be among its ``wanted`` best there."""
+    quantizer, sizes, starts = index.quantizer, index.cell_sizes, offsets(index.cell_sizes)
+    dimensions, bits = quantizer.rotation.shape
+    shards = max(math.ceil(starts[-1] * bits / 8 / probing.shard_bytes), task_count(queries.sparkSession))
+    shard_codes = int(starts[-1]) // shards + 1
+    first_cells = np.searchsorted(starts[1:], shard_codes * np.arange(shards), "right")
+    end_cells = np.searchsorted(starts[:-1], shard_codes * np.arange(1, shards + 1))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, len(sizes) + shards * dimensions):
+            closeness = np.where(sizes > 0, quantizer.closeness(_directions(block["vector"], dimensions)), -2)
+            last = -min(max(probes, wanted), len(sizes))
+            floors = np.partition(closeness, last, axis=1)[:, last] - _ROUNDING
+            probed_before = np.pad((closeness >= floors[:, None]).cumsum(axis=1), ((0, 0), (1, 0)))
+            query, shard = np.nonzero(probed_before[:, end_cells] > probed_before[:, first_cells])
+            yield block.take(query).append_column("floor", floors[query]).append_column("shard", shard.astype(np.int32))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in groupby(_pieces(batches), lambda piece: piece["shard"][0]):
+            yield from _scan_shard(pieces, quantizer, wanted, probing.confidence)
+
+    # A cell's codes are spread over its stretch of all codes, so an oversized cell fills several shards.
+    stretches = queries.sparkSession.createDataFrame(
+        pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "start": starts[:-1], "size": sizes})
+    )
+    shard = f"int((start + pmod(xxhash64(vec_id), size)) DIV {shard_codes}) AS shard"
+    codes = index.codes.join(F.broadcast(stretches), "cell").selectExpr("* EXCEPT (start, size)", shard)
+    visits = queries.mapInArrow(route, f"{queries.schema.toDDL()}, floor double, shard int")
+    both = codes.unionByName(visits, allowMissingColumns=True).repartitionById(shards, "shard")
+    in_order = both.sortWithinPartitions("shard", F.asc_nulls_last("cell"))
+    return in_order.mapInArrow(scan, "query_id bigint, vec_id bigint, estimate double, at_most double")
+
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever the shard changes, or codes give way to queries."""
+    for batch in batches:
+        cuts = changes(batch["shard"].to_numpy(), batch["cell"].is_null().to_numpy(zero_copy_only=False))
+        yield from (batch[start:end] for start, end in pairwise([*np.flatnonzero(cuts), len(batch)]))
 
-def _search_tile(
-    codes: pa.Table, asked: pa.Table, quantizer: Quantizer, k: int, confidence: float
+
+def _scan_shard(
+    pieces: Iterator[pa.RecordBatch], quantizer: Quantizer, wanted: int, confidence: float
 ) -> Iterator[pa.RecordBatch]:
-    """The best ``k`` of one index block for each query of one query block."""
-    if not codes.num_rows:
+    """Hold a shard's codes, which come first and by cell, and pass any number of queries over them."""
+    held = []
+    while (piece := next(pieces, None)) is not None and not piece["cell"].null_count:
+        held.append(piece)
+    if piece is None or not held:
         return
-    dimensions = len(quantizer.centre)
-    ids, vectors = codes["vec_id"].to_numpy(), _matrix(codes["vector"].combine_chunks(), dimensions)
-    bits = np.unpackbits(Texts.of(codes["code"].combine_chunks()).data).reshape(len(ids), -1)
-    signs, scale = 2 * bits.astype(np.float32) - 1, codes["scale"].to_numpy()
-    error = confidence * codes["slack"].to_numpy() + 8 * np.finfo(np.float32).eps
-    for block in _blocks(asked.to_batches(), len(ids)):
-        query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["vector"], dimensions)
-        others = query_ids[:, None] != ids
-        estimates = np.where(others, quantizer.estimates(queries[:, :dimensions], signs, scale), -np.inf)
-        place = max(len(ids) - k, 0)
-        bar = np.partition(estimates - error, place, axis=1)[:, place, None]
-        query, candidate = np.nonzero(others & (estimates + error >= bar))
-        scores = _cosines(queries, query, vectors, candidate)
-        order = np.lexsort((ids[candidate], -scores, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        yield pa.record_batch([query_ids[query[best]], ids[candidate[best]], scores[best]], schema=_MATCHES)
-
-
-def _cosines(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-    """Exact cosines of the given pairs. They are summed row by row, so that equal vectors get equal scores."""
-    dimensions = vectors.shape[1]
-    products, step = np.empty(len(query)), max(_CELLS_AT_ONCE // dimensions, 1)
-    for start in range(0, len(query), step):
-        pairs = slice(start, start + step)
-        products[pairs] = (queries[query[pairs], :dimensions] * vectors[candidate[pairs]]).sum(axis=1)
-    return products / (np.linalg.norm(queries, axis=1)[query] * np.linalg.norm(vectors, axis=1)[candidate])
+    held = pa.concat_batches(held)
+    ids, cells = held["vec_id"].to_numpy(), held["cell"].to_numpy()
+    codes = [Texts.of(held["bits"]).data.reshape(len(ids), -1), *(held[name].to_numpy() for name in Codes._fields[1:])]
+    run_codes = math.isqrt(_VALUES_AT_ONCE) // 2
+    starts = np.flatnonzero(changes(cells, np.arange(len(ids)) // run_codes))
+    for block in _blocks(chain([piece], pieces), max(len(starts), run_codes)):
+        queries, best = _directions(block["vector"], len(quantizer.rotation)), _Shortlists(len(block), wanted)
+        probed = quantizer.closeness(queries, cells[starts]).T >= block["floor"].to_numpy()
+        for (start, end), probers in zip(pairwise([*starts, len(ids)]), map(np.flatnonzero, probed)):
+            if len(probers):
+                run = Codes(*(column[start:end] for column in codes))
+                estimates, errors = quantizer.estimates(queries[probers], cells[start], run)
+                best.add(probers, ids[start:end], estimates, confidence * errors + _ROUNDING)
+        query, found, estimates, errors = best.pruned()
+        columns = [block["vec_id"].take(query), found, estimates, estimates + errors]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "estimate", "at_most"])
+
+
+class _Shortlists:
+    """Per query, the candidates whose upper bound reaches the ``wanted``-th best lower bound so far."""
+
+    def __init__(self, queries: int, wanted: int) -> None:
+        self._bars, self._wanted, self._room = np.full(queries, -np.inf), wanted, 16 * wanted * queries
+        self._held = [[np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0)]]
+
+    def add(self, queries: np.ndarray, ids: np.ndarray, estimates: np.ndarray, errors: np.ndarray) -> None:
+        hopeful = np.nonzero(estimates + errors >= self._bars[queries, None])
+        self._held.append([queries[hopeful[0]], ids[hopeful[1]], estimates[hopeful], errors[hopeful]])
+        self._room -= len(hopeful[0])
+        if self._room < 0:
+            self._room = len(self.pruned()[0]) + 16 * self._wanted * len(self._bars)
+
+    def pruned(self) -> list[np.ndarray]:
+        """The query, id, estimate and error of each candidate."""
+        queries, _, estimates, errors = columns = [np.concatenate(column) for column in zip(*self._held)]
+        order = np.lexsort((errors - estimates, queries))
+        setting = order[ranges(1, np.bincount(queries)) == self._wanted]
+        self._bars[queries[setting]] = estimates[setting] - errors[setting]
+        hopeful = estimates + errors >= self._bars[queries]
+        self._held = [[column[hopeful] for column in columns]]
+        return self._held[0]
+
+
+def _scored(pairs: DataFrame, index: BitIndex, queries: DataFrame) -> DataFrame:
+    """The exact cosine of each pair. It is summed row by row, so that equal vectors get equal scores."""
+    dimensions = len(index.quantizer.rotation)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, dimensions):
+            asked, vectors = _matrix(block["asked"], dimensions), _matrix(block["vector"], dimensions)
+            norms = np.linalg.norm(asked, axis=1) * np.linalg.norm(vectors, axis=1)
+            cosines = (asked[:, :dimensions] * vectors).sum(axis=1) / norms
+            yield block.select(["query_id", "vec_id"]).append_column("score", cosines)
+
+    fetched = pairs.select("query_id", "vec_id").hint("shuffle_hash").join(index.vectors, "vec_id")
+    both = fetched.join(queries.toDF("query_id", "asked").hint("shuffle_hash"), "query_id")
+    return both.mapInArrow(score, "query_id bigint, vec_id bigint, score double")

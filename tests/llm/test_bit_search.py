@@ -2,10 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from reelkin.llm.bit_search import Quantizer, build_index, nearest_neighbours
+from reelkin.llm.bit_codes import Quantizer
+from reelkin.llm.bit_search import Probing, build_index, nearest_neighbours, probes_needed
 from tests.llm.made_up import with_clashing_columns
+from tests.measuring import work_done
 
 
 def unit(vectors):
@@ -14,19 +17,21 @@ def unit(vectors):
 
 def test_estimates_are_unbiased_and_mostly_within_the_bound():
     vectors, queries = unit(np.random.default_rng(0).standard_normal((1000, 48)) + 0.5).reshape(2, 500, 48)
-    quantizer = Quantizer.around(vectors.mean(axis=0), 256, seed=0)
-    codes, scale, slack = quantizer.encode(vectors)
-    assert codes.shape == (500, 32)
-    errors = quantizer.estimates(queries, 2.0 * np.unpackbits(codes, axis=1) - 1, scale) - queries @ vectors.T
+    quantizer = Quantizer.fit(vectors, 1, 256, seed=0)
+    _, codes = quantizer.encode(vectors)
+    assert codes.bits.shape == (500, 32)
+    estimates, bounds = quantizer.estimates(queries, 0, codes)
+    errors = estimates - queries @ vectors.T
     assert abs(errors.mean()) < 0.005
-    assert 0.92 < np.mean(np.abs(errors) <= 1.9 * slack) < 0.97
+    assert 0.92 < np.mean(np.abs(errors) <= 1.9 * bounds) < 0.97
 
 
 @pytest.mark.parametrize("size, dimensions, shift", [(4000, 64, 0.0), (1500, 300, 1.0)])
 def test_recall_against_brute_force_over_several_blocks(spark, size, dimensions, shift):
     vectors = np.random.default_rng(size).standard_normal((size, dimensions)) + shift
     table = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": list(vectors)}))
-    found = nearest_neighbours(build_index(table), table.where("vec_id % 5 = 0"), block_cells=45_000).toPandas()
+    small_shards = Probing(shard_bytes=10_000)
+    found = nearest_neighbours(build_index(table), table.where("vec_id % 5 = 0"), probing=small_shards).toPandas()
     cosines = unit(vectors) @ unit(vectors).T
     np.fill_diagonal(cosines, -2)
     assert len(found) == size
@@ -34,6 +39,52 @@ def test_recall_against_brute_force_over_several_blocks(spark, size, dimensions,
     assert np.mean(found.score >= np.sort(cosines, axis=1)[found.query_id, -5] - 1e-12) >= 0.98
 
 
+def stored(spark, path, vectors):
+    embeddings = pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1]).cast(pa.list_(pa.float64()))
+    pq.write_table(pa.table({"vec_id": range(len(vectors)), "embedding": embeddings}), path, row_group_size=5000)
+    return spark.read.parquet(str(path))
+
+
+def recall(found, vectors):
+    cosines = unit(vectors[::50]) @ unit(vectors).T
+    assert len(found) == 5 * len(cosines)
+    return np.mean(found.score >= np.partition(cosines, -6, axis=1)[found.query_id // 50, -6] - 1e-12)
+
+
+def clustered(size, spread):
+    chance = np.random.default_rng(size)
+    centres = chance.standard_normal((size // 100, 32))
+    return centres[chance.integers(len(centres), size=size)] + spread * chance.standard_normal((size, 32))
+
+
+@pytest.mark.parametrize("spread, most_probed", [(0.5, 0.1), (100, 0.35)], ids=["clusters", "no clusters"])
+def test_ten_times_the_vectors_keep_their_recall_and_shuffle_in_proportion(spark, tmp_path, spread, most_probed):
+    shuffled = []
+    for size in (6000, 60_000):
+        table = stored(spark, tmp_path / str(size), vectors := clustered(size, spread))
+        with work_done(spark) as work:
+            index, queries = build_index(table), table.where("vec_id % 50 = 0")
+            found = nearest_neighbours(index, queries).toPandas()
+        assert recall(found, vectors) >= 0.93
+        shuffled.append(work.shuffled_bytes)
+    assert shuffled[1] < 14 * shuffled[0]
+    assert probes_needed(index, queries) < most_probed * len(index.cell_sizes)
+
+
+def test_a_third_of_the_vectors_equal_and_a_third_nearly_so(spark, tmp_path):
+    vectors = clustered(9000, 1.0)
+    vectors[::3], vectors[1::3] = vectors[0], vectors[1] + 1e-3 * vectors[1::3]
+    table = stored(spark, tmp_path / "vectors", vectors)
+    index = build_index(table)
+    with work_done(spark) as work:
+        found = nearest_neighbours(index, table.where("vec_id % 50 = 0"), probing=Probing(min_codes=1)).toPandas()
+    assert index.codes.count() == 6001
+    assert recall(found, vectors) >= 0.93
+    assert found[found.query_id == 0].vec_id.tolist() == [3, 6, 9, 12, 15]
+    assert found[found.query_id == 150].vec_id.tolist() == [0, 3, 6, 9, 12]
+    assert work.shuffled_rows < 60 * 3000 / 2
+
+
 def test_ties_odd_ids_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     rows = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (3, [2.0]), (4, [1e300, 0.0]), (2, [-1e-300, 0.0]), (None, [1.0, 0.0])]
     rows += [(6, []), (7, None), (8, [0.0, 0.0]), (9, [1.0, None]), (10, [1.0, float("nan")])]
