@@ -3,25 +3,27 @@
 Every term of a text votes with its weight on each of 64 bits, for or against as its hash says. Similar texts
 thus get fingerprints that differ in few bits. To find those, the bits are cut into blocks, of which two near
 fingerprints leave most untouched. Each choice of untouched blocks has a table that is keyed by them (Manku, Jain
-and Das Sarma, WWW 2007).
+and Das Sarma, WWW 2007). The fingerprints under a crowded key get tables of their own in the same way, over the
+bits in which they vary, so that only small buckets are ever searched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import combinations, islice, pairwise
+from functools import partial, reduce
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.components import connected_components, least_nodes
 from reelkin.llm.corpus import blockwise, identified, per_document
+from reelkin.llm.occurrences import by_part, part_count
 from reelkin.llm.shingles import shingle_counts
+from reelkin.llm.text_arrays import meetings
 from reelkin.operators.skew import for_lookup
-from reelkin.operators.tiling import BLOCK, tiled_pairs
 from reelkin.scratch import materialize, self_cleaning
 
 BITS = 64
@@ -29,7 +31,10 @@ BITS = 64
 # Pairs of words tell unrelated texts of one language apart far better than single words do.
 TERM_WORDS = 2
 
-_BATCHES_AT_ONCE = 32
+BUCKET_FINGERPRINTS = 256
+
+_ENTRIES_PER_PART = 20_000
+_SUMMARY = "a bigint, b bigint, others bigint"
 _VOTES_OF_BYTE = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") - 1
 
 
@@ -65,12 +70,14 @@ def fingerprints(column: pa.Array, term_words: int = TERM_WORDS) -> pa.Array:
 
 
 @self_cleaning
-def hamming_groups(docs: DataFrame, radius: int = 3, key_blocks: int = 3, tile: int = BLOCK) -> DataFrame:
+def hamming_groups(
+    docs: DataFrame, radius: int = 3, key_blocks: int = 3, bucket_fingerprints: int = BUCKET_FINGERPRINTS
+) -> DataFrame:
     """Per ``doc_id``: how many others have a ``fingerprint`` within ``radius`` bits (``n_near``), and ``group_id``.
 
     That is the smallest id which such links reach, and so settles ties. No link is missed. A table is keyed by
     ``key_blocks`` of ``radius + key_blocks`` blocks: the default makes 20 tables with keys of 32 bits, which suits
-    some billions of documents. Equal fingerprints are searched as one, and a crowded key is compared in tiles.
+    some billions of documents. Equal fingerprints are searched as one.
 
     Rows without a fingerprint are left out, and null and repeated ids are resolved by :func:`identified`. Other
     columns are ignored, whatever their names, and an empty table gives an empty one.
@@ -78,8 +85,10 @@ def hamming_groups(docs: DataFrame, radius: int = 3, key_blocks: int = 3, tile:
     docs = materialize(docs.selectExpr("bigint(doc_id)", "bigint(fingerprint)"))
     docs = identified(docs.where("fingerprint IS NOT NULL"))
     classes = materialize(docs.groupBy("fingerprint").agg(F.expr("min(doc_id) AS id"), F.expr("count(*) AS copies")))
-    links = _links(classes, table_masks(radius, key_blocks), radius, tile)
-    summary = materialize(links.mapInArrow(_condensed, "a bigint, b bigint, others bigint"))
+    entries = _bucket_entries(classes, masks := table_masks(radius, key_blocks), radius, bucket_fingerprints)
+    parts = part_count(docs.sparkSession, entries.count(), _ENTRIES_PER_PART)
+    dealt = by_part(entries.withColumn("part", F.expr(f"int(pmod(bucket, {parts}))")), parts)
+    summary = materialize(dealt.applyInArrow(lambda part: _searched(part, masks, radius), _SUMMARY))
     others = summary.groupBy(F.col("a").alias("id")).agg(F.sum("others").alias("others"))
     groups = connected_components(summary.where("a <> b").select("a", "b")).toDF("id", "group_id")
     classes = materialize(classes.join(per_document(others), "id", "left").join(per_document(groups), "id", "left"))
@@ -97,26 +106,45 @@ def table_masks(radius: int, key_blocks: int) -> list[int]:
     return np.array(list(masks), np.uint64).view(np.int64).tolist()
 
 
-def _links(classes: DataFrame, masks: list[int], radius: int, tile: int) -> DataFrame:
-    """Every two fingerprints within the radius, once: from the first table in which they share a key."""
-    listed = f"array({', '.join(f'{mask}L' for mask in masks)})"
-    entries = classes.selectExpr("*", f"explode({listed}) AS mask").selectExpr("*", "fingerprint & mask AS key")
-    shared = entries.groupBy("key", "mask").count().where("count > 1")
-    entries = materialize(entries.join(per_document(for_lookup(shared)), ["key", "mask"], "left_semi"))
-    first_table = " ".join(f"WHEN differing & {mask}L = 0 THEN {mask}L" for mask in masks)
-    return (
-        tiled_pairs(entries, ["key", "mask"], "id", tile)
-        .withColumn("differing", F.expr("a.fingerprint ^ b.fingerprint"))
-        .where(f"bit_count(differing) <= {radius} AND mask = CASE {first_table} END")
-        .selectExpr("a.id AS a", "b.id AS b", "a.copies AS copies_a", "b.copies AS copies_b")
-    )
-
+def _bucket_entries(classes: DataFrame, masks: list[int], radius: int, bucket_fingerprints: int) -> DataFrame:
+    """Fingerprints in the buckets of every ``table``, with crowded ones split until they are small.
 
-def _condensed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce links, in the task that finds them, to a row per end: the least id it reaches and the copies it meets."""
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        a, b, copies_a, copies_b = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
-        ids, ends = np.unique(np.append(a, b), return_inverse=True)
-        others = np.zeros(len(ids), np.int64)
-        np.add.at(others, ends, np.append(copies_b, copies_a))
-        yield pa.record_batch({"a": ids, "b": ids[least_nodes(len(ids), *np.split(ends, 2))], "others": others})
+    A bucket's varying bits are dealt into ``radius + 1`` blocks, of which any near pair agrees in one. A pair belongs
+    to the first such table and block, so an entry lists the blocks that it has ``passed`` on the way to its own.
+    """
+    listed = f"posexplode(array({', '.join(f'{mask}L' for mask in masks)})) AS (table, mask)"
+    entries = classes.selectExpr("*", listed, "CAST(array() AS array<bigint>) AS passed", "0L AS bucket")
+    varying = f"filter(transform(sequence(0, {BITS - 1}), at -> shiftleft(1L, at)), bit -> bit & varying <> 0)"
+    dealt = f"aggregate(filter({varying}, (bit, nth) -> nth % {radius + 1} = block), 0L, (bits, bit) -> bits | bit)"
+    crowded = f"size > {bucket_fingerprints} AND bit_count(varying) > {radius}"
+    blocks = f"if({crowded}, transform(sequence(0, {radius}), block -> {dealt}), NULL) AS blocks"
+    figures = F.expr("count(*) AS size"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    settled = []
+    while not settled or not entries.isEmpty():
+        entries = entries.withColumn("bucket", F.expr("xxhash64(bucket, mask, fingerprint & mask)")).drop("mask")
+        shared = entries.groupBy("bucket").agg(*figures).where("size > 1").selectExpr("bucket", blocks)
+        entries = materialize(entries.join(per_document(for_lookup(shared)), "bucket"))
+        settled.append(entries.where("blocks IS NULL").drop("blocks"))
+        entries = entries.selectExpr("*", "posexplode(blocks) AS (block, mask)")
+        entries = entries.withColumn("passed", F.expr("passed || slice(blocks, 1, block)")).drop("block", "blocks")
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _searched(part: pa.Table, masks: list[int], radius: int) -> pa.Table:
+    """Per ``id`` with a link in these buckets, the least id that it reaches and the copies it meets. No pair leaves."""
+    part = part.sort_by("bucket")
+    buckets, values, tables = (part[name].to_numpy() for name in ("bucket", "fingerprint", "table"))
+    depths = pc.list_value_length(part["passed"]).to_numpy()
+    passed = np.full((len(values), depths.max()), -1)
+    passed[np.arange(depths.max()) < depths[:, None]] = pc.list_flatten(part["passed"])
+    passed = np.hstack([passed, np.where(np.arange(len(masks)) < tables[:, None], masks, -1)])
+    following, links = np.arange(1, len(values) + 1), []
+    for left, right in meetings(following, np.searchsorted(buckets, buckets, "right") - following):
+        differing = values[left] ^ values[right]
+        near = np.flatnonzero(np.bitwise_count(differing.view(np.uint64)) <= radius)
+        here = near[(passed[left[near]] & differing[near, None]).all(axis=1)]
+        links.append([left[here], right[here]])
+    (ids, numbers), links = np.unique(part["id"], return_inverse=True), np.hstack(links)
+    others = np.zeros(len(ids), np.int64)
+    np.add.at(others, numbers[links], part["copies"].to_numpy()[links[::-1]])
+    return pa.table({"a": ids, "b": ids[least_nodes(len(ids), *numbers[links])], "others": others}).filter(others > 0)

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 20
 
 _SPANS_AT_ONCE = 1 << 16
+_MEETINGS_AT_ONCE = 1 << 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -37,6 +38,12 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def meetings(starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row i beside each of the ``counts[i]`` rows from ``starts[i]``, for a few rows at a time."""
+    for first, end in pairwise([*np.flatnonzero(changes(offsets(counts)[:-1] // _MEETINGS_AT_ONCE)), len(counts)]):
+        yield np.repeat(np.arange(first, end), counts[first:end]), ranges(starts[first:end], counts[first:end])
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Which rows differ from the row before them in any column. The first one does."""
     changed = np.ones(len(columns[0]), bool)

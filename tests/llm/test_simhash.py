@@ -64,8 +64,8 @@ def test_a_change_at_the_very_end_of_a_long_text_can_show():
     assert first != second
 
 
-@pytest.mark.parametrize("radius, key_blocks, tile", [(3, 3, 512), (5, 1, 16)])
-def test_the_tables_find_every_fingerprint_within_the_radius(spark, radius, key_blocks, tile):
+@pytest.mark.parametrize("radius, key_blocks, bucket_size", [(3, 3, 512), (5, 1, 16)])
+def test_the_tables_find_every_fingerprint_within_the_radius(spark, radius, key_blocks, bucket_size):
     chance = random.Random(radius)
     values = [0, 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(12))]
     for _ in range(500):
@@ -75,7 +75,7 @@ def test_the_tables_find_every_fingerprint_within_the_radius(spark, radius, key_
     degrees, groups = Counter(end for link in links for end in link), smallest_reachable(len(values), links)
     rows = list(enumerate(np.array(values, np.uint64).view(np.int64).tolist()))
     docs = spark.createDataFrame([*rows, *rows[:9], (None, 0), (999, None)], "doc_id bigint, fingerprint bigint")
-    found = hamming_groups(with_clashing_columns(docs, but="fingerprint"), radius, key_blocks, tile)
+    found = hamming_groups(with_clashing_columns(docs, but="fingerprint"), radius, key_blocks, bucket_size)
     assert sorted(found.collect()) == [(n, degrees[n], groups[n]) for n in range(len(values))]
 
 
