@@ -3,18 +3,21 @@
 An occurrence is a fingerprint (``name``, and optionally a second one, ``check``) at a ``place`` in a ``doc``.
 A Spark row for each would take several times the corpus to shuffle. Occurrences therefore travel in parcels:
 one row holds all that one block of documents sends to one ``part``, and a part is what a task holds at once.
+With very many parts they travel in two hops, so that parcels stay large.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from reelkin.llm.text_arrays import Texts, changes, in_company, offsets, pair_hashes, ranges
+from reelkin.llm.text_arrays import Texts, changes, in_company, mix, pair_hashes
 from reelkin.session import task_count
 
 FIELDS = {"name": np.uint64, "check": np.uint64, "doc": np.int64, "place": np.int32, "recurs": np.bool_}
@@ -23,11 +26,21 @@ PARCELS = "part int, size bigint, " + ", ".join(f"`{field}` binary" for field in
 # Beyond this many parts, a task takes several of them in turn.
 MAX_TASKS = 200_000
 
+# The most parts that a block sends to directly. A second hop shuffles everything again, and pays only beyond this.
+FANOUT = 4096
+
+# Ids are scattered over the parts by a step of Lehmer's generator, which SQL and numpy compute alike.
+_MODULUS, _MULTIPLIER = 2**31 - 1, 1_583_458_089
+_ODD = np.uint64(0xD6E8FEB86659FD93)
+
 Occurrences = dict[str, np.ndarray]
 
 # Says which occurrences recur, from their documents and the first row and size of each group of equal ones.
 Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
+# Gives each occurrence its destination among so many parts.
+Address = Callable[[Occurrences, int], np.ndarray]
+
 
 def anywhere(docs: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(sizes > 1, sizes)
@@ -60,76 +73,132 @@ def selected(found: Occurrences, rows: np.ndarray) -> Occurrences:
     return {field: column[rows] for field, column in found.items()}
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to ``districts * lanes`` parts, along which an ``address`` steers each occurrence.
+
+    With several lanes, a block sends one parcel to each district, always to the same one of its parts. That part
+    relays what it gets to the others of the district. Either hop fans out by the square root of the parts.
+    """
+
+    address: Address
+    districts: int
+    lanes: int
+
+    @classmethod
+    def to(cls, parts: int, address: Address, fanout: int = FANOUT) -> Route:
+        """A route to at least so many parts."""
+        lanes = 1 if parts <= fanout else math.isqrt(parts)
+        return cls(address, math.ceil(parts / lanes), lanes)
+
+    @property
+    def parts(self) -> int:
+        return self.districts * self.lanes
+
+    def sent(self, found: Occurrences) -> pa.RecordBatch:
+        """The parcels of one block. Its lane follows from its content, so a task that is run again sends the same."""
+        destinations = self.address(found, self.parts)
+        if self.lanes == 1:
+            return packed(found, destinations)
+        return packed(found, destinations - destinations % self.lanes + int(_identities(found).sum()) % self.lanes)
+
+    def relayed(self, parcels: pa.Table) -> pa.RecordBatch:
+        """The second hop of what the first has brought to one part."""
+        found, own = unpacked(parcels), parcels["part"][0].as_py()
+        return packed(found, own - own % self.lanes + self.address(found, self.parts) % self.lanes)
+
+    def delivered(self, parcels: DataFrame) -> GroupedData:
+        """Parcels that were :meth:`sent`, grouped at their destinations."""
+
+        def relay(received: pa.Table) -> pa.Table:
+            return pa.table(self.relayed(received))
+
+        if self.lanes > 1:
+            parcels = by_part(parcels, self.parts).applyInArrow(relay, PARCELS)
+        return by_part(parcels, self.parts)
+
+
+def by_document(found: Occurrences, parts: int) -> np.ndarray:
+    """The address that brings the occurrences of a document together."""
+    return (found["doc"] % _MODULUS * _MULTIPLIER % _MODULUS % parts).astype(np.min_scalar_type(parts))
+
+
+def documents_by_part(docs: DataFrame, parts: int) -> GroupedData:
+    """Documents grouped by the part to which :func:`by_document` sends their occurrences."""
+    part = f"int(pmod(doc_id, {_MODULUS}) * {_MULTIPLIER} % {_MODULUS} % {parts}) AS part"
+    return by_part(docs.selectExpr("*", part), parts)
+
+
+def by_name(rule: Rule) -> Address:
+    """The address that brings equal fingerprints together. It also brings ``recurs`` up to date.
+
+    Those that recur within a block, or within a relay, are settled there and may go anywhere, as long as one of
+    each goes on as a witness. A fingerprint in every document thus adds one occurrence per sender to its part.
+    """
+
+    def address(found: Occurrences, parts: int) -> np.ndarray:
+        rows, firsts, sizes = _judge(found, rule)
+        identities = _identities({field: found[field][rows] for field in ("doc", "place")})
+        turns = np.where(found["recurs"][rows], identities, 0)
+        free = turns > np.repeat(np.minimum.reduceat(turns, firsts), sizes)
+        routes = found["name"].copy()
+        routes[rows[free]] = mix(identities[free])
+        return parts_of(routes, parts)
+
+    return address
+
+
+def recurring(parcels: pa.Table, rule: Rule) -> Occurrences:
+    """The occurrences that recur, among those that :func:`by_name` has brought to one part."""
+    found = unpacked(parcels)
+    _judge(found, rule)
+    return selected(found, np.flatnonzero(found.pop("recurs")))
+
+
 def packed(found: Occurrences, destinations: np.ndarray) -> pa.RecordBatch:
     """One ``PARCELS`` row per destination. Columns are laid out byte by byte, which shuffles compress well."""
     order = np.argsort(destinations, kind="stable")
-    firsts = np.flatnonzero(changes(destinations[order]))
-    sizes = np.diff(firsts, append=len(order))
-    columns = {"part": destinations[order[firsts]].astype(np.int32), "size": sizes}
-    columns |= {field: pa.nulls(len(firsts), pa.binary()) for field in FIELDS}
+    bounds = np.append(np.flatnonzero(changes(destinations[order])), len(order))
+    columns = {"part": destinations[order[bounds[:-1]]].astype(np.int32), "size": np.diff(bounds)}
+    columns |= {field: pa.nulls(len(bounds) - 1, pa.binary()) for field in FIELDS}
     for field, column in found.items():
-        values, data = column[order].view(np.uint8), np.empty(column.nbytes, np.uint8)
-        for byte, slots in enumerate(_byte_slots(sizes, column.itemsize)):
-            data[slots] = values[byte :: column.itemsize]
-        columns[field] = Texts(data, offsets(sizes) * column.itemsize).to_arrow()
+        planes = column.take(order).view(np.uint8).reshape(-1, column.itemsize).T.copy()
+        contents = [planes[:, start:end].tobytes() for start, end in pairwise(bounds.tolist())]
+        columns[field] = pa.array(contents, pa.binary())
     return pa.record_batch(columns)
 
 
 def unpacked(parcels: pa.Table) -> Occurrences:
     """All occurrences in the ``PARCELS`` rows of one part."""
-    found, sizes = {}, parcels["size"].to_numpy()
+    found = {}
     for field, kind in FIELDS.items():
         if not parcels[field].null_count:
-            data, column = Texts.of(parcels[field].combine_chunks()).data, np.empty(sizes.sum(), kind)
-            for byte, slots in enumerate(_byte_slots(sizes, column.itemsize)):
-                column.view(np.uint8)[byte :: column.itemsize] = data.take(slots)
-            found[field] = column
+            contents, width = Texts.of(parcels[field].combine_chunks()), np.dtype(kind).itemsize
+            planes = [contents.data[start:end].reshape(width, -1) for start, end in pairwise(contents.bounds.tolist())]
+            found[field] = np.column_stack(list(np.concatenate(planes, axis=1))).view(kind).ravel()
     return found
 
 
-def _byte_slots(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """For each byte of a value in turn, where parcels of these ``sizes``, laid end to end, hold it."""
-    slots, strides = ranges(offsets(sizes)[:-1] * width, sizes), np.repeat(sizes, sizes)
-    for _ in range(width):
-        yield slots
-        slots += strides
-
-
-def sent_by_name(found: Occurrences, rule: Rule, parts: int) -> pa.RecordBatch:
-    """Parcels that bring equal fingerprints together, from all occurrences of some whole documents.
-
-    Those that recur among these documents already are settled. One of them goes on as a witness and the others
-    go anywhere, so that a fingerprint in a third of all documents adds one occurrence per block to its part.
-    """
-    found, witnesses = _judged(found, rule)
-    routes = found["name"].copy()
-    settled = np.flatnonzero(found["recurs"] & ~witnesses)
-    routes[settled] = pair_hashes(found["doc"][settled].view(np.uint64), found["place"][settled].astype(np.uint64))
-    return packed(found, parts_of(routes, parts))
-
-
-def recurring(parcels: pa.Table, rule: Rule) -> Occurrences:
-    """The occurrences that recur, among those that :func:`sent_by_name` has addressed to one part."""
-    found, _ = _judged(unpacked(parcels), rule)
-    return selected(found, np.flatnonzero(found.pop("recurs")))
+def _identities(found: Occurrences) -> np.ndarray:
+    return pair_hashes(found["doc"].view(np.uint64), found["place"].astype(np.uint64))
 
 
-def _judged(found: Occurrences, rule: Rule) -> tuple[Occurrences, np.ndarray]:
-    """The occurrences in order of fingerprint with ``recurs`` brought up to date, and which came first of each.
+def _judge(found: Occurrences, rule: Rule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Update ``recurs``. Gives the rows that may share their fingerprint, grouped, with each group's start and size.
 
-    That choice does not depend on how a sort orders ties, so a task that is run again sends the same parcels.
+    Most fingerprints are alone. Sorting a part of each with its row number in one word finds the others quickly.
     """
-    keys = [field for field in ("check", "name") if field in found]
-    ordered = selected(found, order := np.argsort(found["name"]))
-    firsts = changes(*(ordered[key] for key in keys))
-    if not np.array_equal(firsts, changes(ordered["name"])):
-        ordered = selected(found, order := np.lexsort([found[key] for key in keys]))
-        firsts = changes(*(ordered[key] for key in keys))
-    # Most fingerprints are alone, and the rule need not see those.
-    rows = np.flatnonzero(in_company(firsts))
-    starts = np.flatnonzero(firsts[rows])
+    size = len(found["name"])
+    row_bits = np.uint64(size.bit_length())
+    keys = np.sort(found["name"] * _ODD >> row_bits << row_bits | np.arange(size, dtype=np.uint64))
+    firsts = changes(keys >> row_bits)
+    accompanied = np.flatnonzero(in_company(firsts))
+    rows, firsts = keys[accompanied].view(np.int64) & (1 << int(row_bits)) - 1, firsts[accompanied]
+    fingerprints = [found[field][rows] for field in ("check", "name") if field in found]
+    if not np.array_equal(firsts, changes(*fingerprints)):
+        order = np.lexsort(fingerprints)
+        rows, firsts = rows[order], changes(*(column[order] for column in fingerprints))
+    starts = np.flatnonzero(firsts)
     sizes = np.diff(starts, append=len(rows))
-    recurs = ordered.setdefault("recurs", np.zeros(len(firsts), bool))
-    recurs[rows] |= rule(ordered["doc"][rows], starts, sizes)
-    firsts[rows] = order[rows] == np.repeat(np.minimum.reduceat(order[rows], starts), sizes)
-    return ordered, firsts
+    found.setdefault("recurs", np.zeros(size, bool))[rows] |= rule(found["doc"][rows], starts, sizes)
+    return rows, starts, sizes

@@ -2,7 +2,8 @@
 
 A window can only be shared by two documents if both its halves are. Each level therefore keeps the windows that
 are shared at its length and names the windows of twice that length by the names of their halves (after Karp,
-Miller and Rosenberg, STOC 1972). Only the first level reads text; the later ones see just the survivors.
+Miller and Rosenberg, STOC 1972). The level that decides what is removed goes back to the words of its few
+candidates instead, so that no collision on the way there can cost a word.
 """
 
 from __future__ import annotations
@@ -13,13 +14,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.llm import occurrences, spans
 from reelkin.llm.corpus import blockwise, identified, joined, with_fields
-from reelkin.llm.occurrences import PARCELS, Occurrences, Rule
-from reelkin.llm.text_arrays import Texts, mix, pair_hashes, ranges, row_ranges, span_hashes, window_hashes
+from reelkin.llm.occurrences import FANOUT, PARCELS, Occurrences, Route, Rule
+from reelkin.llm.text_arrays import (
+    Texts,
+    changes,
+    numbered,
+    pair_hashes,
+    ranges,
+    row_ranges,
+    span_hashes,
+    window_hashes,
+)
 from reelkin.scratch import LoopState, materialize, self_cleaning
 
 WINDOWS_PER_PART = 800_000
@@ -28,27 +39,34 @@ WINDOWS_PER_PART = 800_000
 _SENDING_BYTES = 1 << 21
 _BYTES_PER_WORD = 6
 
+# One window in this many may survive a level by chance, if the next one reads the words again.
+_CHANCE_SURVIVORS = 32
+
 
 @dataclass(frozen=True)
 class _Level:
-    """The windows of one length that have survived, grouped so that a part holds whole documents."""
+    """The windows of one length that have survived, in ``parts`` that hold whole documents."""
 
     length: int
     survivors: GroupedData
+    parts: int
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, windows_per_part: int = WINDOWS_PER_PART) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 50, windows_per_part: int = WINDOWS_PER_PART, fanout: int = FANOUT
+) -> DataFrame:
     """Cut out of ``text`` each word in a run of ``window`` words that a document with a smaller id also has.
 
     Adds ``removed``, the maximal runs cut out as half-open word positions, and ``n_words``, the count before.
-    Words are compared unchanged, by 128-bit fingerprints, and windows are judged on the input. The first copy of
+    Windows are judged on the input, by two independent 64-bit hashes of their unchanged words. The first copy of
     a passage stays, and so do repeats within one document. What is kept keeps its white space.
 
     Null texts stay null, texts shorter than the window stay whole, and texts of any length are searched whole.
-    Null and repeated ids are resolved by :func:`identified`. An empty table gives an empty one.
+    Null and repeated ids are resolved by :func:`identified`. Columns named like the two added ones are replaced,
+    and all others pass through. An empty table gives an empty one.
     """
     docs = identified(docs)
-    found = _removals(_texts(docs), window, windows_per_part)
+    found = _removals(_texts(docs), window, windows_per_part, fanout)
     marked = joined(docs, found).withColumn("removed", F.coalesce("removed", F.array().cast(spans.SPANS)))
     return with_fields(marked, blockwise(_without_words, "text string, n_words bigint")("text", "removed"))
 
@@ -83,12 +101,13 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 @self_cleaning
-def _removals(docs: DataFrame, window: int, windows_per_part: int) -> DataFrame:
+def _removals(docs: DataFrame, window: int, windows_per_part: int, fanout: int) -> DataFrame:
     def covered(parcels: pa.Table) -> pa.Table:
-        found = occurrences.unpacked(parcels)
-        return spans.removals(found["doc"], found["place"], found["place"] + window)
+        ids, places = _in_text_order(occurrences.unpacked(parcels)).values()
+        firsts = changes(ids, places - np.arange(len(places)))
+        return spans.removals(ids[firsts], places[firsts], places[np.roll(firsts, -1)] + window)
 
-    for level in _levels(docs, math.ceil(window / 3), window, windows_per_part):
+    for level in _levels(docs, math.ceil(window / 2), window, windows_per_part, fanout):
         if level.length == window:
             return level.survivors.applyInArrow(covered, spans.REMOVALS)
     return docs.sparkSession.createDataFrame([], spans.REMOVALS)
@@ -100,91 +119,122 @@ def _longest_levels(docs: DataFrame, shortest: int, windows_per_part: int) -> Da
         return pa.table({"doc_id": np.unique(occurrences.unpacked(parcels)["doc"])})
 
     reached = docs.sparkSession.createDataFrame([], "doc_id bigint, shared_words bigint")
-    for level in _levels(docs, shortest, None, windows_per_part):
+    for level in _levels(docs, shortest, None, windows_per_part, FANOUT):
         ids = materialize(level.survivors.applyInArrow(documents, "doc_id bigint"))
         reached = reached.union(ids.withColumn("shared_words", F.lit(level.length)))
     return reached.groupBy("doc_id").agg(F.max("shared_words").alias("shared_words"))
 
 
-def _levels(docs: DataFrame, length: int, last: int | None, windows_per_part: int) -> Iterator[_Level]:
+def _levels(docs: DataFrame, length: int, last: int | None, windows_per_part: int, fanout: int) -> Iterator[_Level]:
     """Each level from ``length`` on that has survivors. A level can be read until the next is asked for.
 
     The halves of a ``last`` length may overlap, and of its windows only those that an earlier document has survive.
     """
-
-    def rule_at(words: int) -> Rule:
-        return occurrences.in_earlier_document if words == last else occurrences.in_another_document
-
-    spark, state = docs.sparkSession, LoopState()
-    words = docs.agg(F.sum(F.octet_length("text")) / _BYTES_PER_WORD).first()[0]
-    parts = occurrences.part_count(spark, words, windows_per_part)
-    candidates = _all_windows(docs, length, rule_at(length), parts)
-    while True:
-        survivors = state.advance(_survivors(candidates, rule_at(length), parts))
-        count = survivors.agg(F.sum("size")).first()[0]
-        if not count:
-            return
-        level = _Level(length, occurrences.by_part(survivors, parts))
-        yield level
+    spark, state, level = docs.sparkSession, LoopState(), None
+    count = docs.agg(F.ceil(F.sum(F.octet_length("text")) / _BYTES_PER_WORD)).first()[0]
+    homewards = Route.to(occurrences.part_count(spark, count, windows_per_part), occurrences.by_document, fanout)
+    while count:
+        following = min(2 * length, last or 2 * length)
+        rule = occurrences.in_earlier_document if length == last else occurrences.in_another_document
+        route = Route.to(occurrences.part_count(spark, count, windows_per_part), occurrences.by_name(rule), fanout)
+        if level is not None:
+            candidates = _read_again(docs, level, length, route) if length == last else _extended(level, length, route)
+        else:
+            name_bytes = math.ceil(math.log(count * _CHANCE_SURVIVORS, 256)) if following == last else 8
+            candidates = _all_windows(docs, length, route, 16 if length == last else name_bytes)
+        survivors = state.advance(_survivors(route.delivered(candidates), rule, homewards, named=following != last))
+        if count := survivors.agg(F.sum("size")).first()[0]:
+            yield (level := _Level(length, homewards.delivered(survivors), homewards.parts))
         if length == last:
             return
-        length = min(2 * length, last or 2 * length)
-        parts = occurrences.part_count(spark, count, windows_per_part)
-        candidates = _extended(level, length, rule_at(length), parts)
+        length = following
+
 
+def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, size: int) -> Occurrences:
+    """A fingerprint of ``size`` bytes, 16 or up to 8, for the ``length`` words from each of some words on."""
+    name = window_hashes(span_hashes(data, starts, ends), length)
+    if size <= 8:
+        return {"name": name & np.uint64(2**64 - 256 ** (8 - size))}
+    return {"name": name, "check": window_hashes(span_hashes(data, starts, ends, seed=1), length)}
+
+
+def _all_windows(docs: DataFrame, length: int, route: Route, name_bytes: int) -> DataFrame:
+    def windows_of(block: pa.RecordBatch) -> Occurrences:
+        texts = Texts.of(block["text"])
+        words = texts.words()
+        firsts, counts = words.windows(length)
+        where = {"doc": np.repeat(block["doc_id"].to_numpy(), counts), "place": ranges(0, counts).astype(np.int32)}
+        names = _fingerprints(texts.data, words.starts, words.ends, length, name_bytes)
+        return occurrences.selected(names, firsts) | where
 
-def _all_windows(docs: DataFrame, length: int, rule: Rule, parts: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_ranges(batch["text"], _SENDING_BYTES):
-                yield occurrences.sent_by_name(_windows_of(batch[rows], length), rule, parts)
+                yield route.sent(windows_of(batch[rows]))
 
     return docs.mapInArrow(send, PARCELS)
 
 
-def _windows_of(block: pa.RecordBatch, length: int) -> Occurrences:
-    texts = Texts.of(block["text"])
-    words = texts.words()
-    firsts, counts = words.windows(length)
-    return {
-        "name": window_hashes(span_hashes(texts.data, words.starts, words.ends), length)[firsts],
-        "doc": np.repeat(block["doc_id"].to_numpy(), counts),
-        "place": ranges(0, counts).astype(np.int32),
-    }
-
-
-def _survivors(candidates: DataFrame, rule: Rule, parts: int) -> DataFrame:
-    """The candidates that recur, in parcels addressed by document."""
+def _survivors(candidates: GroupedData, rule: Rule, homewards: Route, named: bool) -> DataFrame:
+    """The candidates that recur, in parcels on their way back to their documents."""
+    fields = ["name", "doc", "place"] if named else ["doc", "place"]
 
     def sift(parcels: pa.Table) -> pa.Table:
-        found = _in_text_order(occurrences.recurring(parcels, rule))
-        return pa.table(occurrences.packed(found, occurrences.parts_of(mix(found["doc"].view(np.uint64)), parts)))
+        found = occurrences.recurring(parcels, rule)
+        return pa.table(homewards.sent({field: found[field] for field in fields}))
 
-    return occurrences.by_part(candidates, parts).applyInArrow(sift, PARCELS)
+    return candidates.applyInArrow(sift, PARCELS)
 
 
 def _in_text_order(found: Occurrences) -> Occurrences:
-    """Name, document and place, in the order in which the last two compress to about a byte."""
-    order = np.lexsort((found["place"], found["doc"]))
-    return {field: found[field][order] for field in ("name", "doc", "place")}
+    numbers, ids = numbered(found["doc"])
+    ranks = np.argsort(np.argsort(ids))
+    keys = ranks[numbers] << 32 | found["place"]
+    if "name" in found:
+        return occurrences.selected(found, np.argsort(keys))
+    keys.sort()
+    return {"doc": np.sort(ids)[keys >> 32], "place": keys.astype(np.int32)}
+
 
+def _extendable(found: Occurrences, shift: int) -> np.ndarray:
+    """The rows, in text order, whose next ``shift`` windows have all survived too."""
+    ids, places = found["doc"], found["place"]
+    return np.flatnonzero((ids[shift:] == ids[:-shift]) & (places[shift:] - places[:-shift] == shift))
 
-def _extended(level: _Level, length: int, rule: Rule, parts: int) -> DataFrame:
-    """The windows of ``length`` words inside which every window of ``level`` has survived."""
+
+def _extended(level: _Level, length: int, route: Route) -> DataFrame:
+    """The windows of ``length`` words inside which every window of ``level`` has survived, named by their halves."""
     shift = length - level.length
 
     def extend(parcels: pa.Table) -> pa.Table:
-        names, docs, places = _in_text_order(occurrences.unpacked(parcels)).values()
-        left = np.flatnonzero((docs[shift:] == docs[:-shift]) & (places[shift:] - places[:-shift] == shift))
-        longer = {"name": pair_hashes(names[left], names[left + shift]), "doc": docs[left], "place": places[left]}
-        if rule is occurrences.in_earlier_document:
-            # This level decides. A name and its left half's determine the right half's, so both halves must agree.
-            longer["check"] = names[left]
-        return pa.table(occurrences.sent_by_name(longer, rule, parts))
+        found = _in_text_order(occurrences.unpacked(parcels))
+        longer = occurrences.selected(found, left := _extendable(found, shift))
+        return pa.table(route.sent(longer | {"name": pair_hashes(longer["name"], found["name"][left + shift])}))
 
     return level.survivors.applyInArrow(extend, PARCELS)
 
 
+def _read_again(docs: DataFrame, level: _Level, length: int, route: Route) -> DataFrame:
+    """The same windows, with full fingerprints of their words."""
+    shift = length - level.length
+
+    def extend(own: pa.Table, parcels: pa.Table) -> pa.Table:
+        if not parcels.num_rows:
+            return parcels
+        found = _in_text_order(occurrences.unpacked(parcels))
+        longer = occurrences.selected(found, _extendable(found, shift))
+        opening = changes(longer["doc"])
+        texts = Texts.of(own["text"].take(pc.index_in(longer["doc"][opening], own["doc_id"])).combine_chunks())
+        words = texts.words()
+        firsts = words.bounds[np.cumsum(opening) - 1] + longer["place"]
+        starts, ends = spans.united(firsts, firsts + length)
+        needed = ranges(starts, ends - starts)
+        names = _fingerprints(texts.data, words.starts[needed], words.ends[needed], length, 16)
+        return pa.table(route.sent(occurrences.selected(names, np.searchsorted(needed, firsts)) | longer))
+
+    return occurrences.documents_by_part(docs, level.parts).cogroup(level.survivors).applyInArrow(extend, PARCELS)
+
+
 def _without_words(column: pa.Array, removed: pa.Array) -> pa.Array:
     """Cut each run of words out together with the white space after it."""
     texts = Texts.of(column)

@@ -53,8 +53,8 @@ def remove_repeated_bytes(
     overlapping ones too. A match never crosses from one document into the next.
 
     Null texts give null bytes and no runs, texts shorter than the window stay whole, and a very long text is
-    spread over several shards. Null and repeated ids are resolved by :func:`identified`. An empty table gives
-    an empty one.
+    spread over several shards. Null and repeated ids are resolved by :func:`identified`. Columns named like the two
+    added ones are replaced, and all others pass through. An empty table gives an empty one.
     """
     docs = identified(docs)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -123,18 +123,18 @@ def _recurring_anchors(docs: DataFrame, runs: SuffixRuns, shard_bytes: int) -> D
     """``doc_id``, ``place`` and ``name`` of the anchors whose fingerprint is found twice or more."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     parts = occurrences.part_count(docs.sparkSession, size, _BYTES_PER_ANCHOR_PART)
+    route = occurrences.Route.to(parts, occurrences.by_name(occurrences.anywhere))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_ranges(batch["text"], _SENDING_BYTES):
-                found = _anchors_of(batch[rows], runs, shard_bytes)
-                yield occurrences.sent_by_name(found, occurrences.anywhere, parts)
+                yield route.sent(_anchors_of(batch[rows], runs, shard_bytes))
 
     def sift(parcels: pa.Table) -> pa.Table:
         found = occurrences.recurring(parcels, occurrences.anywhere)
         return pa.table({"doc_id": found["doc"], "place": found["place"], "name": found["name"].view(np.int64)})
 
-    parcels = occurrences.by_part(docs.mapInArrow(send, occurrences.PARCELS), parts)
+    parcels = route.delivered(docs.mapInArrow(send, occurrences.PARCELS))
     return parcels.applyInArrow(sift, "doc_id bigint, place int, name bigint")
 
 

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.llm import occurrences
+from reelkin.llm.occurrences import Route, by_name, in_earlier_document
 from reelkin.llm.substring_dedup import remove_repeated_passages, shared_passage_lengths, without_repeated_passages
 from tests.llm.brute_force import repeated_word_runs, words_of
-from tests.llm.made_up import corpus, edited, odd_texts, prose, with_clashing_columns, with_odd_ids
+from tests.llm.made_up import COLLIDING, corpus, edited, odd_texts, prose, with_clashing_columns, with_odd_ids
 
 
 def assert_like_brute_force(result, texts, window):
@@ -25,11 +26,11 @@ def assert_like_brute_force(result, texts, window):
         assert row.removed or row.text == text
 
 
-@pytest.mark.parametrize("window", [1, 5, 13])
-def test_texts_of_two_words_in_which_most_short_windows_recur(spark, window):
+@pytest.mark.parametrize("window, fanout", [(1, 100), (5, 100), (13, 100), (9, 2)])
+def test_texts_of_two_words_in_which_most_short_windows_recur(spark, window, fanout):
     chance = random.Random(window)
     texts = [" ".join(chance.choices("ab", k=chance.randint(0, 60))) for _ in range(60)]
-    result = remove_repeated_passages(corpus(spark, texts), window, windows_per_part=150)
+    result = remove_repeated_passages(corpus(spark, texts), window, windows_per_part=150, fanout=fanout)
     assert_like_brute_force(result, texts, window)
 
 
@@ -38,6 +39,11 @@ def test_odd_texts_ids_and_columns(spark):
     assert_like_brute_force(remove_repeated_passages(with_odd_ids(corpus(spark, texts))), texts, 50)
 
 
+def test_windows_that_differ_in_one_word_both_stay(spark):
+    texts = [f"{' '.join(prose(random.Random(n), 12))} {word}" for n, pair in enumerate(COLLIDING) for word in pair]
+    assert [row.removed for row in remove_repeated_passages(corpus(spark, texts), 13).collect()] == [[]] * 4
+
+
 def test_documents_keep_their_columns_and_white_space_and_go_only_when_nothing_is_left(spark):
     texts = ["p q r s", "before\tit p q\nr s\n\nafter  it", " p q r s ", None, ""]
     docs = with_clashing_columns(corpus(spark, texts)).withColumn("n_chars", F.lit(-1).cast("bigint"))
@@ -62,11 +68,43 @@ def test_doubling_goes_on_until_no_window_survives(spark):
 
 def test_a_fingerprint_in_every_document_is_spread_over_the_parts():
     found = {"name": np.full(8000, 7, np.uint64), "doc": np.arange(8000), "place": np.zeros(8000, np.int32)}
-    sizes = occurrences.sent_by_name(found, occurrences.in_earlier_document, 8)["size"].to_numpy()
+    sizes = Route.to(8, by_name(in_earlier_document)).sent(found)["size"].to_numpy()
     assert sizes.sum() == 8000
     assert sizes.max() < 1200
 
 
+def block_with_a_hot_name(number, size):
+    names = np.random.default_rng(number).integers(1, 2**64, size, np.uint64)
+    names[::3] = 0
+    return {"name": names, "doc": number * size + np.arange(size), "place": np.zeros(size, np.int32)}
+
+
+def test_parcels_stay_large_on_the_way_to_200_000_parts():
+    route = Route.to(200_000, by_name(in_earlier_document))
+    sizes = route.sent(block_with_a_hot_name(0, 320_000))["size"].to_numpy()
+    assert len(sizes) < 450
+    assert 500 < sizes.min() < sizes.max() < 1000
+
+    arrived = block_with_a_hot_name(1, 800_000)
+    arrived["name"] //= np.uint64(route.districts)
+    relayed = route.relayed(pa.table(occurrences.packed(arrived, np.zeros(800_000, np.uint8))))
+    assert relayed["part"].to_pylist() == list(range(route.lanes))
+    assert 1500 < relayed["size"].to_numpy().min() < relayed["size"].to_numpy().max() < 2100
+
+
+def test_relays_merge_the_witnesses_of_a_name_that_every_block_has():
+    def grouped(batches):
+        parcels = pa.Table.from_batches(batches).combine_chunks()
+        return [parcels.filter(parcels["part"].to_numpy() == part) for part in range(route.parts)]
+
+    route, blocks = Route.to(100, by_name(in_earlier_document), fanout=10), 2000
+    relays = grouped(route.sent(block_with_a_hot_name(number, 30)) for number in range(blocks))
+    parts = grouped(map(route.relayed, relays))
+    assert max(part["size"].to_numpy().sum() for part in relays + parts) < blocks / 2
+    found = np.concatenate([occurrences.recurring(part, in_earlier_document)["doc"] for part in parts])
+    assert sorted(found) == list(range(3, 30 * blocks, 3))
+
+
 def test_equal_names_with_different_checks_are_told_apart():
     found = {
         "name": np.full(4, 7, np.uint64),
@@ -74,5 +112,5 @@ def test_equal_names_with_different_checks_are_told_apart():
         "doc": np.arange(4),
         "place": np.zeros(4, np.int32),
     }
-    parcels = pa.table(occurrences.sent_by_name(found, occurrences.in_earlier_document, 1))
-    assert occurrences.recurring(parcels, occurrences.in_earlier_document)["doc"].tolist() == [2]
+    parcels = pa.table(Route.to(1, by_name(in_earlier_document)).sent(found))
+    assert occurrences.recurring(parcels, in_earlier_document)["doc"].tolist() == [2]
