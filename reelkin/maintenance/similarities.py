@@ -25,11 +25,11 @@ from reelkin.maintenance.upserts import (
     merge_current_ratings,
 )
 from reelkin.operators.pairing import PAIR, direct_sums
-from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, finite_ratings, users_of, valid_ratings
+from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, finite_ratings, valid_ratings
 from reelkin.operators.similarity import rating_counts, self_pair_stats, similarities_from_sums
 from reelkin.operators.tiling import ACTIVE, PASSIVE
 from reelkin.scratch import materialize
-from reelkin.sources.lookup import rows_matching
+from reelkin.sources.lookup import KeyFilter
 from reelkin.sources.store import Commit
 from reelkin.thresholds import STANDARD, Thresholds
 
@@ -58,7 +58,7 @@ _REMOVED, _KEPT, _ADDED = -1, 0, 1
 def add_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds = STANDARD) -> None:
     """Fold a delivery into similarities that count every valid rating, repeats included."""
     added = valid_ratings(delivered)
-    kept = valid_ratings(commit.read(RATINGS, matching=users_of(added), like=delivered))
+    kept = valid_ratings(commit.read(RATINGS, matching=_around_users(added), like=delivered))
     append_ratings(commit, delivered)
     _apply_changes(commit, {_KEPT: kept, _ADDED: added}, thresholds)
 
@@ -66,14 +66,14 @@ def add_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds = S
 def withdraw_ratings(commit: Commit, removals: DataFrame, thresholds: Thresholds = STANDARD) -> None:
     """Take the ratings that ``removals`` cover out of what :func:`add_ratings` has stored."""
     removed = materialize(valid_ratings(erase_ratings(commit, removals)))
-    kept = valid_ratings(commit.read(RATINGS, matching=users_of(removed)))
+    kept = valid_ratings(commit.read(RATINGS, matching=_around_users(removed)))
     _apply_changes(commit, {_REMOVED: removed, _KEPT: kept}, thresholds)
 
 
 def replace_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds = STANDARD) -> None:
     """Fold a delivery into similarities that count each user's current rating only."""
     arrived = finite_ratings(delivered)
-    before = commit.read(CURRENT_RATINGS, matching=users_of(arrived), like=arrived)
+    before = commit.read(CURRENT_RATINGS, matching=_around_users(arrived), like=arrived)
     after = merge_current_ratings(commit, delivered)
     both = materialize(
         before.selectExpr(*USER_MOVIE, "rating AS old")
@@ -88,17 +88,21 @@ def replace_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds
     _apply_changes(commit, changes, thresholds)
 
 
+def _around_users(ratings: DataFrame) -> KeyFilter:
+    """Picks their users' histories. The few others that pass have no change, and so give no pair."""
+    return KeyFilter.of(ratings.select("user_id"))
+
+
 def _apply_changes(commit: Commit, ratings_by_change: dict[int, DataFrame], thresholds: Thresholds) -> None:
     """Update sums and similarities, given all ratings of the touched users and what happens to each."""
     rows = reduce(
         DataFrame.unionByName,
         (part.selectExpr(*RATING_FIELDS, f"{change} AS change") for change, part in ratings_by_change.items()),
     )
-    differences = _differences(rows)
-    log = commit.read(PAIR_SUMS, like=differences)
-    differences = commit.append(PAIR_SUMS, differences, order=PAIR[:1], consolidate=_totals)
-    touched = differences.select(*PAIR)
-    totals = _totals(rows_matching(log, touched).unionByName(differences)).where("finite_co_ratings = co_ratings")
+    differences = commit.append(PAIR_SUMS, _differences(rows), order=PAIR[:1], consolidate=_totals)
+    # The few other pairs that pass the filter come out as they are stored, so no join has to weed them out.
+    touched = KeyFilter.of(differences.select(*PAIR))
+    totals = _totals(commit.read(PAIR_SUMS, matching=touched)).where("finite_co_ratings = co_ratings")
     commit.refresh(SIMILARITIES, PAIR, touched, similarities_from_sums(totals, thresholds))
 
 

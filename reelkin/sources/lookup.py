@@ -1,30 +1,85 @@
-"""Pick a batch's keys out of a large stored table without reading all of it."""
+"""Pick a batch's keys out of a large stored table without reading all of it, and without shuffling the rest.
+
+A summary of the keys prunes at three grains: their *buckets* name the partitions to read, ranges around a few keys
+let Parquet skip pages, and a Bloom filter drops nearly all other rows in the task that reads them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+# Bucket counts are powers of two up to this, so the buckets of a batch are known for all of them at once.
+MAX_BUCKETS = 1 << 14
+
+# The size limit of a Bloom filter, 8 MB. It passes one stray row in twenty at ten million keys, and more beyond.
+MAX_FILTER_WORDS = 1 << 20
 
-# The most ranges of keys that a scan is given, and the groups of keys whose bounds they are made from.
+# The most ranges of keys that a scan is given. Around many times more keys, they would leave nothing out.
 MAX_RANGES = 64
-_KEY_GROUPS = 4096
 
+_WORD_BITS = " | ".join(f"shiftleft(1L, int(({{0}} >>> {shift}) & 63))" for shift in (40, 46, 52, 58))
 
-def rows_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` that agree with a row of ``keys``, whose first column holds numbers or dates.
 
-    Ranges around that column's values are pushed into the scan. In files sorted by it, Parquet then skips every
-    row group and page between them, before any shuffle. ``keys`` is read twice, so pass a stored frame.
+@dataclass(frozen=True)
+class KeyFilter:
+    """A condition that all rows with one of some keys pass, and few others; and the ``buckets`` of those keys.
+
+    It looks at the key columns only, so it treats the rows of one key alike, in every table.
     """
-    leading = F.col(keys.columns[0])
-    groups = keys.where(leading.isNotNull()).groupBy(F.pmod(F.xxhash64(leading), F.lit(_KEY_GROUPS)))
-    bounds = sorted(row[1:] for row in groups.agg(F.min(leading), F.max(leading)).collect())
-    in_range = reduce(or_, (leading.between(*ends) for ends in _covering(bounds)), F.lit(False))
-    return table.where(in_range).join(keys, keys.columns, "left_semi").select(*table.columns)
+
+    columns: list[str]
+    buckets: np.ndarray
+    condition: Column
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeyFilter:
+        """Summarize any number of keys, whose first column holds numbers or dates, in one aggregate of bounded size."""
+        leading, hashed = keys.columns[0], _hash(keys, keys.columns)
+        slots = f"explode(array({hashed} & {MAX_FILTER_WORDS - 1}, ~{bucket_of(keys, leading)})) AS slot"
+        summary = (
+            keys.dropna()
+            .selectExpr(slots, f"{_WORD_BITS.format(hashed)} AS bits", leading)
+            .selectExpr("slot", "bits", f"if(slot < 0, {leading}, NULL) AS value")
+            .groupBy("slot")
+            .agg(F.bit_or("bits").alias("bits"), F.min("value").alias("low"), F.max("value").alias("high"))
+            .toArrow()
+        )
+        slots, bits = summary["slot"].to_numpy(), summary["bits"].to_numpy()
+        words, buckets = np.zeros(min(1 << int((slots >= 0).sum()).bit_length(), MAX_FILTER_WORDS), np.int64), slots < 0
+        np.bitwise_or.at(words, slots[~buckets] % len(words), bits[~buckets])
+        word = _constant(keys, words)[F.expr(f"int({hashed} & {len(words) - 1})")]
+        condition = F.bitwise_not(word).bitwiseAND(F.expr(_WORD_BITS.format(hashed))) == 0
+        condition &= _constant(keys, np.isin(range(MAX_BUCKETS), ~slots[buckets]))[F.expr(bucket_of(keys, leading))]
+        if buckets.sum() <= 4 * MAX_RANGES:
+            bounds = sorted(zip(*summary.filter(buckets).select(["low", "high"]).to_pydict().values()))
+            condition &= reduce(or_, (F.col(leading).between(*ends) for ends in _covering(bounds)), F.lit(False))
+        return cls(keys.columns, ~slots[buckets], condition)
+
+
+def bucket_of(rows: DataFrame, column: str, count: int = MAX_BUCKETS) -> str:
+    """SQL for the bucket, among ``count``, of each row's value in ``column``."""
+    return f"int({_hash(rows, [column])} & {count - 1})"
+
+
+def _hash(rows: DataFrame, columns: Sequence[str]) -> str:
+    """SQL for a hash that is the same for equal integers of any width."""
+    widened = (f"bigint({name})" if isinstance(rows.schema[name].dataType, IntegralType) else name for name in columns)
+    return f"xxhash64({', '.join(widened)})"
+
+
+def _constant(beside: DataFrame, values: np.ndarray) -> Column:
+    """An array that reaches every task once. Unlike a literal, it is not spelled out in the plan."""
+    row = pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})
+    return beside.sparkSession.createDataFrame(row).scalar()
 
 
 def _covering(bounds: Sequence[tuple]) -> list[tuple]:

@@ -3,7 +3,7 @@
 Plain Parquet cannot be updated safely in place. A commit therefore writes new folders only, and then
 publishes a small manifest that says which folders make up each table::
 
-    <path>/data/<table>-<random>/    never changed once written
+    <path>/data/<table>-<random>/    never changed once written; a large one is partitioned by key bucket
     <path>/commits/<number>.json     numbered from 1; the last is the current state
 
 A job that stops halfway leaves folders that no manifest names, so nobody reads them. Each commit has
@@ -14,10 +14,12 @@ what it has itself written and then superseded; :meth:`Store.unused_paths` lists
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +28,19 @@ from pyspark.sql.types import StructType
 
 from reelkin.scratch import materialize, write_table
 from reelkin.sources import filesystem
-from reelkin.sources.lookup import rows_matching
+from reelkin.sources.lookup import MAX_BUCKETS, KeyFilter, bucket_of
+
+log = logging.getLogger(__name__)
 
 # A table that has grown to this many folders has its small, recent ones combined before it takes another.
 MAX_FOLDERS = 32
 
+# A folder that is looked up by key is partitioned into buckets of once or twice this size.
+BUCKET_BYTES = 64 << 20
+
+# The rows that agree with one of some keys, or all that pass their filter.
+Wanted = DataFrame | KeyFilter
+
 
 @dataclass
 class _Table:
@@ -40,6 +50,8 @@ class _Table:
     key: list[str] = field(default_factory=list)
     # Per folder, the files that have been rewritten without some of their rows and no longer count.
     retired: dict[str, list[str]] = field(default_factory=dict)
+    # Per partitioned folder, the column that decides the bucket and the number of buckets.
+    buckets: dict[str, tuple[str, int]] = field(default_factory=dict)
 
 
 @dataclass
@@ -52,10 +64,13 @@ class _Manifest:
 class Store:
     """The tables under ``path``. A folder that does not exist yet is an empty store."""
 
-    def __init__(self, spark: SparkSession, path: str, max_folders: int = MAX_FOLDERS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, max_folders: int = MAX_FOLDERS, bucket_bytes: int = BUCKET_BYTES
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.max_folders = max_folders
+        self.bucket_bytes = bucket_bytes
         self._written: set[str] = set()
 
     def has_applied(self, label: str, sequence_no: int = 0) -> bool:
@@ -99,6 +114,10 @@ class Store:
         self._written.add(folder := f"{table}-{uuid.uuid4().hex}")
         return folder
 
+    def has_written(self, folder: str) -> bool:
+        """Whether this very object wrote a data folder, and so may remove it."""
+        return folder in self._written
+
     def data_path(self, folder: str) -> str:
         """The full path of a data folder."""
         return f"{self.path}/data/{folder}"
@@ -145,19 +164,23 @@ class Commit:
         self._label = label
         self._number = manifest.number
 
-    def read(self, name: str, matching: DataFrame | None = None, like: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, matching: Wanted | None = None, like: DataFrame | None = None) -> DataFrame:
         """A table with this commit's changes so far. One that does not exist is an empty ``like``.
 
-        ``matching`` keeps the rows that agree with one of its own; for a merged table, on key columns.
+        ``matching`` keeps only the rows of some keys; for a merged table, those have to be key columns.
         """
         if name not in self._tables and like is not None:
             return like.limit(0)
         return _read(self._store, self._tables[name], matching)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table."""
+    def replace(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole content of a table, laid out for lookups by the columns in ``order``."""
         self._tables[name] = _Table(self._label, folders=[], schema=rows.schema.jsonValue())
-        return write_table(rows, self._add_folder(name))
+        return self._write(name, rows, order)
+
+    def alias(self, name: str, other: str) -> None:
+        """Make ``name`` read as the table ``other`` does now, without writing a row."""
+        self._tables[name] = replace(deepcopy(self._tables[other]), label=self._label)
 
     def append(
         self,
@@ -170,8 +193,8 @@ class Commit:
 
         ``consolidate`` shrinks the rows of any folders that are combined.
         """
-        self._extend(name, rows.schema, [], lambda part: _sorted(consolidate(part.select(*rows.columns)), order))
-        return write_table(_sorted(rows, order), self._add_folder(name))
+        self._extend(name, rows.schema, [], order, lambda part: consolidate(part.select(*rows.columns)))
+        return self._write(name, rows, order)
 
     def delete(self, name: str, matching: DataFrame, flag: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Delete the rows of an appended table that ``flag`` marks as ``erased``, all of them among the ``matching``.
@@ -179,17 +202,18 @@ class Commit:
         Only the files that hold such a row are written again. Returns the deleted rows.
         """
         table, store = self._tables[name], self._store
-        place = "slice(split(_metadata.file_path, '/'), -2, 2) AS place"
-        stored = _scan(store, table, table.folders).selectExpr("* EXCEPT (deleted, commit_no)", place)
-        erased = materialize(flag(rows_matching(stored, matching)).where("erased").drop("erased"))
+        place = "substring_index(_metadata.file_path, '/data/', -1) AS place"
+        stored = _scan(store, table, table.folders, matching, place).drop("deleted", "commit_no")
+        erased = materialize(flag(stored).where("erased").drop("erased"))
         places = [row.place for row in erased.select("place").distinct().collect()]
         erased = erased.drop("place")
         if places:
-            held = store.spark.read.schema(erased.schema).parquet(*(store.data_path("/".join(at)) for at in places))
-            kept = flag(held).where("NOT erased").drop("erased")
-            write_table(_sorted(kept, matching.columns), self._add_folder(name))
-        for folder, file in places:
+            held = store.spark.read.schema(erased.schema).parquet(*map(store.data_path, places))
+            self._write(name, flag(held).where("NOT erased").drop("erased"), matching.columns)
+        for folder, _, file in (place.partition("/") for place in places):
             table.retired.setdefault(folder, []).append(file)
+            if not store.has_written(folder):
+                log.warning("deleted rows remain in an earlier job's file %s", store.data_path(f"{folder}/{file}"))
         return erased
 
     def merge(self, name: str, key: Sequence[str], changes: DataFrame) -> DataFrame:
@@ -197,11 +221,10 @@ class Commit:
 
         Only the changes are written. Reading picks the newest version of each key.
         """
-        self._extend(name, changes.drop("deleted").schema, list(key), lambda part: _sorted(_newest(part, key), key))
-        stamped = changes.withColumn("commit_no", F.lit(self._number))
-        return write_table(_sorted(stamped, key), self._add_folder(name)).drop("commit_no")
+        self._extend(name, changes.drop("deleted").schema, list(key), key, lambda part: _newest(part, key))
+        return self._write(name, changes.withColumn("commit_no", F.lit(self._number)), key).drop("commit_no")
 
-    def refresh(self, name: str, key: Sequence[str], scope: DataFrame, rows: DataFrame) -> DataFrame:
+    def refresh(self, name: str, key: Sequence[str], scope: Wanted, rows: DataFrame) -> DataFrame:
         """Make the part of a table that matches ``scope`` equal ``rows`` by merging the differences."""
         values = f"struct({', '.join(column for column in rows.columns if column not in key)})"
         stored = self.read(name, matching=scope, like=rows).selectExpr(*key, f"{values} AS stored")
@@ -213,7 +236,7 @@ class Commit:
         )
         return self.merge(name, key, differences)
 
-    def _extend(self, name: str, schema: StructType, key: list[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+    def _extend(self, name: str, schema: StructType, key: list[str], order: Sequence[str], combine: Callable) -> None:
         """Make room for another folder. A folder is rewritten only with later ones of half its size in all."""
         table = self._tables.get(name, _Table(self._label, folders=[]))
         self._tables[name] = table = replace(table, label=self._label, schema=schema.jsonValue(), key=key)
@@ -224,45 +247,64 @@ class Commit:
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
         combined = combine(_scan(self._store, table, table.folders[first:]))
+        for folder in table.folders[first:]:
+            table.retired.pop(folder, None)
+            table.buckets.pop(folder, None)
         del table.folders[first:]
-        table.retired = {folder: names for folder, names in table.retired.items() if folder in table.folders}
-        write_table(combined, self._add_folder(name))
+        self._write(name, combined, order)
 
-    def _add_folder(self, name: str) -> str:
-        folder = self._store.new_folder_name(name)
-        self._tables[name].folders.append(folder)
-        return self._store.data_path(folder)
+    def _write(self, name: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add a folder. Its size is known only afterwards, so a large one is written again, in buckets."""
+        table, store = self._tables[name], self._store
+        folder = store.new_folder_name(name)
+        written = write_table(rows.sortWithinPartitions(*order) if order else rows, store.data_path(folder))
+        fitting = filesystem.size(store.spark, store.data_path(folder)) // store.bucket_bytes if order else 0
+        if fitting > 1:
+            folder, count = store.new_folder_name(name), min(1 << fitting.bit_length() - 1, MAX_BUCKETS)
+            dealt = written.withColumn("bucket", F.expr(bucket_of(rows, order[0], count))).hint("rebalance", "bucket")
+            dealt.sortWithinPartitions("bucket", *order).write.partitionBy("bucket").parquet(store.data_path(folder))
+            written = store.spark.read.schema(rows.schema).parquet(store.data_path(folder)).drop("bucket")
+            table.buckets[folder] = order[0], count
+        table.folders.append(folder)
+        return written
+
+
+def _scan(store: Store, table: _Table, folders: Sequence[str], wanted: Wanted | None = None, *more: str) -> DataFrame:
+    """The ``wanted`` row versions in some folders of a table, with ``deleted``, ``commit_no`` and ``more`` columns."""
+    keys = KeyFilter.of(wanted) if isinstance(wanted, DataFrame) else wanted
+    paths = [store.data_path(path) for folder in folders for path in _live_paths(store, table, folder, keys)]
+    schema = StructType.fromJson(table.schema).add("deleted", "boolean").add("commit_no", "integer")
+    rows = store.spark.read.schema(schema).parquet(*paths).selectExpr("*", *more)
+    rows = rows.where(keys.condition) if keys else rows
+    return rows if keys is wanted else rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
 
 
-def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.sortWithinPartitions(*order) if order else rows
+def _live_paths(store: Store, table: _Table, folder: str, keys: KeyFilter | None) -> Iterator[str]:
+    """The partitions of a folder that could hold the keys; of one with retired files, its other files."""
 
+    def inside(path: str) -> set[str]:
+        return {f"{path}/{name}" for name in filesystem.list_names(store.spark, store.data_path(path))}
 
-def _scan(store: Store, table: _Table, folders: Sequence[str]) -> DataFrame:
-    """All row versions in some folders of a table, with ``deleted`` and ``commit_no``."""
-    paths = []
-    for folder in folders:
-        path, retired = store.data_path(folder), set(table.retired.get(folder, []))
-        if retired:
-            paths += [f"{path}/{name}" for name in filesystem.list_names(store.spark, path) if name not in retired]
-        else:
-            paths.append(path)
-    schema = StructType.fromJson(table.schema).add("deleted", "boolean").add("commit_no", "integer")
-    return store.spark.read.schema(schema).parquet(*paths)
+    partitions, retired = {folder}, {f"{folder}/{file}" for file in table.retired.get(folder, [])}
+    if folder in table.buckets:
+        partitions, (column, count) = inside(folder), table.buckets[folder]
+        if keys and keys.columns[0] == column:
+            partitions &= {f"{folder}/bucket={bucket}" for bucket in keys.buckets % count}
+    incomplete = {file.rpartition("/")[0] for file in retired}
+    for partition in sorted(partitions):
+        yield from sorted(inside(partition) - retired) if partition in incomplete else [partition]
 
 
-def _read(store: Store, table: _Table, matching: DataFrame | None = None) -> DataFrame:
+def _read(store: Store, table: _Table, matching: Wanted | None = None) -> DataFrame:
     base, *later = table.folders
     has_versions = bool(table.key and later)
-    if matching is not None:
-        rows = rows_matching(_scan(store, table, table.folders), matching)
-        rows = _newest(rows, table.key) if has_versions else rows
-    elif has_versions:
+    if has_versions and matching is None:
         # The first folder is the bulk of the table, and is not shuffled while the changes are few.
         bulk, changes = _scan(store, table, [base]), _scan(store, table, later)
         rows = bulk.join(changes, table.key, "left_anti").unionByName(_newest(changes, table.key))
     else:
-        rows = _scan(store, table, table.folders)
+        rows = _scan(store, table, table.folders, matching)
+        rows = _newest(rows, table.key) if has_versions else rows
     return rows.where("deleted IS NOT TRUE").select(*StructType.fromJson(table.schema).fieldNames())
 
 

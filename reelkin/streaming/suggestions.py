@@ -10,7 +10,6 @@ from reelkin.operators.neighbours import neighbour_lists
 from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, current_ratings, finite_ratings, users_of
 from reelkin.operators.recommending import suggest
 from reelkin.operators.similarity import similar_pairs
-from reelkin.sources.lookup import rows_matching
 from reelkin.sources.store import Commit, Store
 from reelkin.streaming.running import CATCH_UP, Trigger, stream_to_store
 from reelkin.thresholds import LIKED_FROM
@@ -22,16 +21,16 @@ SUGGESTIONS = "suggestions"
 
 def build_model(commit: Commit, ratings: DataFrame) -> None:
     """Store neighbour lists together with the current ratings from which they were made."""
-    seen = commit.replace(SEEN, current_ratings(ratings).select(*RATING_FIELDS).sortWithinPartitions("user_id"))
+    seen = commit.replace(SEEN, current_ratings(ratings).select(*RATING_FIELDS), order=["user_id"])
     commit.replace(NEIGHBOURS, neighbour_lists(similar_pairs(seen)))
 
 
 def start_suggestions(ratings: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
     """Append a suggestion for every liked movie. The model is the one in the store when the stream starts."""
-    lists, seen = store.read(NEIGHBOURS), store.read(SEEN)
+    lists = store.read(NEIGHBOURS)
 
     def answer(commit: Commit, batch: DataFrame) -> None:
-        commit.append(SUGGESTIONS, suggest(batch, lists, rows_matching(seen, users_of(batch))))
+        commit.append(SUGGESTIONS, suggest(batch, lists, commit.read(SEEN, matching=users_of(batch))))
 
     liked = finite_ratings(ratings).where(F.col("rating") >= LIKED_FROM).select(*USER_MOVIE, "rated_at")
     return [stream_to_store(liked, store, answer, trigger)]

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from reelkin import Thresholds
+from reelkin import Thresholds, item_similarities, valid_ratings
 from reelkin.maintenance import lists, similarities, upserts
 from reelkin.maintenance.similarities import PAIR_SUMS, SIMILARITIES
 from reelkin.maintenance.yearly import backfill_years, read_years
@@ -14,6 +14,7 @@ from reelkin.sources.store import Store
 from reelkin.sources.tables import SCHEMAS, read_table
 from tests.comparing import assert_matches_sql
 from tests.made_up import INF, co_ratings, frame, rated, ratings_table, rows_of
+from tests.measuring import work_done
 
 LOOSE = Thresholds(support_above=1)
 
@@ -63,6 +64,38 @@ def test_untouched_pairs_are_not_scored_again_even_without_broadcasts(spark, sto
     assert rows_of(store.read(SIMILARITIES)) == [(1, 4, 1.0, 3)]
 
 
+def test_a_scattered_delivery_shuffles_a_small_part_of_what_a_rebuild_does(spark, store, data_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ratings, late = read_table(spark, data_dir, "ratings"), "pmod(hash(user_id), 70) = 0 AND hash(movie_id) % 5 = 0"
+    apply_once(store, Delivery("bulk", ratings.where(f"NOT ({late})")), similarities.add_ratings)
+    with work_done(spark) as update:
+        apply_once(store, Delivery("late", ratings.where(late)), similarities.add_ratings)
+    with work_done(spark) as rebuild:
+        rebuilt = rows_of(item_similarities(valid_ratings(ratings)))
+    assert rows_of(store.read(SIMILARITIES)) == rebuilt
+    assert update.shuffled_bytes < rebuild.shuffled_bytes / 10
+    assert update.shuffled_rows < (store.read(PAIR_SUMS).count() + store.read(upserts.RATINGS).count()) / 10
+
+
+def test_deliveries_and_removals_in_bucketed_folders(spark, tmp_path, small_dir):
+    store = Store(spark, str(tmp_path), max_folders=2, bucket_bytes=6000)
+    for delivery in by_day_loaded(read_table(spark, small_dir, "ratings")):
+        apply_once(store, delivery, similarities.add_ratings)
+    requests = Delivery("removals", read_table(spark, small_dir, "rating_removals"))
+    apply_once(store, requests, similarities.withdraw_ratings)
+    assert any("/bucket=" in file for file in store.read(upserts.RATINGS).inputFiles())
+    assert assert_matches_sql(store.read(upserts.RATINGS), updates_sql.SURVIVING_RATINGS, small_dir)
+    assert assert_matches_sql(store.read(SIMILARITIES), updates_sql.SURVIVING_SIMILARITIES, small_dir)
+
+
+def test_a_later_job_names_the_files_that_still_hold_withdrawn_ratings(spark, store, caplog):
+    apply_once(store, delivered(spark, "all", [(1, 1, 3.0), (2, 1, 3.0)]), upserts.append_ratings)
+    apply_once(Store(spark, store.path), removals(spark, "one", [(1, 1)]), upserts.erase_ratings)
+    (left,) = store.unused_paths()
+    assert left in caplog.text
+    assert [row[0] for row in rows_of(store.read(upserts.RATINGS))] == [2]
+
+
 def test_a_withdrawn_rating_leaves_the_disk_and_other_files_stay(spark, store):
     ratings = ratings_table(spark, [rated(user, movie, 3.0) for user in range(20) for movie in (1, 2)])
     apply_once(store, Delivery("all", ratings.repartition(4, "user_id")), upserts.append_ratings)

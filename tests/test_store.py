@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from reelkin.sources.deliveries import Delivery, apply_once, by_day_loaded
+from reelkin.sources.lookup import KeyFilter
 from reelkin.sources.store import Store
 from tests.made_up import frame, rated, ratings_table, rows_of
+from tests.measuring import work_done
 
 ROWS = "id int, name string"
 
@@ -87,6 +89,39 @@ def test_a_lookup_finds_its_keys_and_pushes_their_ranges_into_the_scan(spark, st
     assert 7 not in keys or "And(GreaterThanOrEqual(id,7),LessThanOrEqual(id,7))" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("step", [997, 3])
+def test_a_key_filter_passes_all_of_its_keys_and_hardly_any_other(spark, step):
+    table = spark.range(300_000).selectExpr("id DIV 100 AS first", "id % 100 AS second", f"id % {step} = 0 AS wanted")
+    keys = table.where("wanted").selectExpr("int(first)", "second")
+    passed = dict(table.where(KeyFilter.of(keys).condition).groupBy("wanted").count().collect())
+    assert passed[True] == keys.count()
+    assert passed.get(False, 0) < 300
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys_in_folders_of_any_size(spark, tmp_path):
+    store = Store(spark, str(tmp_path), bucket_bytes=20_000)
+    for version, size in enumerate([200_000, 30_000, 10]):
+        with store.commit(str(version)) as commit:
+            rows = spark.range(size).selectExpr("id", f"{version} AS version", "hash(id) AS noise")
+            commit.merge("all", ["id"], rows)
+    store.remove_superseded()
+    with Store(spark, store.path).commit("later job") as commit:
+        found = commit.read("all", matching=frame(spark, zip([3, 20_000, 150_000, -1]), "id int"))
+    assert rows_of(found.drop("noise")) == [(3, 2), (20_000, 1), (150_000, 0)]
+    assert len(found.inputFiles()) < len(store.read("all").inputFiles()) / 4
+    assert store.read("all").selectExpr("count(*)", "sum(version)").first() == (200_000, 30_010)
+    assert not store.unused_paths()
+
+
+def test_scattered_keys_do_not_shuffle_the_table_even_without_broadcasts(spark, store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with store.commit("first") as commit:
+        commit.append("all", spark.range(1_000_000), order=["id"])
+        with work_done(spark) as work:
+            assert commit.read("all", matching=spark.range(0, 1_000_000, 1000)).count() == 1000
+    assert work.shuffled_rows < 6000
+
+
 def test_a_refresh_writes_the_differences_within_its_scope(spark, store):
     with store.commit("first") as commit:
         commit.merge("names", ["id"], frame(spark, [(1, "same"), (2, "old"), (3, "gone"), (5, "outside")], ROWS))
