@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from reelkin.models.cells import near_matches
 from reelkin.models.embeddings import MovieEmbedding
 from reelkin.models.factors import explicit_factors, implicit_factors
 from reelkin.models.genres import infer_genres
@@ -17,6 +18,7 @@ from reelkin.models.tastes import cluster_tastes
 from reelkin.operators.ratings import current_ratings, hold_out_latest
 from reelkin.sources.store import Store
 from tests.made_up import frame, rated, ratings_table, rows_of
+from tests.measuring import work_done
 
 AUDIENCES = "user_id bigint, movie_id bigint"
 GENRE_SETS = "movie_id bigint, genres array<string>"
@@ -96,11 +98,60 @@ def test_the_vector_search_finds_the_true_nearest_at_any_size(spark, movies):
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -2)
     embedding = MovieEmbedding(frame(spark, enumerate(vectors.tolist()), "movie_id bigint, vector array<double>"))
-    found = embedding.nearest().toArrow().to_pandas().sort_values(["movie_id", "rank"])
+    found = embedding.nearest(recall=1).toArrow().to_pandas().sort_values(["movie_id", "rank"])
     np.testing.assert_allclose(found.similarity, cosines[found.movie_id, found.neighbour_id])
     np.testing.assert_allclose(found.similarity, np.sort(cosines)[:, :-11:-1].ravel())
 
 
+@pytest.mark.parametrize("movies", [4000, 40_000])
+def test_probing_meets_few_movies_and_most_of_the_nearest(spark, movies):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(200, 16))[rng.integers(200, size=movies)] + 0.3 * rng.normal(size=(movies, 16))
+    vectors[::3] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = frame(spark, enumerate(vectors.tolist()), "movie_id bigint, vector array<double>")
+    found = near_matches(table, 10, recall=0.95).toArrow().to_pandas()
+    assert (found.groupby("asker_id").movie_id.nunique() == 10).sum() == movies
+    assert found.met_before.max() < movies / 10
+    checked = found[found.asker_id % 40 == 0]
+    tenth = np.partition(vectors[::40] @ vectors.T, -11)[checked.asker_id // 40, -11]
+    assert np.mean(checked.score >= tenth - 1e-9) > 0.9
+
+
+def learned_matrix(spark, matrix, **options):
+    weights = np.zeros((matrix.shape[1],) * 2)
+    for row in learn_weights(frame(spark, np.argwhere(matrix).tolist(), AUDIENCES), **options).collect():
+        weights[row.neighbour_id, row.movie_id] = row.weight
+        assert row.co_ratings == matrix[:, row.neighbour_id] @ matrix[:, row.movie_id]
+    return weights
+
+
+def test_learned_weights_are_the_optimum_when_long_histories_have_less_say(spark):
+    rng = np.random.default_rng(0)
+    matrix = (rng.random((300, 70)) < [[0.04]] * 220 + [[0.25]] * 30 + [[0.9]] * 50).astype(float)
+    weights = learned_matrix(spark, matrix, full_say=10, scaled_l1=0.01)
+    gram = matrix.T * (10 / np.maximum(matrix.sum(axis=1), 10)) ** 2 @ matrix
+    gradient = gram @ weights - gram + 10 * weights + 1 + 0.01 * np.sqrt(np.outer(gram.diagonal(), gram.diagonal()))
+    np.fill_diagonal(gradient, 0)
+    assert np.abs(gradient[weights > 0]).max() < 1e-6
+    assert gradient.min() > -1e-6
+
+
+def test_a_ring_that_rates_20_000_movies_is_not_expanded(spark):
+    ring = spark.range(30 * 20_000).selectExpr("-1 - id % 30 AS user_id", "id DIV 30 AS movie_id")
+    fans = frame(spark, [(user, 3 * (user % 10) + step) for user in range(100) for step in range(3)], AUDIENCES)
+    with work_done(spark) as work:
+        weights = rows_of(learn_weights(ring.union(fans)).select("movie_id", "neighbour_id", "co_ratings"))
+    assert weights == [(a, b, 40) for a in range(30) for b in range(30) if a != b and a // 3 == b // 3]
+    assert work.shuffled_rows < 10 * ring.count()
+
+
+def test_equally_good_neighbours_fill_the_active_set_and_no_more(spark):
+    weights = learned_matrix(spark, np.ones((20, 90)), max_neighbours=40)
+    assert (np.count_nonzero(weights, axis=0) == 40).all()
+    np.testing.assert_allclose(weights[weights > 0], 18 / (40 * 20 + 10))
+
+
 def test_learned_weights_are_the_optimum_however_many_neighbours_that_takes(spark):
     rng = np.random.default_rng(0)
     matrix = (rng.random((900, 60)) < np.linspace(0.005, 0.05, 60)).astype(float)
