@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.maintenance.yearly import backfill_years, read_years
 from reelkin.operators import measures
+from reelkin.operators.full_cosine import full_cosine_lists
 from reelkin.operators.itemsets import frequent_sets
 from reelkin.plans import inputs
 from reelkin.scratch import scratch_path
@@ -31,7 +32,7 @@ def adjusted_cosine_similarities(spark: SparkSession, data_dir: str) -> DataFram
 
 def full_cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ten nearest movies by cosine over whole audiences."""
-    return measures.full_cosine_lists(inputs.current(spark, data_dir))
+    return full_cosine_lists(inputs.current(spark, data_dir))
 
 
 def shrunk_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

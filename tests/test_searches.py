@@ -5,15 +5,17 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from reelkin.operators.approximate import estimate_full_cosines, sample_histories, well_supported_pairs
 from reelkin.operators.copycats import find_copycats
+from reelkin.operators.full_cosine import full_cosine_lists
 from reelkin.operators.itemsets import frequent_sets
 from reelkin.operators.matching import match_titles
-from reelkin.operators.measures import full_cosine_lists
 from tests.brute_force import pair_sums_by_loops
 from tests.made_up import frame, rows_of
+from tests.measuring import work_done
 
 TITLES = "movie_id bigint, title string"
 AUDIENCES = "user_id bigint, movie_id bigint"
@@ -108,7 +110,9 @@ def test_pruned_full_cosine_lists_equal_ranking_every_pair(spark):
         for movie, other in (pair, pair[::-1]) if cosine > 0 else ():
             partners[movie].append((-round(cosine, 9), other, count))
     expected = [(m, *best[1:], rank) for m, found in partners.items() for rank, best in enumerate(sorted(found)[:4], 1)]
-    assert rows_of(full_cosine_lists(frame(spark, ratings), n=4, block=20).drop("similarity")) == sorted(expected)
+    for long_history in (20, 100):
+        lists = full_cosine_lists(frame(spark, ratings), n=4, block=20, long_history=long_history)
+        assert rows_of(lists.drop("similarity")) == sorted(expected)
 
 
 def test_full_cosine_lists_do_not_expand_an_account_that_rated_everything(spark):
@@ -117,6 +121,20 @@ def test_full_cosine_lists_do_not_expand_an_account_that_rated_everything(spark)
     assert rows_of(listed) == [(0, 29_999), (1, 29_999), (2, 2)]
 
 
+def test_full_cosine_lists_do_not_expand_three_such_accounts_either(spark):
+    rng, movies = np.random.default_rng(0), 20_000
+    stars = rng.integers(1, 11, (303, movies)) / 2 * (rng.random((303, movies)) < [[1]] * 3 + [[0.001]] * 300)
+    ratings = frame(spark, [(user, movie, stars[user, movie]) for user, movie in np.argwhere(stars).tolist()])
+    with work_done(spark) as work:
+        lists = full_cosine_lists(ratings).toArrow().sort_by([("movie_id", "ascending"), ("rank", "ascending")])
+    assert work.shuffled_rows < movies**2 / 100
+    weights, checked = stars / np.linalg.norm(stars, axis=0), np.arange(0, movies, 40)
+    cosines = (weights[:, checked].T @ weights).round(9)
+    cosines[np.arange(len(checked)), checked] = 0
+    found = lists["neighbour_id"].to_numpy().reshape(movies, 10)[checked]
+    np.testing.assert_array_equal(found, np.argsort(-cosines, kind="stable")[:, :10])
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
     ratings = [(1, movie, 3.0) for movie in range(50)]
     first, reordered, reseeded = (
