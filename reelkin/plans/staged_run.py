@@ -13,9 +13,8 @@ from reelkin.operators.histories import Histories, user_histories
 from reelkin.operators.neighbours import PUBLISHED_ORDER, filter_confident, preview_neighbours, rank_titles
 from reelkin.operators.similarity import item_similarities
 from reelkin.operators.skew import numbered_overall
-from reelkin.scratch import scratch_path, scratch_scope
-from reelkin.sources.filesystem import copy_content
-from reelkin.sources.neighbour_files import merged_file, neighbour_line, write_merged
+from reelkin.scratch import scratch_scope
+from reelkin.sources.neighbour_files import neighbour_line, write_merged
 from reelkin.sources.store import Commit, Store
 from reelkin.thresholds import STANDARD, Thresholds
 
@@ -90,7 +89,7 @@ class StagedRun:
 
     def export(self) -> Export:
         """Write the stored neighbours, by title and rank, as the content of the store's one ``EXPORT_FILE``."""
-        spark, path = self.store.spark, f"{self.store.path}/{EXPORT_FILE}"
+        path = f"{self.store.path}/{EXPORT_FILE}"
         neighbours = self.store.read(NEIGHBOURS).withColumn("line", neighbour_line())
 
         def number(commit: Commit) -> None:
@@ -98,9 +97,7 @@ class StagedRun:
             commit.replace(EXPORT_LINES, lines)
 
         self._stage(EXPORT_LINES, self._label(NEIGHBOURS), number)
-        with scratch_scope(spark):
-            write_merged(self.store.read(EXPORT_LINES), draft := scratch_path(spark, "export"))
-            copy_content(spark, merged_file(spark, draft), path)
+        write_merged(self.store.read(EXPORT_LINES), path)
         return Export(
             path=path,
             lines=self.store.read(EXPORT_LINES),

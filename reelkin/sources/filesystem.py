@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -84,7 +86,42 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     publish(spark, draft, path)
 
 
-def copy_content(spark: SparkSession, source: str, path: str) -> None:
-    """Give the file at ``path``, which may exist, the content of the file at ``source``."""
-    files = spark._jvm.org.apache.hadoop.fs.FileUtil
-    files.copy(*locate(spark, source), *locate(spark, path), False, True, spark._jsc.hadoopConfiguration())
+def publish_over(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished file the content of ``path``, which may be an earlier version of it.
+
+    On a local disk and on HDFS that is one rename, so readers get either version whole, whenever the job stops.
+    Elsewhere the draft is uploaded over the earlier version, and is as atomic as that file system's uploads are.
+    """
+    (system, source), (_, target) = locate(spark, draft), locate(spark, path)
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    if system.isDirectory(target):
+        raise IsADirectoryError(f"a folder is in the way of {path}")
+    if system.getScheme() == "file":
+        # A checksum beside the file could not be switched in the same step, so there is none unless there was one.
+        moves, nio = [(source, target)], spark._jvm.java.nio.file
+        if system.exists(system.getChecksumFile(target)):
+            moves.append((system.getChecksumFile(source), system.getChecksumFile(target)))
+        for ends in moves:
+            files = (system.pathToFile(end).toPath() for end in ends)
+            nio.Files.move(*files, _options(spark, nio.CopyOption, nio.StandardCopyOption.ATOMIC_MOVE))
+    elif system.getScheme() == "hdfs":
+        system.rename(source, target, _options(spark, hadoop.Options.Rename, hadoop.Options.Rename.OVERWRITE))
+    else:
+        hadoop.FileUtil.copy(system, source, system, target, False, True, settings)
+
+
+@contextmanager
+def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new :func:`hidden_sibling` of ``path``. Whatever the block leaves there is removed."""
+    draft = hidden_sibling(path)
+    try:
+        yield draft
+    finally:
+        remove(spark, draft)
+
+
+def _options(spark: SparkSession, kind: JavaObject, option: JavaObject) -> JavaObject:
+    """One value for a Java method that takes any number of them."""
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = option
+    return options

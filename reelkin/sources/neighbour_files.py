@@ -25,19 +25,17 @@ def write_neighbours(neighbours: DataFrame, path: str, num_files: int = FILE_COU
     _write_lines(cluster_neighbours(neighbours, num_files).select(neighbour_line()), path)
 
 
-def write_merged(lines: DataFrame, folder: str) -> None:
-    """Write each ``line`` in ``line_pos`` order to the only file of a new folder.
+def write_merged(lines: DataFrame, path: str) -> None:
+    """Make the file at ``path`` hold each ``line`` in ``line_pos`` order. A failure leaves an earlier one whole.
 
     One file has one writer, so this suits published lists, which have a few lines per title. The
     writer does the last sort itself, because merging partitions on a cluster need not keep their order.
     """
-    _write_lines(lines.repartition(1).sortWithinPartitions("line_pos").select("line"), folder)
-
-
-def merged_file(spark: SparkSession, folder: str) -> str:
-    """The path of the file that :func:`write_merged` left in ``folder``."""
-    (name,) = filesystem.list_names(spark, folder)
-    return f"{folder}/{name}"
+    spark = lines.sparkSession
+    with filesystem.draft_beside(spark, path) as folder:
+        _write_lines(lines.repartition(1).sortWithinPartitions("line_pos").select("line"), folder)
+        (name,) = filesystem.list_names(spark, folder)
+        filesystem.publish_over(spark, f"{folder}/{name}", path)
 
 
 def read_neighbours(spark: SparkSession, path: str) -> DataFrame:

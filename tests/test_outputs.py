@@ -9,7 +9,9 @@ from reelkin import Thresholds
 from reelkin.plans import inputs, staged_run
 from reelkin.plans.similar_titles_sql import EXPORTED_LINES
 from reelkin.plans.staged_run import EXPORT_FILE, HISTORIES, HISTORY_ENTRIES, NEIGHBOURS, SIMILARITIES, StagedRun
-from reelkin.sources.neighbour_files import write_neighbours
+from reelkin.sources import filesystem
+from reelkin.sources.neighbour_files import write_merged, write_neighbours
+from reelkin.sources.store import Store
 from tests.comparing import assert_matches_sql
 from tests.made_up import co_ratings, frame, rows_of
 
@@ -106,6 +108,34 @@ def test_a_rerun_leaves_no_stale_rows(spark, store, titles):
     assert sorted(on_disk) == sorted(store.table_labels())
 
 
+def test_a_later_job_switches_the_export_under_an_open_reader_and_lists_what_it_leaves(spark, store, titles):
+    def exported(run_id, movie):
+        run = StagedRun(Store(spark, store.path), run_id)
+        run.run(opener(spark, (movie, 8, 50, 5, 5)), titles)
+        return Path(run.export().path)
+
+    with exported("earlier", 1).open() as reader:
+        earlier_tables = sorted(map(store.folder, store.table_labels()))
+        assert rows_of(spark.read.text(str(exported("later", 5)))) == [("T5\tT8\t1.0000\t50",)]
+        assert reader.read() == "T1\tT8\t1.0000\t50\n"
+    assert sorted(path.name for path in Path(store.path).iterdir()) == ["commits", "data", EXPORT_FILE]
+    assert store.unused_paths() == earlier_tables
+
+
+def test_a_failure_while_writing_or_publishing_leaves_the_old_export_whole(spark, tmp_path, monkeypatch):
+    def cut_off(*_):
+        raise ConnectionError("lost")
+
+    lines, path = spark.range(3).selectExpr("id AS line_pos", "'old' AS line"), tmp_path / EXPORT_FILE
+    write_merged(lines, str(path))
+    monkeypatch.setattr(filesystem, "publish_over", cut_off)
+    for line in ("if(line_pos < 2, 'new', raise_error('lost'))", "'new'"):
+        with pytest.raises(Exception, match="lost"):
+            write_merged(lines.withColumn("line", F.expr(line)), str(path))
+        assert list(tmp_path.iterdir()) == [path]
+        assert path.read_text() == "old\n" * 3
+
+
 def test_a_stage_cannot_run_before_its_input(store):
     with pytest.raises(FileNotFoundError, match="histories"):
         StagedRun(store, "run").store_similarities()
