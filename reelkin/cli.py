@@ -1,4 +1,4 @@
-"""The command line. A job that fails ends with status 1, and a wrong call with status 2."""
+"""The command line. A job that fails ends with status 1, a wrong call with 2, and a release held back with 3."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.maintenance import similarities, upserts
+from reelkin.maintenance.releases import MAX_LOST_SHARE, Releases
+from reelkin.operators.neighbours import similar_items
 from reelkin.plans import (
     archives,
     estimates,
@@ -27,6 +29,7 @@ from reelkin.plans import (
 from reelkin.plans.staged_run import StagedRun
 from reelkin.scratch import scratch_scope
 from reelkin.session import build_session
+from reelkin.sources import filesystem
 from reelkin.sources.deliveries import Delivery, apply_once
 from reelkin.sources.intake import Intake
 from reelkin.sources.neighbour_files import FILE_COUNT
@@ -39,6 +42,8 @@ from reelkin.thresholds import STANDARD, Thresholds
 
 log = logging.getLogger("reelkin")
 
+HELD_BACK = 3
+
 # The functions among which a command lets the user choose by name.
 Menu = Mapping[str, Callable]
 
@@ -83,14 +88,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         with scratch_scope(spark):
-            args.run(spark, args)
+            return args.run(spark, args) or 0
     except (FileExistsError, FileNotFoundError, MalformedInputError) as refusal:
         log.error("%s", refusal)
         return 1
     except Exception:
         log.exception("%s failed", args.command)
         return 1
-    return 0
 
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -131,10 +135,25 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     run.run(lambda: intake.ratings(spark, args.ratings), lambda: intake.titles(spark, args.catalog))
     export = run.export()
     log.info("exported to %s", export.path)
+    _report_leftovers(run.store)
     for line in export.preview:
         print(line)
 
 
+def _release(spark: SparkSession, args: Namespace) -> int:
+    """Rebuild the lists into a store, and switch its readers to them unless they lose too many titles."""
+    intake = _intake(args)
+    lines = similar_items(intake.ratings(spark, args.ratings), intake.titles(spark, args.catalog), _thresholds(args))
+    verdict = Releases(Store(spark, args.output)).submit(args.run_no, lines, args.max_lost_share)
+    log.info("%s", verdict)
+    return 0 if verdict.released else HELD_BACK
+
+
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Switch a store's readers back to the release before the live one."""
+    log.info("run %d is live again", Releases(Store(spark, args.store)).roll_back())
+
+
 def _load_ratings(spark: SparkSession, args: Namespace) -> None:
     """Load rating files into a Parquet table."""
     file_jobs.load_ratings(spark, args.ratings, args.output, _intake(args))
@@ -154,7 +173,8 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     """Apply a Parquet delivery to a store. The same step and path again change nothing."""
     step, table = _STEPS[args.name]
     rows = spark.read.schema(SCHEMAS[table]).parquet(args.delivery)
-    apply_once(Store(spark, args.store), Delivery(f"{args.name} {args.delivery.rstrip('/')}", rows), step)
+    apply_once(store := Store(spark, args.store), Delivery(f"{args.name} {args.delivery.rstrip('/')}", rows), step)
+    _report_leftovers(store)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -175,6 +195,12 @@ def _stream_files(spark: SparkSession, args: Namespace) -> None:
     await_all(loading.start_loading(text, Store(spark, args.store), file_format, _trigger(args)))
 
 
+def _report_leftovers(store: Store) -> None:
+    if paths := store.unused_paths():
+        size = sum(filesystem.size(store.spark, path) for path in paths)
+        log.warning("earlier jobs left %d bytes in %d paths; see 'reelkin unused %s'", size, len(paths), store.path)
+
+
 def _intake(args: Namespace) -> Intake:
     file_format = replace(FILE_FORMATS[args.format], catalog_encoding=args.encoding)
     return Intake(args.quarantine or f"{args.output.rstrip('/')}_quarantine", file_format, args.strict)
@@ -228,6 +254,10 @@ def _parser() -> ArgumentParser:
     command(_similarities, "histories output", pairing)
     export = command(_export, "ratings catalog output", text, intake, pairing, listing)
     export.add_argument("--run-id", required=True, help="names the input; the same id resumes, another one reruns")
+    release = command(_release, "ratings catalog output", text, intake, pairing, listing)
+    release.add_argument("--run-no", type=int, required=True, help="numbers the rebuild; the same number resumes")
+    release.add_argument("--max-lost-share", type=float, default=MAX_LOST_SHARE, help="(default: %(default)s)")
+    command(_roll_back, "store")
     command(_load_ratings, "ratings output", text, intake)
     command(_load_catalog, "catalog output", text, intake)
     command(_query, "data_dir output", menu=queries())

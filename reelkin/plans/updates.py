@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.maintenance import lists, similarities, upserts
-from reelkin.operators.neighbours import neighbour_lists
-from reelkin.operators.ratings import current_ratings
+from reelkin.maintenance.releases import MAX_LOST_SHARE, Releases
+from reelkin.operators.catalog import current_catalog
+from reelkin.operators.neighbours import neighbour_lists, similar_items
+from reelkin.operators.ratings import current_ratings, valid_ratings
 from reelkin.operators.similarity import similar_pairs
 from reelkin.plans import inputs
+from reelkin.scratch import scratch_scope
 from reelkin.sources.deliveries import Delivery, Step, apply_once, by_day_loaded
 from reelkin.sources.store import Store
 from reelkin.sources.tables import read_table
 
 LAST_REFRESH = date(2023, 12, 1)
+REBUILD_DATES = (date(2023, 7, 1), date(2023, 10, 1))
 
 
 def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +60,20 @@ def neighbour_list_changes(spark: SparkSession, data_dir: str, last_refresh: dat
     return store.read(lists.LAST_CHANGES)
 
 
+def gated_release_job(spark: SparkSession, data_dir: str, max_lost_share: float = MAX_LOST_SHARE) -> DataFrame:
+    """Rebuild the lists as of two dates and of now, release each that passes the gate, and report on all three."""
+    releases, report = Releases(inputs.store(spark)), []
+    for run_no, known in enumerate([*(F.col("loaded_on") < day for day in REBUILD_DATES), F.lit(True)], 1):
+        ratings, movies = (read_table(spark, data_dir, name).where(known) for name in ("ratings", "movies"))
+        with scratch_scope(spark):
+            lines = similar_items(valid_ratings(ratings), current_catalog(movies))
+            *figures, _ = releases.submit(run_no, lines, max_lost_share)
+        served = 0 if releases.live_run() is None else releases.live().agg(F.sum("co_ratings")).first()[0]
+        report.append((*figures, served))
+    counts = "line_count bigint, title_count bigint, lost_titles bigint"
+    return spark.createDataFrame(report, f"run_no int, {counts}, released boolean, live_co_ratings bigint")
+
+
 def _backfill(table: DataFrame, step: Step) -> Store:
     store = inputs.store(table.sparkSession)
     for delivery in by_day_loaded(table):

@@ -1,6 +1,15 @@
 """The final state of the incrementally kept tables, computed in one go, in DuckDB SQL."""
 
-from reelkin.plans.inputs_sql import CATALOG, CURRENT, NEIGHBOURS, PAIRS_OF_VALID, latest_of, similar_in
+from reelkin.plans.inputs_sql import (
+    CATALOG,
+    CURRENT,
+    NEIGHBOURS,
+    PAIRS_OF_VALID,
+    RANKED_TITLES,
+    VALID,
+    latest_of,
+    similar_in,
+)
 
 CURRENT_RATINGS = f"""
 WITH {CURRENT}
@@ -42,3 +51,39 @@ SELECT movie_id, neighbour_id,
        o.rank AS old_rank, n.rank AS new_rank
 FROM old_neighbour o FULL JOIN neighbour n USING (movie_id, neighbour_id) WHERE o.rank IS DISTINCT FROM n.rank
 """
+
+
+def _gated_run(run_no: int, known: str) -> str:
+    """Expressions for a run's lines, its verdict and the lines live after it, from those live before."""
+    lines, verdict, before = f"lines_{run_no}", f"verdict_{run_no}", f"live_{run_no - 1}"
+    return f"""
+    ratings_{run_no} AS (FROM ratings WHERE {known}), movies_{run_no} AS (FROM movies WHERE {known}),
+    {lines} AS (
+        WITH ratings AS (FROM ratings_{run_no}), movies AS (FROM movies_{run_no}),
+        {VALID}, {CATALOG}, {PAIRS_OF_VALID}, {RANKED_TITLES}
+        SELECT title_a, co_ratings FROM published
+    ),
+    {verdict} AS (
+        SELECT {run_no} AS run_no, *, line_count > 0 AND 10 * lost_titles <= live_titles AS released
+        FROM (SELECT count(*) AS line_count, count(DISTINCT title_a) AS title_count FROM {lines}),
+             (SELECT count(DISTINCT title_a) AS lost_titles FROM {before} ANTI JOIN {lines} USING (title_a)),
+             (SELECT count(DISTINCT title_a) AS live_titles FROM {before})
+    ),
+    live_{run_no} AS (
+        FROM {lines} WHERE (SELECT released FROM {verdict})
+        UNION ALL
+        FROM {before} WHERE NOT (SELECT released FROM {verdict})
+    ),
+    report_{run_no} AS (
+        SELECT * EXCLUDE live_titles
+        FROM {verdict}, (SELECT coalesce(sum(co_ratings), 0)::BIGINT AS live_co_ratings FROM live_{run_no})
+    )"""
+
+
+RELEASE_VERDICTS = f"""
+WITH live_0 AS (SELECT '' AS title_a, 0 AS co_ratings WHERE false),
+{_gated_run(1, "loaded_on < DATE '2023-07-01'")},
+{_gated_run(2, "loaded_on < DATE '2023-10-01'")},
+{_gated_run(3, "true")}
+FROM report_1 UNION ALL FROM report_2 UNION ALL FROM report_3
+"""

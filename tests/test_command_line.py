@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelkin.cli import main
+from reelkin.maintenance.releases import Releases
 from reelkin.sources.store import Store
 from reelkin.sources.tables import SCHEMAS
 from tests.made_up import arrow_table, co_ratings, rated, rows_of
@@ -114,3 +115,14 @@ def test_deliveries_are_applied_and_streamed_once(run, spark, tmp_path):
         assert run("stream daily-ratings @inbox @daily") == 0
     assert Store(spark, str(tmp_path / "kept")).read("ratings").count() == 2
     assert rows_of(Store(spark, str(tmp_path / "daily")).read("daily_ratings").select("rating_count")) == [(2,)]
+
+
+def test_releases_are_let_through_held_back_and_rolled_back(spark, run, tmp_path):
+    releases = Releases(Store(spark, str(tmp_path / "lists")))
+    assert run("release @ratings @catalog @lists --run-no 1") == 0
+    assert run("release @ratings @catalog @lists --run-no 2 --min-support 60") == 3
+    assert releases.live().count() == 3
+    assert run("release @ratings @catalog @lists --run-no 3 --min-support 60 --max-lost-share 0.5") == 0
+    assert releases.live().count() == 1
+    assert [run("roll-back @lists"), run("roll-back @lists")] == [0, 1]
+    assert releases.live().count() == 3
