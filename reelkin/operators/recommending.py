@@ -17,11 +17,16 @@ from reelkin.thresholds import LIKED_FROM, LIST_LENGTH, STANDARD, Thresholds
 
 
 def recommend(current: DataFrame, lists: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Each user's ``n`` strongest unrated movies, with the liked movie that counts most for each.
+    """Each user's ``n`` strongest :func:`offers`."""
+    return top_k(offers(current, lists), ["user_id"], [F.desc(at_decimals("strength", 6)), "movie_id"], n)
+
+
+def offers(current: DataFrame, lists: DataFrame) -> DataFrame:
+    """The ``strength`` of each unrated movie for a user, and the liked movie that counts most for it.
 
     Every movie that a user likes gives its neighbours score × rating. Pass stored frames.
     """
-    candidates = (
+    return (
         current.where(F.col("rating") >= LIKED_FROM)
         .join(lists, "movie_id")
         .selectExpr("user_id", "neighbour_id AS movie_id", "movie_id AS liked_id", "score * rating AS amount")
@@ -32,7 +37,6 @@ def recommend(current: DataFrame, lists: DataFrame, n: int = LIST_LENGTH) -> Dat
         )
         .join(current, USER_MOVIE, "left_anti")
     )
-    return top_k(candidates, ["user_id"], [F.desc(at_decimals("strength", 6)), "movie_id"], n)
 
 
 def suggest(ratings: DataFrame, lists: DataFrame, seen: DataFrame) -> DataFrame:

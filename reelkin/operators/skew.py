@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,23 +76,35 @@ def numbered(
     """Add ``position``: the row's number from 1 in ``order`` among the rows of its key.
 
     With ``weight``, a row stands for that many rows and gets the number of the last of them.
-    Each slice is numbered by itself and then shifted by the size of the slices before it.
+    """
+    return running_totals(frame, keys, order, {"position": F.col(weight) if weight else F.lit(1)}, slice_rows)
+
+
+def running_totals(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    steps: Mapping[str, Column],
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Add the sum of each of the named ``steps`` over the rows of a key, in ``order`` up to and including the row.
+
+    Each slice is summed by itself and then shifted by the totals of the slices before it.
     ``frame`` is read more than once, so pass a stored or materialized one.
     """
-    step = F.col(weight) if weight else F.lit(1)
     rows = sliced(frame, keys, order, slice_rows)
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         rows.where("slice > 0")
         .groupBy(*keys, "slice")
-        .agg(F.sum(step).alias("slice_size"))
-        .select(*keys, "slice", F.sum("slice_size").over(earlier_slices).alias("shift"))
+        .agg(*(F.sum(step).alias(name) for name, step in steps.items()))
+        .select(*keys, "slice", *(F.sum(name).over(earlier_slices).alias(f"{name}_shift") for name in steps))
     )
     so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.withColumn("position", F.sum(step).over(so_far))
+        rows.withColumns({name: F.sum(step).over(so_far) for name, step in steps.items()})
         .join(shifts, [*keys, "slice"], "left")
-        .select(*frame.columns, (F.col("position") + F.coalesce("shift", F.lit(0))).alias("position"))
+        .select(*frame.columns, *(F.expr(f"{name} + coalesce({name}_shift, 0) AS {name}") for name in steps))
     )
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import evaluation, recommending
 from reelkin.operators.ageing import list_ageing
+from reelkin.operators.allocation import allocate
 from reelkin.operators.neighbours import neighbour_lists
 from reelkin.operators.profiles import successors
-from reelkin.operators.ratings import RATING_FIELDS
+from reelkin.operators.ratings import RATING_FIELDS, rater_counts
 from reelkin.operators.similarity import similar_pairs
 from reelkin.plans import inputs
-from reelkin.scratch import materialize
+from reelkin.scratch import materialize, scratch_path, scratch_scope
+from reelkin.sources.datasets import store_promotions
 
 BUILD_DATES = (date(2022, 1, 1), date(2022, 7, 1), date(2023, 1, 1), date(2023, 7, 1))
 
@@ -24,6 +26,15 @@ def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommending.recommend(current, materialize(neighbour_lists(similar_pairs(current))))
 
 
+def promotion_allocation_job(spark: SparkSession, data_dir: str, plan_path: str | None = None) -> DataFrame:
+    """Plan a campaign: up to three unrated movies per user, and no movie to more users than have rated it."""
+    plan_path = plan_path or scratch_path(spark, "promotions")
+    with scratch_scope(spark):
+        current = materialize(inputs.current(spark, data_dir), *RATING_FIELDS)
+        offers = recommending.offers(current, materialize(neighbour_lists(similar_pairs(current))))
+        return store_promotions(allocate(offers, rater_counts(current).toDF("movie_id", "capacity")), plan_path)
+
+
 def two_hop_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours of neighbours, to widen each movie's candidates."""
     return recommending.two_hop_lists(inputs.lists(spark, data_dir))

@@ -2,19 +2,20 @@
 
 from reelkin.plans.inputs_sql import AUDIENCES, CURRENT, FINITE, GENRES, NEIGHBOURS, SPLIT, latest_of, similar_in
 
-USER_RECOMMENDATIONS = f"""
+OFFERS = f"""
 WITH {NEIGHBOURS},
 gift AS (
     SELECT user_id, neighbour_id AS movie_id, l.movie_id AS liked_id, score * rating AS amount
     FROM latest l JOIN neighbour n ON n.movie_id = l.movie_id WHERE rating >= 4
-),
-candidate AS (
-    SELECT user_id, movie_id, sum(amount) AS strength,
-           first(liked_id ORDER BY round(amount, 6) DESC, liked_id) AS because_of
-    FROM gift ANTI JOIN latest USING (user_id, movie_id) GROUP BY ALL
 )
+SELECT user_id, movie_id, sum(amount) AS strength,
+       first(liked_id ORDER BY round(amount, 6) DESC, liked_id) AS because_of
+FROM gift ANTI JOIN latest USING (user_id, movie_id) GROUP BY ALL
+"""
+
+USER_RECOMMENDATIONS = f"""
 SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(strength, 6) DESC, movie_id)::INT AS rank
-FROM candidate QUALIFY rank <= 10
+FROM ({OFFERS}) QUALIFY rank <= 10
 """
 
 TWO_HOP_NEIGHBOURS = f"""
