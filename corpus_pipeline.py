@@ -20,27 +20,42 @@ from reelkin.sources.filesystem import require_absent
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network, trained on the folder's labels, finds toxic."""
+    """Drop the documents that a network, trained on the folder's labels, finds toxic.
+
+    Each row is judged by its own whole text, so repeated rows stay or go together. Texts without words stay.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 80% alike."""
+    """Keep the first document of each group whose five-word shingles are at least 80% alike.
+
+    First means of least id. Rows without an id go, rows that share one become one, and texts without words stay.
+    """
     return near_dedup.drop_near_duplicates(docs, 0.8, MinHash(shingle_words=5))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every run of 50 words that an earlier document has, and drop documents that have no other words."""
+    """Cut out every run of 50 words that an earlier document has, and drop documents that have no other words.
+
+    Null texts and shorter ones stay as they are. ``n_chars`` follows a text that is cut.
+    """
     return substring_dedup.without_repeated_passages(docs, window=50, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources reach their weights at the same total size."""
+    """Take each document up to three times, so that the sources reach their weights at the same total size.
+
+    A null source is a source of its own, texts without words are not taken, and hashes of ids settle all chance.
+    """
     return mixing.mix_sources(docs, mixing.cycled_weights(queries.SOURCE_WEIGHT_CYCLE))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document taken, and whether they decode to exactly its text."""
+    """The token ids of each document taken, and whether they decode to exactly its text.
+
+    A null or empty text has no ids, and a document that was taken twice is encoded twice.
+    """
     return sentence_pieces.encode(docs, queries.piece_vocabulary(), and_decode=True).selectExpr(
         "doc_id", "lang", "source", "ids", "bigint(size(ids)) AS n_tokens", "decoded = coalesce(text, '') AS lossless"
     )
@@ -58,9 +73,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
-    Rows without an id go at the second stage, where rows that share one become a single document. Texts without
-    words pass the filters and are not taken into the mix. Null sources are mixed as a source of their own, and
-    further columns pass through to the last stage, whatever their names. An empty table gives an empty one.
+    Every stage reads texts of any length whole, settles ties by id, and turns an empty table into an empty one.
+    Further columns pass through to the last stage, whatever their names.
     """
     docs, written = queries.table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
