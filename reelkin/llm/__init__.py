@@ -1,9 +1,11 @@
-"""Preparing text corpora for training language models: filters, deduplication, mixing and tokenizing.
+"""Preparing text corpora for training language models: filters, deduplication, audits, mixing and tokenizing.
 
-Nothing else in the library depends on this subpackage. Its operators come in two kinds:
+Nothing else in the library depends on this subpackage. Its operators come in three kinds:
 
 * Those that judge a row by itself (URLs, quality, toxicity, tokenizing) return every input row, whatever its id.
 * Those that relate rows to each other know a row by its id, as :func:`reelkin.llm.corpus.identified` defines.
+* Those that count over the corpus (divergence, spelling) count every row, and need no id.
 
-Both keep the other columns of their input, except those named like a column that they add, which are replaced.
+Where rows are returned, they keep their other columns, except those named like an added one, which are replaced.
+A task works on about a megabyte of text at a time, or on one longer text with at most 16 times its size in memory.
 """

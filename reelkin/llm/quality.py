@@ -97,7 +97,7 @@ def statistics(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     counts = {
         "n_words": words.counts,
         "word_chars": word_bytes - texts.count(data & 0xC0 == 0x80),
-        "n_symbols": texts.count(np.logical_or.reduce([data == symbol for symbol in SYMBOLS])),
+        "n_symbols": sum(texts.count(data == symbol) for symbol in SYMBOLS),
         "n_dup_lines": repeated_lines,
         "n_repeat_words": per_text(_in_repeated_window(numbers, words)),
     }

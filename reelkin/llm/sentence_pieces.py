@@ -68,7 +68,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) ->
 
     Null and empty texts have no ids, and texts and words of any length are encoded whole. Of equally good merges
     the leftmost goes first. Every row is returned, those with a null or repeated id too, and an empty table
-    gives an empty one.
+    gives an empty one. Columns named like the added ones are replaced, and all others pass through.
     """
 
     def encoded(texts: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.occurrences import by_part, part_count
 from reelkin.llm.tallies import tallied
-from reelkin.llm.text_arrays import Texts, Words, changes, numbered, offsets, ranges
+from reelkin.llm.text_arrays import Texts, Words, changes, offsets, ranges
 from reelkin.operators.skew import for_lookup
 from reelkin.scratch import LoopState, materialize, self_cleaning
 

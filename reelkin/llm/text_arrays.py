@@ -55,7 +55,9 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 def in_company(firsts: np.ndarray) -> np.ndarray:
     """Which rows are in a group of several, given which rows start a group."""
-    return ~(firsts & np.roll(firsts, -1))
+    accompanied = ~firsts
+    accompanied[:-1] |= ~firsts[1:]
+    return accompanied
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -130,7 +132,13 @@ def numbered(values: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:
 
 def window_numbers(numbers: np.ndarray, length: int) -> np.ndarray:
     """Like :func:`window_hashes` for :func:`numbered` values: just the equal windows get equal numbers."""
-    return window_hashes(numbers, length, lambda left, right: numbered(left << 32 | right)[0])
+
+    def paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        # For a very long text, a hash table would take several times the memory of sorting.
+        return numbered(pairs)[0] if len(pairs) < BLOCK_BYTES // 2 else np.searchsorted(np.sort(pairs), pairs)
+
+    return window_hashes(numbers, length, paired)
 
 
 def counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -48,7 +48,8 @@ def test_a_long_chain_of_forms_ends_at_one_root(spark):
 
 
 def test_words_of_odd_and_very_long_texts(spark):
-    texts = [*odd_texts()[:-1], "Colour COLOUR colour,color ÉCOLE École école e×o÷e ĀaaaaaĀ " * 30_000, "ab" * 4999 + "a"]
+    very_long = "Colour COLOUR colour,color ÉCOLE École école e×o÷e ĀaaaaaĀ " * 30_000
+    texts = [*odd_texts()[:-1], very_long, "ab" * 4999 + "a"]
     runs = (run.encode().lower().decode() for text in texts for run in re.findall("[A-Za-zÀ-ÿ]{5,}", text or ""))
     expected = variant_rows({word: 3 * n for word, n in Counter(runs).items()})
     assert sorted(spelling_variants(with_odd_ids(corpus(spark, texts))).collect()) == expected
