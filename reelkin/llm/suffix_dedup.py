@@ -32,7 +32,8 @@ from reelkin.llm.text_arrays import Texts, changes, in_company, ranges, row_rang
 from reelkin.operators.skew import keys_above
 from reelkin.scratch import materialize, self_cleaning
 
-SHARD_BYTES = 250_000
+# The arrays of a shard of this size stay in the processor's cache.
+SHARD_BYTES = 65_000
 SUFFIXES_PER_PART = 50_000
 
 # Text per parcel of anchors, and text whose anchors make up one part.

@@ -84,6 +84,9 @@ class SuffixRuns:
         by_behind = np.argsort(entries["behind"], kind="stable")
         ahead = self._agreement(run, 0, self.window)
         behind = self._agreement(run[by_behind], self.window, self.reach)
+        # No entry shares more in one direction than it does with a neighbour, so it sits out the other windows.
+        room_ahead = np.minimum(room_ahead, np.maximum(ahead, np.roll(ahead, -1)))
+        room_behind[by_behind] = np.minimum(room_behind[by_behind], np.maximum(behind, np.roll(behind, -1)))
         furthest, nearest = np.full(len(run), -1), np.full(len(run), self.reach)
         kinds = np.empty(len(run), np.int64)
         for back in range(self.reach + 1):
