@@ -1,24 +1,31 @@
-"""Shingle sets and their circulant MinHash signatures (C-MinHash; Li and Li, ICML 2022)."""
+"""Circulant MinHash signatures of shingle sets (C-MinHash; Li and Li, ICML 2022), their bands and sketches."""
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reelkin.llm.text_arrays import Texts, changes, offsets, pair_hashes, span_hashes, window_hashes
+from reelkin.llm.shingles import shingle_counts
+from reelkin.llm.text_arrays import pair_hashes
 
-SIGNATURE = "n_shingles bigint, digest binary, buckets array<bigint>"
+SIGNATURE = "n_shingles bigint, digest binary, buckets array<bigint>, sketch array<bigint>"
+
+# How likely a sketch, or a sharpened banding, may lose a pair that is exactly at the threshold.
+MISS_CHANCE = 1e-6
 
 # The permutations act on this many leading bits of a shingle's hash.
 _UNIVERSE_BITS = 20
-_SHINGLES_AT_ONCE = 1024
+_VALUES_AT_ONCE = 1 << 18
+
+# A sketch keeps the last four bits of each coordinate, so a 64-bit word holds this many.
+_COORDINATES_PER_WORD = 16
 
 
 @dataclass(frozen=True)
@@ -33,52 +40,76 @@ class MinHash:
     rows: int = 5
     seed: int = 0
 
+    def sharpened(self, rows: int, similarity: float) -> MinHash:
+        """An independent banding with longer bands, and as many of them as ``similarity`` then needs."""
+        bands = math.log(MISS_CHANCE) / math.log1p(-min(similarity**rows, 1 - MISS_CHANCE))
+        return replace(self, bands=math.ceil(bands), rows=rows, seed=self.seed + 1)
+
     def shingle_sets(self, column: pa.Array) -> list[np.ndarray]:
-        """Per text, the sorted 64-bit hashes of its distinct shingles, with A-Z in lower case.
-
-        A text with fewer words than a shingle has its whole word sequence as one; without words it has none.
-        """
-        texts = Texts.of(pc.ascii_lower(column))
-        words = texts.words()
-        hashes = span_hashes(texts.data, words.starts, words.ends)
-        shingles, sets = window_hashes(hashes, self.shingle_words), []
-        for first, end in pairwise(words.bounds.tolist()):
-            if end - first < self.shingle_words:
-                # Window hashes tell apart only windows of one length.
-                sets.append(window_hashes(hashes[first:end], end - first) + np.uint64(end - first))
-            else:
-                ordered = np.sort(shingles[first : end - self.shingle_words + 1])
-                sets.append(ordered[changes(ordered)])
-        return sets
+        """Per text, the sorted 64-bit hashes of its distinct shingles."""
+        hashes, _, bounds = shingle_counts(column, self.shingle_words)
+        return np.split(hashes, bounds[1:-1])
 
     def shingle_lists(self, column: pa.Array) -> pa.Array:
         """The same as an ``array<bigint>`` column."""
-        sets = self.shingle_sets(column)
-        return pa.ListArray.from_arrays(offsets(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+        hashes, _, bounds = shingle_counts(column, self.shingle_words)
+        return pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """Coordinate k is the least value of the second permutation, shifted by k, after the first one."""
         first, shifts = _permutations(self.seed, self.bands * self.rows)
         slots = first[(shingles >> np.uint64(64 - _UNIVERSE_BITS)).view(np.int64)]
         least = np.full(self.bands * self.rows, 1 << _UNIVERSE_BITS, np.uint32)
-        for start in range(0, len(slots), _SHINGLES_AT_ONCE):
-            np.minimum(least, shifts[slots[start : start + _SHINGLES_AT_ONCE]].min(axis=0), out=least)
+        step = max(_VALUES_AT_ONCE // len(least), 1)
+        for start in range(0, len(slots), step):
+            np.minimum(least, shifts[slots[start : start + step]].min(axis=0), out=least)
         return least
 
     def signed(self, column: pa.Array) -> pa.Array:
-        """A ``SIGNATURE`` per text: the size of its set, a 128-bit digest of the set, and a bucket per band."""
+        """A ``SIGNATURE`` per text: the size of its set, a digest of it in lower case, its buckets and its sketch."""
         sets = self.shingle_sets(column)
-        bands = np.stack([self.signature(shingles) for shingles in sets]).reshape(len(sets), self.bands, self.rows)
-        buckets = np.arange(self.bands, dtype=np.uint64)
-        for row in range(self.rows):
-            buckets = pair_hashes(buckets, bands[:, :, row])
+        signatures = np.stack([self.signature(shingles) for shingles in sets])
+        endings = np.pad(signatures.astype(np.uint8) & 15, ((0, 0), (0, -signatures.shape[1] % _COORDINATES_PER_WORD)))
+        lowered = pc.ascii_lower(column).fill_null("").cast(pa.binary()).to_pylist()
         fields = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
-            "digest": pa.array([hashlib.sha256(shingles).digest()[:16] for shingles in sets]),
-            "buckets": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * self.bands, buckets.view(np.int64).ravel()),
+            "digest": pa.array([hashlib.sha256(text).digest()[:16] for text in lowered]),
+            "buckets": self._buckets(signatures),
+            "sketch": _as_lists(endings[:, ::2] | endings[:, 1::2] << 4),
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
+    def banded(self, column: pa.Array) -> pa.Array:
+        """Just the buckets of each text, one per band."""
+        return self._buckets(np.stack([self.signature(shingles) for shingles in self.shingle_sets(column)]))
+
+    def tolerance(self, similarity: float) -> int:
+        """In how many coordinates the signatures of two sets of ``similarity`` may differ, but for a miss chance."""
+        chances = np.ones(1)
+        for _ in range(self.bands * self.rows):
+            chances = np.convolve(chances, [similarity, 1 - similarity])
+        return int(np.searchsorted(chances.cumsum(), 1 - MISS_CHANCE))
+
+    def _buckets(self, signatures: np.ndarray) -> pa.Array:
+        buckets = np.arange(self.bands, dtype=np.uint64)
+        for row in range(self.rows):
+            buckets = pair_hashes(buckets, signatures[:, row :: self.rows])
+        return _as_lists(buckets)
+
+
+def differing_coordinates(first: pa.Array, second: pa.Array) -> np.ndarray:
+    """Row by row, in how many coordinates two columns of sketches show that their signatures differ."""
+    bits = (first.flatten().to_numpy() ^ second.flatten().to_numpy()).view(np.uint64)
+    bits |= bits >> np.uint64(2)
+    bits |= bits >> np.uint64(1)
+    counts = np.bitwise_count(bits & np.uint64(0x1111111111111111))
+    return counts.reshape(len(first), len(counts) // max(len(first), 1)).sum(axis=1)
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    words = np.ascontiguousarray(rows).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(words) + 1) * words.shape[1], words.ravel())
+
 
 @lru_cache(maxsize=2)
 def _permutations(seed: int, coordinates: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,27 +2,32 @@
 
 A bucket may hold a third of the corpus, so its pairs are never listed:
 
-1. Documents with equal sets are represented by one of them.
+1. Equal texts are represented by one of them.
 2. Each member of a bucket is compared with the bucket's most central member. That joins most groups of copies.
 3. Where a bucket still spans several components, exact bounds from the members' rarest shingles rule out most
-   of the pairs between those, and the others are compared. Nothing is capped, so no link of a bucket is lost.
+   of the pairs between those, and the others are compared.
+4. Texts whose rarest shingles are common, as in a template, form a crowd, which longer bands search instead.
+
+Nothing is capped. Texts are fetched only for pairs whose signatures agree in enough coordinates.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.llm.components import connected_components
-from reelkin.llm.corpus import blockwise, identified, joined, per_document
+from reelkin.llm.corpus import blockwise, identified, per_document
+from reelkin.llm.crowds import linked_in_crowd
 from reelkin.llm.minhash import SIGNATURE, MinHash
-from reelkin.operators.skew import for_lookup
+from reelkin.llm.near_links import WIDENING, Matcher, reaches, with_components
+from reelkin.operators.skew import for_lookup, keys_above
 from reelkin.scratch import materialize, self_cleaning
 
-# How many times more partners each pass of the third step tries than all passes before it.
-_WIDENING = 16
+# A shingle that is among the rarest of more components than this would propose too many pairs.
+_CROWD_COMPONENTS = 32
 
 
 @self_cleaning
@@ -31,8 +36,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, minhash: Min
 
     Two documents are linked if the Jaccard similarity of their shingle sets is at least ``similarity``, and a
     component is named by the smallest id that its links reach, which settles ties. Null texts and those without
-    words have the empty set, which is linked with nothing. Texts of any length are shingled whole. Null and
-    repeated ids are resolved by :func:`identified`, other columns are ignored, and an empty table gives an empty one.
+    words have the empty set, which is linked with nothing. Texts of any length are shingled whole, and links are
+    confirmed on the words themselves. Null and repeated ids are resolved by :func:`identified`, other columns are
+    ignored whatever their names, and an empty table gives an empty one.
     """
     texts = identified(docs).select(F.col("doc_id").cast("bigint"), "text")
     signature = blockwise(minhash.signed, SIGNATURE)("text").alias("signature")
@@ -59,22 +65,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, minhash: MinH
 def _components(texts: DataFrame, signed: DataFrame, similarity: Fraction, minhash: MinHash) -> DataFrame:
     """``component_id`` of each ``doc_id`` of ``signed`` that has a link."""
     members = _shared_buckets(signed)
-    shingles = blockwise(minhash.shingle_lists, "array<bigint>")("text").alias("shingles")
-    contenders = per_document(members.select("doc_id").distinct())
-    sets = materialize(texts.join(contenders, "doc_id").select("doc_id", shingles))
+    profiles = signed.selectExpr("doc_id", "n_shingles AS size", "sketch")
+    contenders = profiles.join(per_document(members.select("doc_id").distinct()), "doc_id")
+    matcher = Matcher(materialize(texts.join(per_document(contenders), "doc_id")), similarity, minhash)
 
     centres = members.groupBy("bucket").agg(F.expr("max_by(doc_id, struct(company, doc_id)) AS b"))
     stars = members.join(for_lookup(centres), "bucket").selectExpr("doc_id AS a", "b").where("a <> b").distinct()
-    components = connected_components(_confirmed(stars, sets, similarity))
+    components = connected_components(matcher.confirmed(matcher.plausible(stars)))
 
     # A bucket of two has had its only pair compared.
-    larger = _with_components(members.where("members > 2"), components)
+    larger = with_components(members.where("members > 2"), components)
     mixed = larger.groupBy("bucket").agg(F.expr("min(component_id) < max(component_id) AS mixed")).where("mixed")
     unsettled = larger.join(for_lookup(mixed), "bucket").select("doc_id", "component_id").distinct()
-    unsettled = materialize(sets.join(unsettled, "doc_id"))
+    unsettled = materialize(matcher.docs.drop("sketch").join(unsettled, "doc_id"))
     if unsettled.isEmpty():
         return components
-    return _completed(components, unsettled.drop("component_id"), _rare_shingles(unsettled, similarity), similarity)
+
+    rare = _rare_shingles(unsettled, matcher)
+    openings = rare.where("can_be_smaller").select("shingle", "component_id").distinct()
+    crowd = openings.join(keys_above(openings, ["shingle"], _CROWD_COMPONENTS), "shingle")
+    crowd = materialize(crowd.selectExpr("component_id", "true AS in_crowd").distinct())
+    if not crowd.isEmpty():
+        components = linked_in_crowd(larger.join(crowd, "component_id"), components, matcher)
+    return _completed(components, rare.join(crowd, "component_id", "left").fillna({"in_crowd": False}), matcher)
 
 
 @self_cleaning
@@ -85,74 +98,58 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return entries.join(shared, "bucket").withColumn("company", F.sum("members").over(Window.partitionBy("doc_id")))
 
 
-def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return joined(rows, components).withColumn("component_id", F.coalesce("component_id", "doc_id"))
-
-
-def _reaches(similarity: Fraction, common: Column, sizes: Column) -> Column:
-    """Whether two sets with so much in ``common``, and ``sizes`` in all, are similar enough. Exact in integers."""
-    common, sizes = common.cast("bigint"), sizes.cast("bigint")
-    return common * (similarity.denominator + similarity.numerator) >= sizes * similarity.numerator
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs whose full sets are similar. ``b`` may be hot, and is joined last, when rows show their weight."""
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(_reaches(similarity, common, F.size("of_a") + F.size("of_b"))).select("a", "b")
-
-
 @self_cleaning
-def _rare_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _rare_shingles(docs: DataFrame, matcher: Matcher) -> DataFrame:
     """The shingles that could be the rarest one which a document shares with a similar one of another component.
 
     ``rest`` counts the document's shingles that are as common or more so and occur in other components too. It
     bounds the overlap with any such partner (prefix and positional filtering; Xiao et al., WWW 2008). ``turn``
     puts the documents of a shingle in a random order, about one per unit.
     """
-    entries = sets.selectExpr("doc_id", "component_id", "size(shingles) AS size", "explode(shingles) AS shingle")
+    shingles = blockwise(matcher.minhash.shingle_lists, "array<bigint>")("text")
+    entries = materialize(docs.select("doc_id", "component_id", "size", F.explode(shingles).alias("shingle")))
     spread = entries.groupBy("shingle").agg(
         F.expr("count(*) AS holders"), F.expr("min(component_id) < max(component_id) AS crosses")
     )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
     return (
         entries.join(materialize(spread.where("crosses")), "shingle")
-        .withColumn("rest", F.row_number().over(commonest_first))
-        .where(_reaches(similarity, F.col("rest"), F.col("size") + F.col("rest")))
-        .selectExpr("doc_id", "shingle", "size", "rest", "pmod(xxhash64(doc_id), 1e9) / 1e9 * holders AS turn")
+        .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
+        .where(reaches(matcher.similarity, F.col("rest"), F.col("size") + F.col("rest")))
+        .withColumn("can_be_smaller", reaches(matcher.similarity, F.col("rest"), 2 * F.col("size")))
+        .selectExpr("* EXCEPT (holders, crosses)", "pmod(xxhash64(doc_id), 1e9) / 1e9 * holders AS turn")
     )
 
 
-def _completed(components: DataFrame, sets: DataFrame, rare: DataFrame, similarity: Fraction) -> DataFrame:
-    """Add all links between different components of ``sets``.
+def _completed(components: DataFrame, rare: DataFrame, matcher: Matcher) -> DataFrame:
+    """Add all links between different components, but for those within the crowd, which counts as one ``side``.
 
     Documents serve as the smaller partner in widening turns. A large group of copies is thus one component,
     whose inner pairs need no comparing, long before most of its members have had their turn.
     """
-    can_be_smaller = _reaches(similarity, F.col("rest"), 2 * F.col("size"))
-    last_turn = rare.where(can_be_smaller).agg(F.max("turn")).first()[0]
-    low, high = 0, _WIDENING
+    last_turn = rare.where("can_be_smaller").agg(F.max("turn")).first()[0]
+    side = F.expr("struct(in_crowd, if(in_crowd, 0, component_id) AS component_id)")
+    low, high = 0, WIDENING
     while last_turn is not None and low <= last_turn:
-        larger = materialize(_with_components(rare, components))
-        smaller = larger.where(can_be_smaller & (F.col("turn") >= low) & (F.col("turn") < high))
-        links = materialize(_confirmed(_within_bounds(larger, smaller, similarity), sets, similarity))
-        if not links.isEmpty():
-            components = connected_components(links.union(components))
-        low, high = high, high * _WIDENING
+        larger = materialize(with_components(rare, components).withColumn("side", side))
+        smaller = larger.where(f"can_be_smaller AND turn >= {low} AND turn < {high}")
+        if not (pairs := materialize(_within_bounds(larger, smaller, matcher.similarity))).isEmpty():
+            components = matcher.merged(components, matcher.plausible(pairs))
+        low, high = high, high * WIDENING
     return components
 
 
 def _within_bounds(larger: DataFrame, smaller: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs ``a``, ``b`` from different components that a shared rare shingle leaves room to be similar.
+    """Pairs ``a``, ``b`` from different sides that a shared rare shingle leaves room to be similar.
 
-    The bound is tested once for all of a component's documents that have the same figures.
+    The bound is tested once for all of a side's documents that have the same figures.
     """
-    kind = ["shingle", "other_component", "other_size", "other_rest"]
-    smaller = smaller.select("shingle", "component_id", "size", "rest", "doc_id").toDF(*kind, "b")
+    kind = ["shingle", "other_side", "other_size", "other_rest"]
+    smaller = smaller.select("shingle", "side", "size", "rest", "doc_id").toDF(*kind, "b")
     return (
         larger.join(for_lookup(smaller.select(*kind).distinct()), "shingle")
-        .where("component_id <> other_component AND size >= other_size")
-        .where(_reaches(similarity, F.least("rest", "other_rest"), F.col("size") + F.col("other_size")))
+        .where("side <> other_side AND size >= other_size")
+        .where(reaches(similarity, F.least("rest", "other_rest"), F.col("size") + F.col("other_size")))
         .join(smaller, kind)
         .selectExpr("doc_id AS a", "b")
         .distinct()

@@ -5,12 +5,16 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
+from reelkin.llm import crowds
 from reelkin.llm.components import connected_components
 from reelkin.llm.minhash import MinHash
 from reelkin.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from reelkin.llm.near_links import Matcher
+from reelkin.scratch import materialize
 from tests.llm.brute_force import near_duplicate_components, shingle_set, smallest_reachable
-from tests.llm.made_up import corpus, edited, odd_texts, prose, with_odd_ids
+from tests.llm.made_up import COLLIDING, corpus, edited, odd_texts, prose, with_odd_ids
 
 
 @pytest.mark.parametrize("edits", [5, 40, 150])
@@ -37,8 +41,44 @@ def test_chains_loose_families_and_shared_boilerplate(spark):
     assert [row.n_shingles for row in rows] == [len(shingle_set(text, 2)) for text in texts]
 
 
+def templated_texts(count):
+    """Every fifth word of one text takes one of ten values. The last fifty texts are near copies of earlier ones."""
+    chance = random.Random(0)
+    texts = [[f"w{n}" if n % 5 else f"v{n}_{chance.randrange(10)}" for n in range(100)] for _ in range(count - 50)]
+    for original in texts[:50]:
+        slots = chance.sample(range(5, 100, 5), 5)
+        texts.append([f"v{n}_{chance.randrange(10)}" if n in slots else word for n, word in enumerate(original)])
+    return [" ".join(words) for words in texts]
+
+
+def spying(monkeypatch, owner, name, measure):
+    """A list that gets a measure of the rows that each call of a function is given."""
+    figures, function = [], getattr(owner, name)
+
+    def spied(*arguments):
+        arguments = [materialize(each) if isinstance(each, DataFrame) else each for each in arguments]
+        figures.extend(each.selectExpr(measure).first()[0] for each in arguments if isinstance(each, DataFrame))
+        return function(*arguments)
+
+    monkeypatch.setattr(owner, name, spied)
+    return figures
+
+
+@pytest.mark.parametrize("entry_cost, sharing_a_bucket", [(crowds.ENTRY_COST, 1), (0.1, 0.1)])
+def test_few_pairs_of_templated_texts_are_verified(spark, monkeypatch, entry_cost, sharing_a_bucket):
+    monkeypatch.setattr(crowds, "ENTRY_COST", entry_cost)
+    met = spying(monkeypatch, crowds, "_plausible_in_buckets", "sum(members - 1) / 2")
+    listed, verified = (spying(monkeypatch, Matcher, name, "count(*)") for name in ("plausible", "confirmed"))
+    texts, all_pairs = templated_texts(2000), 2000 * 1999 / 2
+    rows = near_duplicate_groups(corpus(spark, texts), 0.8, MinHash(shingle_words=2)).orderBy("doc_id").collect()
+    assert [row.component_id for row in rows] == [*range(1950), *range(50)]
+    assert sum(verified) < 0.02 * all_pairs
+    assert sum(listed) < 0.05 * all_pairs
+    assert met[-1] < sharing_a_bucket * all_pairs
+
+
 def test_odd_texts_ids_and_columns_and_a_pair_exactly_at_the_threshold(spark):
-    texts = [*odd_texts(), "t u v", "t u u v"]
+    texts = [*odd_texts(), "t u v", "t u u v", *COLLIDING[0], *COLLIDING[1]]
     texts += ["k l m n o p q r", "k l m n o p q r s", "b c d e f g h", "b c d e f g h i"]
     docs = with_odd_ids(corpus(spark, texts))
     kept = drop_near_duplicates(docs)
