@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 # Bucket counts are powers of two up to this, so the buckets of a batch are known for all of them at once.
-MAX_BUCKETS = 1 << 14
+MAX_BUCKETS = 1 << 20
 
 # The size limit of a Bloom filter, 8 MB. It passes one stray row in twenty at ten million keys, and more beyond.
 MAX_FILTER_WORDS = 1 << 20
@@ -54,15 +54,12 @@ class KeyFilter:
             .toArrow()
         )
         slots, bits = summary["slot"].to_numpy(), summary["bits"].to_numpy()
-        words, buckets = np.zeros(min(1 << int((slots >= 0).sum()).bit_length(), MAX_FILTER_WORDS), np.int64), slots < 0
-        np.bitwise_or.at(words, slots[~buckets] % len(words), bits[~buckets])
-        word = _constant(keys, words)[F.expr(f"int({hashed} & {len(words) - 1})")]
-        condition = F.bitwise_not(word).bitwiseAND(F.expr(_WORD_BITS.format(hashed))) == 0
-        condition &= _constant(keys, np.isin(range(MAX_BUCKETS), ~slots[buckets]))[F.expr(bucket_of(keys, leading))]
-        if buckets.sum() <= 4 * MAX_RANGES:
-            bounds = sorted(zip(*summary.filter(buckets).select(["low", "high"]).to_pydict().values()))
+        buckets = ~slots[slots < 0]
+        condition = _membership(keys, slots[slots >= 0], bits[slots >= 0], buckets)
+        if len(buckets) <= 4 * MAX_RANGES:
+            bounds = sorted(zip(*summary.filter(slots < 0).select(["low", "high"]).to_pydict().values()))
             condition &= reduce(or_, (F.col(leading).between(*ends) for ends in _covering(bounds)), F.lit(False))
-        return cls(keys.columns, ~slots[buckets], condition)
+        return cls(keys.columns, buckets, condition)
 
 
 def bucket_of(rows: DataFrame, column: str, count: int = MAX_BUCKETS) -> str:
@@ -76,10 +73,23 @@ def _hash(rows: DataFrame, columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(widened)})"
 
 
-def _constant(beside: DataFrame, values: np.ndarray) -> Column:
-    """An array that reaches every task once. Unlike a literal, it is not spelled out in the plan."""
-    row = pa.table({"values": pa.ListArray.from_arrays([0, len(values)], values)})
-    return beside.sparkSession.createDataFrame(row).scalar()
+def _membership(keys: DataFrame, slots: np.ndarray, bits: np.ndarray, buckets: np.ndarray) -> Column:
+    """Whether a row passes the Bloom filter, folded to the size that its keys need, and lies in one of their buckets.
+
+    Both are one array that reaches every task once. Unlike a literal, it is not spelled out in the plan.
+    """
+    size = min(1 << len(slots).bit_length(), MAX_FILTER_WORDS)
+    words = np.zeros(size + MAX_BUCKETS // 64, np.int64)
+    np.bitwise_or.at(words, np.append(slots % size, size + buckets // 64), np.append(bits, 1 << buckets % 64))
+    row = pa.table({"unset": pa.ListArray.from_arrays([0, len(words)], ~words)})
+    unset = keys.sparkSession.createDataFrame(row).scalar()
+    hashed, bucket = _hash(keys, keys.columns), bucket_of(keys, keys.columns[0])
+
+    def all_set(word: str, wanted: str) -> Column:
+        return unset[F.expr(f"int({word})")].bitwiseAND(F.expr(wanted)) == 0
+
+    in_bucket = all_set(f"{size} + ({bucket} >> 6)", f"shiftleft(1L, {bucket} & 63)")
+    return all_set(f"{hashed} & {size - 1}", _WORD_BITS.format(hashed)) & in_bucket
 
 
 def _covering(bounds: Sequence[tuple]) -> list[tuple]:

@@ -22,6 +22,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -263,7 +264,7 @@ class Commit:
             folder, count = store.new_folder_name(name), min(1 << fitting.bit_length() - 1, MAX_BUCKETS)
             dealt = written.withColumn("bucket", F.expr(bucket_of(rows, order[0], count))).hint("rebalance", "bucket")
             dealt.sortWithinPartitions("bucket", *order).write.partitionBy("bucket").parquet(store.data_path(folder))
-            written = store.spark.read.schema(rows.schema).parquet(store.data_path(folder)).drop("bucket")
+            written = store.spark.read.schema(rows.schema).parquet(store.data_path(folder), recursiveFileLookup=True)
             table.buckets[folder] = order[0], count
         table.folders.append(folder)
         return written
@@ -274,25 +275,27 @@ def _scan(store: Store, table: _Table, folders: Sequence[str], wanted: Wanted |
     keys = KeyFilter.of(wanted) if isinstance(wanted, DataFrame) else wanted
     paths = [store.data_path(path) for folder in folders for path in _live_paths(store, table, folder, keys)]
     schema = StructType.fromJson(table.schema).add("deleted", "boolean").add("commit_no", "integer")
-    rows = store.spark.read.schema(schema).parquet(*paths).selectExpr("*", *more)
+    rows = store.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True).selectExpr("*", *more)
     rows = rows.where(keys.condition) if keys else rows
     return rows if keys is wanted else rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
 
 
 def _live_paths(store: Store, table: _Table, folder: str, keys: KeyFilter | None) -> Iterator[str]:
-    """The partitions of a folder that could hold the keys; of one with retired files, its other files."""
-
-    def inside(path: str) -> set[str]:
-        return {f"{path}/{name}" for name in filesystem.list_names(store.spark, store.data_path(path))}
-
-    partitions, retired = {folder}, {f"{folder}/{file}" for file in table.retired.get(folder, [])}
-    if folder in table.buckets:
-        partitions, (column, count) = inside(folder), table.buckets[folder]
-        if keys and keys.columns[0] == column:
-            partitions &= {f"{folder}/bucket={bucket}" for bucket in keys.buckets % count}
+    """A folder, or just its partitions that could hold the keys; of one with retired files, the other files."""
+    (column, count), retired = table.buckets.get(folder, (None, 0)), table.retired.get(folder, [])
+    buckets = np.unique(keys.buckets % count) if keys and keys.columns[0] == column else range(count)
+    partitions = [folder]
+    if count and (retired or 2 * len(buckets) < count):
+        partitions = [f"{folder}/bucket={bucket}" for bucket in buckets]
+        partitions = [path for path in partitions if filesystem.exists(store.spark, store.data_path(path))]
+    retired = {f"{folder}/{file}" for file in retired}
     incomplete = {file.rpartition("/")[0] for file in retired}
-    for partition in sorted(partitions):
-        yield from sorted(inside(partition) - retired) if partition in incomplete else [partition]
+    for partition in partitions:
+        if partition in incomplete:
+            files = (f"{partition}/{name}" for name in filesystem.list_names(store.spark, store.data_path(partition)))
+            yield from (file for file in files if file not in retired)
+        else:
+            yield partition
 
 
 def _read(store: Store, table: _Table, matching: Wanted | None = None) -> DataFrame:

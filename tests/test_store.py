@@ -107,6 +107,7 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys_in_folders_of_any_size(spar
     store.remove_superseded()
     with Store(spark, store.path).commit("later job") as commit:
         found = commit.read("all", matching=frame(spark, zip([3, 20_000, 150_000, -1]), "id int"))
+        assert commit.read("all", matching=frame(spark, [(None,)], "id int")).isEmpty()
     assert rows_of(found.drop("noise")) == [(3, 2), (20_000, 1), (150_000, 0)]
     assert len(found.inputFiles()) < len(store.read("all").inputFiles()) / 4
     assert store.read("all").selectExpr("count(*)", "sum(version)").first() == (200_000, 30_010)
