@@ -7,7 +7,8 @@ they have room for, which settles offers in parallel (after Manne and Halappanav
 * One that is asked for, and among the best that its movie has room for, is sure to be granted.
 * One that ranks below enough asked-for offers to fill its movie is sure not to be.
 
-Each pass works only on what is left open, and the last is the one in which nobody is turned down.
+Each pass works only on what is left open, and the last is the one in which nobody is turned down. There are about
+as many as the longest chain of users who displace one another.
 """
 
 from __future__ import annotations
