@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.corpus import blockwise
 from reelkin.llm.learning import Adam, sigmoid
-from reelkin.llm.text_arrays import Texts, ranges, span_hashes
+from reelkin.llm.text_arrays import Texts, counted_pairs, ranges, span_hashes
 from reelkin.scratch import materialize, self_cleaning
 
 MAX_TRAINING_URLS = 20_000
@@ -24,6 +24,7 @@ GRAM_LENGTHS = (3, 4, 5)
 
 _ADDED = ["host", "path", "rule", "score", "verdict"]
 _FEATURE_BITS = 18
+_COMMON_SHARE = 0.1
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -42,14 +43,18 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """A weight per hashed n-gram. Host and path share them, so that few labels teach both."""
+    """A weight per hashed n-gram. Host and path share them, so that few labels teach both.
+
+    A negative weight counts in the host only, so a harmless path cannot excuse a site.
+    """
 
     weights: np.ndarray
     bias: float
 
     def scores(self, hosts: pa.Array, paths: pa.Array) -> pa.Array:
         """The probability that each URL should be blocked."""
-        rows, features, values = _features(hosts, paths)
+        rows, features, values, in_host = _features(hosts, paths)
+        values = values * (in_host | (self.weights[features] >= 0))
         return pa.array(sigmoid(self.bias + np.bincount(rows, self.weights[features] * values, len(hosts))))
 
 
@@ -71,8 +76,8 @@ def train_url_model(
 ) -> UrlModel:
     """Fit the model to at most ``max_rows`` distinct rows of ``url`` and ``blocked``, chosen by hash.
 
-    Weights are kept from going negative, so an unfamiliar URL is allowed and harmless words cannot excuse
-    others. Rows with a null are ignored. Without any, every URL gets the probability one half.
+    N-grams that both kinds of URL often have get no weight. They would stand in for the bias, which an unfamiliar
+    URL is judged by. Rows with a null are ignored. Without any, every URL gets the probability one half.
     """
     usable = labelled.select("url", F.col("blocked").cast("double")).dropna().distinct()
     chosen = usable.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_rows)
@@ -81,16 +86,18 @@ def train_url_model(
     if not sample.num_rows:
         return UrlModel(weights, 0.0)
     blocked = sample["blocked"].to_numpy()
-    rows, features, values = _features(sample["host"].combine_chunks(), sample["path"].combine_chunks())
+    rows, features, values, in_host = _features(sample["host"].combine_chunks(), sample["path"].combine_chunks())
     seen, features = np.unique(features, return_inverse=True)
+    holders = [np.bincount(features, kind[rows], len(seen)) / max(kind.sum(), 1) for kind in (blocked, 1 - blocked)]
+    values = values * (np.minimum(*holders) < _COMMON_SHARE)[features]
     fit = {"weights": np.zeros(len(seen)), "bias": np.zeros(1)}
     optimizer = Adam(fit, dict.fromkeys(fit, 0.1))
     for _ in range(steps):
-        logits = fit["bias"] + np.bincount(rows, fit["weights"][features] * values, len(blocked))
+        counted = values * (in_host | (fit["weights"][features] >= 0))
+        logits = fit["bias"] + np.bincount(rows, fit["weights"][features] * counted, len(blocked))
         errors = (sigmoid(logits) - blocked) / len(blocked)
-        slopes = np.bincount(features, errors[rows] * values, len(seen)) + penalty * fit["weights"]
+        slopes = np.bincount(features, errors[rows] * counted, len(seen)) + penalty * fit["weights"]
         optimizer.step({"weights": slopes, "bias": errors.sum(keepdims=True)})
-        np.maximum(fit["weights"], 0, out=fit["weights"])
     weights[seen] = fit["weights"]
     return UrlModel(weights, float(fit["bias"][0]))
 
@@ -152,19 +159,19 @@ def _longest_in_table(places: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _features(hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, feature and value of every n-gram. Each field has unit length, so a long path cannot drown the host."""
-    rows, features, values = [], [], []
+def _features(hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, feature and value of each distinct n-gram, and whether it is the host's. Each field has unit length."""
+    fields = []
     for field in (hosts, paths):
         # Punctuation only separates words, and one number is as good as another.
         plain = pc.replace_substring_regex(pc.utf8_lower(field), r"[^\pL\pN]+", " ")
         plain = pc.replace_substring_regex(plain, r"[0-9]+", "0")
         texts = Texts.of(pc.binary_join_element_wise("", pc.utf8_trim(plain, " "), "", " "))
         starts, ends = np.hstack([_grams(texts, length) for length in GRAM_LENGTHS])
-        rows.append(texts.rows_at(starts))
-        features.append(span_hashes(texts.data, starts, ends) >> np.uint64(64 - _FEATURE_BITS))
-        values.append(np.bincount(rows[-1])[rows[-1]] ** -0.5)
-    return np.concatenate(rows), np.concatenate(features).view(np.int64), np.concatenate(values)
+        hashed = span_hashes(texts.data, starts, ends) >> np.uint64(64 - _FEATURE_BITS)
+        rows, features, _ = counted_pairs(texts.rows_at(starts), hashed.view(np.int64))
+        fields.append((rows, features, np.bincount(rows)[rows] ** -0.5, np.full(len(rows), not fields)))
+    return tuple(map(np.concatenate, zip(*fields)))
 
 
 def _grams(texts: Texts, length: int) -> np.ndarray:

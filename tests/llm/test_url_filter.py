@@ -25,10 +25,15 @@ def judged(spark, model, urls, rules=()):
 def test_sites_that_the_labels_do_not_name(spark, model):
     unwanted = ["grand-casino", "top-bets", "adult-chat", "miracle-pills", "spam-hub", "ads-network", "xxx-porn"]
     wanted = ["astronomy", "riverside-school", "knitting", "tidal-data", "jazz-archive", "bird-atlas", "oldmaps"]
+    wanted += ["adult-education", "essex-library", "country-roads"]
     rows = judged(spark, model, [f"https://www.{name}.example.com/en/12" for name in unwanted + wanted])
     assert [row.verdict for row in rows] == ["block"] * len(unwanted) + ["allow"] * len(wanted)
 
 
+def test_a_harmless_path_does_not_excuse_a_site(spark, model):
+    assert judged(spark, model, ["http://royal-casino.test/education/history"])[0].verdict == "block"
+
+
 def test_a_model_learns_from_paths_too(spark):
     pages = spark.range(400).selectExpr(
         "id",
@@ -66,14 +71,14 @@ def test_a_large_table_of_rules_decides_like_a_list_of_those_that_matter(spark,
     assert judged(spark, model, ["http://www.77.test/page777"], table)[0].rule == "77.test/page77"
 
 
-def plain_score(model, *fields):
+def plain_score(model, host, path):
     logit = model.bias
-    for field in fields:
+    for field, least in ((host, -np.inf), (path, 0)):
         words = [f" {word} ".encode() for word in re.findall(r"[^\W_]+", re.sub("[0-9]+", "0", field.lower()))]
-        grams = [word[at : at + n] for word in words for n in (3, 4, 5) for at in range(len(word) - n + 1)]
+        grams = {word[at : at + n] for word in words for n in (3, 4, 5) for at in range(len(word) - n + 1)}
         for gram in grams:
             [hashed] = span_hashes(np.frombuffer(gram, np.uint8), np.array([0]), np.array([len(gram)]))
-            logit += model.weights[int(hashed) * len(model.weights) >> 64] / len(grams) ** 0.5
+            logit += max(model.weights[int(hashed) * len(model.weights) >> 64], least) / len(grams) ** 0.5
     return 1 / (1 + np.exp(-logit))
 
 
