@@ -171,7 +171,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     """Fit the network to the 0 or 1 in ``toxic``, on the bounded sample that ``training`` describes.
 
     It sees nothing but texts, and each of those whole. Texts without words are passed over, and near copies with
-    the same label count once. If that leaves no toxic example, it warns, and every score is close to 0.
+    the same label count once. If that leaves no toxic example, every score is close to 0. It warns of that, and of
+    a model that has failed to learn from the examples it had.
     """
     random = np.random.default_rng(training.seed)
     with scratch_scope(docs.sparkSession):
@@ -189,6 +190,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
             examples = _Examples.found_in(sample, model, model.logits if search else _evidence, training.top_windows)
             for pace in own_paces.tolist():
                 optimizer.step(_gradients(model, examples.batch(training, random), training, random), pace)
+        if score_toxicity(sample.where("label = 1"), model).agg(F.max("predicted")).first()[0] == 0:
+            warnings.warn(f"the model flags none of its {toxic} toxic examples; it needs more of them", stacklevel=2)
     return model
 
 

@@ -84,6 +84,11 @@ def test_without_toxic_examples_nothing_is_toxic(spark, texts, labels):
     assert blank.scores(pa.array(INSULTS)).to_numpy().max() < 0.01
 
 
+def test_labels_that_teach_nothing_are_reported(spark):
+    with pytest.warns(UserWarning, match="flags none"):
+        trained(spark, ["kalo miter"] * 2, [0, 1], Training(searches=1, min_steps=20))
+
+
 def long_texts(seed, count, words):
     """Every fifth has one passage with insults, in its last quarter."""
     chance, labels, texts = random.Random(seed), [int(number % 5 == 0) for number in range(count)], []
