@@ -30,7 +30,9 @@ TRAINING_COMPONENTS = 1 << 22
 
 _CODES = "vec_id bigint, cell int, bits binary, scale double, slack double, shift double"
 _VALUES_AT_ONCE = 1 << 21
+_SMALLEST_SHARD = 8192
 _ROUNDING = 1e-12
+_LOWER_SHARE = math.sqrt(2) - 1
 
 
 @dataclass(frozen=True)
@@ -184,7 +186,8 @@ def _estimated(index: BitIndex, queries: DataFrame, wanted: int, probes: int, pr
     """Per shard that a query probes, the codes that could be among its ``wanted`` best there."""
     quantizer, sizes, starts = index.quantizer, index.cell_sizes, offsets(index.cell_sizes)
     dimensions, bits = quantizer.rotation.shape
-    shards = max(math.ceil(starts[-1] * bits / 8 / probing.shard_bytes), task_count(queries.sparkSession))
+    for_all_tasks = min(task_count(queries.sparkSession), int(starts[-1]) // _SMALLEST_SHARD + 1)
+    shards = max(math.ceil(starts[-1] * bits / 8 / probing.shard_bytes), for_all_tasks)
     shard_codes = int(starts[-1]) // shards + 1
     first_cells = np.searchsorted(starts[1:], shard_codes * np.arange(shards), "right")
     end_cells = np.searchsorted(starts[:-1], shard_codes * np.arange(1, shards + 1))
@@ -249,25 +252,32 @@ def _scan_shard(
 
 
 class _Shortlists:
-    """Per query, the candidates whose upper bound reaches the ``wanted``-th best lower bound so far."""
+    """Per query, the candidates whose upper bound reaches the ``wanted``-th best lower bound so far.
+
+    The errors of two estimates add up to the square root of two times either, so the lower bounds are narrower.
+    """
 
     def __init__(self, queries: int, wanted: int) -> None:
-        self._bars, self._wanted, self._room = np.full(queries, -np.inf), wanted, 16 * wanted * queries
+        self._bars, self._wanted, self._room = np.full(queries, -np.inf), wanted, 4 * wanted * queries
         self._held = [[np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0)]]
 
     def add(self, queries: np.ndarray, ids: np.ndarray, estimates: np.ndarray, errors: np.ndarray) -> None:
+        if len(ids) >= self._wanted:
+            new = np.isinf(self._bars[queries])
+            lower = estimates[new] - _LOWER_SHARE * errors[new]
+            self._bars[queries[new]] = np.partition(lower, -self._wanted, axis=1)[:, -self._wanted]
         hopeful = np.nonzero(estimates + errors >= self._bars[queries, None])
         self._held.append([queries[hopeful[0]], ids[hopeful[1]], estimates[hopeful], errors[hopeful]])
         self._room -= len(hopeful[0])
         if self._room < 0:
-            self._room = len(self.pruned()[0]) + 16 * self._wanted * len(self._bars)
+            self._room = len(self.pruned()[0]) + 4 * self._wanted * len(self._bars)
 
     def pruned(self) -> list[np.ndarray]:
         """The query, id, estimate and error of each candidate."""
         queries, _, estimates, errors = columns = [np.concatenate(column) for column in zip(*self._held)]
-        order = np.lexsort((errors - estimates, queries))
-        setting = order[ranges(1, np.bincount(queries)) == self._wanted]
-        self._bars[queries[setting]] = estimates[setting] - errors[setting]
+        lower = estimates - _LOWER_SHARE * errors
+        setting = np.lexsort((-lower, queries))[ranges(1, np.bincount(queries)) == self._wanted]
+        self._bars[queries[setting]] = lower[setting]
         hopeful = estimates + errors >= self._bars[queries]
         self._held = [[column[hopeful] for column in columns]]
         return self._held[0]
