@@ -7,5 +7,5 @@ Nothing else in the library depends on this subpackage. Its operators come in th
 * Those that count over the corpus (divergence, spelling) count every row, and need no id.
 
 Where rows are returned, they keep their other columns, except those named like an added one, which are replaced.
-A task works on about a megabyte of text at a time, or on one longer text with at most 16 times its size in memory.
+A task works on about a megabyte of text at a time, or on one longer text, which takes 7 to 25 times its size.
 """

@@ -30,10 +30,12 @@ TRAINING_COMPONENTS = 1 << 22
 
 _CODES = "vec_id bigint, cell int, bits binary, scale double, slack double, shift double"
 _VALUES_AT_ONCE = 1 << 21
-_SMALLEST_SHARD = 8192
 _ROUNDING = 1e-12
 _LOWER_SHARE = math.sqrt(2) - 1
 
+# Each further shard may cost a copy of every query, so a small index is spread over idle tasks only this far.
+_SMALLEST_SHARD, _MOST_SMALL_SHARDS = 8192, 16
+
 
 @dataclass(frozen=True)
 class Probing:
@@ -186,7 +188,7 @@ def _estimated(index: BitIndex, queries: DataFrame, wanted: int, probes: int, pr
     """Per shard that a query probes, the codes that could be among its ``wanted`` best there."""
     quantizer, sizes, starts = index.quantizer, index.cell_sizes, offsets(index.cell_sizes)
     dimensions, bits = quantizer.rotation.shape
-    for_all_tasks = min(task_count(queries.sparkSession), int(starts[-1]) // _SMALLEST_SHARD + 1)
+    for_all_tasks = min(task_count(queries.sparkSession), int(starts[-1]) // _SMALLEST_SHARD + 1, _MOST_SMALL_SHARDS)
     shards = max(math.ceil(starts[-1] * bits / 8 / probing.shard_bytes), for_all_tasks)
     shard_codes = int(starts[-1]) // shards + 1
     first_cells = np.searchsorted(starts[1:], shard_codes * np.arange(shards), "right")

@@ -105,6 +105,17 @@ def test_relays_merge_the_witnesses_of_a_name_that_every_block_has():
     assert sorted(found) == list(range(3, 30 * blocks, 3))
 
 
+@pytest.mark.parametrize("rule", [in_earlier_document, occurrences.in_another_document])
+def test_a_task_that_is_run_again_on_reordered_input_sends_everything_the_same_way(rule):
+    def destinations(order):
+        parcels = pa.table(Route.to(100, by_name(rule), fanout=10).sent(occurrences.selected(found, order)))
+        rows = (parcels[row : row + 1] for row in range(len(parcels)))
+        return {doc: row["part"][0].as_py() for row in rows for doc in occurrences.unpacked(row)["doc"]}
+
+    found = block_with_a_hot_name(0, 600)
+    assert destinations(np.arange(600)) == destinations(np.random.default_rng(0).permutation(600))
+
+
 def test_equal_names_with_different_checks_are_told_apart():
     found = {
         "name": np.full(4, 7, np.uint64),
