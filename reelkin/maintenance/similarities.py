@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import is_finite
@@ -44,6 +44,7 @@ _FACTORS = {
     "sum_yy": ("finite", "squares"),
     "sum_xy": ("total", "total"),
 }
+_DIFFERENCES = {name: f"a.new_{x} * b.new_{y} - a.old_{x} * b.old_{y}" for name, (x, y) in _FACTORS.items()}
 # The tallies of one user's ratings of one movie, in which a non-finite rating is null.
 _TALLIES = {
     "copies": "count(*)",
@@ -60,14 +61,14 @@ def add_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds = S
     added = valid_ratings(delivered)
     kept = valid_ratings(commit.read(RATINGS, matching=_around_users(added), like=delivered))
     append_ratings(commit, delivered)
-    _apply_changes(commit, {_KEPT: kept, _ADDED: added}, thresholds)
+    _add_to_sums(commit, _differences({_KEPT: kept, _ADDED: added}), thresholds)
 
 
 def withdraw_ratings(commit: Commit, removals: DataFrame, thresholds: Thresholds = STANDARD) -> None:
     """Take the ratings that ``removals`` cover out of what :func:`add_ratings` has stored."""
     removed = materialize(valid_ratings(erase_ratings(commit, removals)))
     kept = valid_ratings(commit.read(RATINGS, matching=_around_users(removed)))
-    _apply_changes(commit, {_REMOVED: removed, _KEPT: kept}, thresholds)
+    _add_to_sums(commit, _differences({_REMOVED: removed, _KEPT: kept}), thresholds)
 
 
 def replace_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds = STANDARD) -> None:
@@ -75,17 +76,22 @@ def replace_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds
     arrived = finite_ratings(delivered)
     before = commit.read(CURRENT_RATINGS, matching=_around_users(arrived), like=arrived)
     after = merge_current_ratings(commit, delivered)
-    both = materialize(
+    both = (
         before.selectExpr(*USER_MOVIE, "rating AS old")
         .join(after.selectExpr(*USER_MOVIE, "rating AS new"), USER_MOVIE, "full")
         .selectExpr(*USER_MOVIE, "old", "coalesce(new, old) AS new")
     )
-    changes = {
-        _REMOVED: both.where("old <> new").withColumnRenamed("old", "rating"),
-        _KEPT: both.where("old = new").withColumnRenamed("old", "rating"),
-        _ADDED: both.where("old IS DISTINCT FROM new").withColumnRenamed("new", "rating"),
-    }
-    _apply_changes(commit, changes, thresholds)
+    tier = F.expr(f"if(old <=> new, {PASSIVE}, {ACTIVE}) AS tier")
+    tallies = materialize(both.select(*USER_MOVIE, tier, *_tallies_of_one("old"), *_tallies_of_one("new")))
+    _add_to_sums(commit, direct_sums(tallies, _DIFFERENCES), thresholds)
+
+
+def _tallies_of_one(state: str) -> list[Column]:
+    """The ``_TALLIES`` of at most one rating, which is in the column ``state``."""
+    finite = F.when(is_finite(f"{state} * {state}"), F.col(state))
+    total = F.coalesce(finite, F.lit(0.0))
+    counts = [rating.isNotNull().cast("bigint") for rating in (F.col(state), finite)]
+    return [tally.alias(f"{state}_{name}") for name, tally in zip(_TALLIES, [*counts, total, total * total])]
 
 
 def _around_users(ratings: DataFrame) -> KeyFilter:
@@ -93,13 +99,9 @@ def _around_users(ratings: DataFrame) -> KeyFilter:
     return KeyFilter.of(ratings.select("user_id"))
 
 
-def _apply_changes(commit: Commit, ratings_by_change: dict[int, DataFrame], thresholds: Thresholds) -> None:
-    """Update sums and similarities, given all ratings of the touched users and what happens to each."""
-    rows = reduce(
-        DataFrame.unionByName,
-        (part.selectExpr(*RATING_FIELDS, f"{change} AS change") for change, part in ratings_by_change.items()),
-    )
-    differences = commit.append(PAIR_SUMS, _differences(rows), order=PAIR[:1], consolidate=_totals)
+def _add_to_sums(commit: Commit, differences: DataFrame, thresholds: Thresholds) -> None:
+    """Log the differences, and score the pairs that they touch again."""
+    differences = commit.append(PAIR_SUMS, differences, order=PAIR[:1], consolidate=_totals)
     # The few other pairs that pass the filter come out as they are stored, so no join has to weed them out.
     touched = KeyFilter.of(differences.select(*PAIR))
     totals = _totals(commit.read(PAIR_SUMS, matching=touched)).where("finite_co_ratings = co_ratings")
@@ -112,8 +114,12 @@ def _totals(log: DataFrame) -> DataFrame:
     return totals.where(" OR ".join(f"{name} <> 0" for name in _FACTORS))
 
 
-def _differences(rows: DataFrame) -> DataFrame:
-    """What the changes add to the sums of each pair that they touch. A pair may get several rows."""
+def _differences(ratings_by_change: dict[int, DataFrame]) -> DataFrame:
+    """What changes add to each pair's sums, in one row or several, given what happens to their users' ratings."""
+    rows = reduce(
+        DataFrame.unionByName,
+        (part.selectExpr(*RATING_FIELDS, f"{change} AS change") for change, part in ratings_by_change.items()),
+    )
     rows = rows.withColumn("rating", F.when(is_finite("rating * rating"), F.col("rating")))
     tallies = materialize(
         rows.groupBy(*USER_MOVIE).agg(
@@ -125,9 +131,8 @@ def _differences(rows: DataFrame) -> DataFrame:
             ),
         )
     )
-    terms = {name: f"a.new_{x} * b.new_{y} - a.old_{x} * b.old_{y}" for name, (x, y) in _FACTORS.items()}
     repeated = tallies.where(f"tier = {ACTIVE} AND greatest(old_copies, new_copies) > 1")
-    between_movies = direct_sums(tallies, terms)
+    between_movies = direct_sums(tallies, _DIFFERENCES)
     if repeated.isEmpty():
         return between_movies
     return between_movies.unionByName(_self_pair_differences(rows, repeated))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.ratings import LATEST_RATING, RATING_FIELDS, USER_MOVIE, finite_ratings, flag_erased, users_of
 from reelkin.scratch import materialize
+from reelkin.sources.lookup import KeyFilter
 from reelkin.sources.store import Commit
 
 RATINGS = "ratings"
@@ -26,11 +27,17 @@ def merge_current_ratings(commit: Commit, delivered: DataFrame) -> DataFrame:
     Returns the winning rows of the keys that the delivery touched.
     """
     arrived = finite_ratings(delivered).selectExpr(*RATING_FIELDS, "rated_at", "loaded_on AS first_loaded_on")
-    stored = commit.read(CURRENT_RATINGS, matching=arrived.select(*USER_MOVIE).distinct(), like=arrived)
+    stored = commit.read(CURRENT_RATINGS, matching=KeyFilter.of(arrived.select(*USER_MOVIE)), like=arrived)
     winners = (
-        arrived.unionByName(stored)
+        arrived.selectExpr("*", "true AS arrived")
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*USER_MOVIE)
-        .agg(F.expr(f"{LATEST_RATING} AS latest"), F.expr("min(first_loaded_on) AS first_loaded_on"))
+        .agg(
+            F.expr(f"{LATEST_RATING} AS latest"),
+            F.expr("min(first_loaded_on) AS first_loaded_on"),
+            F.expr("any(arrived) AS touched"),
+        )
+        .where("touched")
         .selectExpr(*USER_MOVIE, "latest.rating", "latest.rated_at", "first_loaded_on")
     )
     return commit.merge(CURRENT_RATINGS, USER_MOVIE, winners)

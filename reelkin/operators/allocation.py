@@ -39,9 +39,10 @@ def allocate(
     """
     rooms = for_lookup(capacities.where("capacity > 0").selectExpr("movie_id", "capacity AS movie_room"))
     offers = offers.select(*_OFFER, F.lit(per_user).alias("user_room")).join(rooms, "movie_id")
-    granted, still_open, weighed = [], LoopState(), LoopState()
+    granted, state = [], LoopState()
     while True:
-        offers = weighed.advance(_weighed(still_open.advance(offers), per_user, slice_rows))
+        offers = state.advance(_asked_for(state.advance(offers), per_user))
+        offers = state.advance(_answered(offers, slice_rows))
         if offers.where("asked AND refused").isEmpty():
             break
         granted.append(materialize(offers.where("asked AND safe"), *_OFFER))
@@ -54,16 +55,17 @@ def _order() -> list[Column | str]:
     return [at_decimals("strength", 6).desc(), *USER_MOVIE]
 
 
-def _weighed(offers: DataFrame, per_user: int, slice_rows: int) -> DataFrame:
-    """Add whether each open offer is ``asked`` for, and whether it is ``safe`` with its movie or ``refused`` by it."""
+def _asked_for(offers: DataFrame, per_user: int) -> DataFrame:
+    """Add whether each open offer is ``asked`` for by its user."""
     asked = top_k(offers, ["user_id"], _order(), per_user).where("rank <= user_room")
-    marked = offers.join(asked.selectExpr(*USER_MOVIE, "1 AS asks"), USER_MOVIE, "left").fillna({"asks": 0})
-    steps = {"place": F.lit(1), "asked_so_far": F.col("asks")}
-    return running_totals(marked, ["movie_id"], _order(), steps, slice_rows).selectExpr(
-        *offers.columns,
-        "asks = 1 AS asked",
-        "place <= movie_room AS safe",
-        "asked_so_far - asks >= movie_room AS refused",
+    return offers.join(asked.selectExpr(*USER_MOVIE, "true AS asked"), USER_MOVIE, "left").fillna({"asked": False})
+
+
+def _answered(offers: DataFrame, slice_rows: int) -> DataFrame:
+    """Add whether each open offer is ``safe`` with its movie, and whether it is ``refused`` by it."""
+    steps = {"place": F.lit(1), "asked_so_far": F.col("asked").cast("int")}
+    return running_totals(offers, ["movie_id"], _order(), steps, slice_rows).selectExpr(
+        *offers.columns, "place <= movie_room AS safe", "asked_so_far - int(asked) >= movie_room AS refused"
     )
 
 
