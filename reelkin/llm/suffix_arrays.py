@@ -6,7 +6,7 @@ import numpy as np
 
 from reelkin.llm.text_arrays import changes, eight_bytes, in_company
 
-# A sort key packs two ranks and a position into 63 bits.
+# A sort key packs at least two ranks and a position into 64 bits.
 MAX_SHARD_BYTES = (1 << 21) - 1
 
 # So few unfinished comparisons are faster one by one than in step.
@@ -17,40 +17,56 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """The start positions of all suffixes in sorted order, by the refinement of Larsson and Sadakane (2007).
 
     Suffixes start out grouped by as many symbols as fit in a key. Each pass sorts only the groups that still
-    have several members, by the group of the suffix ``depth`` further on, which doubles the sorted depth.
+    have several members, by the group of the suffix ``depth`` further on, which doubles the sorted depth. Below
+    64 KB a key has room for the group after that too, which triples it.
     """
     size = len(data)
     if size > MAX_SHARD_BYTES:
         raise ValueError(f"a shard may have {MAX_SHARD_BYTES} bytes, not {size}")
-    bits = size.bit_length()
-    keys, depth = _leading_symbols(data, 63 - bits)
-    order, group_of = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
-    slots = members = np.arange(size)
-    while len(slots):
+    bits = max(size.bit_length(), 16)
+    growth = 64 // bits - 1
+    keys, depth = _leading_symbols(data, 64 - bits)
+    # A group is known by its first slot in the order. Slot 0 belongs to the empty suffix.
+    slots = np.arange(1, size + 1, dtype=np.min_scalar_type(size))
+    group_of = np.zeros(size + 1, slots.dtype)
+    positions = members = np.arange(size)
+    while len(members):
         keys <<= bits
-        keys |= members
+        keys |= members.view(np.uint64)
         keys.sort()
-        order[slots] = members = keys & ((1 << bits) - 1)
-        firsts = changes(keys >> bits)
-        group_of[members] = groups = np.maximum.accumulate(slots * firsts) + 1
+        members = keys.view(np.int64) & ((1 << bits) - 1)
+        keys >>= bits
+        firsts = changes(keys)
         tied = np.flatnonzero(in_company(firsts))
-        slots, members = slots[tied], members[tied]
-        keys = groups[tied] << bits | group_of[members + depth]
-        depth *= 2
-    return order
+        groups, slots = slots, slots.take(tied)
+        groups[tied] = tied_groups = np.maximum.accumulate(slots * firsts.take(tied))
+        group_of[members] = groups
+        members, keys = members.take(tied), tied_groups.astype(np.uint64)
+        for step in range(1, growth):
+            keys <<= bits
+            keys |= group_of[min(step * depth, size) :].take(members, mode="clip")
+        depth *= growth
+    order = np.empty(size + 1, np.int64)
+    order[group_of[:-1].astype(np.int64)] = positions
+    return order[1:]
 
 
 def _leading_symbols(data: np.ndarray, key_bits: int) -> tuple[np.ndarray, int]:
     """Each suffix's first symbols as one number, over just the bytes in use, and how many symbols that holds."""
-    codes = np.cumsum(np.bincount(data, minlength=256) > 0)
+    data = data.astype(np.int64)
+    in_use = np.zeros(256, bool)
+    in_use[data] = True
+    codes = np.cumsum(in_use, dtype=np.uint32)
     base, depth = max(int(codes[-1]) + 1, 2), 1
     while base ** (depth + 1) <= 1 << key_bits:
         depth += 1
-    symbols = np.concatenate([codes.take(data), np.zeros(depth, np.int64)])
-    keys = np.zeros(len(data), np.int64)
-    for ahead in range(depth):
-        keys *= base
-        keys += symbols[ahead : ahead + len(data)]
+    symbols = np.concatenate([codes.take(data), np.zeros(depth, np.uint32)])
+    pairs = symbols[:-1] * base + symbols[1:]
+    taken = 2 - depth % 2
+    keys = (symbols if taken == 1 else pairs)[: len(data)].astype(np.uint64)
+    for ahead in range(taken, depth, 2):
+        keys *= base * base
+        keys += pairs[ahead : ahead + len(data)]
     return keys, depth
 
 
@@ -58,45 +74,47 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """How many bytes each suffix in ``order`` shares with the one before it, after Kasai et al. (CPM 2001).
 
     In text order, the end of that shared prefix never moves back. It stays where it is when a suffix and its
-    predecessor both continue those of the position before, so only the other positions compare any bytes.
+    predecessor follow the same byte, so only the other suffixes compare any bytes.
     """
-    size = len(data)
-    predecessors = np.full(size, size)
-    predecessors[order[1:]] = order[:-1]
-    carried = np.zeros(size, bool)
-    carried[1:] = (np.diff(predecessors) == 1) & (data[:-1] == data.take(predecessors[:-1], mode="clip"))
-    fresh = np.flatnonzero(~carried)
-    ends = np.zeros(size, np.int64)
-    ends[fresh] = fresh + _match_lengths(data, fresh, predecessors[fresh])
-    return np.maximum.accumulate(ends)[order] - order
-
-
-def _match_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The number of equal bytes from each pair of positions on, compared eight at a time."""
-    wide, limits = eight_bytes(data).copy(), len(data) - np.maximum(left, right)
-
-    def equal_bytes(here: np.ndarray, there: np.ndarray) -> np.ndarray:
-        difference = wide[here] ^ wide[there]
+    preceding = np.concatenate([[-1], data], dtype=np.int16).take(order)
+    fresh = np.flatnonzero(preceding[1:] != preceding[:-1])
+    starts = order[1:].take(fresh)
+    positions = np.arange(len(data), dtype=np.int32)
+    ends = positions.copy()
+    ends[starts] = (starts + _match_lengths(data, starts, order.take(fresh))).astype(np.int32)
+    return (np.maximum.accumulate(ends) - positions).take(order)
+
+
+def _match_lengths(data: np.ndarray, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """The number of bytes that suffixes share with ones that sort ``earlier``, compared eight at a time."""
+    wide = eight_bytes(data).copy()
+
+    def equal_bytes(here: np.ndarray, there: np.ndarray, skipped: int) -> np.ndarray:
+        difference = wide[skipped:].take(here, mode="clip")
+        difference ^= wide[skipped:].take(there, mode="clip")
         return np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
 
-    lengths = equal_bytes(left, right).astype(np.int64)
+    limits = len(data) - np.maximum(later, earlier)
+    lengths = np.minimum(equal_bytes(later, earlier, 0), limits)
     done = 8
-    pending = np.flatnonzero((lengths == done) & (limits > done))
+    pending = np.flatnonzero(lengths == done)
     while len(pending) > _FEW_PAIRS:
-        lengths[pending] += equal_bytes(left[pending] + done, right[pending] + done)
+        more = np.minimum(equal_bytes(later.take(pending), earlier.take(pending), done), limits.take(pending) - done)
+        lengths[pending] = done + more
+        pending = pending.take(np.flatnonzero(more == 8))
         done += 8
-        pending = pending[(lengths[pending] == done) & (limits[pending] > done)]
     for pair in pending:
-        differs = data[left[pair] :][: limits[pair]] != data[right[pair] :][: limits[pair]]
-        lengths[pair] = differs.argmax() if differs.any() else limits[pair]
-    return np.minimum(lengths, limits)
+        differs = data[later[pair] :][: limits[pair]] != data[earlier[pair] :][: limits[pair]]
+        first = differs.argmax()
+        lengths[pair] = first if differs[first] else limits[pair]
+    return lengths
 
 
 def minimizers(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
     """For each run of ``window`` bytes, where its ``anchor`` bytes with the least hash start (the leftmost if tied).
 
     The choice depends only on the window's bytes, and neighbouring windows mostly share it (Schleimer,
-    Wilkerson and Aiken, SIGMOD 2003).
+    Wilkerson and Aiken, SIGMOD 2003). Hashes have 16 bits, so that below 64 KB each fits in 32 with its position.
     """
     hashes, covered = data.astype(np.uint32), 1
     while covered < anchor:
@@ -104,10 +122,12 @@ def minimizers(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
         hashes = hashes[:-shift] * np.uint32(0x9E3779B1) + hashes[shift:]
         hashes ^= hashes >> np.uint32(15)
         covered += shift
-    least = hashes.astype(np.int64) << 31 | np.arange(len(hashes))
+    bits = max(len(hashes).bit_length(), 16)
+    kind = np.uint32 if bits == 16 else np.int64
+    least = (hashes >> 16).astype(kind, copy=False) << bits | np.arange(len(hashes), dtype=kind)
     choices, covered = window - anchor + 1, 1
     while covered < choices:
         shift = min(covered, choices - covered)
         least = np.minimum(least[:-shift], least[shift:])
         covered += shift
-    return least & ((1 << 31) - 1)
+    return least & ((1 << bits) - 1)

@@ -116,8 +116,10 @@ def _shards(texts: Texts, window: int, shard_bytes: int) -> Iterator[tuple[int,
     """
     for low in range(0, len(texts.data), shard_bytes):
         data = texts.data[low : low + shard_bytes + window - 1]
-        text_ends = np.clip(texts.bounds - low, 0, len(data))
-        yield low, data, np.arange(window, window + len(data)) <= np.repeat(text_ends[1:], np.diff(text_ends))
+        text_ends = texts.bounds[slice(*np.searchsorted(texts.bounds, [low, low + len(data)]))] - low
+        lengths = np.diff(text_ends, prepend=0, append=len(data))
+        tails = np.minimum(lengths, window - 1)
+        yield low, data, np.tile([True, False], len(tails)).repeat(np.column_stack([lengths - tails, tails]).ravel())
 
 
 def _recurring_anchors(docs: DataFrame, runs: SuffixRuns, shard_bytes: int) -> DataFrame:
@@ -144,7 +146,7 @@ def _anchors_of(block: pa.RecordBatch, runs: SuffixRuns, shard_bytes: int) -> oc
     for low, data, opens in _shards(texts, runs.window, shard_bytes):
         least = minimizers(data, runs.window, runs.anchor)
         least = least[opens[: len(least)]]
-        chosen.append(low + least[changes(least)])
+        chosen.append(low + least[changes(least)].astype(np.int64))
     positions = np.concatenate(chosen)
     positions = positions[changes(positions)]
     rows = texts.rows_at(positions)
@@ -165,18 +167,24 @@ def _indexed_shards(batch: pa.RecordBatch, runs: SuffixRuns, shard_bytes: int) -
 
     for low, data, opens in _shards(texts, runs.window, shard_bytes):
         order = suffix_array(data)
-        whole = opens[order]
-        windows, kinds = order[whole], np.cumsum(common_prefixes(data, order) < runs.window)[whole]
-        firsts = changes(kinds)
-        repeats = _window_spans(texts, ids, low + windows[in_company(firsts)], runs.window)
+        firsts = common_prefixes(data, order) < runs.window
+        alike = np.flatnonzero(in_company(firsts))
+        whole = opens[order[alike]]
+        windows, leading = order[alike][whole], changes(np.cumsum(firsts[alike])[whole])
+        repeats = _window_spans(texts, ids, low + windows[in_company(leading)], runs.window)
 
         sampled, singly = np.zeros(len(data), bool), np.zeros(len(data), bool)
         sampled[anchors[slice(*np.searchsorted(anchors, [low, low + shard_bytes]))] - low] = True
         starts, ends = np.clip(around_common - low, 0, len(data))
         singly[ranges(starts, ends - starts)] = True
-        singles = np.flatnonzero(singly[windows])
-        at_anchors = runs.entries(texts, ids, low + order[sampled[order]], alone=False)
-        yield repeats, at_anchors, runs.entries(texts, ids, low + windows[singles[changes(kinds[singles])]], alone=True)
+        singly[windows[~leading]] = False
+        at_anchors = runs.entries(texts, ids, low + _marked_in(order, sampled), alone=False)
+        yield repeats, at_anchors, runs.entries(texts, ids, low + _marked_in(order, singly & opens), alone=True)
+
+
+def _marked_in(order: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """The ``marked`` positions in suffix order."""
+    return order[marked.take(order)] if marked.any() else order[:0]
 
 
 def _window_spans(texts: Texts, ids: np.ndarray, positions: np.ndarray, window: int) -> np.ndarray:
@@ -230,7 +238,7 @@ def _merged_spans(batches: Iterator[pa.RecordBatch], runs: SuffixRuns) -> Iterat
 
     merger = RunMerger(runs)
     for batch in batches:
-        twins = [merger.add(np.frombuffer(run, runs.record)) for run in batch["suffixes"].to_pylist() if run]
+        twins = [merger.add(run) for run in runs.unpacked(Texts.of(batch["suffixes"]))]
         yield as_rows(np.frombuffer(b"".join(twins + batch["repeats"].to_pylist()), SPAN))
     yield as_rows(runs.shared_windows(merger.drain()))
 

@@ -6,6 +6,8 @@ how many of either lie inside its document, and where it is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -13,6 +15,9 @@ from reelkin.llm.text_arrays import Texts, changes, in_company
 
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
+# A shorter run costs more to set up for a merge than to merge.
+_SHORT_RUN = 32
+
 
 def spans_of(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     found = np.empty(len(docs), SPAN)
@@ -52,10 +57,18 @@ class SuffixRuns:
         run["room_behind"] = np.minimum(run["place"], 0 if alone else self.reach)
         return run.view(self.record)
 
+    def unpacked(self, packed: Texts) -> Iterator[np.ndarray]:
+        """The runs in a binary column. The more parts there are, the shorter they get, so the short ones come as one."""
+        entries, bounds = packed.data.view(self.record), packed.bounds // self.record.itemsize
+        short = np.diff(bounds) < _SHORT_RUN
+        for start, end in zip(bounds[:-1][~short], bounds[1:][~short]):
+            yield entries[start:end].copy()
+        gathered = entries[short.repeat(np.diff(bounds))]
+        yield gathered[np.argsort(self._leading(gathered, self._context_bytes), kind="stable")]
+
     def without_twins(self, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keep one of each row of entries with equal surroundings. Also gives their spans, which all repeat."""
-        context = np.ndarray(len(run), f"S{self._context_bytes}", run, strides=run.strides)
-        firsts = changes(context)
+        firsts = changes(self._leading(run, self._context_bytes))
         if firsts.all():
             return run, np.empty(0, SPAN)
         twins = run[in_company(firsts)].view(self.fields)
@@ -75,37 +88,52 @@ class SuffixRuns:
         """Per entry, the span of the windows around its anchor that another entry has too.
 
         Two windows that start ``back`` bytes before their anchors are equal if the entries agree that far behind
-        and for the rest ahead. Entries that agree in one direction are neighbours when sorted in that direction.
+        and for the rest ahead. In either direction, no entry agrees further than a neighbour in that sort order.
+        These four neighbours mostly settle the span, and only the other anchors are swept window by window.
         """
-        firsts = self._agreement(run, 0, self.anchor) < self.anchor
-        run = run[in_company(firsts)]
+        firsts = changes(self._leading(run, self.anchor))
+        run, anchors = run[in_company(firsts)], np.cumsum(firsts[in_company(firsts)])
         entries = run.view(self.fields)
-        room_ahead, room_behind = entries["room_ahead"].copy(), entries["room_behind"].copy()
         by_behind = np.argsort(entries["behind"], kind="stable")
-        ahead = self._agreement(run, 0, self.window)
-        behind = self._agreement(run[by_behind], self.window, self.reach)
-        # No entry shares more in one direction than it does with a neighbour, so it sits out the other windows.
-        room_ahead = np.minimum(room_ahead, np.maximum(ahead, np.roll(ahead, -1)))
-        room_behind[by_behind] = np.minimum(room_behind[by_behind], np.maximum(behind, np.roll(behind, -1)))
-        furthest, nearest = np.full(len(run), -1), np.full(len(run), self.reach)
-        kinds = np.empty(len(run), np.int64)
+        by_behind = by_behind[np.argsort(anchors[by_behind], kind="stable")]
+        rooms = np.stack([entries["room_behind"], entries["room_ahead"]])
+        bounds, found, agreements = np.zeros_like(rooms), np.zeros_like(rooms), []
+        for order in (by_behind, slice(None)):
+            agreements.append(agreement := self._agreements(run[order]))
+            inside = np.minimum(agreement, np.minimum(rooms[:, order], np.roll(rooms[:, order], 1, axis=1)))
+            for best, extents in ((bounds, agreement), (found, inside * (inside.sum(axis=0) >= self.window))):
+                best[:, order] = np.maximum(best[:, order], np.maximum(extents, np.roll(extents, -1, axis=1)))
+        bounds = np.minimum(bounds, rooms)
+        in_doubt = (found != bounds).any(axis=0) & (bounds.sum(axis=0) >= self.window)
+        swept = np.isin(anchors, anchors[in_doubt])
+        among_swept = np.cumsum(swept)[by_behind[swept]] - 1
+        found[:, swept] = self._swept(among_swept, agreements[0][0, swept], agreements[1][1, swept], bounds[:, swept])
+        return spans_of(entries["doc"], entries["place"] - found[0], entries["place"] + found[1])[found[1] > 0]
+
+    def _swept(self, by_behind: np.ndarray, behind: np.ndarray, ahead: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """How far shared windows reach behind and ahead of each entry, given the agreements in both sort orders."""
+        found, kinds = np.zeros_like(bounds), np.empty(len(ahead), np.int64)
         for back in range(self.reach + 1):
             kinds[by_behind] = np.cumsum(behind < back)
             kinds += np.cumsum(ahead < self.window - back) << 32
-            inside = np.flatnonzero((room_behind >= back) & (room_ahead >= self.window - back))
+            inside = np.flatnonzero((bounds[0] >= back) & (bounds[1] >= self.window - back))
             inside = inside[np.argsort(kinds[inside])]
-            firsts = changes(kinds[inside])
-            shared = inside[in_company(firsts)]
-            furthest[shared], nearest[shared] = back, np.minimum(nearest[shared], back)
-        places = entries["place"]
-        return spans_of(entries["doc"], places - furthest, places - nearest + self.window)[furthest >= 0]
-
-    def _agreement(self, run: np.ndarray, start: int, length: int) -> np.ndarray:
-        """For how many of the ``length`` bytes from ``start`` on each entry agrees with the one before it."""
-        chosen = self._bytes(run)[:, start : start + length]
-        differs = np.ones((len(run), length + 1), bool)
-        differs[1:, :-1] = chosen[1:] != chosen[:-1]
-        return differs.argmax(axis=1)
+            shared = inside[in_company(changes(kinds[inside]))]
+            found[0][shared], found[1][shared] = back, np.maximum(found[1][shared], self.window - back)
+        return found
+
+    def _agreements(self, run: np.ndarray) -> np.ndarray:
+        """For how many bytes behind, and for how many ahead, each entry agrees with the one before it."""
+        agreements = np.empty((2, len(run)), np.int32)
+        for agreement, start, length in zip(agreements, (self.window, 0), (self.reach, self.window)):
+            chosen = self._bytes(run)[:, start : start + length]
+            differs = np.ones((len(run), length + 1), bool)
+            np.not_equal(chosen[1:], chosen[:-1], out=differs[1:, :-1])
+            agreement[:] = differs.argmax(axis=1)
+        return agreements
+
+    def _leading(self, run: np.ndarray, length: int) -> np.ndarray:
+        return np.ndarray(len(run), f"S{length}", run, strides=run.strides)
 
     def _bytes(self, run: np.ndarray) -> np.ndarray:
         return run.view(np.uint8).reshape(-1, self.record.itemsize)

@@ -2,14 +2,18 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelkin.llm.suffix_arrays import common_prefixes, suffix_array
+from reelkin.llm.suffix_arrays import common_prefixes, minimizers, suffix_array
 from reelkin.llm.suffix_dedup import remove_repeated_bytes
+from reelkin.llm.suffix_runs import SuffixRuns
+from reelkin.llm.text_arrays import Texts
 from tests.llm.brute_force import repeated_byte_runs
 from tests.llm.made_up import corpus, odd_texts, prose, with_odd_ids
 
@@ -27,6 +31,56 @@ def test_suffix_order_and_common_prefixes(text):
     assert common_prefixes(data, order).tolist() == shared
 
 
+@pytest.mark.parametrize("size", [65_535, 65_536, 70_000])
+def test_shards_on_either_side_of_64_kb(size):
+    chance = random.Random(size)
+    text = b"".join(chance.choices([chance.randbytes(length) for length in range(1, 90)], k=3000))[:size]
+    data = np.frombuffer(text, np.uint8)
+    order = suffix_array(data)
+    assert sorted(order) == list(range(size))
+    for before, start, shared in zip(order, order[1:], common_prefixes(data, order)[1:]):
+        assert text[before : before + shared] == text[start : start + shared]
+        assert text[before + shared : before + shared + 1] < text[start + shared : start + shared + 1]
+    assert (minimizers(data, 200, 66)[60_000:] == minimizers(data[60_000:], 200, 66) + 60_000).all()
+
+
+def sorted_entries(runs, texts):
+    """An entry for every place at which an anchor fits."""
+    flat = Texts.of(pa.array(texts, pa.string()))
+    places = [start + place for start, text in zip(flat.bounds, texts) for place in range(len(text) - runs.anchor + 1)]
+    run = runs.entries(flat, np.arange(len(texts)), np.array(places, np.int64), alone=False)
+    return run[np.argsort(run.view(runs.fields)["ahead"], kind="stable")]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text("a\x00", max_size=30) | st.text("abc", max_size=30), max_size=8), st.integers(3, 12))
+def test_each_entry_gets_the_span_of_just_its_shared_windows(texts, window):
+    runs = SuffixRuns(window)
+    run = sorted_entries(runs, texts)
+    windows = [
+        (doc, place, start, (place - start, texts[doc][start : start + window]))
+        for doc, place in run.view(runs.fields)[["doc", "place"]].tolist()
+        for start in range(max(place - runs.reach, 0), min(place, len(texts[doc]) - window) + 1)
+    ]
+    copies, shared = Counter(content for *_, content in windows), {}
+    for doc, place, start, content in windows:
+        if copies[content] > 1:
+            shared.setdefault((doc, place), []).append(start)
+    expected = [(doc, starts[0], starts[-1] + window) for (doc, _), starts in shared.items()]
+    assert runs.shared_windows(run).tolist() == expected
+
+
+def test_thousands_of_single_entries_are_merged_as_one_run():
+    runs, chance = SuffixRuns(30), random.Random(5)
+    run = sorted_entries(runs, [" ".join(prose(chance, 900)).encode("ascii", "ignore").decode()])
+    singles = [entry.tobytes() for entry in run[100:]]
+    chance.shuffle(singles)
+    long, gathered = runs.unpacked(Texts.of(pa.array([*singles[:9], b"", run[:100].tobytes(), *singles[9:]])))
+    assert long.tobytes() == run[:100].tobytes()
+    assert sorted(entry.tobytes() for entry in gathered) == sorted(singles)
+    assert (gathered.view(runs.fields)["ahead"] == run[100:].view(runs.fields)["ahead"]).all()
+
+
 def assert_like_brute_force(result, texts, window):
     rows = result.orderBy("doc_id").collect()
     assert [row.removed for row in rows] == repeated_byte_runs(texts, window)
