@@ -4,6 +4,10 @@ The sums behind a cosine are additive. A step therefore pairs only the ratings t
 rest of their users' histories, appends the differences to a log of pair sums, and scores the pairs
 that were touched again. All steps on one store have to use the same thresholds.
 
+Most pairs are *thin*, with at most half the support that the threshold asks for. Their sums stay in a settled
+table that a step does not scan: a thin pair cannot pass until the log alone has the other half. Only then is its
+settled row fetched into the log, which from there on holds the pair ``whole``, like all that are not thin.
+
 Non-finite ratings are counted rather than summed, since infinity cannot be subtracted again: a pair is
 out of the table while any of its co-ratings is not finite. For whole and half stars the running sums
 are exact; for other values they carry ordinary floating-point error.
@@ -34,8 +38,13 @@ from reelkin.sources.store import Commit
 from reelkin.thresholds import STANDARD, Thresholds
 
 PAIR_SUMS = "pair_sums"
+SETTLED_SUMS = "settled_pair_sums"
 SIMILARITIES = "similarities"
 
+# Once in so many commits, the log is settled if it has grown to this share of the settled table.
+SETTLING_INTERVAL = 31
+SETTLING_SHARE = 0.25
+
 # Each sum of a pair adds, per user, the product of these tallies of movie_a and of movie_b.
 _FACTORS = {
     "co_ratings": ("copies", "copies"),
@@ -86,6 +95,17 @@ def replace_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds
     _add_to_sums(commit, direct_sums(tallies, _DIFFERENCES), thresholds)
 
 
+def settle_sums(commit: Commit, thresholds: Thresholds = STANDARD) -> None:
+    """Move the thin pairs out of the log, so that later steps read less. No similarity changes.
+
+    Steps do this themselves from time to time. It rewrites all sums, and is worth calling after a backfill.
+    """
+    logged = commit.read(PAIR_SUMS)
+    settled = commit.read(SETTLED_SUMS, like=logged).join(logged.where("whole"), PAIR, "left_anti")
+    totals = _totals(logged.unionByName(settled, allowMissingColumns=True).withColumn("whole", F.lit(False)))
+    _start_log(commit, totals.drop("whole"), thresholds)
+
+
 def _tallies_of_one(state: str) -> list[Column]:
     """The ``_TALLIES`` of at most one rating, which is in the column ``state``."""
     finite = F.when(is_finite(f"{state} * {state}"), F.col(state))
@@ -101,17 +121,53 @@ def _around_users(ratings: DataFrame) -> KeyFilter:
 
 def _add_to_sums(commit: Commit, differences: DataFrame, thresholds: Thresholds) -> None:
     """Log the differences, and score the pairs that they touch again."""
-    differences = commit.append(PAIR_SUMS, differences, order=PAIR[:1], consolidate=_totals)
+    if not commit.has(PAIR_SUMS):
+        commit.merge(SIMILARITIES, PAIR, _similar(_totals(_start_log(commit, differences, thresholds)), thresholds))
+        return
     # The few other pairs that pass the filter come out as they are stored, so no join has to weed them out.
-    touched = KeyFilter.of(differences.select(*PAIR))
-    totals = _totals(commit.read(PAIR_SUMS, matching=touched)).where("finite_co_ratings = co_ratings")
-    commit.refresh(SIMILARITIES, PAIR, touched, similarities_from_sums(totals, thresholds))
+    touched = KeyFilter.of(_log(commit, differences, whole=False).select(*PAIR))
+    commit.refresh(SIMILARITIES, PAIR, touched, _similar(_totals_in_reach(commit, touched, thresholds), thresholds))
+    if commit.number % SETTLING_INTERVAL == 0:
+        unsettled = commit.read(PAIR_SUMS).where("whole IS NOT TRUE")
+        if unsettled.count() > SETTLING_SHARE * commit.read(SETTLED_SUMS, like=unsettled).count():
+            settle_sums(commit, thresholds)
+
+
+def _thin_support(thresholds: Thresholds) -> int:
+    return max(thresholds.support_above // 2, 0)
+
+
+def _start_log(commit: Commit, sums: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Settle ``sums``, in which only a movie paired with itself may have several rows, and return the new log."""
+    settled = commit.replace(SETTLED_SUMS, sums, order=PAIR[:1])
+    followed = settled.where(f"co_ratings > {_thin_support(thresholds)} OR movie_a = movie_b")
+    return commit.replace(PAIR_SUMS, followed.withColumn("whole", F.lit(True)), order=PAIR[:1])
+
+
+def _log(commit: Commit, sums: DataFrame, whole: bool) -> DataFrame:
+    return commit.append(PAIR_SUMS, sums.withColumn("whole", F.lit(whole)), order=PAIR[:1], consolidate=_totals)
+
+
+def _totals_in_reach(commit: Commit, touched: KeyFilter, thresholds: Thresholds) -> DataFrame:
+    """The whole sums of the touched pairs that may have enough support. Thin ones among them join the log."""
+    in_reach = f"co_ratings + if(whole, 0, {_thin_support(thresholds)}) > {thresholds.support_above}"
+    totals = materialize(_totals(commit.read(PAIR_SUMS, matching=touched)).where(in_reach))
+    risen = totals.where("NOT whole").select(*PAIR)
+    if risen.isEmpty():
+        return totals
+    settled = commit.read(SETTLED_SUMS, matching=KeyFilter.of(risen), like=totals.drop("whole"))
+    return _totals(totals.unionByName(_log(commit, risen.join(settled, PAIR, "left").fillna(0), whole=True)))
+
+
+def _similar(totals: DataFrame, thresholds: Thresholds) -> DataFrame:
+    return similarities_from_sums(totals.where("finite_co_ratings = co_ratings"), thresholds)
 
 
 def _totals(log: DataFrame) -> DataFrame:
-    """The sums per pair of any part of the log, unless they all cancel out."""
-    totals = log.groupBy(*PAIR).agg(*(F.expr(f"sum({name}) AS {name}") for name in _FACTORS))
-    return totals.where(" OR ".join(f"{name} <> 0" for name in _FACTORS))
+    """The sums per pair of any part of the log. Those that cancel out are kept only if they overrule a settled row."""
+    sums = [*(f"sum({name}) AS {name}" for name in _FACTORS), "any(whole IS TRUE) AS whole"]
+    totals = log.groupBy(*PAIR).agg(*map(F.expr, sums))
+    return totals.where(" OR ".join(["whole", *(f"{name} <> 0" for name in _FACTORS)]))
 
 
 def _differences(ratings_by_change: dict[int, DataFrame]) -> DataFrame:

@@ -163,7 +163,11 @@ class Commit:
         self._store = store
         self._tables = manifest.tables
         self._label = label
-        self._number = manifest.number
+        self.number = manifest.number
+
+    def has(self, name: str) -> bool:
+        """Whether a table exists, with this commit's changes so far."""
+        return name in self._tables
 
     def read(self, name: str, matching: Wanted | None = None, like: DataFrame | None = None) -> DataFrame:
         """A table with this commit's changes so far. One that does not exist is an empty ``like``.
@@ -223,7 +227,7 @@ class Commit:
         Only the changes are written. Reading picks the newest version of each key.
         """
         self._extend(name, changes.drop("deleted").schema, list(key), key, lambda part: _newest(part, key))
-        return self._write(name, changes.withColumn("commit_no", F.lit(self._number)), key).drop("commit_no")
+        return self._write(name, changes.withColumn("commit_no", F.lit(self.number)), key).drop("commit_no")
 
     def refresh(self, name: str, key: Sequence[str], scope: Wanted, rows: DataFrame) -> DataFrame:
         """Make the part of a table that matches ``scope`` equal ``rows`` by merging the differences."""

@@ -6,7 +6,7 @@ import pytest
 
 from reelkin import Thresholds, item_similarities, valid_ratings
 from reelkin.maintenance import lists, similarities, upserts
-from reelkin.maintenance.similarities import PAIR_SUMS, SIMILARITIES
+from reelkin.maintenance.similarities import PAIR_SUMS, SETTLED_SUMS, SIMILARITIES
 from reelkin.maintenance.yearly import backfill_years, read_years
 from reelkin.plans import similar_titles_sql, streams_sql, updates_sql
 from reelkin.sources.deliveries import Delivery, apply_once, by_day_loaded
@@ -74,7 +74,41 @@ def test_a_scattered_delivery_shuffles_a_small_part_of_what_a_rebuild_does(spark
         rebuilt = rows_of(item_similarities(valid_ratings(ratings)))
     assert rows_of(store.read(SIMILARITIES)) == rebuilt
     assert update.shuffled_bytes < rebuild.shuffled_bytes / 10
-    assert update.shuffled_rows < (store.read(PAIR_SUMS).count() + store.read(upserts.RATINGS).count()) / 10
+    pairs, stored_ratings = store.read(SETTLED_SUMS).count(), store.read(upserts.RATINGS).count()
+    assert update.shuffled_rows < (pairs + stored_ratings) / 10
+    assert store.read(PAIR_SUMS).count() < pairs / 4
+
+
+def test_a_delivery_reads_no_thin_pair_until_one_comes_within_reach(spark, store):
+    everything = [(99, movie, 4.0) for movie in range(1, 200)]
+    apply_once(store, delivered(spark, "bulk", everything + co_ratings((1, 2, 4, 5, 5))), similarities.add_ratings)
+    later = [(user, movie, 5.0) for user in range(100, 106) for movie in (1, 2)]
+    with work_done(spark) as update:
+        apply_once(store, delivered(spark, "sixth to tenth", later[2:]), similarities.add_ratings)
+    assert update.read_rows < store.read(SETTLED_SUMS).count() / 10
+    assert rows_of(store.read(SIMILARITIES)) == []
+    apply_once(store, delivered(spark, "eleventh", later[:2]), similarities.add_ratings)
+    assert rows_of(store.read(SIMILARITIES)) == [(1, 2, 1.0, 11)]
+
+
+def test_pairs_rise_vanish_and_return_while_the_log_is_combined_and_settled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similarities, "SETTLING_INTERVAL", 4)
+    store, thresholds = Store(spark, str(tmp_path), max_folders=1), Thresholds(support_above=2)
+    add = partial(similarities.add_ratings, thresholds=thresholds)
+
+    def rate(label, users, movies):
+        apply_once(store, delivered(spark, label, [(user, movie, 4.0) for user in users for movie in movies[user]]), add)
+        return {row[:2]: row[3] for row in rows_of(store.read(SIMILARITIES))}
+
+    movies = {1: [1, 2], 2: [1, 2], 3: [1, 2], 4: [3, 4], 5: [5, 5], 6: [3, 4], 7: [3, 4], 8: [1, 2], 9: [1, 2]}
+    movies |= {10: [6, 7], 11: [6, 7], 12: [6, 7], 13: [5, 5], 14: [5, 5, 1, 2]}
+    assert rate("start", range(1, 6), movies) == {(1, 2): 3}
+    withdrawn = removals(spark, "vanish", [(1, 1), (2, 1), (3, 1)])
+    apply_once(store, withdrawn, partial(similarities.withdraw_ratings, thresholds=thresholds))
+    assert rate("rise", [6, 7], movies) == {(3, 4): 3}
+    assert rate("settle", [8, 9, 10], movies) == {(3, 4): 3}
+    assert [row[:3] for row in rows_of(store.read(PAIR_SUMS))] == [(1, 2, 2), (3, 4, 3), (5, 5, 1)]
+    assert rate("return", range(11, 15), movies) == {(1, 2): 3, (3, 4): 3, (5, 5): 3, (6, 7): 3}
 
 
 def test_deliveries_and_removals_in_bucketed_folders(spark, tmp_path, small_dir):
