@@ -18,6 +18,7 @@ class Work:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     task_seconds: float = 0
+    failed_fetches: int = 0
 
 
 @contextmanager
@@ -30,7 +31,8 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
         log.seek(0, os.SEEK_END)
         yield work
         events.waitUntilEmpty()
-        ended = (json.loads(line) for line in log if '"SparkListenerTaskEnd"' in line[:40] and line.endswith("\n"))
+        ended = [json.loads(line) for line in log if '"SparkListenerTaskEnd"' in line[:40] and line.endswith("\n")]
+        work.failed_fetches = sum(task["Task End Reason"]["Reason"] == "FetchFailed" for task in ended)
         for metrics in (task["Task Metrics"] for task in ended if "Task Metrics" in task):
             work.read_rows += metrics["Input Metrics"]["Records Read"]
             work.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
