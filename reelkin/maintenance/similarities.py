@@ -45,6 +45,9 @@ SIMILARITIES = "similarities"
 SETTLING_INTERVAL = 31
 SETTLING_SHARE = 0.25
 
+# A delivery above this size that adds that share to the stored ratings is settled at once, with no lookups.
+BULK_BYTES = 1 << 20
+
 # Each sum of a pair adds, per user, the product of these tallies of movie_a and of movie_b.
 _FACTORS = {
     "co_ratings": ("copies", "copies"),
@@ -70,7 +73,7 @@ def add_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds = S
     added = valid_ratings(delivered)
     kept = valid_ratings(commit.read(RATINGS, matching=_around_users(added), like=delivered))
     append_ratings(commit, delivered)
-    _add_to_sums(commit, _differences({_KEPT: kept, _ADDED: added}), thresholds)
+    _add_to_sums(commit, _differences({_KEPT: kept, _ADDED: added}), thresholds, _took_bulk(commit, RATINGS))
 
 
 def withdraw_ratings(commit: Commit, removals: DataFrame, thresholds: Thresholds = STANDARD) -> None:
@@ -92,18 +95,15 @@ def replace_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds
     )
     tier = F.expr(f"if(old <=> new, {PASSIVE}, {ACTIVE}) AS tier")
     tallies = materialize(both.select(*USER_MOVIE, tier, *_tallies_of_one("old"), *_tallies_of_one("new")))
-    _add_to_sums(commit, direct_sums(tallies, _DIFFERENCES), thresholds)
+    _add_to_sums(commit, direct_sums(tallies, _DIFFERENCES), thresholds, _took_bulk(commit, CURRENT_RATINGS))
 
 
 def settle_sums(commit: Commit, thresholds: Thresholds = STANDARD) -> None:
     """Move the thin pairs out of the log, so that later steps read less. No similarity changes.
 
-    Steps do this themselves from time to time. It rewrites all sums, and is worth calling after a backfill.
+    It rewrites all sums. Steps do that themselves whenever the log has grown enough to be worth it.
     """
-    logged = commit.read(PAIR_SUMS)
-    settled = commit.read(SETTLED_SUMS, like=logged).join(logged.where("whole"), PAIR, "left_anti")
-    totals = _totals(logged.unionByName(settled, allowMissingColumns=True).withColumn("whole", F.lit(False)))
-    _start_log(commit, totals.drop("whole"), thresholds)
+    _start_log(commit, _all_sums(commit), thresholds)
 
 
 def _tallies_of_one(state: str) -> list[Column]:
@@ -119,10 +119,16 @@ def _around_users(ratings: DataFrame) -> KeyFilter:
     return KeyFilter.of(ratings.select("user_id"))
 
 
-def _add_to_sums(commit: Commit, differences: DataFrame, thresholds: Thresholds) -> None:
+def _took_bulk(commit: Commit, table: str) -> bool:
+    sizes = commit.folder_sizes(table)
+    return (added := next(sizes)) > BULK_BYTES and added > SETTLING_SHARE * sum(sizes)
+
+
+def _add_to_sums(commit: Commit, differences: DataFrame, thresholds: Thresholds, bulk: bool = False) -> None:
     """Log the differences, and score the pairs that they touch again."""
-    if not commit.has(PAIR_SUMS):
-        commit.merge(SIMILARITIES, PAIR, _similar(_totals(_start_log(commit, differences, thresholds)), thresholds))
+    if bulk or not commit.has(PAIR_SUMS):
+        sums = _all_sums(commit, differences) if commit.has(PAIR_SUMS) else differences
+        commit.refresh(SIMILARITIES, PAIR, None, _similar(_totals(_start_log(commit, sums, thresholds)), thresholds))
         return
     # The few other pairs that pass the filter come out as they are stored, so no join has to weed them out.
     touched = KeyFilter.of(_log(commit, differences, whole=False).select(*PAIR))
@@ -137,6 +143,14 @@ def _thin_support(thresholds: Thresholds) -> int:
     return max(thresholds.support_above // 2, 0)
 
 
+def _all_sums(commit: Commit, *differences: DataFrame) -> DataFrame:
+    """One row for every pair, thin or not, with any ``differences`` added."""
+    logged = commit.read(PAIR_SUMS)
+    thin = commit.read(SETTLED_SUMS, like=logged).join(logged.where("whole"), PAIR, "left_anti")
+    parts = (part.withColumn("whole", F.lit(False)) for part in (logged, thin, *differences))
+    return _totals(reduce(DataFrame.unionByName, parts)).drop("whole")
+
+
 def _start_log(commit: Commit, sums: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Settle ``sums``, in which only a movie paired with itself may have several rows, and return the new log."""
     settled = commit.replace(SETTLED_SUMS, sums, order=PAIR[:1])

@@ -169,6 +169,11 @@ class Commit:
         """Whether a table exists, with this commit's changes so far."""
         return name in self._tables
 
+    def folder_sizes(self, name: str) -> Iterator[int]:
+        """The bytes in each folder of a table, the newest first."""
+        for folder in reversed(self._tables[name].folders):
+            yield filesystem.size(self._store.spark, self._store.data_path(folder))
+
     def read(self, name: str, matching: Wanted | None = None, like: DataFrame | None = None) -> DataFrame:
         """A table with this commit's changes so far. One that does not exist is an empty ``like``.
 
@@ -229,8 +234,8 @@ class Commit:
         self._extend(name, changes.drop("deleted").schema, list(key), key, lambda part: _newest(part, key))
         return self._write(name, changes.withColumn("commit_no", F.lit(self.number)), key).drop("commit_no")
 
-    def refresh(self, name: str, key: Sequence[str], scope: Wanted, rows: DataFrame) -> DataFrame:
-        """Make the part of a table that matches ``scope`` equal ``rows`` by merging the differences."""
+    def refresh(self, name: str, key: Sequence[str], scope: Wanted | None, rows: DataFrame) -> DataFrame:
+        """Make a table, or the part of it that matches ``scope``, equal ``rows`` by merging the differences."""
         values = f"struct({', '.join(column for column in rows.columns if column not in key)})"
         stored = self.read(name, matching=scope, like=rows).selectExpr(*key, f"{values} AS stored")
         differences = (
@@ -247,7 +252,7 @@ class Commit:
         self._tables[name] = table = replace(table, label=self._label, schema=schema.jsonValue(), key=key)
         if len(table.folders) < self._store.max_folders:
             return
-        sizes = [filesystem.size(self._store.spark, self._store.data_path(folder)) for folder in table.folders]
+        sizes = list(self.folder_sizes(name))[::-1]
         first = max(len(sizes) - 2, 0)
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1

@@ -111,6 +111,17 @@ def test_pairs_rise_vanish_and_return_while_the_log_is_combined_and_settled(spar
     assert rate("return", range(11, 15), movies) == {(1, 2): 3, (3, 4): 3, (5, 5): 3, (6, 7): 3}
 
 
+def test_bulk_deliveries_are_settled_at_once_along_with_the_log(spark, store, odd_dir, monkeypatch):
+    first, second, third = by_day_loaded(read_table(spark, odd_dir, "ratings"))
+    for delivery in (first, second):
+        apply_once(store, delivery, similarities.add_ratings)
+    assert not store.read(PAIR_SUMS).where("NOT whole").isEmpty()
+    monkeypatch.setattr(similarities, "BULK_BYTES", 0)
+    apply_once(store, third, similarities.add_ratings)
+    assert store.read(PAIR_SUMS).where("NOT whole").isEmpty()
+    assert assert_matches_sql(store.read(SIMILARITIES), similar_titles_sql.SIMILARITIES, odd_dir)
+
+
 def test_deliveries_and_removals_in_bucketed_folders(spark, tmp_path, small_dir):
     store = Store(spark, str(tmp_path), max_folders=2, bucket_bytes=6000)
     for delivery in by_day_loaded(read_table(spark, small_dir, "ratings")):
