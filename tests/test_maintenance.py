@@ -97,7 +97,8 @@ def test_pairs_rise_vanish_and_return_while_the_log_is_combined_and_settled(spar
     add = partial(similarities.add_ratings, thresholds=thresholds)
 
     def rate(label, users, movies):
-        apply_once(store, delivered(spark, label, [(user, movie, 4.0) for user in users for movie in movies[user]]), add)
+        triples = [(user, movie, 4.0) for user in users for movie in movies[user]]
+        apply_once(store, delivered(spark, label, triples), add)
         return {row[:2]: row[3] for row in rows_of(store.read(SIMILARITIES))}
 
     movies = {1: [1, 2], 2: [1, 2], 3: [1, 2], 4: [3, 4], 5: [5, 5], 6: [3, 4], 7: [3, 4], 8: [1, 2], 9: [1, 2]}
