@@ -58,7 +58,7 @@ class SuffixRuns:
         return run.view(self.record)
 
     def unpacked(self, packed: Texts) -> Iterator[np.ndarray]:
-        """The runs in a binary column. The more parts there are, the shorter they get, so the short ones come as one."""
+        """The runs in a binary column. Many parts make for many short ones, which are gathered into one."""
         entries, bounds = packed.data.view(self.record), packed.bounds // self.record.itemsize
         short = np.diff(bounds) < _SHORT_RUN
         for start, end in zip(bounds[:-1][~short], bounds[1:][~short]):

@@ -2,7 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-from reelkin.llm import queries, queries_sql
+from reelkin.llm import queries, queries_sql, simhash, spelling
 from tests.comparing import assert_same_table, run_sql
 from tests.llm.brute_force import repeated_byte_runs
 from tests.losing import shuffle_output_lost
@@ -24,3 +24,17 @@ def test_deduplication_and_the_audit_survive(spark, small_dir):
     texts = run_sql("SELECT text FROM documents ORDER BY doc_id", small_dir)["text"].to_pylist()
     removed = [sum(end - start for start, end in runs) for runs in repeated_byte_runs(texts, 200)]
     assert repeats.sort_by("doc_id")["n_removed"].to_pylist() == removed
+
+
+def test_spellings_fingerprint_groups_and_the_mix_come_out_as_without_losses(spark, small_dir):
+    docs = queries.table(spark, small_dir, "documents")
+    jobs = [
+        lambda: spelling.spelling_variants(docs),
+        lambda: simhash.hamming_groups(simhash.with_fingerprints(docs)),
+        lambda: queries.source_mix(spark, small_dir),
+    ]
+    with ThreadPoolExecutor() as pool:
+        with shuffle_output_lost(spark):
+            results = list(pool.map(lambda job: job().toArrow(), jobs))
+        for result, expected in zip(results, pool.map(lambda job: job().toArrow(), jobs)):
+            assert_same_table(result, expected)
