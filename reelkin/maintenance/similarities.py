@@ -56,7 +56,10 @@ _FACTORS = {
     "sum_yy": ("finite", "squares"),
     "sum_xy": ("total", "total"),
 }
-_DIFFERENCES = {name: f"a.new_{x} * b.new_{y} - a.old_{x} * b.old_{y}" for name, (x, y) in _FACTORS.items()}
+_DIFFERENCES = {
+    name: lambda a, b, x=x, y=y: a[f"new_{x}"] * b[f"new_{y}"] - a[f"old_{x}"] * b[f"old_{y}"]
+    for name, (x, y) in _FACTORS.items()
+}
 # The tallies of one user's ratings of one movie, in which a non-finite rating is null.
 _TALLIES = {
     "copies": "count(*)",

@@ -26,7 +26,7 @@ def predict_slope_one(split: Split, support_above: int = SUPPORT_ABOVE) -> DataF
     Each of the user's ratings is shifted by the mean difference between the two movies.
     """
     entries = split.training.select(*RATING_FIELDS)
-    differences = pair_sums(entries, {"a_over_b": "a.rating - b.rating"}, support_above)
+    differences = pair_sums(entries, {"a_over_b": lambda a, b: a["rating"] - b["rating"]}, support_above)
     estimate = "known_rating + if(held_is_a, a_over_b, -a_over_b) / co_ratings"
     predicted = _predict(split, differences, estimate, weight="co_ratings")
     return predicted.withColumn("prediction", on_star_scale("prediction"))

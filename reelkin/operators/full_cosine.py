@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import at_decimals
+from reelkin.functions.terms import once, product
 from reelkin.models.cells import best_matches
 from reelkin.operators.measures import with_movie_norms
 from reelkin.operators.neighbours import neighbour_lists
@@ -28,7 +29,7 @@ _MAX_AXES = 64
 _DECIMALS = 9
 
 # The norms travel with a movie's entries, which is far cheaper than joining them to pairs.
-_TERMS = {"co_ratings": "1", "sum_xy": "a.rating * b.rating", "sum_norms": "a.norm * b.norm"}
+_TERMS = {"co_ratings": once, "sum_xy": product("rating", "rating"), "sum_norms": product("norm", "norm")}
 
 
 def full_cosine_lists(

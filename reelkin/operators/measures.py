@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import at_decimals, cosine, exceeds, log_likelihood_ratio, pearson
+from reelkin.functions.terms import Fields, Values, lesser, weighted
 from reelkin.operators.neighbours import neighbour_lists
 from reelkin.operators.pairing import PAIR, pair_sums, with_both_sides
 from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, current_ratings, dated_ratings, rater_counts
@@ -14,15 +15,12 @@ from reelkin.operators.skew import keys_above
 from reelkin.scratch import materialize
 from reelkin.thresholds import LIST_LENGTH, STANDARD, SUPPORT_ABOVE, Thresholds
 
-# Audiences run far larger than histories, so they count as long, and are deferred, sooner.
-_AUDIENCE_BLOCK = 128
-
 
 def correlated_pairs(
     current: DataFrame, support_above: int = SUPPORT_ABOVE, correlation_above: float = 0.3
 ) -> DataFrame:
     """Pairs with a high Pearson ``correlation``, the means taken over their common raters only."""
-    terms = {"sum_x": "a.rating", "sum_y": "b.rating", **COSINE_TERMS}
+    terms = {"sum_x": lambda a, b: a["rating"], "sum_y": lambda a, b: b["rating"], **COSINE_TERMS}
     sums = pair_sums(materialize(current, *RATING_FIELDS), terms, support_above)
     correlation = pearson("co_ratings", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
     scored = sums.select(*PAIR, correlation.alias("correlation"), "co_ratings")
@@ -104,8 +102,11 @@ def time_decayed_pairs(current: DataFrame, thresholds: Thresholds = STANDARD, ha
     newest_day = dated.agg(F.expr("max(date(rated_at))")).first()[0]
     age = F.datediff(F.lit(newest_day).cast("date"), F.expr("date(rated_at)"))
     entries = dated.select(*RATING_FIELDS, F.pow(0.5, age / half_life_days).alias("weight"))
-    weight = "least(a.weight, b.weight)"
-    terms = {"total_weight": weight, **{name: f"{weight} * {term}" for name, term in COSINE_TERMS.items()}}
+
+    def weight(a: Fields, b: Fields) -> Values:
+        return lesser(a["weight"], b["weight"])
+
+    terms = {"total_weight": weight, **{name: weighted(weight, term) for name, term in COSINE_TERMS.items()}}
     return (
         pair_sums(entries, terms, thresholds.support_above)
         .select(*PAIR, cosine().alias("similarity"), "total_weight", "co_ratings")
@@ -134,5 +135,5 @@ def like_minded_users(current: DataFrame, thresholds: Thresholds = STANDARD) ->
     current = materialize(current, *RATING_FIELDS)
     active = current.join(keys_above(current, ["user_id"], thresholds.support_above), "user_id", "left_semi")
     swapped = active.selectExpr("movie_id AS user_id", "user_id AS movie_id", "rating")
-    pairs = similar_pairs(swapped, thresholds, block=_AUDIENCE_BLOCK)
+    pairs = similar_pairs(swapped, thresholds)
     return neighbour_lists(pairs, thresholds.list_length).withColumnRenamed("movie_id", "user_id")

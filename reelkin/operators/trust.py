@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import cosine
+from reelkin.functions.terms import as_column, once, weighted
 from reelkin.operators.copycats import find_copycats
 from reelkin.operators.matching import Source, match_titles
 from reelkin.operators.pairing import PAIR, entries_of_pairs, pair_sums
@@ -25,9 +26,11 @@ def jackknife_scores(current: DataFrame, thresholds: Thresholds = STANDARD) -> D
     """
     entries = materialize(current, *RATING_FIELDS)
     sums = pair_sums(entries, COSINE_TERMS, max(thresholds.support_above, thresholds.min_support - 1))
-    without_rater = cosine(**{name: f"{name} - {term}" for name, term in COSINE_TERMS.items()})
+    of_rater = {f"own_{name}": as_column(term) for name, term in COSINE_TERMS.items()}
+    without_rater = cosine(**{name: f"{name} - own_{name}" for name in COSINE_TERMS})
     return (
         entries_of_pairs(entries, filter_similar(cosine_scores(sums), thresholds))
+        .withColumns(of_rater)
         .withColumn("without_rater", without_rater)
         .groupBy(*PAIR, "raw_score", "co_ratings")
         .agg(F.expr("var_pop(without_rater) AS spread"), F.expr("min(without_rater) AS lowest_cosine"))
@@ -51,7 +54,8 @@ def inflated_pairs(current: DataFrame, thresholds: Thresholds = STANDARD) -> Dat
     current = materialize(current, *RATING_FIELDS)
     copies = find_copycats(current.select(*USER_MOVIE)).selectExpr("user_b AS user_id", "0 AS genuine").distinct()
     entries = current.join(materialize(copies), "user_id", "left").fillna({"genuine": 1})
-    genuine = {f"genuine_{name}": f"a.genuine * {term}" for name, term in {"co_ratings": "1", **COSINE_TERMS}.items()}
+    terms = {"co_ratings": once, **COSINE_TERMS}
+    genuine = {f"genuine_{name}": weighted(lambda a, b: a["genuine"], term) for name, term in terms.items()}
     sums = pair_sums(entries, COSINE_TERMS | genuine, thresholds.support_above)
     survives = (F.col("genuine_co_ratings") > thresholds.support_above) & (
         cosine("genuine_sum_xy", "genuine_sum_xx", "genuine_sum_yy") > thresholds.score_above
