@@ -4,6 +4,9 @@ There is no support threshold here, so an account that rated the whole catalog m
 longest histories are therefore not expanded. They become the axes of a small vector per movie, whose dot products
 are their share of each cosine. A movie's best partners either share another rater with it, or are among the best
 by that share alone, which an exact vector search finds.
+
+Where all histories can be expanded, most pairs are far too weak to be listed. Each movie's best partners in a small
+part of the catalog give a floor for its list, and pairs below both their floors end where they are summed.
 """
 
 from __future__ import annotations
@@ -11,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.scores import at_decimals
-from reelkin.functions.terms import once, product
+from reelkin.functions.scores import at_decimals, is_finite
+from reelkin.functions.terms import lesser, once, product
 from reelkin.models.cells import best_matches
 from reelkin.operators.measures import with_movie_norms
 from reelkin.operators.neighbours import neighbour_lists
 from reelkin.operators.pairing import PAIR, both_directions, direct_sums, with_both_sides
 from reelkin.operators.skew import keys_above, top_k
-from reelkin.operators.tiling import BLOCK
+from reelkin.operators.tiling import BLOCK, affordable_block
 from reelkin.scratch import materialize
 from reelkin.thresholds import LIST_LENGTH
 
@@ -28,25 +31,51 @@ LONG_HISTORY = 4 * BLOCK
 _MAX_AXES = 64
 _DECIMALS = 9
 
+# More parts make the floors cheaper to find, and lower.
+_CATALOG_PARTS = 16
+
 # The norms travel with a movie's entries, which is far cheaper than joining them to pairs.
 _TERMS = {"co_ratings": once, "sum_xy": product("rating", "rating"), "sum_norms": product("norm", "norm")}
 
 
 def full_cosine_lists(
-    current: DataFrame, n: int = LIST_LENGTH, block: int = BLOCK, long_history: int = LONG_HISTORY
+    current: DataFrame, n: int = LIST_LENGTH, block: int | None = None, long_history: int | None = None
 ) -> DataFrame:
-    """Each movie's ``n`` partners of highest positive ``similarity``, compared at nine decimals (ties: lower id)."""
-    entries = with_movie_norms(current)
+    """Each movie's ``n`` partners of highest positive ``similarity``, compared at nine decimals (ties: lower id).
+
+    Only histories above ``long_history`` become axes; by default, those that cost too much to expand.
+    """
+    entries = materialize(with_movie_norms(current))
+    if long_history is None:
+        long_history = max(affordable_block(entries, ["user_id"]), LONG_HISTORY)
     longest = keys_above(entries, ["user_id"], long_history).orderBy(F.desc("key_rows"), "user_id")
     if axes := [row.user_id for row in longest.take(_MAX_AXES)]:
         pairs = _pairs_beside_axes(entries, axes, n, block)
     else:
-        pairs = direct_sums(entries, _TERMS, block).withColumn("norms", F.expr("sum_norms / co_ratings"))
+        pairs = _pairs_above_floors(entries, n, block)
     scored = pairs.selectExpr(*PAIR, "sum_xy / norms AS similarity", "co_ratings").where("similarity > 0")
     return neighbour_lists(scored, n, by=at_decimals("similarity", _DECIMALS))
 
 
-def _pairs_beside_axes(entries: DataFrame, axes: list[int], n: int, block: int) -> DataFrame:
+def _pairs_above_floors(entries: DataFrame, n: int, block: int | None) -> DataFrame:
+    """``co_ratings``, ``sum_xy`` and ``norms`` of all pairs that could be listed."""
+    parted = entries.withColumn("part", F.expr(f"pmod(xxhash64('part', movie_id), {_CATALOG_PARTS})"))
+    in_parts = direct_sums(parted, _TERMS, block, within=["part"])
+    best = neighbour_lists(in_parts.selectExpr(*PAIR, "sum_xy / (sum_norms / co_ratings) AS score"), n)
+    # The margin lets through all that may tie with the last once they are rounded.
+    floors = best.where(is_finite("score") & (F.col("rank") == n)).selectExpr(
+        "movie_id", f"score - 2e-{_DECIMALS} AS floor"
+    )
+    pairs = direct_sums(
+        materialize(entries.join(materialize(floors), "movie_id", "left").fillna({"floor": 0.0})),
+        {**_TERMS, "sum_floors": lambda a, b: lesser(a["floor"], b["floor"]) * a["norm"] * b["norm"]},
+        block,
+        wanted=lambda sums: ~(sums["sum_xy"] * sums["co_ratings"] < sums["sum_floors"]),
+    )
+    return pairs.withColumn("norms", F.expr("sum_norms / co_ratings"))
+
+
+def _pairs_beside_axes(entries: DataFrame, axes: list[int], n: int, block: int | None) -> DataFrame:
     """``co_ratings``, ``sum_xy`` and ``norms`` of all pairs that could be listed."""
     on_axis = F.col("user_id").isin(axes)
     stars = F.array(*(F.max(F.when(F.col("user_id") == user, F.col("rating"))) for user in axes))

@@ -135,6 +135,19 @@ def test_full_cosine_lists_do_not_expand_three_such_accounts_either(spark):
     np.testing.assert_array_equal(found, np.argsort(-cosines, kind="stable")[:, :10])
 
 
+def test_full_cosine_lists_do_not_shuffle_the_pairs_that_are_too_weak(spark):
+    rng, movies = np.random.default_rng(0), 2000
+    stars = rng.integers(1, 11, (12, movies)) / 2
+    ratings = frame(spark, [(user, movie, value) for (user, movie), value in np.ndenumerate(stars)])
+    with work_done(spark) as work:
+        lists = full_cosine_lists(ratings, n=3).toArrow().sort_by([("movie_id", "ascending"), ("rank", "ascending")])
+    assert work.shuffled_rows < movies**2 / 8
+    weights = stars / np.linalg.norm(stars, axis=0)
+    cosines = (weights.T @ weights).round(9) - np.eye(movies)
+    found = lists["neighbour_id"].to_numpy().reshape(movies, 3)
+    np.testing.assert_array_equal(found, np.argsort(-cosines, kind="stable")[:, :3])
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
     ratings = [(1, movie, 3.0) for movie in range(50)]
     first, reordered, reseeded = (
