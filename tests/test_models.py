@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from reelkin.models.cells import near_matches
+from reelkin.models.cells import best_matches, near_matches
 from reelkin.models.embeddings import MovieEmbedding
 from reelkin.models.factors import explicit_factors, implicit_factors
 from reelkin.models.genres import infer_genres
@@ -118,6 +118,19 @@ def test_probing_meets_few_movies_and_most_of_the_nearest(spark, movies):
     assert np.mean(checked.score >= tenth - 1e-9) > 0.9
 
 
+def test_a_vector_travels_once_per_shard_however_many_cells_it_visits(spark, monkeypatch):
+    monkeypatch.setattr("reelkin.models.cells.SHARD_MOVIES", 1300)
+    rng = np.random.default_rng(0)
+    tastes, vectors = rng.normal(size=(20_000, 16)), rng.normal(size=(2500, 16))
+    askers = frame(spark, enumerate(tastes.tolist()), "asker_id bigint, vector array<double>")
+    movies = frame(spark, enumerate(vectors.tolist()), "movie_id bigint, vector array<double>")
+    nothing = frame(spark, [], "asker_id bigint, movie_id bigint")
+    with work_done(spark) as work:
+        found = best_matches(askers, movies.selectExpr("*", "0D AS prior"), nothing, 1).toArrow().sort_by("asker_id")
+    np.testing.assert_array_equal(found["movie_id"], [(vectors @ taste).argmax() for taste in tastes])
+    assert work.shuffled_bytes < 12 * tastes.nbytes
+
+
 def learned_matrix(spark, matrix, **options):
     weights = np.zeros((matrix.shape[1],) * 2)
     for row in learn_weights(frame(spark, np.argwhere(matrix).tolist(), AUDIENCES), **options).collect():
