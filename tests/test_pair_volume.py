@@ -29,3 +29,8 @@ def test_the_funnel_counts_pairs_where_they_are_formed(spark, ratings):
     titles, count = frame(spark, [], "movie_id bigint, title string"), HISTORIES * LENGTH + 22
     rows = rows_with_little_shuffled(spark, lambda: tuning.funnel(ratings, titles))
     assert rows == [(count, count, HISTORIES + 11, LONE_PAIRS + 11, LONE_PAIRS + 1, 1, 1, 1, 0, 0)]
+
+
+def test_a_sweep_does_not_shuffle_unsupported_pairs(spark, ratings):
+    rows = rows_with_little_shuffled(spark, lambda: tuning.sweep_thresholds(ratings, [5, 25], [0.9]))
+    assert rows == [(5, 0.9, 1, 2), (25, 0.9, 0, 0)]
