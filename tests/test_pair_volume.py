@@ -34,3 +34,9 @@ def test_the_funnel_counts_pairs_where_they_are_formed(spark, ratings):
 def test_a_sweep_does_not_shuffle_unsupported_pairs(spark, ratings):
     rows = rows_with_little_shuffled(spark, lambda: tuning.sweep_thresholds(ratings, [5, 25], [0.9]))
     assert rows == [(5, 0.9, 1, 2), (25, 0.9, 0, 0)]
+
+
+def test_all_pair_sums_come_out_without_being_shuffled(spark, ratings):
+    totals = ["count(*)", "sum(sum_xy)"]
+    rows = rows_with_little_shuffled(spark, lambda: similarity.pair_stats(ratings).selectExpr(*totals))
+    assert rows == [(LONE_PAIRS + 1, 16 * (LONE_PAIRS + 11))]
