@@ -40,3 +40,8 @@ def test_all_pair_sums_come_out_without_being_shuffled(spark, ratings):
     totals = ["count(*)", "sum(sum_xy)"]
     rows = rows_with_little_shuffled(spark, lambda: similarity.pair_stats(ratings).selectExpr(*totals))
     assert rows == [(LONE_PAIRS + 1, 16 * (LONE_PAIRS + 11))]
+
+
+def test_decayed_sums_of_unsupported_pairs_are_not_shuffled(spark, ratings):
+    rows = rows_with_little_shuffled(spark, lambda: measures.time_decayed_pairs(ratings))
+    assert rows == [(-2, -1, pytest.approx(1), 11, 11)]
