@@ -45,3 +45,7 @@ def test_all_pair_sums_come_out_without_being_shuffled(spark, ratings):
 def test_decayed_sums_of_unsupported_pairs_are_not_shuffled(spark, ratings):
     rows = rows_with_little_shuffled(spark, lambda: measures.time_decayed_pairs(ratings))
     assert rows == [(-2, -1, pytest.approx(1), 11, 11)]
+
+
+def test_similarities_do_not_shuffle_unsupported_pairs(spark, ratings):
+    assert rows_with_little_shuffled(spark, lambda: similarity.item_similarities(ratings)) == [(-2, -1, 1.0, 11)]
