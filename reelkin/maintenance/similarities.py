@@ -7,6 +7,7 @@ that were touched again. All steps on one store have to use the same thresholds.
 Most pairs are *thin*, with at most half the support that the threshold asks for. Their sums stay in a settled
 table that a step does not scan: a thin pair cannot pass until the log alone has the other half. Only then is its
 settled row fetched into the log, which from there on holds the pair ``whole``, like all that are not thin.
+From its first bulk delivery on, a store keeps the settled sums in compressed blocks, at a few bytes a pair.
 
 Non-finite ratings are counted rather than summed, since infinity cannot be subtracted again: a pair is
 out of the table while any of its co-ratings is not finite. For whole and half stars the running sums
@@ -16,11 +17,14 @@ are exact; for other values they carry ordinary floating-point error.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from reelkin.functions.scores import is_finite
+from reelkin.maintenance.packed_sums import Packing, blocks_around
 from reelkin.maintenance.upserts import (
     CURRENT_RATINGS,
     RATINGS,
@@ -33,12 +37,14 @@ from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, finite_ratings,
 from reelkin.operators.similarity import rating_counts, self_pair_stats, similarities_from_sums
 from reelkin.operators.tiling import ACTIVE, PASSIVE
 from reelkin.scratch import materialize
+from reelkin.session import prepare_workers
 from reelkin.sources.lookup import KeyFilter
 from reelkin.sources.store import Commit
 from reelkin.thresholds import STANDARD, Thresholds
 
 PAIR_SUMS = "pair_sums"
 SETTLED_SUMS = "settled_pair_sums"
+PACKED_SUMS = "packed_pair_sums"
 SIMILARITIES = "similarities"
 
 # Once in so many commits, the log is settled if it has grown to this share of the settled table.
@@ -71,6 +77,26 @@ _TALLIES = {
 _REMOVED, _KEPT, _ADDED = -1, 0, 1
 
 
+class _Differences(NamedTuple):
+    """What a step adds to the sums: old and new ``tallies`` to be paired, and any rows of a movie ``with_itself``."""
+
+    tallies: DataFrame
+    with_itself: DataFrame | None = None
+
+    @property
+    def id_type(self) -> DataType:
+        return self.tallies.schema["movie_id"].dataType
+
+    def rows(self) -> DataFrame:
+        rows = direct_sums(self.tallies, _DIFFERENCES)
+        return rows if self.with_itself is None else rows.unionByName(self.with_itself)
+
+    def blocks(self, packing: Packing) -> DataFrame:
+        prepare_workers(self.tallies.sparkSession)
+        blocks = direct_sums(self.tallies, _DIFFERENCES, finish=packing.finish)
+        return blocks if self.with_itself is None else blocks.union(packing.packed(self.with_itself))
+
+
 def add_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds = STANDARD) -> None:
     """Fold a delivery into similarities that count every valid rating, repeats included."""
     added = valid_ratings(delivered)
@@ -98,7 +124,7 @@ def replace_ratings(commit: Commit, delivered: DataFrame, thresholds: Thresholds
     )
     tier = F.expr(f"if(old <=> new, {PASSIVE}, {ACTIVE}) AS tier")
     tallies = materialize(both.select(*USER_MOVIE, tier, *_tallies_of_one("old"), *_tallies_of_one("new")))
-    _add_to_sums(commit, direct_sums(tallies, _DIFFERENCES), thresholds, _took_bulk(commit, CURRENT_RATINGS))
+    _add_to_sums(commit, _Differences(tallies), thresholds, _took_bulk(commit, CURRENT_RATINGS))
 
 
 def settle_sums(commit: Commit, thresholds: Thresholds = STANDARD) -> None:
@@ -106,7 +132,7 @@ def settle_sums(commit: Commit, thresholds: Thresholds = STANDARD) -> None:
 
     It rewrites all sums. Steps do that themselves whenever the log has grown enough to be worth it.
     """
-    _start_log(commit, _all_sums(commit), thresholds)
+    _settle(commit, None, thresholds)
 
 
 def _tallies_of_one(state: str) -> list[Column]:
@@ -127,18 +153,22 @@ def _took_bulk(commit: Commit, table: str) -> bool:
     return (added := next(sizes)) > BULK_BYTES and added > SETTLING_SHARE * sum(sizes)
 
 
-def _add_to_sums(commit: Commit, differences: DataFrame, thresholds: Thresholds, bulk: bool = False) -> None:
+def _add_to_sums(commit: Commit, differences: _Differences, thresholds: Thresholds, bulk: bool = False) -> None:
     """Log the differences, and score the pairs that they touch again."""
     if bulk or not commit.has(PAIR_SUMS):
-        sums = _all_sums(commit, differences) if commit.has(PAIR_SUMS) else differences
-        commit.refresh(SIMILARITIES, PAIR, None, _similar(_totals(_start_log(commit, sums, thresholds)), thresholds))
+        followed = _settle(commit, differences, thresholds, bulk and isinstance(differences.id_type, IntegralType))
+        supported = followed.where(f"co_ratings > {thresholds.support_above} OR movie_a = movie_b")
+        commit.refresh(SIMILARITIES, PAIR, None, _similar(_totals(supported), thresholds))
         return
     # The few other pairs that pass the filter come out as they are stored, so no join has to weed them out.
-    touched = KeyFilter.of(_log(commit, differences, whole=False).select(*PAIR))
+    touched = KeyFilter.of(_log(commit, differences.rows(), whole=False).select(*PAIR))
     commit.refresh(SIMILARITIES, PAIR, touched, _similar(_totals_in_reach(commit, touched, thresholds), thresholds))
     if commit.number % SETTLING_INTERVAL == 0:
         unsettled = commit.read(PAIR_SUMS).where("whole IS NOT TRUE")
-        if unsettled.count() > SETTLING_SHARE * commit.read(SETTLED_SUMS, like=unsettled).count():
+        settled = commit.read(SETTLED_SUMS, like=unsettled).count()
+        if commit.has(PACKED_SUMS):
+            settled += commit.read(PACKED_SUMS).agg(F.sum("pairs")).first()[0] or 0
+        if unsettled.count() > SETTLING_SHARE * settled:
             settle_sums(commit, thresholds)
 
 
@@ -154,13 +184,46 @@ def _all_sums(commit: Commit, *differences: DataFrame) -> DataFrame:
     return _totals(reduce(DataFrame.unionByName, parts)).drop("whole")
 
 
-def _start_log(commit: Commit, sums: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Settle ``sums``, in which only a movie paired with itself may have several rows, and return the new log."""
-    settled = commit.replace(SETTLED_SUMS, sums, order=PAIR[:1])
-    followed = settled.where(f"co_ratings > {_thin_support(thresholds)} OR movie_a = movie_b")
+def _settle(commit: Commit, differences: _Differences | None, thresholds: Thresholds, pack: bool = False) -> DataFrame:
+    """Settle all sums with any ``differences``, and return the new log. Only self-pairs may have several rows in it."""
+    if pack or commit.has(PACKED_SUMS):
+        followed = _settle_packed(commit, differences, thresholds)
+    else:
+        rows = [differences.rows()] if differences else []
+        sums = _all_sums(commit, *rows) if commit.has(PAIR_SUMS) else rows[0]
+        settled = commit.replace(SETTLED_SUMS, sums, order=PAIR[:1])
+        followed = settled.where(f"co_ratings > {_thin_support(thresholds)} OR movie_a = movie_b")
     return commit.replace(PAIR_SUMS, followed.withColumn("whole", F.lit(True)), order=PAIR[:1])
 
 
+def _settle_packed(commit: Commit, differences: _Differences | None, thresholds: Thresholds) -> DataFrame:
+    """Store all sums as blocks, and return the rows of the pairs that are not thin."""
+    if commit.has(PAIR_SUMS):
+        logged = commit.read(PAIR_SUMS)
+        packing = _packing(logged.schema["movie_a"].dataType, thresholds)
+        if commit.has(PACKED_SUMS):
+            settled = commit.read(PACKED_SUMS)
+        else:
+            settled = materialize(packing.packed(commit.read(SETTLED_SUMS, like=logged)))
+        changes = packing.packed(logged.where("whole IS NOT TRUE"))
+        changes = changes.union(differences.blocks(packing)) if differences else changes
+        blocks = packing.merged(settled, packing.packed(logged.where("whole")), changes)
+    else:
+        packing = _packing(differences.id_type, thresholds)
+        blocks = differences.blocks(packing)
+    followed = packing.unpacked(commit.replace(PACKED_SUMS, blocks).where("NOT thin"))
+    if commit.has(SETTLED_SUMS):
+        commit.replace(SETTLED_SUMS, followed.limit(0))
+    return followed
+
+
+def _packing(id_type: DataType, thresholds: Thresholds) -> Packing:
+    schema = StructType()
+    for name in (*PAIR, *_FACTORS):
+        schema.add(name, id_type if name in PAIR else "long" if name.endswith("co_ratings") else "double")
+    return Packing(schema, _thin_support(thresholds))
+
+
 def _log(commit: Commit, sums: DataFrame, whole: bool) -> DataFrame:
     return commit.append(PAIR_SUMS, sums.withColumn("whole", F.lit(whole)), order=PAIR[:1], consolidate=_totals)
 
@@ -172,7 +235,12 @@ def _totals_in_reach(commit: Commit, touched: KeyFilter, thresholds: Thresholds)
     risen = totals.where("NOT whole").select(*PAIR)
     if risen.isEmpty():
         return totals
-    settled = commit.read(SETTLED_SUMS, matching=KeyFilter.of(risen), like=totals.drop("whole"))
+    wanted = KeyFilter.of(risen)
+    if commit.has(PACKED_SUMS):
+        blocks = blocks_around(commit.read(PACKED_SUMS), risen)
+        settled = _packing(risen.schema["movie_a"].dataType, thresholds).unpacked(blocks).where(wanted.condition)
+    else:
+        settled = commit.read(SETTLED_SUMS, matching=wanted, like=totals.drop("whole"))
     return _totals(totals.unionByName(_log(commit, risen.join(settled, PAIR, "left").fillna(0), whole=True)))
 
 
@@ -187,8 +255,8 @@ def _totals(log: DataFrame) -> DataFrame:
     return totals.where(" OR ".join(["whole", *(f"{name} <> 0" for name in _FACTORS)]))
 
 
-def _differences(ratings_by_change: dict[int, DataFrame]) -> DataFrame:
-    """What changes add to each pair's sums, in one row or several, given what happens to their users' ratings."""
+def _differences(ratings_by_change: dict[int, DataFrame]) -> _Differences:
+    """What changes add to each pair's sums, given what happens to their users' ratings."""
     rows = reduce(
         DataFrame.unionByName,
         (part.selectExpr(*RATING_FIELDS, f"{change} AS change") for change, part in ratings_by_change.items()),
@@ -205,10 +273,7 @@ def _differences(ratings_by_change: dict[int, DataFrame]) -> DataFrame:
         )
     )
     repeated = tallies.where(f"tier = {ACTIVE} AND greatest(old_copies, new_copies) > 1")
-    between_movies = direct_sums(tallies, _DIFFERENCES)
-    if repeated.isEmpty():
-        return between_movies
-    return between_movies.unionByName(_self_pair_differences(rows, repeated))
+    return _Differences(tallies, None if repeated.isEmpty() else _self_pair_differences(rows, repeated))
 
 
 def _self_pair_differences(rows: DataFrame, repeated: DataFrame) -> DataFrame:
