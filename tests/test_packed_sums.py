@@ -12,7 +12,7 @@ from reelkin.operators import stripes
 from reelkin.sources.deliveries import apply_once
 from tests.made_up import frame, rows_of
 from tests.measuring import work_done
-from tests.test_maintenance import delivered
+from tests.test_maintenance import delivered, removals
 
 SUMS = "movie_a bigint, movie_b bigint, co_ratings bigint, sum_xy double"
 LIMITS = Thresholds(support_above=2)
@@ -52,3 +52,11 @@ def test_a_bulk_delivery_shuffles_no_row_per_pair_and_thin_pairs_still_rise(spar
     monkeypatch.setattr(similarities, "BULK_BYTES", 1 << 20)
     apply_once(store, delivered(spark, "small", fans([3, 4], [3, 4])), add)
     assert rows_of(store.read(SIMILARITIES)) == [(1, 2, 1.0, 3), (3, 4, 1.0, 3)]
+
+
+def test_removals_work_on_a_store_without_a_row_per_pair(spark, store, all_bulk):
+    everything = delivered(spark, "all", LONG_HISTORY + fans([1, 2], [1, 2, 3]))
+    apply_once(store, everything, partial(similarities.add_ratings, thresholds=LIMITS))
+    apply_once(store, removals(spark, "one", [(99, 3)]), partial(similarities.withdraw_ratings, thresholds=LIMITS))
+    assert rows_of(store.read(SIMILARITIES)) == [(1, 2, 1.0, 3)]
+    assert sum(store.read(name).count() for name in store.table_labels()) < THIN_PAIRS / 10
