@@ -60,3 +60,12 @@ def test_removals_work_on_a_store_without_a_row_per_pair(spark, store, all_bulk)
     apply_once(store, removals(spark, "one", [(99, 3)]), partial(similarities.withdraw_ratings, thresholds=LIMITS))
     assert rows_of(store.read(SIMILARITIES)) == [(1, 2, 1.0, 3)]
     assert sum(store.read(name).count() for name in store.table_labels()) < THIN_PAIRS / 10
+
+
+def test_re_ratings_in_bulk_reach_the_thin_pairs_without_a_row_per_pair(spark, store, all_bulk):
+    replace = partial(similarities.replace_ratings, thresholds=LIMITS)
+    apply_once(store, delivered(spark, "first", LONG_HISTORY), replace)
+    with work_done(spark) as work:
+        apply_once(store, delivered(spark, "later", [(99, 3, -4.0), *fans([1, 2], [1, 2, 3])], "2023-01-01"), replace)
+    assert rows_of(store.read(SIMILARITIES)) == [(1, 2, 1.0, 3)]
+    assert work.shuffled_rows < THIN_PAIRS / 10
