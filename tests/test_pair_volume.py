@@ -49,3 +49,14 @@ def test_decayed_sums_of_unsupported_pairs_are_not_shuffled(spark, ratings):
 
 def test_similarities_do_not_shuffle_unsupported_pairs(spark, ratings):
     assert rows_with_little_shuffled(spark, lambda: similarity.item_similarities(ratings)) == [(-2, -1, 1.0, 11)]
+
+
+def test_a_few_repeated_ratings_do_not_cost_a_shuffle_of_all_the_others(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    single = [(user, user, 4.0) for user in range(1, 5001)]
+    repeats = [(-1, 0, 2.0), (-1, 0, 1.0), (-2, 0, 1.0), (-2, 0, 3.0), (-2, 0, 2.0)]
+    with work_done(spark) as without:
+        assert rows_of(similarity.pair_stats(frame(spark, single))) == []
+    with work_done(spark) as work:
+        assert rows_of(similarity.pair_stats(frame(spark, single + repeats))) == [(0, 0, 4, 7.0, 26.0, 13.0)]
+    assert work.shuffled_rows - without.shuffled_rows < len(single) / 10
