@@ -60,3 +60,10 @@ def test_a_few_repeated_ratings_do_not_cost_a_shuffle_of_all_the_others(spark, s
     with work_done(spark) as work:
         assert rows_of(similarity.pair_stats(frame(spark, single + repeats))) == [(0, 0, 4, 7.0, 26.0, 13.0)]
     assert work.shuffled_rows - without.shuffled_rows < len(single) / 10
+
+
+def test_the_evidence_for_a_pair_leaves_the_ratings_of_other_movies_alone(spark, ratings):
+    with work_done(spark) as work:
+        rows = rows_of(similarity.co_rated_pairs(ratings, frame(spark, [(-2, -1)], "movie_a bigint, movie_b bigint")))
+    assert rows == [(-2, -1, 4.0, 4.0, 11)]
+    assert work.shuffled_rows < HISTORIES * LENGTH / 10
