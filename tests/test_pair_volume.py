@@ -1,10 +1,12 @@
 """Operators on pairs shuffle in proportion to the ratings, not to the co-ratings."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin.operators import measures, similarity, tuning
 from tests.made_up import frame, rated, ratings_table, rows_of
 from tests.measuring import work_done
+from tests.test_pairing_disk import strangers
 
 HISTORIES, LENGTH = 14, 400
 LONE_PAIRS = HISTORIES * LENGTH * (LENGTH - 1) // 2
@@ -67,3 +69,12 @@ def test_the_evidence_for_a_pair_leaves_the_ratings_of_other_movies_alone(spark,
         rows = rows_of(similarity.co_rated_pairs(ratings, frame(spark, [(-2, -1)], "movie_a bigint, movie_b bigint")))
     assert rows == [(-2, -1, 4.0, 4.0, 11)]
     assert work.shuffled_rows < HISTORIES * LENGTH / 10
+
+
+def test_no_task_gives_out_much_more_than_twice_its_share_of_all_pairs(spark, settings):
+    stripe_count = 2 * spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(stripe_count)})
+    pairs = similarity.pair_stats(frame(spark, strangers(movies=50_000)))
+    counts = [count for _, count in pairs.groupBy(F.spark_partition_id()).sum("co_ratings").collect()]
+    assert sum(counts) == 400 * 80 * 79 // 2
+    assert max(counts) < 2.3 * sum(counts) / stripe_count
