@@ -35,6 +35,7 @@ from reelkin.maintenance.upserts import (
 from reelkin.operators.pairing import PAIR, direct_sums
 from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, finite_ratings, valid_ratings
 from reelkin.operators.similarity import rating_counts, self_pair_stats, similarities_from_sums
+from reelkin.operators.skew import aggregated_together
 from reelkin.operators.tiling import ACTIVE, PASSIVE
 from reelkin.scratch import materialize
 from reelkin.session import prepare_workers
@@ -262,16 +263,13 @@ def _differences(ratings_by_change: dict[int, DataFrame]) -> _Differences:
         (part.selectExpr(*RATING_FIELDS, f"{change} AS change") for change, part in ratings_by_change.items()),
     )
     rows = rows.withColumn("rating", F.when(is_finite("rating * rating"), F.col("rating")))
-    tallies = materialize(
-        rows.groupBy(*USER_MOVIE).agg(
-            F.expr(f"if(bool_and(change = {_KEPT}), {PASSIVE}, {ACTIVE}) AS tier"),
-            *(
-                F.expr(f"coalesce({tally} FILTER (WHERE change <> {absent}), 0) AS {state}_{name}")
-                for state, absent in (("old", _ADDED), ("new", _REMOVED))
-                for name, tally in _TALLIES.items()
-            ),
-        )
+    tier = F.expr(f"if(bool_and(change = {_KEPT}), {PASSIVE}, {ACTIVE}) AS tier")
+    of_states = (
+        F.expr(f"coalesce({tally} FILTER (WHERE change <> {absent}), 0) AS {state}_{name}")
+        for state, absent in (("old", _ADDED), ("new", _REMOVED))
+        for name, tally in _TALLIES.items()
     )
+    tallies = materialize(aggregated_together(rows, *USER_MOVIE, [tier, *of_states]))
     repeated = tallies.where(f"tier = {ACTIVE} AND greatest(old_copies, new_copies) > 1")
     return _Differences(tallies, None if repeated.isEmpty() else _self_pair_differences(rows, repeated))
 
@@ -282,7 +280,9 @@ def _self_pair_differences(rows: DataFrame, repeated: DataFrame) -> DataFrame:
         F.expr("sum(new_copies * (new_copies - 1) - old_copies * (old_copies - 1)) DIV 2 AS co_ratings")
     )
     sign = f"explode(if(change = {_KEPT}, array({_REMOVED}, {_ADDED}), array(change))) AS sign"
-    signed = rating_counts(rows.where("rating IS NOT NULL").selectExpr("*", sign), within=["sign"])
+    key = F.xxhash64(*USER_MOVIE).alias("key")
+    likely = rows.select("*", key).where(KeyFilter.of(repeated.select(key)).condition)
+    signed = rating_counts(likely.where("rating IS NOT NULL").selectExpr("*", sign), within=["sign"])
     summed = self_pair_stats(signed.join(repeated, USER_MOVIE, "left_semi"), within=["sign"]).selectExpr(
         *PAIR,
         "sign * co_ratings AS finite_co_ratings",
