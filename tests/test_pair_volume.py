@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.operators import measures, similarity, tuning
+from reelkin.operators.ratings import current_ratings
 from tests.made_up import frame, rated, ratings_table, rows_of
 from tests.measuring import work_done
-from tests.test_pairing_disk import strangers
+from tests.test_pairing_disk import fans, strangers
 
 HISTORIES, LENGTH = 14, 400
 LONE_PAIRS = HISTORIES * LENGTH * (LENGTH - 1) // 2
@@ -78,3 +79,11 @@ def test_no_task_gives_out_much_more_than_twice_its_share_of_all_pairs(spark, se
     counts = [count for _, count in pairs.groupBy(F.spark_partition_id()).sum("co_ratings").collect()]
     assert sum(counts) == 400 * 80 * 79 // 2
     assert max(counts) < 2.3 * sum(counts) / stripe_count
+
+
+def test_decayed_pairs_shuffle_the_ratings_as_rows_only_once(spark):
+    log = [rated(*row) for row in strangers() + fans(11)] + [rated(-1, -1, 0.5, "2021-01-01")]
+    with work_done(spark) as work:
+        pairs = rows_of(measures.time_decayed_pairs(current_ratings(ratings_table(spark, log))))
+    assert pairs == [(-2, -1, pytest.approx(1), 11, 11)]
+    assert work.shuffled_rows < 1.9 * len(log)
