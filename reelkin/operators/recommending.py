@@ -4,28 +4,80 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from reelkin.functions.arrays import firsts_of, ranked, sorted_keys
 from reelkin.functions.scores import at_decimals
 from reelkin.functions.titles import genre_list, title_or_unknown
+from reelkin.operators.blocks import apply_in_blocks
 from reelkin.operators.pairing import both_directions
-from reelkin.operators.ratings import USER_MOVIE, rater_counts
-from reelkin.operators.skew import top_k
+from reelkin.operators.ratings import RATING_FIELDS, USER_MOVIE, rater_counts
+from reelkin.operators.skew import for_lookup, keys_above, top_k
 from reelkin.scratch import materialize
 from reelkin.thresholds import LIKED_FROM, LIST_LENGTH, STANDARD, Thresholds
 
+# About the ratings whose offers one task sums.
+BLOCK_RATINGS = 300_000
+
 
 def recommend(current: DataFrame, lists: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Each user's ``n`` strongest :func:`offers`."""
     return top_k(offers(current, lists), ["user_id"], [F.desc(at_decimals("strength", 6)), "movie_id"], n)
 
 
-def offers(current: DataFrame, lists: DataFrame) -> DataFrame:
+def offers(current: DataFrame, lists: DataFrame, block_ratings: int = BLOCK_RATINGS) -> DataFrame:
     """The ``strength`` of each unrated movie for a user, and the liked movie that counts most for it.
 
     Every movie that a user likes gives its neighbours score × rating. Pass stored frames.
+
+    There are several times more offers than ratings. So ratings take their lists along to blocks of users, where the
+    offers are summed without being shuffled. Histories too long for a block, and few ratings in all, are just joined.
     """
+    blocks = current.count() // block_ratings
+    if blocks == 0:
+        return _joined_offers(current, lists)
+    long = keys_above(current, ["user_id"], block_ratings // 2)
+    of_long = _joined_offers(current.join(long, "user_id", "left_semi"), lists)
+    any_long, schema = not long.isEmpty(), of_long.schema.toNullable()
+    usual = (current.join(long, "user_id", "left_anti") if any_long else current).select(*RATING_FIELDS)
+    listed = lists.groupBy("movie_id").agg(F.expr("collect_list(struct(neighbour_id, score)) AS list"))
+    listed = for_lookup(listed.selectExpr("movie_id", "list.neighbour_id AS neighbours", "list.score AS scores"))
+    liked = F.coalesce(F.col("rating") >= LIKED_FROM, F.lit(False))
+    rows = usual.where(liked).join(listed, "movie_id", "left")
+    rows = rows.unionByName(usual.where(~liked), allowMissingColumns=True)
+    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("neighbours", "scores")})
+    in_arrow, blocks = to_arrow_schema(schema), max(blocks + 1, current.sparkSession.sparkContext.defaultParallelism)
+
+    def add_up(block: pa.Table) -> pa.Table:
+        return pa.table(_block_offers(block), schema=in_arrow)
+
+    summed = apply_in_blocks(rows, ["user_id"], blocks, add_up, schema)
+    return summed.union(of_long) if any_long else summed
+
+
+def _block_offers(block: pa.Table) -> list[np.ndarray]:
+    """The columns of :func:`offers`, from whole histories whose liked movies have ``neighbours`` and ``scores``."""
+    neighbours, scores = (block[name].combine_chunks() for name in ("neighbours", "scores"))
+    sources, count = neighbours.value_parent_indices().to_numpy(), len(block)
+    users, user_codes = ranked(block["user_id"].to_numpy())
+    movies, codes = ranked(np.append(block["movie_id"].to_numpy(), neighbours.flatten().to_numpy(zero_copy_only=False)))
+    amounts = scores.flatten().to_numpy() * block["rating"].to_numpy().astype(float)[sources]
+    amounts, sources = np.append(np.zeros(count), amounts), np.append(np.arange(count), sources)
+    # The sort is stable, so a user's own rating of a movie comes before any offer of it.
+    order, keys = sorted_keys(user_codes[sources] * len(movies) + codes)
+    amounts, sources, firsts = amounts[order], sources[order], firsts_of(keys)
+    levels = np.rint(amounts * 1e6) / 1e6
+    is_best = levels == np.repeat(np.maximum.reduceat(levels, firsts), np.diff(firsts, append=len(keys)))
+    reasons = np.minimum.reduceat(np.where(is_best, codes[sources], len(movies) - 1), firsts)
+    columns = [users[user_codes[sources[firsts]]], movies[codes[order[firsts]]], np.add.reduceat(amounts, firsts)]
+    return [column[order[firsts] >= count] for column in (*columns, movies[reasons])]
+
+
+def _joined_offers(current: DataFrame, lists: DataFrame) -> DataFrame:
     return (
         current.where(F.col("rating") >= LIKED_FROM)
         .join(lists, "movie_id")
