@@ -1,8 +1,9 @@
 """Each job that is built on similar pairs shuffles the ratings as rows just once per pairing."""
 
 import pyarrow.parquet as pq
+import pytest
 
-from reelkin.plans import updates
+from reelkin.plans import similar_titles, updates
 from reelkin.sources.tables import SCHEMAS
 from tests.made_up import arrow_table, rated, rows_of
 from tests.measuring import work_done
@@ -24,3 +25,16 @@ def test_three_rebuilds_of_a_release(spark, tmp_path):
     rows, shuffles = rows_and_shuffles(spark, tmp_path, updates.gated_release_job)
     assert rows == [(run_no, 1, 1, 0, True, 50) for run_no in (1, 2, 3)]
     assert shuffles < 3 * 1.9
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        similar_titles.previewed_titles,
+    ],
+)
+def test_a_step_of_the_similar_titles_job(spark, tmp_path, query):
+    (row,), shuffles = rows_and_shuffles(spark, tmp_path, query)
+    assert 50 in row
+    assert {-2, -1} <= set(row) or {"Movie 2", "Movie 1"} <= set(row)
+    assert shuffles < 1.9
