@@ -34,6 +34,7 @@ def test_three_rebuilds_of_a_release(spark, tmp_path):
         similar_titles.written_titles,
         similar_titles.similar_titles_from_tables,
         similar_titles.confident_neighbours,
+        similar_titles.stored_similarities,
     ],
 )
 def test_a_step_of_the_similar_titles_job(spark, tmp_path, query):
