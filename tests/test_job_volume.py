@@ -35,6 +35,7 @@ def test_three_rebuilds_of_a_release(spark, tmp_path):
         similar_titles.similar_titles_from_tables,
         similar_titles.confident_neighbours,
         similar_titles.stored_similarities,
+        similar_titles.ranked_titles,
     ],
 )
 def test_a_step_of_the_similar_titles_job(spark, tmp_path, query):
