@@ -37,6 +37,7 @@ def test_three_rebuilds_of_a_release(spark, tmp_path):
         similar_titles.stored_similarities,
         similar_titles.ranked_titles,
         similar_titles.unrounded_similarities,
+        similar_titles.titled_similarities,
     ],
 )
 def test_a_step_of_the_similar_titles_job(spark, tmp_path, query):
