@@ -40,6 +40,7 @@ def test_three_rebuilds_of_a_release(spark, tmp_path):
         similar_titles.titled_similarities,
         similar_titles.confident_pairs,
         similar_titles.item_similarities,
+        similar_titles.rounded_scores,
     ],
 )
 def test_a_step_of_the_similar_titles_job(spark, tmp_path, query):
