@@ -1,5 +1,7 @@
 """Operators on pairs shuffle in proportion to the ratings, not to the co-ratings."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,20 @@ def test_decayed_pairs_shuffle_the_ratings_as_rows_only_once(spark):
         pairs = rows_of(measures.time_decayed_pairs(current_ratings(ratings_table(spark, log))))
     assert pairs == [(-2, -1, pytest.approx(1), 11, 11)]
     assert work.shuffled_rows < 1.9 * len(log)
+
+
+def test_a_table_of_all_pairs_takes_little_more_room_than_its_ids(spark, tmp_path):
+    rng = random.Random(0)
+    ratings = [(movie // 1000, movie, rng.randint(1, 10) / 2) for movie in range(3000)]
+    pairs = similarity.cosine_scores(similarity.pair_stats(frame(spark, ratings)))
+
+    def written_bytes(table, name):
+        table.write.parquet(str(tmp_path / name))
+        return sum(file.stat().st_size for file in (tmp_path / name).glob("*.parquet"))
+
+    assert written_bytes(pairs, "whole") < 1.5 * written_bytes(pairs.select("movie_a", "movie_b"), "ids")
+    stored = spark.read.parquet(str(tmp_path / "whole")).toArrow()
+    x, y = ([ratings[movie][2] for movie in stored[end].to_pylist()] for end in ("movie_a", "movie_b"))
+    assert len(stored) == 3 * 1000 * 999 // 2
+    assert stored["sum_xx"].to_pylist() == [a * a for a in x]
+    assert stored["sum_xy"].to_pylist() == [a * b for a, b in zip(x, y)]
